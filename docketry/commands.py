@@ -1,0 +1,433 @@
+"""Entry points that take addresses. Each is a subcommand of `python -m docketry`, and callable from Python.
+
+Files and archives are read from a folder or, if the address ends in `.parquet`, from a packed table. A
+dataset is anything that `open_dataset` reads. Years are given by name, or as `all`.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from typing import Literal
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+
+from docketry.errors import MissingInput
+from docketry.functions.paths import ARCHIVE_SUFFIX, JSON_SUFFIX
+from docketry.operators import audits, file_reports, linkage, outcomes, profile, records, sketches
+from docketry.operators.documents import kept_records
+from docketry.plans import ingest as ingesting
+from docketry.plans import maintenance, models, update
+from docketry.plans import publish as publishing
+from docketry.plans import release as releasing
+from docketry.plans.extract import extract_archives
+from docketry.reporting import log
+from docketry.schema import BULKY_FIELDS, DEFAULT_YEAR, FINAL_DECISIONS, STORED_FIELDS
+from docketry.sources.bucket import Bucket
+from docketry.sources.catalog import ARCHIVES_SCHEMA, DELIVERIES_SCHEMA, FILES_SCHEMA
+from docketry.sources.data_files import read_footers
+from docketry.sources.datasets import Datasets, open_dataset
+from docketry.sources.inputs import is_packed, open_archives, open_dataset_files, open_files, open_table
+from docketry.sources.parquet import write_parquet
+from docketry.sources.table import VersionedTable
+from docketry.streaming import ingest as continuous
+from docketry.streaming import monitors
+from docketry.streaming.sinks import StreamOutput
+from docketry.streaming.sources import stream_table, stream_tree
+
+Years = Sequence[str]
+LATEST: Years = (DEFAULT_YEAR,)
+ALL: Years = ("all",)
+
+CELL_WIDTH = 80
+
+COMMANDS: list[Callable] = []
+
+FILE_REPORTS = {
+    "reject-reasons": file_reports.reject_reasons,
+    "type-violations": file_reports.type_violations,
+    "schema": file_reports.observed_schema,
+    "field-sizes": file_reports.field_sizes,
+    "skipped-duplicates": file_reports.skipped_duplicates,
+    "inventory": file_reports.folder_inventory,
+    "preview": ingesting.preview,
+}
+DATASET_REPORTS = {
+    "head": profile.head,
+    "duplicate-summary": profile.duplicate_summary,
+    "duplicate-conflicts": profile.duplicate_conflicts,
+    "lengths": profile.length_summary,
+    "completeness": profile.completeness_by_year,
+    "distinct-values": sketches.distinct_profile,
+    "frequent-values": sketches.frequent_values,
+    "length-quantiles": sketches.length_quantiles,
+    "decided": records.with_decision,
+    "null-free": records.fill_nulls,
+    "inventors": records.inventor_rows,
+    "decisions-by-class": outcomes.decisions_by_class,
+    "examiners": outcomes.examiner_decisions,
+    "labels": outcomes.label_counts,
+    "countries": outcomes.inventor_country_counts,
+    "time-to-decision": outcomes.time_to_decision,
+    "linked-duplicates": linkage.linked_duplicate_groups,
+    "inventor-groups": linkage.inventor_groups,
+}
+
+
+def command(function: Callable) -> Callable:
+    COMMANDS.append(function)
+    return function
+
+
+def _chosen(years: Years) -> Years | None:
+    return None if "all" in years else years
+
+
+@command
+def extract(spark: SparkSession, archives: str, tree: str, years: Years = LATEST) -> DataFrame:
+    """Unpack `<year>.*.tar.gz` archives into a tree of year folders."""
+    return extract_archives(open_archives(spark, archives, _chosen(years)), tree, _chosen(years) or ())
+
+
+@command
+def ingest(
+    spark: SparkSession,
+    files: str,
+    output: str = "processed",
+    years: Years = LATEST,
+    bucket: str | None = None,
+    prefix: str = "processed",
+    mount: str | None = None,
+    decisions: Sequence[str] = FINAL_DECISIONS,
+    coerce_types: bool = False,
+) -> DataFrame | None:
+    """Write the decided records of JSON files, unchanged, as one Parquet dataset per year.
+
+    They go to the output folder or s3:// address or, if a bucket is named, under its prefix.
+    """
+    source = open_files(spark, files, _chosen(years))
+    rules = replace(ingesting.VERBATIM, decisions=tuple(decisions), coerce_types=coerce_types)
+    if bucket:
+        return ingesting.ingest_to_bucket(source, Bucket(bucket, prefix, mount), rules)
+    ingesting.ingest(source, output, rules)
+    return None
+
+
+@command
+def ingest_deduplicated(
+    spark: SparkSession, files: str, output: str, years: Years = LATEST, single_file: bool = False
+) -> DataFrame:
+    """Write one null-free record per year and application number, and account for every file."""
+    return ingesting.ingest_with_summary(open_files(spark, files, _chosen(years)), output, single_file=single_file)
+
+
+@command
+def ingest_archives(
+    spark: SparkSession, archives: str, output: str, years: Years = LATEST, single_file: bool = False
+) -> DataFrame:
+    """Like ingest-deduplicated, straight from the archives."""
+    source = open_archives(spark, archives, _chosen(years))
+    return ingesting.ingest_archives(source, output, single_file=single_file)
+
+
+@command
+def inspect(spark: SparkSession, dataset: str, id_column: str = "application_number") -> DataFrame:
+    """Profile a Parquet file or folder, and show its first rows and examples of duplicates."""
+    rows = open_dataset(spark, dataset, as_stored=True)
+    log.info("%s has %d files, read as %d partitions", dataset, len(rows.inputFiles()), rows.rdd.getNumPartitions())
+    print("First rows")
+    profile.head(rows).show(truncate=CELL_WIDTH, vertical=True)
+    if id_column in rows.columns:
+        print(f"Rows with a duplicated {id_column}")
+        profile.duplicate_samples(rows, id_column).show(truncate=CELL_WIDTH, vertical=True)
+    return profile.profile(rows, id_column).orderBy("section", "item")
+
+
+@command
+def publish(
+    spark: SparkSession,
+    folder: str,
+    bucket: str,
+    prefix: str = "",
+    mount: str | None = None,
+    resume: bool = False,
+    listing: str | None = None,
+) -> DataFrame:
+    """Copy a dataset folder, or each dataset in a folder, to a bucket under the dataset's own name.
+
+    With --resume, or a --listing of the bucket's objects, files that are there already are skipped.
+    """
+    files, target = open_dataset_files(spark, folder), Bucket(bucket, prefix, mount)
+    if files.isEmpty():
+        log.warning("%s has no data files", folder)
+    if resume or listing:
+        outcome = publishing.resume_publish(files, target, open_table(spark, listing) if listing else None)
+    else:
+        outcome = publishing.publish(files, target)
+    if not listing:
+        publishing.warn_of_left_overs(files, target)
+    return outcome
+
+
+@command
+def check(spark: SparkSession, address: str, decode_pages: bool = False) -> DataFrame | None:
+    """Check that published datasets can be listed and loaded; show their column types and first rows."""
+    try:
+        files = open_dataset_files(spark, address)
+    except (MissingInput, Py4JJavaError, PySparkException) as fault:
+        log.warning("cannot list %s, check the address and the permissions: %s", address, fault)
+        return None
+    health = publishing.check_published(files, decode_pages)
+    examples = health.join(files, health.fullest_file == files.file_path).select("folder", "file_uri")
+    for folder, uri in examples.orderBy("folder").toLocalIterator():
+        rows = open_table(spark, uri)
+        print(folder)
+        rows.printSchema()
+        rows.show(5)
+    return health
+
+
+@command
+def release(
+    spark: SparkSession,
+    files: str,
+    output: str,
+    bucket: str,
+    years: Years = LATEST,
+    prefix: str = "",
+    mount: str | None = None,
+) -> DataFrame:
+    """Ingest, profile, publish and load again; fail if the published rows differ from the written ones."""
+    return releasing.release(open_files(spark, files, _chosen(years)), output, Bucket(bucket, prefix, mount))
+
+
+@command
+def load_table(spark: SparkSession, files: str, table: str, years: Years = ALL, years_per_commit: int = 4) -> None:
+    """Ingest de-duplicated years into a versioned table. After a stop, run it again to finish."""
+    source = open_files(spark, files, _chosen(years))
+    ingesting.ingest_resumably(source, VersionedTable(spark, table), years_per_commit=years_per_commit)
+
+
+@command
+def store(spark: SparkSession, dataset: str, table: str, years: Years = ALL) -> None:
+    """Put the years of a dataset into a versioned table, in place of those years there."""
+    VersionedTable(spark, table).overwrite_partitions(open_dataset(spark, dataset, _chosen(years)))
+
+
+@command
+def export(spark: SparkSession, dataset: str, output: str, years: Years = ALL) -> None:
+    """Write the records of a table or dataset as plain yearly datasets, ready to be published."""
+    Datasets(spark, output).write(open_dataset(spark, dataset, _chosen(years)).selectExpr(*STORED_FIELDS))
+
+
+@command
+def reload_year(spark: SparkSession, files: str, table: str, year: str = DEFAULT_YEAR) -> None:
+    """Replace one year of a versioned table from the JSON files."""
+    update.reload_year(VersionedTable(spark, table), open_files(spark, files, [year]), year)
+
+
+@command
+def upsert(spark: SparkSession, files: str, table: str, set_aside: str, years: Years = ALL) -> DataFrame:
+    """Merge JSON files into a versioned table by application number, and count the rows per action."""
+    merged = update.upsert(VersionedTable(spark, table), open_files(spark, files, _chosen(years)), set_aside)
+    return merged.groupBy("merge_action").count()
+
+
+@command
+def append_new(spark: SparkSession, files: str, table: str, years: Years = ALL) -> None:
+    """Append the applications that their year of a versioned table doesn't hold yet."""
+    update.append_new(VersionedTable(spark, table), open_files(spark, files, _chosen(years)))
+
+
+@command
+def refresh(spark: SparkSession, files: str, table: str, years: Years = ALL) -> DataFrame:
+    """Build a de-duplicated table from files, or bring it up to date with changed files or deliveries."""
+    target = VersionedTable(spark, table)
+    update.refresh(target, open_files(spark, files, _chosen(years)))
+    return update.refreshed_dataset(target)
+
+
+@command
+def compact_table(spark: SparkSession, table: str) -> None:
+    """Merge the small files of a versioned table and print the folders that it no longer uses."""
+    target = VersionedTable(spark, table)
+    maintenance.compact_table(target)
+    print(*target.unused_folders(), sep="\n")
+
+
+@command
+def deduplicate(spark: SparkSession, dataset: str, output: str) -> None:
+    """Write one record per application number across all years."""
+    maintenance.deduplicate_dataset(open_dataset(spark, dataset), output)
+
+
+@command
+def validate(spark: SparkSession, dataset: str, passed: str, quarantine: str) -> None:
+    """Split a dataset into the rows that are fit for release and a quarantine."""
+    maintenance.validate_dataset(open_dataset(spark, dataset), passed, quarantine)
+
+
+@command
+def validate_files(spark: SparkSession, files: str, quarantine: str, years: Years = ALL) -> DataFrame:
+    """Say why each JSON file is kept or dropped, and quarantine the broken ones."""
+    return ingesting.validate_files(open_files(spark, files, _chosen(years)), quarantine)
+
+
+@command
+def compact(spark: SparkSession, folder: str, output: str, many_files: bool = False) -> DataFrame:
+    """Rewrite datasets of small, mixed or damaged files with the record schema, as one file each."""
+    return maintenance.compact_datasets(open_dataset_files(spark, folder), output, single_file=not many_files)
+
+
+@command
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read datasets of any writer as records, skipping damaged files."""
+    return maintenance.load_data_files(open_dataset_files(spark, folder))
+
+
+@command
+def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Say how the columns of each data file differ from the record schema."""
+    return audits.schema_drift(read_footers(open_dataset_files(spark, folder)))
+
+
+@command
+def layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Say into how many files and row groups each dataset is split."""
+    return audits.dataset_layout(read_footers(open_dataset_files(spark, folder)))
+
+
+@command
+def export_json(spark: SparkSession, dataset: str, output: str, years: Years = ALL) -> None:
+    """Write a dataset as JSON lines per year and verify them."""
+    maintenance.export_json(open_dataset(spark, dataset, _chosen(years)), output)
+
+
+@command
+def drop_fields(
+    spark: SparkSession, files: str, years: Years = ALL, names: Sequence[str] = BULKY_FIELDS
+) -> DataFrame:
+    """Rewrite the decided documents without the named fields."""
+    return file_reports.drop_fields(open_files(spark, files, _chosen(years)), names)
+
+
+@command
+def lookup(spark: SparkSession, dataset: str, value: str, column: str = "application_number") -> DataFrame:
+    """Fetch the rows that have one value in one column."""
+    return records.rows_with_value(open_dataset(spark, dataset), column, value)
+
+
+@command
+def count_values(spark: SparkSession, dataset: str, column: str = "application_number") -> DataFrame:
+    """Count the rows per value of one column, the most frequent first."""
+    return profile.most_frequent_first(open_dataset(spark, dataset), column)
+
+
+@command
+def file_report(spark: SparkSession, name: Literal[*FILE_REPORTS], files: str, years: Years = ALL) -> DataFrame:
+    """Report on JSON files."""
+    suffix = "" if name == "inventory" else JSON_SUFFIX
+    return FILE_REPORTS[name](open_files(spark, files, _chosen(years), suffix))
+
+
+@command
+def report(spark: SparkSession, name: Literal[*DATASET_REPORTS], dataset: str, years: Years = ALL) -> DataFrame:
+    """Report on a dataset."""
+    return DATASET_REPORTS[name](open_dataset(spark, dataset, _chosen(years)))
+
+
+@command
+def archive_health(spark: SparkSession, archives: str, years: Years = ALL) -> DataFrame:
+    """Find damaged archives and count the content of the others."""
+    return file_reports.archive_health(open_archives(spark, archives, _chosen(years)))
+
+
+@command
+def audit_extraction(spark: SparkSession, archives: str, files: str) -> DataFrame:
+    """Check that a tree holds every archived file, byte for byte."""
+    return audits.extraction_audit(open_archives(spark, archives), open_files(spark, files, suffix=""))
+
+
+@command
+def audit_load(spark: SparkSession, files: str, dataset: str, years: Years = ALL) -> DataFrame:
+    """Reconcile JSON files with a dataset, per year and application number."""
+    stored = open_dataset(spark, dataset, _chosen(years))
+    return audits.load_reconciliation(open_files(spark, files, _chosen(years)), stored)
+
+
+@command
+def audit_bucket(spark: SparkSession, folder: str, listing: str, prefix: str = "") -> DataFrame:
+    """Compare datasets with a table that lists a bucket's objects."""
+    files, objects = open_dataset_files(spark, folder), open_table(spark, listing)
+    return audits.publish_audit(files, objects, Bucket("", prefix).key_prefix)
+
+
+@command
+def decision_changes(spark: SparkSession, files: str, deliveries: str) -> DataFrame:
+    """Count how decisions moved between a tree and a table of later deliveries."""
+    return audits.decision_changes(open_files(spark, files), open_table(spark, deliveries))
+
+
+@command
+def save_number_filter(spark: SparkSession, dataset: str, output: str) -> None:
+    """Save a Bloom filter of a dataset's application numbers."""
+    write_parquet(sketches.number_filter(open_dataset(spark, dataset)), output)
+
+
+@command
+def screen_numbers(spark: SparkSession, files: str, number_filter: str, years: Years = ALL) -> DataFrame:
+    """Tell by a saved filter which application numbers of JSON files are certainly new."""
+    incoming = kept_records(open_files(spark, files, _chosen(years)))
+    return sketches.screen_numbers(incoming, open_table(spark, number_filter))
+
+
+@command
+def train(spark: SparkSession, target: Literal["decision", "section"], dataset: str, model: str) -> DataFrame:
+    """Train and save a model, and measure it on the held-out applications."""
+    job = models.predict_decisions if target == "decision" else models.predict_sections
+    return job(open_dataset(spark, dataset), model)
+
+
+@command
+def predict(spark: SparkSession, target: Literal["decision", "section"], dataset: str, model: str) -> DataFrame:
+    """Apply a saved model to every row of a dataset."""
+    job = models.score_decisions if target == "decision" else models.suggest_sections
+    return job(open_dataset(spark, dataset), model)
+
+
+@command
+def stream_files(spark: SparkSession, files: str, output: str, interval: str | None = None) -> None:
+    """Ingest JSON files as they arrive: every --interval, or else once for what is new."""
+    arrivals = stream_table(spark, files, FILES_SCHEMA) if is_packed(files) else stream_tree(spark, files, JSON_SUFFIX)
+    continuous.ingest_files(arrivals, StreamOutput(output, interval)).awaitTermination()
+
+
+@command
+def stream_archives(spark: SparkSession, archives: str, output: str, interval: str | None = None) -> None:
+    """Ingest archives as they arrive: every --interval, or else once for what is new."""
+    if is_packed(archives):
+        arrivals = stream_table(spark, archives, ARCHIVES_SCHEMA)
+    else:
+        loose = stream_tree(spark, archives, ARCHIVE_SUFFIX)
+        arrivals = loose.selectExpr("file_path AS archive_path", "file_uri AS archive_uri")
+    continuous.ingest_archives(arrivals, StreamOutput(output, interval)).awaitTermination()
+
+
+@command
+def stream_deliveries(
+    spark: SparkSession,
+    name: Literal["first-seen", "latest", "daily-counters", "duplicates"],
+    deliveries: str,
+    output: str,
+    interval: str | None = None,
+) -> DataFrame:
+    """Keep a table or a report up to date from a growing table of deliveries."""
+    job, result = {
+        "first-seen": (continuous.ingest_first_seen, continuous.stored_records),
+        "latest": (continuous.track_latest, continuous.latest_records),
+        "daily-counters": (monitors.count_daily, monitors.daily_counters),
+        "duplicates": (monitors.watch_duplicates, monitors.duplicate_report),
+    }[name]
+    target = StreamOutput(output, interval)
+    job(stream_table(spark, deliveries, DELIVERIES_SCHEMA), target).awaitTermination()
+    return result(spark, target)

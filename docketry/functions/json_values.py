@@ -16,6 +16,7 @@ _FENCE = f"fence_{uuid4().hex}"
 _STRICT_OPTIONS = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
+    'maxStringLen', '2147483647',
     'columnNameOfCorruptRecord', 'malformed')"""
 
 
@@ -64,17 +65,29 @@ def json_type(value: str) -> str:
         substring_index(substring_index(schema_of_variant({value}), '<', 1), '(', 1))"""
 
 
+def _signature(expected: DataType) -> str:
+    """What `schema_of_variant` prints for a value that has all of the expected type and nothing more."""
+    if isinstance(expected, ArrayType):
+        return f"ARRAY<{_signature(expected.elementType)}>"
+    if isinstance(expected, StructType):
+        members = (f"{name}: {_signature(expected[name].dataType)}" for name in sorted(expected.names))
+        return f"OBJECT<{', '.join(members)}>"
+    return "STRING"
+
+
 def violates(value: str, expected: DataType) -> str:
-    """Whether a VARIANT, or anything known within it, is neither null nor of the expected type."""
+    """Whether a VARIANT, or anything known within it, is neither null nor of the expected type.
+
+    Most values are cleared by their signature. Only a container with another one is searched.
+    """
+    unusual = f"{value} IS NOT NULL AND schema_of_variant({value}) != '{_signature(expected)}'"
+    tests = [unusual, f"NOT is_variant_null({value})"]
+    # A search gives NULL if the value isn't that kind of container at all, which is a violation too.
     if isinstance(expected, ArrayType):
-        items = f"try_cast({value} AS ARRAY<VARIANT>)"
-        inside = f"exists({items}, item -> {violates('item', expected.elementType)})"
+        in_item = violates("item", expected.elementType)
+        tests.append(f"exists(try_cast({value} AS ARRAY<VARIANT>), item -> {in_item}) IS NOT FALSE")
     elif isinstance(expected, StructType):
-        members = " ".join(
-            f"WHEN '{field.name}' THEN {violates('member.value', field.dataType)}" for field in expected
-        )
-        inside = f"exists(map_entries({_as_map(value)}), member -> CASE member.key {members} ELSE false END)"
-    else:
-        return f"coalesce(schema_of_variant({value}) NOT IN ('STRING', 'VOID'), false)"
-    # `inside` is NULL where the value isn't the expected container, which only absence or null excuses.
-    return f"coalesce({inside}, {value} IS NOT NULL AND NOT is_variant_null({value}))"
+        cases = " ".join(f"WHEN '{f.name}' THEN {violates('member.value', f.dataType)}" for f in expected)
+        in_member = f"CASE member.key {cases} ELSE false END"
+        tests.append(f"exists(map_entries({_as_map(value)}), member -> {in_member}) IS NOT FALSE")
+    return f"({' AND '.join(tests)})"

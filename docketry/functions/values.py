@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from docketry.schema import FINAL_DECISIONS, PLACEHOLDER_NUMBER
+from docketry.schema import FINAL_DECISIONS, LIST_TYPES, PLACEHOLDER_NUMBER
 
 
 def quoted(name: str) -> str:
@@ -38,6 +38,11 @@ def calendar_day(text: Column) -> Column:
     return F.when(text.rlike(r"\A(19|[2-9][0-9])[0-9]{6}\z"), dashed.try_cast("date"))
 
 
+def field_hash(name: str) -> str:
+    """SQL text for a 64-bit hash of a record field. Lists go through JSON, or nulls in them wouldn't count."""
+    return f"xxhash64(to_json({name}))" if name in LIST_TYPES else f"xxhash64({name})"
+
+
 def without_nulls(value: str, data_type: DataType) -> str:
     """SQL text that turns null strings into '' and null lists into [], at any depth of `value`."""
     if isinstance(data_type, StringType):

@@ -12,12 +12,15 @@ from docketry.functions.paths import is_data_file, is_json_file, segment_count,
 from docketry.functions.values import is_decided, number_key
 from docketry.operators.dedup import extracted_members, first_rows, newest_version
 from docketry.operators.documents import kept_records, with_record_fields
+from docketry.operators.joins import Lookup
 from docketry.schema import ACCEPTED, RECORD_FIELDS, REJECTED
 from docketry.sources.archives import scan_archives
 from docketry.sources.tree import md5_of, size_of
 
 MIRROR_STATES = ("missing", "left_over", "differing", "unverified", "identical")
 
+TARGET_FILE_BYTES = 256 << 20
+
 
 def extraction_audit(archives: DataFrame, files: DataFrame) -> DataFrame:
     """Say of each archived file whether the tree lacks it, can't read it, or holds the same or other bytes."""
@@ -68,12 +71,15 @@ def decision_changes(files: DataFrame, deliveries: DataFrame) -> DataFrame:
         decision = F.expr(f"coalesce({string_value('fields.decision')}, '')")
         return parsed.withColumn(name, decision).drop("fields", "file_bytes")
 
-    old = decisions(files, "old_decision").withColumnRenamed("modified_at", "extracted_at")
-    new = newest_version(decisions(deliveries, "new_decision"))
+    newest = newest_version(decisions(deliveries, "new_decision"))
+    new = Lookup(newest.select("file_path", "modified_at", "new_decision"), ["file_path"])
+    # Files without a delivery are spared their parse, as long as that doesn't mean shuffling contents.
+    candidates = new.join(files, "left_semi") if new.fits_broadcast() else files
+    old = decisions(candidates, "old_decision").withColumnRenamed("modified_at", "extracted_at")
     was_in, is_in = is_decided("old_decision"), is_decided("new_decision")
     effect = F.when(was_in & is_in, "stays").when(was_in, "leaves").when(is_in, "enters").otherwise("outside")
     return (
-        old.join(new, "file_path")
+        old.join(new.facts, "file_path")
         .where("modified_at >= extracted_at")
         .groupBy("old_decision", "new_decision")
         .agg(F.count("*").alias("files"), effect.alias("effect"))
@@ -128,8 +134,25 @@ def schema_drift(footers: DataFrame) -> DataFrame:
     )
 
 
+def dataset_layout(footers: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Per dataset folder, how its readable files split its rows, and how many files its size calls for."""
+    return (
+        footers.where("damage IS NULL")
+        .groupBy(top_folder().alias("folder"))
+        .agg(
+            F.count("*").alias("files"),
+            F.count_if(F.col("row_count") == 0).alias("files_without_rows"),
+            F.sum("row_groups").alias("row_groups"),
+            F.sum("row_count").alias("row_count"),
+            F.max("row_count").alias("most_rows_in_a_file"),
+            F.sum("size_bytes").alias("total_bytes"),
+            F.ceil(F.sum("size_bytes") / target_bytes).alias("files_needed"),
+        )
+    )
+
+
 def folder_health(files: DataFrame, footers: DataFrame, listed: int = 5) -> DataFrame:
-    """Per dataset folder: its entries, the first few by name, and its data files and their rows."""
+    """Per dataset folder: its entries, the first few by name, its data files, their rows and the fullest."""
     entries = (
         files.where(segment_count() > 1)
         .select(top_folder().alias("folder"), F.expr("split_part(file_path, '/', 2) AS entry"))
@@ -145,5 +168,6 @@ def folder_health(files: DataFrame, footers: DataFrame, listed: int = 5) -> Data
         F.count("*").alias("data_files"),
         F.count("damage").alias("unreadable_files"),
         F.sum("row_count").alias("row_count"),
+        F.max_by("file_path", "row_count").alias("fullest_file"),
     )
     return entry_counts.join(first_entries, "folder").join(contents, "folder", "left").fillna(0)

@@ -27,9 +27,10 @@ def first_row(rows: DataFrame, keys: Sequence[str | Column], order: Sequence[str
     return first_rows(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def first_file_per_number(records: DataFrame) -> DataFrame:
-    """Per year and application number, the record with the smallest path. Missing numbers become ''."""
-    return first_row(records.withColumn("application_number", number_key()), YEAR_AND_NUMBER, ["file_path"])
+def first_file_per_number(records: DataFrame, number: str = "application_number") -> DataFrame:
+    """Per year and value of the field `number`, the record with the smallest path. Missing values become ''."""
+    keyed = records.withColumn(number, F.coalesce(number, F.lit("")))
+    return first_row(keyed, ["data_year", number], ["file_path"])
 
 
 def newest_version(versions: DataFrame) -> DataFrame:

@@ -7,12 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from docketry.functions.json_values import all_fields, record_fields, string_value, violates
 from docketry.functions.paths import JSON_SUFFIX, is_json_file, top_folder
 from docketry.functions.values import literal
-from docketry.schema import FINAL_DECISIONS, LIST_TYPES, RECORD_SCHEMA, STRING_FIELDS
+from docketry.schema import FINAL_DECISIONS, RECORD_SCHEMA
 
 # What becomes of a file. The first status that applies, in this order, is its status.
 NOT_JSON = "not_json"
@@ -38,7 +37,7 @@ def _computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
     Catalyst would copy a plain projection into every filter that uses it, parsing each file several times.
     Filters on other columns, such as the path, still move below this step.
     """
-    return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
+    return rows.selectExpr("*", f"{expression} AS {name}").withColumn(name, F.expr(f"explode(array({name}))"))
 
 
 def with_record_fields(files: DataFrame, strict_utf8: bool = False) -> DataFrame:
@@ -56,35 +55,43 @@ def documents(files: DataFrame) -> DataFrame:
 
 
 def classify_files(
-    files: DataFrame, decisions: Sequence[str] = FINAL_DECISIONS, strict_utf8: bool = False
+    files: DataFrame,
+    decisions: Sequence[str] = FINAL_DECISIONS,
+    strict_utf8: bool = False,
+    coerce_types: bool = False,
 ) -> DataFrame:
     """Add data_year, `status` and the 24 record fields to every file.
 
     A file is kept if it is one strict JSON object with one of `decisions` and no wrongly typed record
     field. Other files show only application_number and decision, where these are strings. Types are checked
     after the decision, so the many files of open applications cost no more than their parse.
+
+    With `coerce_types` a wrong type drops no file: a value in place of a string becomes its JSON text, and
+    one in place of a list or an inventor becomes null.
     """
-    strings = ", ".join(f"fields.{name}" for name in STRING_FIELDS)
-    faults = [f"exists(array({strings}), text -> {violates('text', StringType())})"]
-    faults += [violates(f"fields.{name}", kind) for name, kind in LIST_TYPES.items()]
-    wanted = f"array_contains(array({', '.join(map(literal, decisions))}), {string_value('fields.decision')})"
+    decision = string_value("fields.decision")
+    is_wanted = " OR ".join(f"{decision} <=> {literal(wanted)}" for wanted in decisions)
+    is_mistyped = " OR ".join(violates(f"fields.{field.name}", field.dataType) for field in RECORD_SCHEMA)
     status = f"""CASE
         WHEN NOT endswith(file_path, '{JSON_SUFFIX}') THEN '{NOT_JSON}'
         WHEN unreadable THEN '{UNREADABLE}'
         WHEN fields IS NULL THEN '{PARSE_ERROR}'
-        WHEN {wanted} IS NOT TRUE THEN '{UNDECIDED}'
-        WHEN {" OR ".join(faults)} THEN '{TYPE_ERROR}'
+        WHEN NOT ({is_wanted}) THEN '{UNDECIDED}'
+        WHEN {"false" if coerce_types else is_mistyped} THEN '{TYPE_ERROR}'
         ELSE '{KEPT}' END"""
     values = {
         field.name: f"if(status = '{KEPT}', try_cast(fields.{field.name} AS {field.dataType.simpleString()}), NULL)"
         for field in RECORD_SCHEMA
     }
-    values |= {name: string_value(f"fields.{name}") for name in ("application_number", "decision")}
+    values["decision"] = decision
+    if not coerce_types:
+        values["application_number"] = string_value("fields.application_number")
 
     located = files.withColumns({"data_year": top_folder(), "unreadable": F.isnull("file_bytes")})
     classified = _computed_once(with_record_fields(located, strict_utf8), "status", status)
-    typed = classified.selectExpr("*", *(f"{value} AS {name}" for name, value in values.items()))
-    return typed.drop("fields", "unreadable")
+    return classified.selectExpr(
+        "* EXCEPT (fields, unreadable)", *(f"{value} AS {name}" for name, value in values.items())
+    )
 
 
 def kept(classified: DataFrame) -> DataFrame:
@@ -100,8 +107,6 @@ def with_bytes_if_broken(classified: DataFrame) -> DataFrame:
     return classified.withColumn("file_bytes", F.when(F.col("status").isin(*BROKEN), F.col("file_bytes")))
 
 
-def kept_records(
-    files: DataFrame, decisions: Sequence[str] = FINAL_DECISIONS, strict_utf8: bool = False
-) -> DataFrame:
+def kept_records(files: DataFrame, decisions: Sequence[str] = FINAL_DECISIONS) -> DataFrame:
     """The kept files, each with its own columns, data_year and its record."""
-    return kept(classify_files(files.where(is_json_file()), decisions, strict_utf8))
+    return kept(classify_files(files.where(is_json_file()), decisions))

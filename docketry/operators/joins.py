@@ -34,9 +34,12 @@ class Lookup:
         self.facts = materialize(measured, "lookup")
         self.size_bytes = size.get["bytes"] or 0
 
+    def fits_broadcast(self) -> bool:
+        return self.size_bytes <= _broadcast_limit(self.facts.sparkSession)
+
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join the facts to `rows`; `how` is left, inner, left_semi or left_anti."""
-        if self.size_bytes <= _broadcast_limit(rows.sparkSession):
+        if self.fits_broadcast():
             return rows.join(F.broadcast(self.facts), self.keys, how)
         return salted_join(rows, self.facts, self.keys, how)
 

@@ -5,10 +5,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType
 
-from docketry.functions.values import literal, quoted, type_label
+from docketry.functions.values import field_hash, literal, quoted, type_label
 from docketry.operators.dedup import first_rows
+from docketry.operators.joins import Lookup
 from docketry.reporting import log
 from docketry.schema import LIST_TYPES, PROSE_FIELDS, RECORD_FIELDS
 
@@ -23,6 +24,11 @@ def value_counts(rows: DataFrame, column: str = "application_number") -> DataFra
     return rows.where(value.isNotNull()).groupBy(value).agg(F.count("*").alias("row_count"))
 
 
+def most_frequent_first(rows: DataFrame, column: str) -> DataFrame:
+    """The `value_counts` by falling count, and by value among equals."""
+    return value_counts(rows, column).orderBy(F.desc("row_count"), quoted(column))
+
+
 def _duplicated_ids(rows: DataFrame, id_column: str) -> DataFrame:
     return value_counts(rows, id_column).toDF("id", "copies").where("copies > 1")
 
@@ -86,7 +92,7 @@ def duplicate_samples(
     copies = F.coalesce(*(F.when(identifier == row.id, row.copies) for row in shown), F.lit(0))
     candidates = rows.where(identifier.isin(*(row.id for row in shown)))
     samples = first_rows(candidates, [identifier], [F.expr("xxhash64(to_json(struct(*)))")], per_id, "sample_no")
-    return samples.select(
+    return samples.orderBy(identifier, "sample_no").limit(ids * per_id).select(
         "sample_no",
         copies.cast("bigint").alias("copies"),
         F.lit(shown[0].total - len(shown) if shown else 0).cast("bigint").alias("more_ids"),
@@ -124,34 +130,35 @@ def duplicate_summary(rows: DataFrame, id_columns: Sequence[str] = CANDIDATE_IDS
 def duplicate_conflicts(records: DataFrame) -> DataFrame:
     """For each repeated application number, count its versions and years and name the fields that differ.
 
-    Fields are compared by 64-bit hashes, so long texts never enter a shuffle. Lists are hashed as JSON,
-    because Spark's hash passes over nulls and would not see where they stand.
+    Fields are compared by 64-bit hashes, so long texts never enter a shuffle.
     """
+    numbered = records.where("application_number IS NOT NULL")
+    repeated = (
+        numbered.groupBy("application_number")
+        .agg(F.count("*").alias("copies"), F.count_distinct("data_year").alias("year_count"))
+        .where("copies > 1")
+    )
     compared = sorted(set(RECORD_FIELDS) - {"application_number"})
-    hashes = (f"xxhash64({f'to_json({name})' if name in LIST_TYPES else name}) AS {name}" for name in compared)
+    hashed = numbered.selectExpr("application_number", *(f"{field_hash(name)} AS {name}" for name in compared))
     differing = (f"if(min({name}) < max({name}), '{name}', NULL)" for name in compared)
     return (
-        records.where("application_number IS NOT NULL")
-        .selectExpr("application_number", "data_year", *hashes)
-        .withColumn("version", F.xxhash64(*compared))
-        .groupBy("application_number")
-        .agg(
-            F.count("*").alias("copies"),
-            F.count_distinct("version").alias("versions"),
-            F.count_distinct("data_year").alias("year_count"),
-            F.expr(f"array_compact(array({', '.join(differing)})) AS differing_fields"),
-        )
-        .where("copies > 1")
+        Lookup(repeated, ["application_number"])
+        .join(hashed, "inner")
+        .distinct()
+        .groupBy("application_number", "copies", "year_count")
+        .agg(F.count("*").alias("versions"), F.expr(f"array({', '.join(differing)}) AS names"))
+        .withColumn("differing_fields", F.array_compact("names"))
+        .select("application_number", "copies", "versions", "year_count", "differing_fields")
     )
 
 
 def length_summary(rows: DataFrame, columns: Sequence[str] = MEASURED_FIELDS) -> DataFrame:
-    """Describe the lengths of texts and lists, or the values of numbers, with exact quartiles.
+    """Describe the lengths of texts and the sizes of lists, with exact quartiles.
 
     The rows are first reduced to a histogram, so a quartile needs memory per distinct length, not per row.
     """
-    measure = {StringType: "bigint(length({}))", ArrayType: "bigint(array_size({}))"}
-    measures = (measure.get(type(rows.schema[name].dataType), "{}").format(quoted(name)) for name in columns)
+    lists = {field.name for field in rows.schema if isinstance(field.dataType, ArrayType)}
+    measures = (f"bigint({'array_size' if name in lists else 'length'}({quoted(name)}))" for name in columns)
     seeds = rows.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id)", "NULL", "0L")
     histogram = (
         rows.selectExpr(f"posexplode(array({', '.join(measures)})) AS (column_no, value)")

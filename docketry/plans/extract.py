@@ -28,7 +28,7 @@ def extract_archives(archives: DataFrame, folder: str, years: Iterable[str] = ()
     Warns of damaged archives, and of years, among the archives' and `years`, whose folder gets no file.
     """
     spark = archives.sparkSession
-    root = Location(spark, folder).uri
+    root = Location(spark, folder).make_folder().uri
 
     def write_member(archive_path, file_path, size_bytes, damage, content) -> Iterator[tuple]:
         digest = None
@@ -45,7 +45,7 @@ def extract_archives(archives: DataFrame, folder: str, years: Iterable[str] = ()
     receipts = materialize(for_each_file(to_write, write_member, _RECEIPT_SCHEMA), "extracted")
     written = receipts.where("sha256_hex IS NOT NULL")
 
-    expected = small_frame(spark, [(year,) for year in years], "year STRING").union(receipts.select(archive_year()))
+    expected = small_frame(spark, [(year,) for year in years], "year STRING").union(archives.select(archive_year()))
     warn_about(damaged_archives(receipts), "damaged archives")
     warn_about(receipts.where("coalesce(damage, sha256_hex) IS NULL").select("file_path"), "unusable names")
     warn_about(expected.subtract(written.select(top_folder()).distinct()), "years whose folder got no file")

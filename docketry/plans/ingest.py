@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.paths import is_json_file, top_folder
-from docketry.operators.dedup import extracted_members, first_file_per_number
+from docketry.operators.dedup import extracted_members, first_file_per_number, first_rows
 from docketry.operators.documents import BROKEN, KEPT, NOT_JSON, broken, classify_files, kept, with_bytes_if_broken
 from docketry.operators.file_reports import sample_records
 from docketry.operators.records import fill_nulls
 from docketry.reporting import log, warn_about
-from docketry.schema import ACCEPTED, FINAL_DECISIONS, REJECTED, STORED_FIELDS
+from docketry.schema import ACCEPTED, FINAL_DECISIONS, REJECTED, STORED_FIELDS, STORED_SCHEMA
 from docketry.scratch import cached, materialize
 from docketry.sources.archives import damaged_archives, scan_archives
 from docketry.sources.bucket import Bucket
@@ -27,21 +27,23 @@ class IngestRules:
 
     decisions: the decisions to keep.
     strict_utf8: drop a file with invalid UTF-8; otherwise the bad bytes become U+FFFD.
-    deduplicate: keep one record per year and application number, that of the smallest path.
+    coerce_types: turn wrongly typed values into text or null; otherwise their file is dropped.
+    unique_by: keep one record per year and value of this field, that of the smallest path.
     fill_nulls: store '' and [] for missing values.
     """
 
     decisions: tuple[str, ...] = FINAL_DECISIONS
     strict_utf8: bool = False
-    deduplicate: bool = False
+    coerce_types: bool = False
+    unique_by: str | None = None
     fill_nulls: bool = False
 
     def classify(self, files: DataFrame) -> DataFrame:
-        return classify_files(files, self.decisions, self.strict_utf8).drop("file_bytes")
+        return classify_files(files, self.decisions, self.strict_utf8, self.coerce_types).drop("file_bytes")
 
     def records(self, classified: DataFrame) -> DataFrame:
         """The rows to store for classified files."""
-        chosen = first_file_per_number(kept(classified)) if self.deduplicate else kept(classified)
+        chosen = first_file_per_number(kept(classified), self.unique_by) if self.unique_by else kept(classified)
         records = chosen.selectExpr(*STORED_FIELDS)
         return fill_nulls(records) if self.fill_nulls else records
 
@@ -49,7 +51,7 @@ class IngestRules:
 # Every decided record exactly as its file has it, or not at all.
 VERBATIM = IngestRules(strict_utf8=True)
 # One null-free record per application number.
-DEDUPLICATED = IngestRules(deduplicate=True, fill_nulls=True)
+DEDUPLICATED = IngestRules(unique_by="application_number", fill_nulls=True)
 
 
 def json_files_per_year(files: DataFrame) -> dict[str, int]:
@@ -165,6 +167,9 @@ def ingest_resumably(
     beyond its last commit is in no commit and is never read. `max_commits` ends a run early on purpose.
     """
     pending = sorted(json_files_per_year(files).keys() - table.folders.keys())
+    if not pending and not table.version:
+        log.warning("found no JSON files, so the table starts empty")
+        table.write(small_frame(table.spark, [], STORED_SCHEMA))
     steps = [pending[start : start + years_per_commit] for start in range(0, len(pending), years_per_commit)]
     for years in steps[:max_commits]:
         chosen = files.where(is_json_file() & top_folder().isin(*years))
@@ -181,9 +186,23 @@ def validate_files(files: DataFrame, quarantine: str) -> DataFrame:
     return stored.drop("file_bytes")
 
 
-def preview(files: DataFrame, per_year: int = 10) -> DataFrame:
-    """Return each year's first records, and warn of years whose JSON files would give none."""
-    sample = materialize(sample_records(files, per_year), "preview")
-    years = files.where(is_json_file()).select(top_folder().alias("data_year")).distinct()
-    warn_about(years.join(sample, "data_year", "left_anti"), "years with JSON files but no valid record")
-    return sample
+def preview(files: DataFrame, per_year: int = 10, first_look: int = 200) -> DataFrame:
+    """Return each year's first records by path, and warn of years whose JSON files would give none.
+
+    A year's `first_look` smallest paths usually hold enough records, and then no later path can matter. A
+    year for which they don't is parsed in full.
+    """
+    paths = files.where(is_json_file()).select(top_folder().alias("data_year"), "file_path")
+    leading = first_rows(paths, ["data_year"], ["file_path"], first_look, "position")
+    last_paths = dict(leading.groupBy("data_year").agg(F.max("file_path")).collect())
+    last_path = F.coalesce(*(F.when(top_folder() == year, path) for year, path in last_paths.items()), F.lit(""))
+    sample = materialize(sample_records(files.where(F.col("file_path") <= last_path), per_year), "preview")
+
+    found = dict(sample.groupBy("data_year").count().collect())
+    short = [year for year in last_paths if found.get(year, 0) < per_year]
+    if not short:
+        return sample
+    rest = materialize(sample_records(files.where(top_folder().isin(short)), per_year), "preview")
+    years = small_frame(files.sparkSession, zip(short), "data_year STRING")
+    warn_about(years.join(rest, "data_year", "left_anti"), "years with JSON files but no valid record")
+    return sample.where(~F.col("data_year").isin(short)).union(rest)

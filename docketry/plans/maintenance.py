@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from docketry.errors import CheckFailed
 from docketry.functions.paths import is_data_file, top_folder
+from docketry.functions.values import field_hash
 from docketry.operators.dedup import first_record_per_number
 from docketry.operators.quality import RULES, require_stored_schema, with_broken_rules
 from docketry.operators.records import as_json
 from docketry.reporting import log, warn_about
-from docketry.schema import LIST_TYPES, RECORD_FIELDS, RECORD_SCHEMA, STORED_FIELDS
+from docketry.schema import RECORD_FIELDS, RECORD_SCHEMA, STORED_FIELDS
 from docketry.scratch import cached, materialize
-from docketry.sources.data_files import read_footers, scan_data_files
+from docketry.sources.data_files import damaged_files, scan_data_files
 from docketry.sources.datasets import Datasets
 from docketry.sources.filesystem import Location
 from docketry.sources.frames import small_frame
@@ -48,31 +49,31 @@ def validate_dataset(records: DataFrame, passed: str, quarantine: str) -> DataFr
 
 def _checksum(records: DataFrame) -> tuple:
     """Row count and a sum of row hashes, which tells apart any two multisets of records but by chance."""
-    values = (f"to_json({name})" if name in LIST_TYPES else name for name in STORED_FIELDS)
-    row_hash = f"xxhash64({', '.join(f'xxhash64({value})' for value in values)})"
+    row_hash = f"xxhash64({', '.join(map(field_hash, STORED_FIELDS))})"
     return tuple(records.selectExpr("count(*)", f"sum(CAST({row_hash} AS DECIMAL(28)))").first())
 
 
 def export_json(records: DataFrame, output: str) -> DataFrame:
     """Write JSON lines per year and check that they decode to the same records. Returns them as stored."""
     spark = records.sparkSession
-    target = Location(spark, output)
+    target = Location(spark, output).require_new()
     as_json(records).write.partitionBy("data_year").text(target.address)
-    lines = spark.read.schema("document_json STRING, data_year STRING").text(target.pattern)
+    columns = "document_json STRING, data_year STRING"
+    lines = spark.read.schema(columns).text(target.pattern) if target.subfolders() else small_frame(spark, [], columns)
     decoded = lines.fillna("").withColumn("record", F.from_json("document_json", RECORD_SCHEMA))
     if _checksum(decoded.selectExpr("data_year", "inline(array(record))")) != _checksum(records):
         raise CheckFailed(f"the documents in {output} don't decode to the exported records")
     return decoded.select("data_year", "record.application_number", "document_json")
 
 
-def _skipped(scanned: DataFrame) -> DataFrame:
-    return scanned.where("damage IS NOT NULL").select("file_path", "damage")
-
-
 def load_data_files(files: DataFrame) -> DataFrame:
-    """Read the data files of any writer as records with their file_path, and warn of those left out."""
-    warn_about(_skipped(read_footers(files)), "skipped files")
-    return scan_data_files(files).where("damage IS NULL").drop("damage")
+    """Read the data files of any writer as records with their file_path, and warn of those left out.
+
+    The files are decoded once, into a scratch table, since only decoding finds every kind of damage.
+    """
+    scanned = materialize(scan_data_files(files), "decoded")
+    warn_about(damaged_files(scanned), "skipped files")
+    return scanned.where("damage IS NULL").drop("damage")
 
 
 def _per_folder(rows: DataFrame, *counts: str) -> dict[str, list[int]]:
@@ -85,8 +86,8 @@ def compact_datasets(files: DataFrame, output: str, single_file: bool = True) ->
     """Rewrite each folder's data files with the record schema into `<output>/<folder>`.
 
     One file per folder means one task per folder. For folders too large for that, `single_file=False` writes
-    files of Spark's advisory partition size. Skipped files are listed in `<output>/_skipped`. Returns counts
-    per folder, and fails unless every row read was written.
+    files of Spark's advisory partition size. Skipped files are listed as JSON in `<output>/_skipped`. Returns
+    counts per folder, and fails unless every row read was written.
     """
     datasets = Datasets(files.sparkSession, output, column="folder", suffix="")
     data_files = dict(files.where(is_data_file()).groupBy(top_folder()).count().collect())
@@ -94,8 +95,8 @@ def compact_datasets(files: DataFrame, output: str, single_file: bool = True) ->
         read = _per_folder(scanned, "count(damage)", "count_if(damage IS NULL)")
         records = scanned.where("damage IS NULL").selectExpr(*RECORD_FIELDS, "folder")
         datasets.write(records if single_file else records.hint("rebalance", "folder"), data_files, single_file)
-        skipped = write_and_reopen(_skipped(scanned), (datasets.root / "_skipped").address)
-    warn_about(skipped, "skipped files")
+        if warn_about(damaged_files(scanned), "skipped files"):
+            damaged_files(scanned).write.json((datasets.root / "_skipped").address, mode="append")
 
     written = _per_folder(datasets.read(data_files), *_CONTENT_COUNTS.values())
     report = []

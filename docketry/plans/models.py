@@ -5,7 +5,7 @@ vocabulary is gathered. Applications whose number ends in 8 or 9 are held out; s
 copies of an application on one side.
 """
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
@@ -16,8 +16,8 @@ from docketry.errors import JobError
 from docketry.functions.values import is_decided, number_key
 from docketry.reporting import log
 from docketry.schema import ACCEPTED, PROSE_FIELDS, REJECTED
-from docketry.scratch import materialize
-from docketry.sources.filesystem import spark_address
+from docketry.scratch import cached, materialize
+from docketry.sources.filesystem import Location, spark_address
 
 HASHED_FEATURES = 1 << 16
 SCORE_BINS = 10_000
@@ -36,10 +36,18 @@ def _is_held_out() -> Column:
     return F.right(number_key(), F.lit(1)).isin("8", "9")
 
 
-def _train(examples: DataFrame, classifier: Estimator, folder: str, *after) -> None:
+def _train(examples: DataFrame, classifier: Estimator, folder: str, *after: Transformer) -> None:
+    """Fit `classifier` to label and text, and save it as one model with the steps before and after it."""
+    target = Location(examples.sparkSession, folder).require_new()
     words = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+")
     presence = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
-    Pipeline(stages=[words, presence, classifier, *after]).fit(examples).save(spark_address(folder))
+    # Splitting words costs far more than moving the text, so an input with few splits is spread first.
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    if examples.rdd.getNumPartitions() < cores:
+        examples = examples.repartition(cores)
+    with cached(presence.transform(words.transform(examples)).select("label", "features")) as features:
+        fitted = classifier.fit(features)
+    PipelineModel([words, presence, fitted, *after]).save(target.address)
 
 
 def _decision_text() -> Column:

@@ -13,10 +13,10 @@ from docketry.scratch import materialize
 from docketry.sources.blobs import Content, fingerprint, put
 from docketry.sources.bucket import Bucket
 from docketry.sources.catalog import OBJECTS_SCHEMA
-from docketry.sources.data_files import read_footers
+from docketry.sources.data_files import damaged_files, read_footers
 from docketry.sources.filesystem import Location
 from docketry.sources.frames import for_each_file, small_frame
-from docketry.sources.tree import content_of, md5_at, md5_of, size_of
+from docketry.sources.tree import content_of, list_files, md5_at, md5_of, size_of
 
 
 def _copy(files: DataFrame, bucket: Bucket) -> DataFrame:
@@ -82,10 +82,19 @@ def resume_publish(files: DataFrame, bucket: Bucket, listing: DataFrame | None =
     )
 
 
+def warn_of_left_overs(files: DataFrame, bucket: Bucket) -> int:
+    """Warn of data files in the published folders that the source lacks; readers would take their rows too."""
+    spark = files.sparkSession
+    folders = [row[0] for row in files.where(is_data_file()).select(top_folder()).distinct().collect()]
+    if not folders:
+        return 0
+    published = list_files(spark, bucket.folder, folders).where(is_data_file()).select("file_path")
+    return warn_about(published.join(files, "file_path", "left_anti"), "left-over data files in the bucket")
+
+
 def check_published(files: DataFrame, decode_pages: bool = False) -> DataFrame:
     """Count the entries, data files and rows of each dataset folder, and warn of unreadable files."""
     footers = materialize(read_footers(files, decode_pages), "footers")
-    unreadable = warn_about(footers.where("damage IS NOT NULL").select("file_path", "damage"), "unreadable files")
-    if not unreadable and files.isEmpty():
+    if not warn_about(damaged_files(footers), "unreadable files") and files.isEmpty():
         log.warning("the listing is empty")
     return folder_health(files, footers)

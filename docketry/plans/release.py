@@ -37,8 +37,8 @@ def _profile_years(records: DataFrame) -> dict[str, list[int]]:
 def release(files: DataFrame, output: str, bucket: Bucket, rules: IngestRules = IngestRules()) -> DataFrame:
     """Ingest into `output`, profile, publish to `bucket` and profile the published copy.
 
-    A stage that fails raises, so the next one never starts. The run also fails if the two profiles differ
-    in any figure. Returns the figures of each year that has records.
+    A stage that fails raises, so the next one never starts. The run also fails if the bucket holds one of
+    the years already, or if the two profiles differ in any figure. Returns the figures of each year that has records.
     """
     spark = files.sparkSession
     scanned = ingest(files, output, rules)
@@ -46,9 +46,11 @@ def release(files: DataFrame, output: str, bucket: Bucket, rules: IngestRules =
     written = _profile_years(datasets.read(scanned))
     log.info("profiled %d rows", sum(figures[0] for figures in written.values()))
 
+    copies = Datasets(spark, bucket.folder)
+    copies.require_new(scanned)
     if scanned:
         publish(list_files(spark, output, map(datasets.folder_name, scanned)), bucket)
-    published = _profile_years(Datasets(spark, bucket.folder).read(scanned))
+    published = _profile_years(copies.read(scanned))
     differing = sorted(year for year in scanned if written.get(year) != published.get(year))
     if differing:
         raise CheckFailed(f"the published rows of {', '.join(differing)} differ from the written ones")

@@ -11,6 +11,7 @@ from docketry.operators.joins import Lookup
 from docketry.reporting import log
 from docketry.schema import DEFAULT_YEAR, STORED_FIELDS
 from docketry.scratch import cached
+from docketry.sources.datasets import IN_DATASET
 from docketry.sources.parquet import write_parquet
 from docketry.sources.table import VersionedTable
 
@@ -52,23 +53,20 @@ def upsert(table: VersionedTable, files: DataFrame, set_aside: str) -> DataFrame
     number = ["application_number"]
     with cached(kept_records(files).selectExpr(*STORED_FIELDS, "file_path", "modified_at")) as release:
         write_parquet(release.where(~has_real_number()), set_aside)
-        winners = first_row(release.where(has_real_number()), number, [F.desc("modified_at"), "file_path"])
-
-        stored_keys = table.read().where(has_real_number()).groupBy(*number)
-        stored_years = stored_keys.agg(F.collect_set("data_year").alias("old_years"))
-        moves = Lookup(
-            winners.selectExpr(*number, "data_year AS new_year").join(stored_years, number, "left"), number
-        )
-        touched = "explode(array_append(coalesce(old_years, array()), new_year)) AS data_year"
-        years = _years_of(moves.facts.selectExpr(touched))
-
-        staying = moves.join(table.read(years), "left_anti")
-        table.write(staying.unionByName(winners.selectExpr(*STORED_FIELDS), allowMissingColumns=True), years)
-
-    action = """CASE WHEN new_year IS NULL THEN 'untouched'
-                     WHEN old_years IS NULL THEN 'inserted'
+        numbered = release.where(has_real_number())
+        places = table.read().select(*YEAR_AND_NUMBER).distinct()
+        found = numbered.select(*number).distinct().join(places, number, "left")
+        incoming = Lookup(found.groupBy(*number).agg(F.collect_set("data_year").alias("old_years")), number)
+
+        years = _years_of(incoming.facts.select(F.explode("old_years").alias("data_year")))
+        staying = incoming.join(table.read(years), "left_anti")
+        winners = first_row(numbered, number, [F.desc("modified_at"), "file_path"]).selectExpr(*STORED_FIELDS)
+        table.write(staying.unionByName(winners, allowMissingColumns=True), replacing=years)
+
+    action = """CASE WHEN old_years IS NULL THEN 'untouched'
+                     WHEN size(old_years) = 0 THEN 'inserted'
                      ELSE 'replaced' END AS merge_action"""
-    return moves.join(table.read()).select(*table.schema.names, F.expr(action))
+    return incoming.join(table.read()).select(*table.schema.names, F.expr(action))
 
 
 def _not_yet_applied(table: VersionedTable, versions: DataFrame) -> DataFrame:
@@ -112,10 +110,10 @@ def refresh(table: VersionedTable, versions: DataFrame) -> None:
             .where("files > 1")
         )
         wins = is_kept & F.expr("winner IS NULL OR winner = file_path")
-        marked = Lookup(contested, YEAR_AND_NUMBER).join(current).withColumn("in_dataset", wins)
-        table.write(marked.selectExpr(*columns, "in_dataset"), replacing=years)
+        marked = Lookup(contested, YEAR_AND_NUMBER).join(current).withColumn(IN_DATASET, wins)
+        table.write(marked.selectExpr(*columns, IN_DATASET), replacing=years)
 
 
 def refreshed_dataset(table: VersionedTable) -> DataFrame:
     """The dataset in a table that `refresh` maintains: a record per year and number, and its origin."""
-    return table.read().where("in_dataset").drop("status", "in_dataset")
+    return table.read().where(IN_DATASET).drop("status", IN_DATASET)

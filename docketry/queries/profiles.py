@@ -17,7 +17,7 @@ def _applications(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _applications_as_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For the reports that describe the columns and so must not assume them."""
-    return open_dataset(spark, table_address(tables_dir, "applications"))
+    return open_dataset(spark, table_address(tables_dir, "applications"), as_stored=True)
 
 
 def profile_dataset(spark: SparkSession, tables_dir: str, id_column: str = "application_number") -> DataFrame:
@@ -63,6 +63,17 @@ WHERE application_number IS NOT NULL GROUP BY 1
 """
 
 
+def decision_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of every decision, the most frequent first."""
+    return profile.most_frequent_first(_applications(spark, tables_dir), "decision")
+
+
+DECISION_COUNTS_SQL = """
+SELECT decision, count(*) AS row_count FROM applications
+WHERE decision IS NOT NULL GROUP BY 1 ORDER BY row_count DESC, decision
+"""
+
+
 def duplicate_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How duplicated each candidate id column is."""
     return profile.duplicate_summary(_applications_as_stored(spark, tables_dir))

@@ -68,7 +68,7 @@ FROM paired GROUP BY folder
 
 def check_published_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List and count each dataset folder."""
-    return publish.check_published(read_table(spark, tables_dir, "dataset_files"))
+    return publish.check_published(read_table(spark, tables_dir, "dataset_files")).drop("fullest_file")
 
 
 def read_dataset_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,6 +81,11 @@ def dataset_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.schema_drift(read_footers(read_table(spark, tables_dir, "dataset_files")))
 
 
+def dataset_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Into how many files and row groups each dataset is split, which tells when to compact it."""
+    return audits.dataset_layout(read_footers(read_table(spark, tables_dir, "dataset_files")))
+
+
 def compact_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge each folder's data files into one; one row of counts per folder."""
     files = read_table(spark, tables_dir, "dataset_files")

@@ -84,7 +84,7 @@ def dedup_across_years(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rows that break a release rule, after splitting the applications by those rules."""
-    stored = open_dataset(spark, table_address(tables_dir, "applications"))
+    stored = open_dataset(spark, table_address(tables_dir, "applications"), as_stored=True)
     passed, quarantine = scratch_folder(spark, "passed"), scratch_folder(spark, "quarantine")
     return maintenance.validate_dataset(stored, passed, quarantine).select(
         "data_year", "application_number", "publication_number", "decision", "broken_rules"

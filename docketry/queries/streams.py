@@ -22,19 +22,17 @@ def _run(
 
 def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The record of every kept file."""
-    return _run(ingest.ingest_files, spark, tables_dir, "raw_files").table(spark, ingest.RECORDS).read()
+    return ingest.stored_records(spark, _run(ingest.ingest_files, spark, tables_dir, "raw_files"))
 
 
 def stream_archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The record of every kept member of every archive."""
-    output = _run(ingest.ingest_archives, spark, tables_dir, "year_archives")
-    return output.table(spark, ingest.RECORDS).read()
+    return ingest.stored_records(spark, _run(ingest.ingest_archives, spark, tables_dir, "year_archives"))
 
 
 def stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first delivered record of each year and number."""
-    output = _run(ingest.ingest_first_seen, spark, tables_dir, "file_deliveries")
-    return output.table(spark, ingest.RECORDS).read()
+    return ingest.stored_records(spark, _run(ingest.ingest_first_seen, spark, tables_dir, "file_deliveries"))
 
 
 def stream_upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,8 +42,7 @@ def stream_upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_daily_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliveries counted per day and year folder."""
-    output = _run(monitors.count_daily, spark, tables_dir, "file_deliveries")
-    return output.table(spark, monitors.COUNTERS).read()
+    return monitors.daily_counters(spark, _run(monitors.count_daily, spark, tables_dir, "file_deliveries"))
 
 
 def stream_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

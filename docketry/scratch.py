@@ -13,30 +13,34 @@ from docketry.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Everything this process puts into the shared folder lies below one folder of this name.
+# Everything this process puts into a shared folder lies below one folder of this name.
 _RUN_FOLDER = f"docketry-{uuid4().hex}"
+_own_folders: set[str] = set()
 
 
-def _run_folder(spark: SparkSession) -> Location:
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise JobError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="docketry-"))
-        shared = context.getCheckpointDir()
-    return Location(spark, shared) / _RUN_FOLDER
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if named:
+        return named
+    if not context.master.startswith("local"):
+        raise JobError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="docketry-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Return the address of a new, not yet existing folder on the cluster's shared storage."""
-    return (_run_folder(spark) / f"{purpose}-{uuid4().hex[:12]}").address
+    run_folder = Location(spark, _shared_folder(spark)) / _RUN_FOLDER
+    _own_folders.add(run_folder.address)
+    return (run_folder / f"{purpose}-{uuid4().hex[:12]}").address
 
 
 def discard_scratch(spark: SparkSession) -> None:
     """Remove the folder that this process made for its scratch data. Frames reading from it stop working."""
-    folder = _run_folder(spark)
-    folder.store.delete(folder.path, True)
+    while _own_folders:
+        folder = Location(spark, _own_folders.pop())
+        folder.store.delete(folder.path, True)
 
 
 def materialize(rows: DataFrame, purpose: str = "step") -> DataFrame:

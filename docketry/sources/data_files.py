@@ -16,11 +16,11 @@ from docketry.functions.paths import is_data_file
 from docketry.schema import RECORD_SCHEMA
 from docketry.sources.blobs import BATCH_BYTES, Content, from_batches, open_content, whole_or_nothing
 from docketry.sources.frames import for_each_file
-from docketry.sources.tree import content_of
+from docketry.sources.tree import content_of, size_of
 
 FOOTER_SCHEMA = (
-    "file_path STRING, row_count BIGINT, column_names ARRAY<STRING>, retyped_columns ARRAY<STRING>, "
-    "damage STRING"
+    "file_path STRING, size_bytes BIGINT, row_count BIGINT, row_groups BIGINT, column_names ARRAY<STRING>, "
+    "retyped_columns ARRAY<STRING>, damage STRING"
 )
 SCAN_SCHEMA = StructType(
     [*RECORD_SCHEMA.fields, StructField("file_path", StringType()), StructField("damage", StringType())]
@@ -119,36 +119,38 @@ def _scan_all(files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(pending)
 
 
-def _data_files(files: DataFrame) -> DataFrame:
-    return files.where(is_data_file()).select("file_path", content_of(files))
-
-
 def scan_data_files(files: DataFrame) -> DataFrame:
     """Decode every data file into rows of the record schema, with file_path and a null `damage`.
 
     A file that isn't complete Parquet gives none of its records, only one row whose `damage` says why.
     """
-    return _data_files(files).mapInArrow(_scan_all, SCAN_SCHEMA)
+    return files.where(is_data_file()).select("file_path", content_of(files)).mapInArrow(_scan_all, SCAN_SCHEMA)
 
 
 def read_footers(files: DataFrame, decode_pages: bool = False) -> DataFrame:
-    """Describe every data file by its footer: row_count, column_names, retyped_columns, or else `damage`.
+    """Describe every data file by its footer: its rows, row groups and columns, or else its `damage`.
 
     Only the end of a stored file is fetched. `decode_pages` also finds damage behind a sound footer, at the
     price of reading everything.
     """
 
-    def footer_of(file_path: str, content: Content) -> Iterator[tuple]:
+    def footer_of(file_path: str, size: int, content: Content) -> Iterator[tuple]:
         try:
             with _open(content) as parquet:
-                schema, row_count = parquet.schema_arrow, parquet.metadata.num_rows
+                schema, footer = parquet.schema_arrow, parquet.metadata
                 if decode_pages:
                     parquet.scan_contents()
         except _DAMAGE as fault:
-            yield file_path, None, None, None, str(fault)
+            yield file_path, size, None, None, None, None, str(fault)
             return
         stored = dict(zip(schema.names, schema.types))
         retyped = [f.name for f in _RECORD if f.name in stored and not _same_type(stored[f.name], f.type)]
-        yield file_path, row_count, schema.names, retyped, None
+        yield file_path, size, footer.num_rows, footer.num_row_groups, schema.names, retyped, None
+
+    data_files = files.where(is_data_file()).select("file_path", size_of(files), content_of(files))
+    return for_each_file(data_files, footer_of, FOOTER_SCHEMA)
+
 
-    return for_each_file(_data_files(files), footer_of, FOOTER_SCHEMA)
+def damaged_files(scanned: DataFrame) -> DataFrame:
+    """The files that a scan or a reading of footers found damaged, as file_path and damage."""
+    return scanned.where("damage IS NOT NULL").select("file_path", "damage")

@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from docketry.errors import MissingInput, OutputExists
 from docketry.functions.paths import PARQUET_SUFFIX
+from docketry.functions.values import literal
 from docketry.schema import RECORD_SCHEMA
 from docketry.sources.filesystem import Location
 from docketry.sources.frames import small_frame
@@ -25,13 +26,20 @@ from docketry.sources.table import VersionedTable
 
 CONCURRENT_WRITES = 8
 
-# Names the dataset of the empty string. Brackets are escaped in all other names.
-_BLANK = "(blank)"
+# In a table that also has rows for its own bookkeeping, this column is true on the records.
+IN_DATASET = "in_dataset"
+
+# Values that no folder can be named after, and those that look like an escaped one.
+_UNUSABLE = re.compile(r"\.{0,2}|.*[/:].*|\(.*\)", re.DOTALL)
 
 
 def _escape(value: str) -> str:
-    """Make a value from the data a folder name that is neither hidden nor a wildcard nor a way out."""
-    return re.sub(r"\A[._]", lambda first: f"%{ord(first[0]):X}", quote(value, safe="")) or _BLANK
+    """A value from the data as a folder name: itself if possible, else URL-encoded in brackets."""
+    return f"({quote(value, safe='')})" if _UNUSABLE.fullmatch(value) else value
+
+
+def _unescape(name: str) -> str:
+    return unquote(name[1:-1]) if name.startswith("(") and name.endswith(")") else name
 
 
 class Datasets:
@@ -50,9 +58,8 @@ class Datasets:
 
     def values(self) -> list[str]:
         """The values that have a dataset."""
-        visible = (name for name in self.root.subfolders() if not name.startswith((".", "_")))
-        stems = (name.removesuffix(self.suffix) for name in visible if name.endswith(self.suffix))
-        return ["" if stem == _BLANK else unquote(stem) for stem in stems]
+        names = (name for name in self.root.subfolders() if name.endswith(self.suffix))
+        return [_unescape(name.removesuffix(self.suffix)) for name in names]
 
     def write(self, rows: DataFrame, expected: Iterable[str] = (), single_file: bool = False) -> None:
         """Write all datasets in one pass over `rows`. An `expected` value without rows gets an empty one.
@@ -61,11 +68,11 @@ class Datasets:
         `single_file` sends each dataset through one task, so it suits small datasets only.
         """
         expected = set(expected)
-        self._require_new(expected)
+        self.require_new(expected)
         staging = self.root / f"_staging-{uuid4().hex}"
         try:
             staged = write_partitions(rows.repartition(self.column) if single_file else rows, staging, self.column)
-            self._require_new(staged)
+            self.require_new(staged)
             for value, name in staged.items():
                 (staging / name).rename_to(self.root / self.folder_name(value))
         finally:
@@ -79,7 +86,7 @@ class Datasets:
         Every value is a Spark job of its own that filters `rows`, so they should be cheap to read again.
         """
         values = sorted(values)
-        self._require_new(values)
+        self.require_new(values)
 
         @inheritable_thread_target(self.spark)
         def write_one(value: str) -> None:
@@ -102,33 +109,40 @@ class Datasets:
             return small_frame(self.spark, [], StructType(fields))
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         rows = reader.parquet(*((self.root / self.folder_name(value)).pattern for value in sorted(chosen)))
-        # Spark reports a file's address URL-encoded, on top of the escaping in the folder's name.
-        folder = "url_decode(substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1))"
-        value = f"url_decode(replace({folder}, '{_BLANK}', ''))"
-        if self.suffix:
-            value = f"replace({value} || '/', '{self.suffix}/', '')"
-        return rows.withColumn(self.column, F.expr(value))
-
-    def _require_new(self, values: Iterable[str]) -> None:
+        # Spark reports a file's address URL-encoded, except for plus signs.
+        folder = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+        by_folder = ", ".join(f"{literal(self.folder_name(value))}, {literal(value)}" for value in sorted(chosen))
+        return rows.withColumn(self.column, F.expr(f"map({by_folder})[url_decode(replace({folder}, '+', '%2B'))]"))
+
+    def require_new(self, values: Iterable[str]) -> None:
+        """Fail if any of the values has a dataset already."""
         taken = sorted(set(values) & set(self.values()))
         if taken:
             raise OutputExists(f"{self.root} already holds {', '.join(map(self.folder_name, taken))}")
 
 
-def open_dataset(spark: SparkSession, address: str, years: Iterable[str] | None = None) -> DataFrame:
+def open_dataset(
+    spark: SparkSession, address: str, years: Iterable[str] | None = None, as_stored: bool = False
+) -> DataFrame:
     """Read a Parquet file, a Parquet folder, a folder of yearly datasets or a versioned table.
 
-    The columns are those that are stored. `years` limits the rows to those yearly collections.
+    `years` limits the rows to those yearly collections. A single dataset such as `2018.parquet` gets its
+    data_year from its name, unless it is to be read `as_stored`.
     """
     location = Location(spark, address)
     if not location.exists():
         raise MissingInput(f"{address} does not exist")
     table, yearly = VersionedTable(spark, address), Datasets(spark, address)
     if table.version:
-        return table.read(years)
+        rows = table.read(years)
+        return rows.where(IN_DATASET).drop(IN_DATASET) if IN_DATASET in rows.columns else rows
     if yearly.values():
         return yearly.read(years, schema=None)
     rows = spark.read.parquet(location.pattern)
     if "data_year" in rows.columns:
         rows = rows.withColumn("data_year", F.col("data_year").cast("string"))
+    elif as_stored:
+        return rows
+    else:
+        rows = rows.withColumn("data_year", F.lit(location.path.getName().removesuffix(PARQUET_SUFFIX)))
     return rows if years is None else rows.where(F.col("data_year").isin(*years))

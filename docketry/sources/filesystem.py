@@ -64,6 +64,15 @@ class Location:
             raise MissingInput(f"{self} does not exist or is not a folder")
         return self
 
+    def require_new(self) -> "Location":
+        if self.exists():
+            raise OutputExists(f"{self} exists already")
+        return self
+
+    def make_folder(self) -> "Location":
+        self.store.mkdirs(self.path)
+        return self
+
     def subfolders(self) -> list[str]:
         """The names of the folders in this one. Meant for folders of years or partitions, not of data."""
         if not self.is_folder():
@@ -94,5 +103,5 @@ class Location:
         draft.rename_to(self)
 
     def rename_to(self, target: "Location") -> None:
-        if target.exists() or not self.store.rename(self.path, target.path):
-            raise OutputExists(f"{target} exists already or cannot be created")
+        if not self.store.rename(self.path, target.require_new().path):
+            raise OutputExists(f"{target} cannot be created")

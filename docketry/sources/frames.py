@@ -17,8 +17,8 @@ def _struct(schema: StructType | str) -> StructType:
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
     """A handful of tuples, such as one per year, as a frame that needs no Python worker to be read."""
     struct = _struct(schema)
-    arrow_schema = to_arrow_schema(struct)
-    return spark.createDataFrame(pa.Table.from_batches(to_batches(rows, arrow_schema), arrow_schema), struct)
+    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)
 
 
 def for_each_file(

@@ -4,7 +4,6 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from docketry.errors import OutputExists
 from docketry.schema import LONG_TEXT_FIELDS
 from docketry.sources.filesystem import Location
 
@@ -23,9 +22,7 @@ _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 def write_parquet(rows: DataFrame, folder: Location | str, partition_by: str | None = None) -> None:
     """Write `rows` to a new folder."""
-    target = Location(rows.sparkSession, str(folder))
-    if target.exists():
-        raise OutputExists(f"{target} exists already")
+    target = Location(rows.sparkSession, str(folder)).require_new()
     rows.write.options(**PARQUET_OPTIONS).parquet(target.address, partitionBy=partition_by)
 
 

@@ -49,6 +49,11 @@ def ingest_first_seen(deliveries: DataFrame, output: StreamOutput) -> StreamingQ
     return output.start(winners, lambda rows, batch: batch.append(RECORDS, rows))
 
 
+def stored_records(spark: SparkSession, output: StreamOutput) -> DataFrame:
+    """What one of the jobs above has appended so far."""
+    return output.table(spark, RECORDS).read()
+
+
 def track_latest(deliveries: DataFrame, output: StreamOutput) -> StreamingQuery:
     """Keep each path's newest version in `versions`, from which `latest_records` reads.
 

@@ -40,7 +40,15 @@ def count_daily(deliveries: DataFrame, output: StreamOutput) -> StreamingQuery:
             F.count_if("is_late").alias("late"),
         )
     )
-    return output.start(counters, lambda rows, batch: batch.replace(COUNTERS, rows.repartition("data_year")), "complete")
+
+    def write(rows: DataFrame, batch: Batch) -> None:
+        batch.replace(COUNTERS, rows.repartition("data_year"))
+
+    return output.start(counters, write, "complete")
+
+
+def daily_counters(spark: SparkSession, output: StreamOutput) -> DataFrame:
+    return output.table(spark, COUNTERS).read()
 
 
 def _latest_counts(reports: DataFrame) -> DataFrame:
