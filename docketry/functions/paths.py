@@ -1,5 +1,9 @@
 """What a relative, slash-separated path says about its file. Letter case always matters."""
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +17,12 @@ def top_folder(path: str = "file_path") -> Column:
     return F.substring_index(path, "/", 1)
 
 
+def in_top_folders(names: Iterable[str], path: str = "file_path") -> Column:
+    """Whether the first segment is one of `names`, in a form that a Parquet scan can skip row groups by."""
+    tests = (F.col(path).startswith(f"{name}/") | (F.col(path) == name) for name in names)
+    return reduce(or_, tests, F.lit(False))
+
+
 def segment_count(path: str = "file_path") -> Column:
     return F.size(F.split(path, "/"))
 

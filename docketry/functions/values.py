@@ -6,6 +6,8 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from docketry.schema import FINAL_DECISIONS, LIST_TYPES, PLACEHOLDER_NUMBER
 
+MERGE_SHARDS = 512
+
 
 def quoted(name: str) -> str:
     """A column name as SQL text, safe for names with dots, spaces or backticks."""
@@ -43,6 +45,20 @@ def field_hash(name: str) -> str:
     return f"xxhash64(to_json({name}))" if name in LIST_TYPES else f"xxhash64({name})"
 
 
+def row_salt(salts: int | str) -> str:
+    """SQL text that deals rows out to `salts` buckets by their content and their input partition.
+
+    The partition separates even exact copies. Unlike a random number, the salt is the same when a lost task
+    runs again.
+    """
+    return f"pmod(hash(spark_partition_id(), *), {salts})"
+
+
+def task_shard() -> Column:
+    """Sorts tasks into a fixed number of shards, so that no one reducer merges a result from every task."""
+    return F.spark_partition_id() % MERGE_SHARDS
+
+
 def without_nulls(value: str, data_type: DataType) -> str:
     """SQL text that turns null strings into '' and null lists into [], at any depth of `value`."""
     if isinstance(data_type, StringType):

@@ -17,7 +17,7 @@ from docketry.operators.joins import Lookup
 from docketry.scratch import materialize
 
 # The most edges that a task holds in memory at a time.
-TASK_EDGES = 1_000_000
+TASK_EDGES = 500_000
 
 _EDGE_SCHEMA = "node STRING, other STRING"
 

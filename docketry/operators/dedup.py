@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.functions.paths import leaves_its_folder
-from docketry.functions.values import number_key
+from docketry.functions.values import number_key, task_shard
 
 YEAR_AND_NUMBER = ["data_year", "application_number"]
 
@@ -27,6 +27,15 @@ def first_row(rows: DataFrame, keys: Sequence[str | Column], order: Sequence[str
     return first_rows(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def first_rows_of_large_groups(
+    rows: DataFrame, keys: Sequence[str | Column], order: Sequence[str | Column], count: int, rank_as: str
+) -> DataFrame:
+    """`first_rows` for a few keys that every task holds: their candidates are merged in two steps."""
+    sharded = rows.withColumn("_shard", task_shard())
+    candidates = first_rows(sharded, [*keys, "_shard"], order, count, "_rank").drop("_shard", "_rank")
+    return first_rows(candidates, keys, order, count, rank_as)
+
+
 def first_file_per_number(records: DataFrame, number: str = "application_number") -> DataFrame:
     """Per year and value of the field `number`, the record with the smallest path. Missing values become ''."""
     keyed = records.withColumn(number, F.coalesce(number, F.lit("")))

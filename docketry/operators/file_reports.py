@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docketry.functions.json_values import json_type, string_value, violates
 from docketry.functions.paths import archive_year, is_json_file, leaves_its_folder, segment_count, top_folder
 from docketry.functions.values import is_decided, number_key
-from docketry.operators.dedup import YEAR_AND_NUMBER, first_rows
+from docketry.operators.dedup import YEAR_AND_NUMBER, first_rows_of_large_groups
 from docketry.operators.documents import UNDECIDED, classify_files, documents, kept_records, with_record_fields
 from docketry.operators.joins import Lookup
 from docketry.schema import BULKY_FIELDS, LIST_TYPES, RECORD_FIELDS, RECORD_SCHEMA
@@ -122,7 +122,7 @@ def sample_records(files: DataFrame, per_year: int = 10) -> DataFrame:
     candidates = kept_records(files).select(
         "data_year", "file_path", "application_number", "decision", "file_bytes"
     )
-    chosen = first_rows(candidates, ["data_year"], ["file_path"], per_year, "sample_no")
+    chosen = first_rows_of_large_groups(candidates, ["data_year"], ["file_path"], per_year, "sample_no")
     names = F.sort_array(F.array_except(F.map_keys("document"), F.lit(list(BULKY_FIELDS))))
     return documents(chosen).select(
         "data_year", "sample_no", "file_path", "application_number", "decision", names.alias("field_names")

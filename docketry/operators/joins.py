@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from docketry.functions.values import row_salt
 from docketry.scratch import materialize
 
-ROWS_PER_SALT = 50_000
+ROWS_PER_SALT = 10_000
 MAX_SALTS = 4096
 # A key outside the heaviest 10,000 holds under 0.01% of the rows and is joined without a salt.
 MAX_SALTED_KEYS = 10_000
@@ -50,8 +51,6 @@ def salted_join(
     """Shuffle join in which the rows of a hot key, null included, are spread over many tasks.
 
     One extra pass over the key columns finds the hot keys. Only their facts are repeated, once per salt.
-    A row's salt is the number of its input partition: that separates even exact copies and, unlike a random
-    number, is the same when a lost task runs again.
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     hot_keys = (
@@ -67,6 +66,6 @@ def salted_join(
         marked = side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
         return marked.selectExpr("*", f"{salt} AS _salt").drop("_key_hash", "_salts")
 
-    spread = with_salt(rows, "spark_partition_id() % coalesce(_salts, 1)")
+    spread = with_salt(rows, f"if(_salts IS NULL, 0, {row_salt('_salts')})")
     repeated = with_salt(facts, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from docketry.functions.values import field_hash, literal, quoted, type_label
-from docketry.operators.dedup import first_rows
+from docketry.operators.dedup import first_rows_of_large_groups
 from docketry.operators.joins import Lookup
 from docketry.reporting import log
 from docketry.schema import LIST_TYPES, PROSE_FIELDS, RECORD_FIELDS
@@ -91,7 +91,8 @@ def duplicate_samples(
     identifier = F.col(quoted(id_column))
     copies = F.coalesce(*(F.when(identifier == row.id, row.copies) for row in shown), F.lit(0))
     candidates = rows.where(identifier.isin(*(row.id for row in shown)))
-    samples = first_rows(candidates, [identifier], [F.expr("xxhash64(to_json(struct(*)))")], per_id, "sample_no")
+    by_content = F.xxhash64(identifier, *(quoted(name) for name, kind in rows.dtypes if kind == "string"))
+    samples = first_rows_of_large_groups(candidates, [identifier], [by_content], per_id, "sample_no")
     return samples.orderBy(identifier, "sample_no").limit(ids * per_id).select(
         "sample_no",
         copies.cast("bigint").alias("copies"),

@@ -6,7 +6,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.values import literal, number_key, quoted
+from docketry.functions.values import literal, number_key, quoted, task_shard
 from docketry.schema import LONG_TEXT_FIELDS, STRING_FIELDS
 
 DOMINANCE_COLUMNS = ("application_number", "examiner_id", "main_cpc_label", "uspc_class")
@@ -14,24 +14,32 @@ DOMINANCE_COLUMNS = ("application_number", "examiner_id", "main_cpc_label", "usp
 # 2^14 registers give a standard error of 0.8%.
 HLL_LOG_REGISTERS = 14
 
+# A KLL sketch of this size misplaces a rank by less than 0.1% of the rows, 99 times in 100.
+KLL_SIZE = 4000
+
 # With 16 bits per stored row and 6 bits per number, about 0.4% of new numbers pass for known ones.
 FILTER_BITS_PER_ROW = 16
 FILTER_BITS_PER_NUMBER = 6
 
 
+def _summaries(records: DataFrame, keys: Sequence[str], columns: Sequence[str], sketch: str) -> DataFrame:
+    """Per key, shard of tasks and column_name: the non_null count and the `sketch`, where {0} is the column.
+
+    All columns share one pass. The shards keep a single reducer from merging the sketch of every task.
+    """
+    figures = (f"{literal(name)}, count({quoted(name)}), {sketch.format(quoted(name))}" for name in columns)
+    stacked = f"stack({len(columns)}, {', '.join(figures)}) AS (column_name, non_null, sketch)"
+    return records.withColumn("_shard", task_shard()).groupBy(*keys, "_shard").agg(F.expr(stacked))
+
+
 def distinct_profile(records: DataFrame, columns: Sequence[str] = STRING_FIELDS) -> DataFrame:
-    """Estimate each column's distinct values per year, and overall by merging the yearly sketches.
+    """Estimate each column's distinct values per year and overall, from the same HyperLogLog sketches.
 
     Values are hashed first, because the sketch would pass over empty strings.
     """
-    summaries = (
-        f"{literal(name)}, count({quoted(name)}), "
-        f"hll_sketch_agg(nvl2({quoted(name)}, xxhash64({quoted(name)}), NULL), {HLL_LOG_REGISTERS})"
-        for name in columns
-    )
+    sketch = f"hll_sketch_agg(nvl2({{0}}, xxhash64({{0}}), NULL), {HLL_LOG_REGISTERS})"
     return (
-        records.groupBy("data_year")
-        .agg(F.expr(f"stack({len(columns)}, {', '.join(summaries)}) AS (column_name, non_null, sketch)"))
+        _summaries(records, ["data_year"], columns, sketch)
         .groupingSets([["column_name", "data_year"], ["column_name"]], "column_name", "data_year")
         .agg(
             F.expr("if(grouping(data_year) = 0, 'year', 'all') AS scope"),
@@ -48,51 +56,38 @@ def distinct_profile(records: DataFrame, columns: Sequence[str] = STRING_FIELDS)
     )
 
 
-def frequent_values(
-    records: DataFrame, columns: Sequence[str] = DOMINANCE_COLUMNS, share: float = 0.01
-) -> DataFrame:
+def frequent_values(records: DataFrame, columns: Sequence[str] = DOMINANCE_COLUMNS, share: float = 0.01) -> DataFrame:
     """Find every value that fills `share` of a column, and none that fills less than half of that.
 
     A frequent-items sketch with 40 / share counters errs by under a tenth of `share`, so cutting at three
     quarters of it is safe on both sides. Only the sketches are shuffled.
     """
     reported, counters = ceil(2 / share), ceil(40 / share)
-    summaries = (
-        f"{literal(name)}, count({quoted(name)}), approx_top_k(string({quoted(name)}), {reported}, {counters}) "
-        f"FILTER (WHERE {quoted(name)} IS NOT NULL)"
-        for name in columns
-    )
+    sketch = f"approx_top_k_accumulate(string({{0}}), {counters}) FILTER (WHERE {{0}} IS NOT NULL)"
     return (
-        records.selectExpr(f"stack({len(columns)}, {', '.join(summaries)}) AS (column_name, non_null, top)")
+        _summaries(records, [], columns, sketch)
+        .groupBy("column_name")
+        .agg(
+            F.sum("non_null").alias("non_null"),
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {reported}) AS top"),
+        )
         .selectExpr("column_name", "inline(top) AS (frequent_value, count_estimate)", "non_null")
         .where(F.col("count_estimate") >= 0.75 * share * F.col("non_null"))
     )
 
 
 def length_quantiles(
-    records: DataFrame,
-    columns: Sequence[str] = LONG_TEXT_FIELDS,
-    percents: Sequence[int] = (50, 90, 99),
-    accuracy: int = 2000,
+    records: DataFrame, columns: Sequence[str] = LONG_TEXT_FIELDS, percents: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
-    """Estimate percentiles of text length per year; the rank is off by about n / `accuracy` at most."""
-    fractions = ", ".join(f"{percent / 100}D" for percent in percents)
-    summaries = (
-        f"{literal(name)}, count({quoted(name)}), "
-        f"percentile_approx(length({quoted(name)}), array({fractions}), {accuracy})"
-        for name in columns
-    )
+    """Estimate percentiles of text length per year. Each estimate is a length that occurs."""
+    estimates = ", ".join(f"{pct}, kll_sketch_get_quantile_bigint(lengths, {pct / 100}D)" for pct in percents)
     return (
-        records.groupBy("data_year")
-        .agg(F.expr(f"stack({len(columns)}, {', '.join(summaries)}) AS (column_name, n, lengths)"))
-        .selectExpr("*", "posexplode(lengths) AS (position, length)")
-        .selectExpr(
-            "data_year",
-            "column_name",
-            f"array({', '.join(map(str, percents))})[position] AS pct",
-            "n",
-            "bigint(length) AS length_estimate",
-        )
+        _summaries(records, ["data_year"], columns, f"kll_sketch_agg_bigint(length({{0}}), {KLL_SIZE})")
+        .where("non_null > 0")
+        .groupBy("data_year", "column_name")
+        .agg(F.sum("non_null").alias("n"), F.expr(f"kll_merge_agg_bigint(sketch, {KLL_SIZE}) AS lengths"))
+        .selectExpr("*", f"stack({len(percents)}, {estimates}) AS (pct, length_estimate)")
+        .select("data_year", "column_name", "pct", "n", "length_estimate")
     )
 
 

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.paths import is_json_file, top_folder
-from docketry.operators.dedup import extracted_members, first_file_per_number, first_rows
+from docketry.functions.paths import in_top_folders, is_json_file, top_folder
+from docketry.operators.dedup import extracted_members, first_file_per_number, first_rows_of_large_groups
 from docketry.operators.documents import BROKEN, KEPT, NOT_JSON, broken, classify_files, kept, with_bytes_if_broken
 from docketry.operators.file_reports import sample_records
 from docketry.operators.records import fill_nulls
@@ -172,7 +172,7 @@ def ingest_resumably(
         table.write(small_frame(table.spark, [], STORED_SCHEMA))
     steps = [pending[start : start + years_per_commit] for start in range(0, len(pending), years_per_commit)]
     for years in steps[:max_commits]:
-        chosen = files.where(is_json_file() & top_folder().isin(*years))
+        chosen = files.where(is_json_file() & in_top_folders(years))
         table.write(rules.records(rules.classify(chosen)), replacing=years)
         log.info("finished %s", ", ".join(years))
     return [year for year in pending if year not in table.folders]
@@ -193,7 +193,7 @@ def preview(files: DataFrame, per_year: int = 10, first_look: int = 200) -> Data
     year for which they don't is parsed in full.
     """
     paths = files.where(is_json_file()).select(top_folder().alias("data_year"), "file_path")
-    leading = first_rows(paths, ["data_year"], ["file_path"], first_look, "position")
+    leading = first_rows_of_large_groups(paths, ["data_year"], ["file_path"], first_look, "position")
     last_paths = dict(leading.groupBy("data_year").agg(F.max("file_path")).collect())
     last_path = F.coalesce(*(F.when(top_folder() == year, path) for year, path in last_paths.items()), F.lit(""))
     sample = materialize(sample_records(files.where(F.col("file_path") <= last_path), per_year), "preview")
@@ -202,7 +202,7 @@ def preview(files: DataFrame, per_year: int = 10, first_look: int = 200) -> Data
     short = [year for year in last_paths if found.get(year, 0) < per_year]
     if not short:
         return sample
-    rest = materialize(sample_records(files.where(top_folder().isin(short)), per_year), "preview")
+    rest = materialize(sample_records(files.where(in_top_folders(short)), per_year), "preview")
     years = small_frame(files.sparkSession, zip(short), "data_year STRING")
     warn_about(years.join(rest, "data_year", "left_anti"), "years with JSON files but no valid record")
     return sample.where(~F.col("data_year").isin(short)).union(rest)

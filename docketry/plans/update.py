@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.paths import is_json_file
+from docketry.functions.paths import in_top_folders, is_json_file
 from docketry.functions.values import has_real_number, number_key
 from docketry.operators.dedup import YEAR_AND_NUMBER, first_file_per_number, first_row, newest_version
 from docketry.operators.documents import KEPT, classify_files, kept_records
@@ -23,7 +23,7 @@ def _years_of(rows: DataFrame) -> list[str]:
 def reload_year(table: VersionedTable, files: DataFrame, year: str = DEFAULT_YEAR) -> None:
     """Replace one year's rows by the records of its kept files. Without such a file the year stays."""
     before = table.folders.get(year)
-    records = kept_records(files.where(F.col("file_path").startswith(f"{year}/")))
+    records = kept_records(files.where(in_top_folders([year])))
     table.overwrite_partitions(records.selectExpr(*STORED_FIELDS))
     if table.folders.get(year) == before:
         log.warning("%s has no kept file, so nothing is replaced", year)

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from docketry.errors import MissingInput
-from docketry.functions.paths import JSON_SUFFIX, PARQUET_SUFFIX, archive_year, top_folder
+from docketry.functions.paths import JSON_SUFFIX, PARQUET_SUFFIX, archive_year, in_top_folders
 from docketry.sources.archives import list_archives
 from docketry.sources.datasets import Datasets
 from docketry.sources.filesystem import Location
@@ -24,24 +24,22 @@ def open_table(spark: SparkSession, address: str) -> DataFrame:
     return spark.read.parquet(location.pattern)
 
 
-def _of_years(rows: DataFrame, year: Column, years: Sequence[str] | None) -> DataFrame:
-    return rows if years is None else rows.where(year.isin(*years))
-
-
 def open_files(
     spark: SparkSession, address: str, years: Sequence[str] | None = None, suffix: str = JSON_SUFFIX
 ) -> DataFrame:
     """The files of the given years, or of all, from a tree of year folders or from a packed table."""
-    if is_packed(address):
-        return _of_years(open_table(spark, address), top_folder(), years)
-    return read_tree(spark, address, years, suffix)
+    if not is_packed(address):
+        return read_tree(spark, address, years, suffix)
+    files = open_table(spark, address)
+    return files if years is None else files.where(in_top_folders(years))
 
 
 def open_archives(spark: SparkSession, address: str, years: Sequence[str] | None = None) -> DataFrame:
     """The archives of the given years, or of all, from a folder or from a packed table."""
-    if is_packed(address):
-        return _of_years(open_table(spark, address), archive_year(), years)
-    return list_archives(spark, address, years)
+    if not is_packed(address):
+        return list_archives(spark, address, years)
+    archives = open_table(spark, address)
+    return archives if years is None else archives.where(archive_year().isin(*years))
 
 
 def open_dataset_files(spark: SparkSession, address: str) -> DataFrame:

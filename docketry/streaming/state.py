@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from docketry.functions.values import row_salt
 
 SALTS = 256
 
@@ -14,5 +15,5 @@ def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     A streaming `dropDuplicates` sends every row of a key to one task. A first pass on the key and a salt
     spreads those rows and lets at most one per salt through, ever.
     """
-    salted = stream.withColumn("_salt", F.spark_partition_id() % SALTS)
+    salted = stream.selectExpr("*", f"{row_salt(SALTS)} AS _salt")
     return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))

@@ -5,11 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from docketry.operators import components
+from docketry.operators import components, sketches
 from docketry.operators.dedup import first_file_per_number, newest_version
 from docketry.operators.documents import kept_records
 from docketry.operators.joins import Lookup, salted_join
-from docketry.operators.sketches import distinct_profile, frequent_values, number_filter, screen_numbers
 from docketry.plans.ingest import DEDUPLICATED, VERBATIM
 from docketry.queries import files, profiles, records
 from docketry.sources.catalog import read_table
@@ -99,11 +98,16 @@ def test_sketches_hold_their_bounds_when_values_far_outnumber_their_counters(spa
     number = "CASE WHEN id % 100 = 0 THEN 'dominant' WHEN id % 210 = 1 THEN 'rare' ELSE string(id) END"
     serials = spark.range(0, 300_000, numPartitions=12)
     rows = serials.selectExpr(f"{number} AS application_number", "'2018' AS data_year")
-    (frequent,) = frequent_values(rows, ["application_number"]).collect()
+    (frequent,) = sketches.frequent_values(rows, ["application_number"]).collect()
     assert frequent.frequent_value == "dominant" and abs(frequent.count_estimate - 3000) <= 1500
-    estimates = column(distinct_profile(rows, ["application_number"]), "distinct_estimate")
+    estimates = column(sketches.distinct_profile(rows, ["application_number"]), "distinct_estimate")
     assert estimates == pytest.approx([rows.distinct().count()] * 2, rel=0.05)
 
-    words, strangers = number_filter(rows), spark.range(50_000).selectExpr("concat('new', id) AS application_number")
-    assert screen_numbers(rows, words).where("NOT maybe_loaded").count() == 0
-    assert screen_numbers(strangers, words).where("maybe_loaded").count() < 500
+    texts = serials.selectExpr("repeat('x', int(id * 7919 % 1000)) AS abstract", "'2018' AS data_year")
+    lengths = column(sketches.length_quantiles(texts, ["abstract"]), "length_estimate")
+    assert lengths == pytest.approx([500, 900, 990], abs=5)
+
+    words = sketches.number_filter(rows)
+    strangers = spark.range(50_000).selectExpr("concat('new', id) AS application_number")
+    assert sketches.screen_numbers(rows, words).where("NOT maybe_loaded").count() == 0
+    assert sketches.screen_numbers(strangers, words).where("maybe_loaded").count() < 500
