@@ -19,6 +19,20 @@ _STRICT_OPTIONS = """map(
     'maxStringLen', '2147483647',
     'columnNameOfCorruptRecord', 'malformed')"""
 
+# Text, whole pairs and other escapes, up to the next escaped surrogate that stands alone.
+_LONE_SURROGATE = r"(?is)\G((?:[^\\]++|\\ud[89ab]..\\ud[c-f]|\\(?!ud[89a-f]).)*+)\\ud[0-9a-f]{3}"
+
+
+def json_text(content: str, strict_utf8: bool = False) -> str:
+    """A file's bytes as text. Invalid UTF-8 becomes U+FFFD, or with `strict_utf8` makes the text NULL.
+
+    An escaped half of a surrogate pair becomes U+FFFD too; in a name, it would corrupt a VARIANT.
+    """
+    raw = f"CAST({content} AS STRING)"
+    text = f"{'try_validate_utf8' if strict_utf8 else 'make_valid_utf8'}({raw})"
+    has_surrogates = rf"contains({raw}, r'\u') AND (contains({raw}, r'\ud') OR contains({raw}, r'\uD'))"
+    return rf"if({has_surrogates}, regexp_replace({text}, r'{_LONE_SURROGATE}', r'$1\\ufffd'), {text})"
+
 
 def _only_value(text: str, value_type: str, fence_found: str) -> str:
     """Parse `text` as exactly one JSON value, or give NULL.

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.json_values import all_fields, record_fields, string_value, violates
+from docketry.functions.json_values import all_fields, json_text, record_fields, string_value, violates
 from docketry.functions.paths import JSON_SUFFIX, is_json_file, top_folder
 from docketry.functions.values import literal
 from docketry.schema import FINAL_DECISIONS, RECORD_SCHEMA
@@ -25,10 +25,9 @@ KEPT = "kept"
 BROKEN = (UNREADABLE, PARSE_ERROR, TYPE_ERROR)
 
 
-def _text(files: DataFrame, strict_utf8: bool = False) -> str:
-    """SQL for a file's text. Also makes the session's VARIANT parser let the last repeated name win."""
+def _let_last_name_win(files: DataFrame) -> None:
+    """By default Spark's VARIANT parser refuses an object in which a name repeats."""
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return f"{'try_validate_utf8' if strict_utf8 else 'make_valid_utf8'}(CAST(file_bytes AS STRING))"
 
 
 def _computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
@@ -45,12 +44,14 @@ def with_record_fields(files: DataFrame, strict_utf8: bool = False) -> DataFrame
 
     Invalid UTF-8 becomes U+FFFD, or with `strict_utf8` makes the file unparsable.
     """
-    return _computed_once(files, "fields", record_fields(_text(files, strict_utf8)))
+    _let_last_name_win(files)
+    return _computed_once(files, "fields", record_fields(json_text("file_bytes", strict_utf8)))
 
 
 def documents(files: DataFrame) -> DataFrame:
     """The JSON files that hold one strict object, with all its top-level fields in the map `document`."""
-    parsed = _computed_once(files.where(is_json_file()), "document", all_fields(_text(files)))
+    _let_last_name_win(files)
+    parsed = _computed_once(files.where(is_json_file()), "document", all_fields(json_text("file_bytes")))
     return parsed.where("document IS NOT NULL")
 
 

@@ -9,15 +9,15 @@ from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.errors import JobError
 from docketry.functions.values import is_decided, number_key
 from docketry.reporting import log
 from docketry.schema import ACCEPTED, PROSE_FIELDS, REJECTED
 from docketry.scratch import cached, materialize
 from docketry.sources.filesystem import Location, spark_address
+from docketry.sources.frames import on_all_cores
 
 HASHED_FEATURES = 1 << 16
 SCORE_BINS = 10_000
@@ -41,15 +41,17 @@ def _train(examples: DataFrame, classifier: Estimator, folder: str, *after: Tran
     target = Location(examples.sparkSession, folder).require_new()
     words = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+")
     presence = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
-    # Splitting words costs far more than moving the text, so an input with few splits is spread first.
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    if examples.rdd.getNumPartitions() < cores:
-        examples = examples.repartition(cores)
-    with cached(presence.transform(words.transform(examples)).select("label", "features")) as features:
+    with cached(presence.transform(words.transform(on_all_cores(examples))).select("label", "features")) as features:
         fitted = classifier.fit(features)
     PipelineModel([words, presence, fitted, *after]).save(target.address)
 
 
+def _blank_examples(spark: SparkSession, classes: int) -> DataFrame:
+    """One empty text per class, from which a model learns to favour none."""
+    log.warning("there are no records to learn from, so the model can only guess")
+    return spark.range(classes).selectExpr("double(id) AS label", "'' AS text")
+
+
 def _decision_text() -> Column:
     codes = (F.expr(f"concat('{tag}', hex({value}))") for tag, value in _CODES.items())
     return F.concat_ws(" ", *PROSE_FIELDS, *codes).alias("text")
@@ -57,13 +59,13 @@ def _decision_text() -> Column:
 
 def train_decision_model(records: DataFrame, folder: str) -> None:
     """Fit a logistic regression on the decided records that aren't held out, and save it."""
-    examples = records.where(is_decided() & ~_is_held_out())
-    if examples.isEmpty():
-        raise JobError("there are no decided records to learn from")
     label = (F.col("decision") == ACCEPTED).cast("double").alias("label")
+    examples = records.where(is_decided() & ~_is_held_out()).select(label, _decision_text())
+    if examples.isEmpty():
+        examples = _blank_examples(records.sparkSession, classes=2)
     # Unscaled features let the penalty weigh most on rare words, about which the data says least.
     regression = LogisticRegression(regParam=0.02, maxIter=20, tol=1e-4, standardization=False)
-    _train(examples.select(label, _decision_text()), regression, folder)
+    _train(examples, regression, folder)
 
 
 def score_decisions(records: DataFrame, folder: str) -> DataFrame:
@@ -105,14 +107,16 @@ def _section_text() -> Column:
 
 def train_section_model(records: DataFrame, folder: str) -> None:
     """Fit complement naive Bayes, which takes one pass and suits uneven classes, and save it."""
-    examples = records.where(_section().isNotNull() & ~_is_held_out())
-    sections = sorted(row[0] for row in examples.select(_section()).distinct().collect())
-    if not sections:
-        raise JobError("there are no classified records to learn from")
-    label = (F.array_position(F.lit(sections), _section()) - 1).cast("double").alias("label")
+    classified = records.where(_section().isNotNull() & ~_is_held_out())
+    sections = sorted(row[0] for row in classified.select(_section()).distinct().collect())
+    if sections:
+        label = (F.array_position(F.lit(sections), _section()) - 1).cast("double").alias("label")
+        examples = classified.select(label, _section_text())
+    else:
+        sections, examples = ["A"], _blank_examples(records.sparkSession, classes=1)
     letters = IndexToString(inputCol="prediction", outputCol="predicted_section", labels=sections)
     bayes = NaiveBayes(modelType="complement", smoothing=0.1)
-    _train(examples.select(label, _section_text()), bayes, folder, letters)
+    _train(examples, bayes, folder, letters)
 
 
 def suggest_sections(records: DataFrame, folder: str) -> DataFrame:

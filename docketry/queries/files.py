@@ -8,46 +8,42 @@ from docketry.operators import audits, file_reports
 from docketry.plans import ingest
 from docketry.schema import BULKY_FIELDS
 from docketry.scratch import scratch_folder
-from docketry.sources.catalog import read_table
-
-
-def _raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "raw_files")
+from docketry.sources.catalog import read_raw_files, read_table
 
 
 def file_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Why each JSON file is kept or dropped. The broken ones are quarantined."""
-    return ingest.validate_files(_raw_files(spark, tables_dir), scratch_folder(spark, "quarantine"))
+    return ingest.validate_files(read_raw_files(spark, tables_dir), scratch_folder(spark, "quarantine"))
 
 
 def reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each year's files by the rule that drops them."""
-    return file_reports.reject_reasons(_raw_files(spark, tables_dir))
+    return file_reports.reject_reasons(read_raw_files(spark, tables_dir))
 
 
 def type_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every wrongly typed record field of every document."""
-    return file_reports.type_violations(_raw_files(spark, tables_dir))
+    return file_reports.type_violations(read_raw_files(spark, tables_dir))
 
 
 def infer_record_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The names and JSON types that the documents really have."""
-    return file_reports.observed_schema(_raw_files(spark, tables_dir))
+    return file_reports.observed_schema(read_raw_files(spark, tables_dir))
 
 
 def drop_fields(spark: SparkSession, tables_dir: str, names: Sequence[str] = BULKY_FIELDS) -> DataFrame:
     """The decided documents without their bulky fields."""
-    return file_reports.drop_fields(_raw_files(spark, tables_dir), names)
+    return file_reports.drop_fields(read_raw_files(spark, tables_dir), names)
 
 
 def sample_valid_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A preview of ten records per year."""
-    return ingest.preview(_raw_files(spark, tables_dir))
+    return ingest.preview(read_raw_files(spark, tables_dir))
 
 
 def folder_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many files each year folder has and how large they are."""
-    return file_reports.folder_inventory(_raw_files(spark, tables_dir))
+    return file_reports.folder_inventory(read_table(spark, tables_dir, "raw_files"))
 
 
 FOLDER_INVENTORY_SQL = """
@@ -64,12 +60,12 @@ GROUP BY 1
 
 def field_size_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which fields take the space."""
-    return file_reports.field_sizes(_raw_files(spark, tables_dir))
+    return file_reports.field_sizes(read_raw_files(spark, tables_dir))
 
 
 def skipped_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The files that de-duplication discards, each with its winner."""
-    return file_reports.skipped_duplicates(_raw_files(spark, tables_dir))
+    return file_reports.skipped_duplicates(read_raw_files(spark, tables_dir))
 
 
 def archive_health(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,16 +76,16 @@ def archive_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extraction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the tree holds each archived file."""
     archives = read_table(spark, tables_dir, "year_archives")
-    return audits.extraction_audit(archives, _raw_files(spark, tables_dir))
+    return audits.extraction_audit(archives, read_raw_files(spark, tables_dir))
 
 
 def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the files and the stored applications agree on each year and number."""
     stored = read_table(spark, tables_dir, "applications")
-    return audits.load_reconciliation(_raw_files(spark, tables_dir), stored)
+    return audits.load_reconciliation(read_raw_files(spark, tables_dir), stored)
 
 
 def decision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How decisions moved between the tree and the newest deliveries."""
     deliveries = read_table(spark, tables_dir, "file_deliveries")
-    return audits.decision_changes(_raw_files(spark, tables_dir), deliveries)
+    return audits.decision_changes(read_raw_files(spark, tables_dir), deliveries)

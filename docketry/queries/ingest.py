@@ -8,7 +8,7 @@ from docketry.plans import extract, ingest
 from docketry.plans.release import release
 from docketry.scratch import scratch_folder
 from docketry.sources.bucket import Bucket
-from docketry.sources.catalog import read_table
+from docketry.sources.catalog import read_raw_files, read_table
 from docketry.sources.datasets import Datasets
 from docketry.sources.table import VersionedTable
 from docketry.sources.tree import read_tree
@@ -28,25 +28,25 @@ def extract_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest every decided record as its file has it."""
     output = scratch_folder(spark, "datasets")
-    ingest.ingest(read_table(spark, tables_dir, "raw_files"), output)
+    ingest.ingest(read_raw_files(spark, tables_dir), output)
     return Datasets(spark, output).read()
 
 
 def ingest_to_object_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest straight into the bucket; one row of counts per year."""
-    return ingest.ingest_to_bucket(read_table(spark, tables_dir, "raw_files"), rehearsal_bucket(spark))
+    return ingest.ingest_to_bucket(read_raw_files(spark, tables_dir), rehearsal_bucket(spark))
 
 
 def ingest_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest one null-free record per year and application number."""
     output = scratch_folder(spark, "datasets")
-    ingest.ingest_with_summary(read_table(spark, tables_dir, "raw_files"), output)
+    ingest.ingest_with_summary(read_raw_files(spark, tables_dir), output)
     return Datasets(spark, output).read()
 
 
 def ingest_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Account for every file of a de-duplicating ingest, per year."""
-    files = read_table(spark, tables_dir, "raw_files")
+    files = read_raw_files(spark, tables_dir)
     return ingest.ingest_with_summary(files, scratch_folder(spark, "datasets"))
 
 
@@ -66,13 +66,13 @@ def ingest_extracted_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_profile_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole release; one row per year with the figures of the published copy."""
-    files = read_table(spark, tables_dir, "raw_files")
+    files = read_raw_files(spark, tables_dir)
     return release(files, scratch_folder(spark, "datasets"), rehearsal_bucket(spark))
 
 
 def ingest_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest half of the years, stop, and let a second start finish the table."""
-    files, target = read_table(spark, tables_dir, "raw_files"), scratch_folder(spark, "table")
+    files, target = read_raw_files(spark, tables_dir), scratch_folder(spark, "table")
     half = ceil(len(ingest.json_files_per_year(files)) / 2) or 1
     ingest.ingest_resumably(files, VersionedTable(spark, target), years_per_commit=half, max_commits=1)
 

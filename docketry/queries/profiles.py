@@ -6,7 +6,7 @@ from docketry.operators import profile, sketches
 from docketry.operators.documents import kept_records
 from docketry.schema import RECORD_FIELDS
 from docketry.scratch import scratch_folder
-from docketry.sources.catalog import read_table, table_address
+from docketry.sources.catalog import read_raw_files, read_table, table_address
 from docketry.sources.datasets import open_dataset
 from docketry.sources.parquet import write_and_reopen
 
@@ -163,4 +163,4 @@ def approx_already_loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Screen the numbers of the kept files against a saved Bloom filter of the stored ones."""
     words = sketches.number_filter(_applications(spark, tables_dir))
     saved = write_and_reopen(words, scratch_folder(spark, "number-filter"))
-    return sketches.screen_numbers(kept_records(read_table(spark, tables_dir, "raw_files")), saved)
+    return sketches.screen_numbers(kept_records(read_raw_files(spark, tables_dir)), saved)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docketry.plans import update
 from docketry.schema import DEFAULT_YEAR
 from docketry.scratch import scratch_folder
-from docketry.sources.catalog import read_table
+from docketry.sources.catalog import read_raw_files, read_table
 from docketry.sources.table import VersionedTable
 
 
@@ -18,26 +18,26 @@ def _stored_applications(spark: SparkSession, tables_dir: str) -> VersionedTable
 def reload_year(spark: SparkSession, tables_dir: str, year: str = DEFAULT_YEAR) -> DataFrame:
     """The stored applications after one year has been replaced from the JSON files."""
     table = _stored_applications(spark, tables_dir)
-    update.reload_year(table, read_table(spark, tables_dir, "raw_files"), year)
+    update.reload_year(table, read_raw_files(spark, tables_dir), year)
     return table.read()
 
 
 def upsert_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored applications after merging in the JSON files, with what happened to each row."""
-    table, files = _stored_applications(spark, tables_dir), read_table(spark, tables_dir, "raw_files")
+    table, files = _stored_applications(spark, tables_dir), read_raw_files(spark, tables_dir)
     return update.upsert(table, files, scratch_folder(spark, "set-aside"))
 
 
 def append_new_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The records that are appended because their year doesn't hold their number yet."""
-    table, files = _stored_applications(spark, tables_dir), read_table(spark, tables_dir, "raw_files")
+    table, files = _stored_applications(spark, tables_dir), read_raw_files(spark, tables_dir)
     return update.append_new(table, files)
 
 
 def refresh_changed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the de-duplicated dataset from the tree, then bring it up to date with the deliveries."""
     table = VersionedTable(spark, scratch_folder(spark, "table"))
-    update.refresh(table, read_table(spark, tables_dir, "raw_files"))
+    update.refresh(table, read_raw_files(spark, tables_dir))
     update.refresh(table, read_table(spark, tables_dir, "file_deliveries"))
     return update.refreshed_dataset(table).select(
         "data_year", "application_number", "file_path", "delivery_id", "decision", "title"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketry.schema import STORED_SCHEMA
 from docketry.sources.filesystem import Location
+from docketry.sources.frames import on_all_cores
 
 FILES_SCHEMA = "file_path STRING, modified_at TIMESTAMP, file_bytes BINARY"
 DELIVERIES_SCHEMA = (
@@ -30,3 +31,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which spares Spark the job that would infer one."""
     location = Location(spark, table_address(tables_dir, name))
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(location.pattern)
+
+
+def read_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The extracted tree, ready to be parsed on all cores."""
+    return on_all_cores(read_table(spark, tables_dir, "raw_files"), "file_path")

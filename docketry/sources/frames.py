@@ -1,4 +1,4 @@
-"""Bridges between plain Python values and DataFrames, all of them through Arrow."""
+"""Small helpers that make and split DataFrames."""
 
 from collections.abc import Callable, Iterable
 
@@ -21,6 +21,17 @@ def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType |
     return spark.createDataFrame(table, struct)
 
 
+def on_all_cores(rows: DataFrame, in_order_of: str | None = None) -> DataFrame:
+    """Spread a scan that has fewer splits than there are cores, ahead of work that costs more than a shuffle.
+
+    A larger scan is returned as it is. `in_order_of` keeps neighbouring values of a column in one task.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartitionByRange(cores, in_order_of) if in_order_of else rows.repartition(cores)
+
+
 def for_each_file(
     files: DataFrame, visit: Callable[..., Iterable[tuple]], schema: StructType | str
 ) -> DataFrame:

@@ -24,6 +24,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -50,9 +51,15 @@ def built_tables(tmp_path_factory):
     }
 
 
+@pytest.fixture(scope="session")
+def tables_named(request, built_tables):
+    """Finds a folder of tables among the built ones, or else in the data folder."""
+    return lambda name: built_tables.get(name) or str(request.getfixturevalue("data_dir") / name)
+
+
 @pytest.fixture
-def tables(request, built_tables):
-    return built_tables.get(request.param) or str(request.getfixturevalue("data_dir") / request.param)
+def tables(request, tables_named):
+    return tables_named(request.param)
 
 
 @pytest.fixture

@@ -40,6 +40,8 @@ def _accepted(members: bytes) -> bytes:
     return b'{"decision": "ACCEPTED", ' + members + b"}"
 
 
+_INVENTOR = dict.fromkeys(INVENTOR_FIELDS, "x")
+
 ODD_DOCUMENTS = {
     "kept": {
         "plain": document(cpc_labels=["A"], inventor_list=[{"inventor_city": "X", "age": 3}], claims=[1]),
@@ -115,6 +117,8 @@ ODD_DOCUMENTS = {
         "mixed_list": document(cpc_labels=["a", 3, None]),
         "nested_list": document(ipcr_labels=[["a"]]),
         "numeric_city": document(inventor_list=[{}, {"inventor_city": 4}]),
+        "one_of_two_inventors": document(inventor_list=[_INVENTOR, _INVENTOR | {"inventor_state": True}]),
+        "string_among_inventors": document(inventor_list=[_INVENTOR, "b"]),
         "string_inventor": document(inventor_list=[{}, "b"]),
         "listed_inventor": document(inventor_list=[[]]),
         "repeated_breaks_type": _accepted(b'"title": "t", "title": 1'),

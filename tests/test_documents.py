@@ -29,6 +29,16 @@ def test_invalid_utf8_is_replaced_or_refused(spark):
     assert column(classify_files(files, strict_utf8=True), "status") == ["parse_error"]
 
 
+def test_lone_surrogates_are_replaced_and_stop_nothing(spark):
+    high, other_high, low = map(chr, (0xD800, 0xD801, 0xDC00))
+    sound = "😀 \\ud800 " + chr(0xD7FF) + "\n" * 50_000
+    inventor = {high: "a", other_high: "b", "inventor_city": "c"}
+    content = document(title=low + high + sound, inventor_list=[inventor])
+    record = kept_records(files_frame(spark, {"2018/a.json": content})).first()
+    assert record.title == "\N{REPLACEMENT CHARACTER}" * 2 + sound
+    assert record.inventor_list[0].inventor_city == "c"
+
+
 def test_the_kept_decisions_can_be_chosen(spark):
     decisions = ["PENDING", "ACCEPTED", "it's \\ odd", 5]
     files = files_frame(spark, {f"2018/{n}.json": document(decision=value) for n, value in enumerate(decisions)})

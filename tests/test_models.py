@@ -2,7 +2,6 @@
 
 import pytest
 
-from docketry.errors import JobError
 from docketry.plans import models
 from docketry.queries import analytics
 from tests.brute_force import FINAL, pick, table
@@ -77,7 +76,8 @@ def test_a_single_class_is_predicted_for_all(spark, tmp_path, decision):
     assert column(models.predict_sections(records, str(tmp_path / "s")), "predicted_section") == ["C"]
 
 
-@pytest.mark.parametrize("job", [models.predict_decisions, models.predict_sections])
-def test_nothing_to_learn_from_is_reported(spark, tmp_path, job):
-    with pytest.raises(JobError, match="to learn from"):
-        job(frame(spark, "applications", [stored("8")]), str(tmp_path / "model"))
+def test_with_nothing_to_learn_from_every_row_still_gets_a_guess(spark, tmp_path, caplog):
+    records = frame(spark, "applications", [stored("8", title="valve")])
+    assert column(models.predict_decisions(records, str(tmp_path / "d")), "score") == [0.5]
+    assert column(models.predict_sections(records, str(tmp_path / "s")), "predicted_section") == ["A"]
+    assert caplog.text.count("no records to learn from") == 2

@@ -1,6 +1,7 @@
 """Queries with one right answer, against SQL or a brute-force version."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
@@ -98,9 +99,22 @@ def expected_rows(query, tables):
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tables_named):
+    """Runs the selected cases of the test below side by side, since each keeps only a core or two busy."""
+    selected = (item for item in request.session.items if item.function is test_query_returns_the_expected_rows)
+    cases = [(item.callspec.params["query"], tables_named(item.callspec.params["tables"])) for item in selected]
+
+    def run(query, folder):
+        return rows_of(query(spark, folder))
+
+    with ThreadPoolExecutor(5) as pool:
+        return {case: pool.submit(run, *case) for case in cases}
+
+
 @pytest.mark.parametrize("query", [*SQL, *BRUTE_FORCED])
-def test_query_returns_the_expected_rows(spark, tables, query):
-    assert_same_rows(rows_of(query(spark, tables)), expected_rows(query, tables))
+def test_query_returns_the_expected_rows(results, tables, query):
+    assert_same_rows(results[query, tables].result(), expected_rows(query, tables))
 
 
 @pytest.mark.parametrize("query", WITH_LOOKUPS)
