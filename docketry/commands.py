@@ -17,8 +17,9 @@ from docketry.functions.paths import ARCHIVE_SUFFIX, JSON_SUFFIX
 from docketry.operators import audits, file_reports, linkage, outcomes, profile, records, sketches
 from docketry.operators.documents import kept_records
 from docketry.plans import ingest as ingesting
-from docketry.plans import maintenance, models, update
+from docketry.plans import maintenance, models, precheck, update
 from docketry.plans import publish as publishing
+from docketry.plans import refresh as refreshing
 from docketry.plans import release as releasing
 from docketry.plans.extract import extract_archives
 from docketry.reporting import log
@@ -50,7 +51,7 @@ FILE_REPORTS = {
     "field-sizes": file_reports.field_sizes,
     "skipped-duplicates": file_reports.skipped_duplicates,
     "inventory": file_reports.folder_inventory,
-    "preview": ingesting.preview,
+    "preview": precheck.preview,
 }
 DATASET_REPORTS = {
     "head": profile.head,
@@ -229,7 +230,8 @@ def reload_year(spark: SparkSession, files: str, table: str, year: str = DEFAULT
 @command
 def upsert(spark: SparkSession, files: str, table: str, set_aside: str, years: Years = ALL) -> DataFrame:
     """Merge JSON files into a versioned table by application number, and count the rows per action."""
-    merged = update.upsert(VersionedTable(spark, table), open_files(spark, files, _chosen(years)), set_aside)
+    source = open_files(spark, files, _chosen(years))
+    merged = update.upsert(VersionedTable(spark, table), source, VersionedTable(spark, set_aside))
     return merged.groupBy("merge_action").count()
 
 
@@ -243,15 +245,15 @@ def append_new(spark: SparkSession, files: str, table: str, years: Years = ALL)
 def refresh(spark: SparkSession, files: str, table: str, years: Years = ALL) -> DataFrame:
     """Build a de-duplicated table from files, or bring it up to date with changed files or deliveries."""
     target = VersionedTable(spark, table)
-    update.refresh(target, open_files(spark, files, _chosen(years)))
-    return update.refreshed_dataset(target)
+    refreshing.refresh(target, open_files(spark, files, _chosen(years)))
+    return target.records()
 
 
 @command
 def compact_table(spark: SparkSession, table: str) -> None:
     """Merge the small files of a versioned table and print the folders that it no longer uses."""
     target = VersionedTable(spark, table)
-    maintenance.compact_table(target)
+    target.compact()
     print(*target.unused_folders(), sep="\n")
 
 
@@ -270,7 +272,7 @@ def validate(spark: SparkSession, dataset: str, passed: str, quarantine: str) ->
 @command
 def validate_files(spark: SparkSession, files: str, quarantine: str, years: Years = ALL) -> DataFrame:
     """Say why each JSON file is kept or dropped, and quarantine the broken ones."""
-    return ingesting.validate_files(open_files(spark, files, _chosen(years)), quarantine)
+    return precheck.validate_files(open_files(spark, files, _chosen(years)), quarantine)
 
 
 @command
@@ -424,7 +426,7 @@ def stream_deliveries(
     """Keep a table or a report up to date from a growing table of deliveries."""
     job, result = {
         "first-seen": (continuous.ingest_first_seen, continuous.stored_records),
-        "latest": (continuous.track_latest, continuous.latest_records),
+        "latest": (continuous.track_latest, continuous.stored_records),
         "daily-counters": (monitors.count_daily, monitors.daily_counters),
         "duplicates": (monitors.watch_duplicates, monitors.duplicate_report),
     }[name]

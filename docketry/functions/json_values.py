@@ -4,6 +4,8 @@ These functions take and return SQL text. They are applied to every field of a r
 long expression far faster than it assembles the same tree from hundreds of Column calls.
 """
 
+import re
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -34,6 +36,18 @@ def json_text(content: str, strict_utf8: bool = False) -> str:
     return rf"if({has_surrogates}, regexp_replace({text}, r'{_LONE_SURROGATE}', r'$1\\ufffd'), {text})"
 
 
+def may_hold(content: str, words: Sequence[str]) -> str:
+    """A quick test that is false only if none of `words` can be a string in a file's JSON.
+
+    A word of letters, digits and hyphens stands there as it is, or has a character written as a Unicode escape.
+    Each is searched for on its own, because the search for a plain word skips through the text.
+    """
+    if not all(re.fullmatch("[A-Za-z0-9-]+", word) for word in words):
+        return "true"
+    escapes = {rf"\\u{ord(character) >> 4:03}" for word in words for character in word}
+    return " OR ".join(f"CAST({content} AS STRING) RLIKE r'{sign}'" for sign in [*words, *sorted(escapes)])
+
+
 def _only_value(text: str, value_type: str, fence_found: str) -> str:
     """Parse `text` as exactly one JSON value, or give NULL.
 

@@ -15,7 +15,7 @@ from docketry.operators.documents import kept_records, with_record_fields
 from docketry.operators.joins import Lookup
 from docketry.schema import ACCEPTED, RECORD_FIELDS, REJECTED
 from docketry.sources.archives import scan_archives
-from docketry.sources.tree import md5_of, size_of
+from docketry.sources.tree import md5_of, size_of, with_bytes
 
 MIRROR_STATES = ("missing", "left_over", "differing", "unverified", "identical")
 
@@ -26,7 +26,7 @@ def extraction_audit(archives: DataFrame, files: DataFrame) -> DataFrame:
     """Say of each archived file whether the tree lacks it, can't read it, or holds the same or other bytes."""
     digest = F.unhex(F.sha2("file_bytes", 256))
     members = scan_archives(archives).where("file_path IS NOT NULL").withColumn("archived", digest)
-    extracted = files.select("file_path", digest.alias("extracted"), F.lit(True).alias("present"))
+    extracted = with_bytes(files).select("file_path", digest.alias("extracted"), F.lit(True).alias("present"))
     return (
         extracted_members(members.drop("file_bytes"))
         .join(extracted, "file_path", "left")

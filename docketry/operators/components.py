@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.operators.joins import Lookup
@@ -58,9 +58,8 @@ def _thinned(edges: DataFrame, task_edges: int) -> tuple[DataFrame, int]:
     """Store an equivalent graph without loops, repeats and the cycles that one task can see."""
     merged = edges.mapInArrow(partial(_merge_in_task, task_edges=task_edges), _EDGE_SCHEMA)
     proper = merged.where("node != other").selectExpr("least(node, other) node", "greatest(node, other) other")
-    size = Observation()
-    stored = materialize(proper.distinct().observe(size, F.count("*").alias("edges")), "edges")
-    return stored, size.get["edges"]
+    stored = materialize(proper.distinct(), "edges")
+    return stored, stored.count()
 
 
 def _leaders(edges: DataFrame, seed: int) -> Lookup:

@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.json_values import all_fields, json_text, record_fields, string_value, violates
+from docketry.functions.json_values import all_fields, json_text, may_hold, record_fields, string_value, violates
 from docketry.functions.paths import JSON_SUFFIX, is_json_file, top_folder
 from docketry.functions.values import literal
 from docketry.schema import FINAL_DECISIONS, RECORD_SCHEMA
+from docketry.sources.tree import with_bytes
 
 # What becomes of a file. The first status that applies, in this order, is its status.
 NOT_JSON = "not_json"
@@ -45,14 +46,14 @@ def with_record_fields(files: DataFrame, strict_utf8: bool = False) -> DataFrame
     Invalid UTF-8 becomes U+FFFD, or with `strict_utf8` makes the file unparsable.
     """
     _let_last_name_win(files)
-    return _computed_once(files, "fields", record_fields(json_text("file_bytes", strict_utf8)))
+    return _computed_once(with_bytes(files), "fields", record_fields(json_text("file_bytes", strict_utf8)))
 
 
 def documents(files: DataFrame) -> DataFrame:
     """The JSON files that hold one strict object, with all its top-level fields in the map `document`."""
     _let_last_name_win(files)
-    parsed = _computed_once(files.where(is_json_file()), "document", all_fields(json_text("file_bytes")))
-    return parsed.where("document IS NOT NULL")
+    json_files = with_bytes(files.where(is_json_file()))
+    return _computed_once(json_files, "document", all_fields(json_text("file_bytes"))).where("document IS NOT NULL")
 
 
 def classify_files(
@@ -88,7 +89,7 @@ def classify_files(
     if not coerce_types:
         values["application_number"] = string_value("fields.application_number")
 
-    located = files.withColumns({"data_year": top_folder(), "unreadable": F.isnull("file_bytes")})
+    located = with_bytes(files).withColumns({"data_year": top_folder(), "unreadable": F.isnull("file_bytes")})
     classified = _computed_once(with_record_fields(located, strict_utf8), "status", status)
     return classified.selectExpr(
         "* EXCEPT (fields, unreadable)", *(f"{value} AS {name}" for name, value in values.items())
@@ -108,6 +109,16 @@ def with_bytes_if_broken(classified: DataFrame) -> DataFrame:
     return classified.withColumn("file_bytes", F.when(F.col("status").isin(*BROKEN), F.col("file_bytes")))
 
 
+def candidates(files: DataFrame, decisions: Sequence[str] = FINAL_DECISIONS) -> DataFrame:
+    """The JSON files, with the bytes blanked where they cannot hold one of `decisions`.
+
+    Most applications of a recent year are still open. A job that needn't say why it drops a file is spared
+    parsing those.
+    """
+    worth_parsing = F.expr(f"if({may_hold('file_bytes', decisions)}, file_bytes, NULL)")
+    return with_bytes(files.where(is_json_file())).withColumn("file_bytes", worth_parsing)
+
+
 def kept_records(files: DataFrame, decisions: Sequence[str] = FINAL_DECISIONS) -> DataFrame:
     """The kept files, each with its own columns, data_year and its record."""
-    return kept(classify_files(files.where(is_json_file()), decisions))
+    return kept(classify_files(candidates(files, decisions), decisions))

@@ -14,12 +14,12 @@ from docketry.operators.joins import Lookup
 from docketry.schema import BULKY_FIELDS, LIST_TYPES, RECORD_FIELDS, RECORD_SCHEMA
 from docketry.scratch import materialize
 from docketry.sources.archives import scan_archives
+from docketry.sources.tree import size_of
 
 
 def folder_inventory(files: DataFrame) -> DataFrame:
     """Count and measure each year's JSON files without parsing them."""
-    size = "bigint(octet_length(file_bytes))" if "file_bytes" in files.columns else "size_bytes"
-    json_size = F.when(is_json_file(), F.expr(size))
+    json_size = F.when(is_json_file(), size_of(files))
     return files.groupBy(top_folder().alias("data_year")).agg(
         F.count("*").alias("files"),
         F.count_if(is_json_file()).alias("json_files"),

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions.values import row_salt
@@ -22,18 +22,16 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 class Lookup:
-    """Facts with at most one row per key, computed once into a scratch table and measured on the way.
+    """Facts with at most one row per key, computed once into a scratch table and measured unpacked.
 
     While they fit `spark.sql.autoBroadcastJoinThreshold` they are broadcast and the other side, often wide
     records, is not shuffled at all. Beyond it both sides are shuffled with their hot keys salted.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]):
-        size = Observation()
-        measured = facts.observe(size, F.expr("sum(octet_length(to_json(struct(*)))) AS bytes"))
         self.keys = list(keys)
-        self.facts = materialize(measured, "lookup")
-        self.size_bytes = size.get["bytes"] or 0
+        self.facts = materialize(facts, "lookup")
+        self.size_bytes = self.facts.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
 
     def fits_broadcast(self) -> bool:
         return self.size_bytes <= _broadcast_limit(self.facts.sparkSession)

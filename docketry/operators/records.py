@@ -1,4 +1,4 @@
-"""Filters and reshapings of stored records. None of them shuffles."""
+"""Filters and reshapings of stored records."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,11 @@ from docketry.functions.values import quoted, without_nulls
 from docketry.schema import FINAL_DECISIONS, RECORD_FIELDS
 
 
+def years_of(records: DataFrame) -> list[str]:
+    """The yearly collections that the records belong to."""
+    return [row.data_year for row in records.select("data_year").distinct().collect()]
+
+
 def with_decision(records: DataFrame, decisions: Sequence[str] = FINAL_DECISIONS) -> DataFrame:
     """The records whose decision is exactly one of `decisions`."""
     return records.where(F.col("decision").isin(*decisions))

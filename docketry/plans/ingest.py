@@ -6,18 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.paths import in_top_folders, is_json_file, top_folder
-from docketry.operators.dedup import extracted_members, first_file_per_number, first_rows_of_large_groups
-from docketry.operators.documents import BROKEN, KEPT, NOT_JSON, broken, classify_files, kept, with_bytes_if_broken
-from docketry.operators.file_reports import sample_records
+from docketry.operators.dedup import extracted_members, first_file_per_number
+from docketry.operators.documents import BROKEN, KEPT, NOT_JSON, broken, candidates, classify_files, kept
 from docketry.operators.records import fill_nulls
 from docketry.reporting import log, warn_about
 from docketry.schema import ACCEPTED, FINAL_DECISIONS, REJECTED, STORED_FIELDS, STORED_SCHEMA
-from docketry.scratch import cached, materialize
+from docketry.scratch import cached
 from docketry.sources.archives import damaged_archives, scan_archives
 from docketry.sources.bucket import Bucket
 from docketry.sources.datasets import Datasets
 from docketry.sources.frames import small_frame
-from docketry.sources.parquet import write_parquet
 from docketry.sources.table import VersionedTable
 
 
@@ -47,6 +45,10 @@ class IngestRules:
         records = chosen.selectExpr(*STORED_FIELDS)
         return fill_nulls(records) if self.fill_nulls else records
 
+    def apply(self, files: DataFrame) -> DataFrame:
+        """The rows to store for files, when nobody asks why the others are dropped."""
+        return self.records(self.classify(candidates(files, self.decisions)))
+
 
 # Every decided record exactly as its file has it, or not at all.
 VERBATIM = IngestRules(strict_utf8=True)
@@ -72,7 +74,7 @@ def ingest(
         log.warning("found no JSON files, so nothing is written")
         return scanned
     datasets = Datasets(files.sparkSession, output)
-    records = rules.records(rules.classify(files.where(is_json_file())))
+    records = rules.apply(files)
     if in_place or datasets.root.on_object_store():
         with cached(records.sortWithinPartitions("data_year")) as by_year:
             datasets.write_in_place(by_year, scanned)
@@ -172,37 +174,6 @@ def ingest_resumably(
         table.write(small_frame(table.spark, [], STORED_SCHEMA))
     steps = [pending[start : start + years_per_commit] for start in range(0, len(pending), years_per_commit)]
     for years in steps[:max_commits]:
-        chosen = files.where(is_json_file() & in_top_folders(years))
-        table.write(rules.records(rules.classify(chosen)), replacing=years)
+        table.write(rules.apply(files.where(in_top_folders(years))), replacing=years)
         log.info("finished %s", ", ".join(years))
     return [year for year in pending if year not in table.folders]
-
-
-def validate_files(files: DataFrame, quarantine: str) -> DataFrame:
-    """Return the status of every JSON file and write the broken ones, with their bytes, to `quarantine`."""
-    classified = with_bytes_if_broken(classify_files(files.where(is_json_file())))
-    stored = materialize(classified.select("file_path", "status", "application_number", "decision", "file_bytes"))
-    write_parquet(broken(stored).select("file_path", "status", "file_bytes"), quarantine)
-    return stored.drop("file_bytes")
-
-
-def preview(files: DataFrame, per_year: int = 10, first_look: int = 200) -> DataFrame:
-    """Return each year's first records by path, and warn of years whose JSON files would give none.
-
-    A year's `first_look` smallest paths usually hold enough records, and then no later path can matter. A
-    year for which they don't is parsed in full.
-    """
-    paths = files.where(is_json_file()).select(top_folder().alias("data_year"), "file_path")
-    leading = first_rows_of_large_groups(paths, ["data_year"], ["file_path"], first_look, "position")
-    last_paths = dict(leading.groupBy("data_year").agg(F.max("file_path")).collect())
-    last_path = F.coalesce(*(F.when(top_folder() == year, path) for year, path in last_paths.items()), F.lit(""))
-    sample = materialize(sample_records(files.where(F.col("file_path") <= last_path), per_year), "preview")
-
-    found = dict(sample.groupBy("data_year").count().collect())
-    short = [year for year in last_paths if found.get(year, 0) < per_year]
-    if not short:
-        return sample
-    rest = materialize(sample_records(files.where(in_top_folders(short)), per_year), "preview")
-    years = small_frame(files.sparkSession, zip(short), "data_year STRING")
-    warn_about(years.join(rest, "data_year", "left_anti"), "years with JSON files but no valid record")
-    return sample.where(~F.col("data_year").isin(short)).union(rest)

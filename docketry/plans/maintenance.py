@@ -19,7 +19,6 @@ from docketry.sources.datasets import Datasets
 from docketry.sources.filesystem import Location
 from docketry.sources.frames import small_frame
 from docketry.sources.parquet import write_and_reopen, write_parquet
-from docketry.sources.table import VersionedTable
 
 _CONTENT_COUNTS = {
     "rows_written": "count(*)",
@@ -107,10 +106,3 @@ def compact_datasets(files: DataFrame, output: str, single_file: bool = True) ->
         report.append((folder, file_count - files_skipped, files_skipped, *written[folder]))
     counts = ", ".join(f"{name} BIGINT" for name in ("files_merged", "files_skipped", *_CONTENT_COUNTS))
     return small_frame(files.sparkSession, report, f"folder STRING, {counts}")
-
-
-def compact_table(table: VersionedTable) -> None:
-    """Merge the partitions that several writes have added to, as a stream's are, into well-sized files."""
-    layered = [value for value, folders in table.folders.items() if len(folders) > 1]
-    if layered:
-        table.write(table.read(layered).hint("rebalance", table.partition_column), replacing=layered)

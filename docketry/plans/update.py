@@ -3,23 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.paths import in_top_folders, is_json_file
+from docketry.functions.paths import in_top_folders
 from docketry.functions.values import has_real_number, number_key
-from docketry.operators.dedup import YEAR_AND_NUMBER, first_file_per_number, first_row, newest_version
-from docketry.operators.documents import KEPT, classify_files, kept_records
+from docketry.operators.dedup import YEAR_AND_NUMBER, first_file_per_number, first_row
+from docketry.operators.documents import kept_records
 from docketry.operators.joins import Lookup
+from docketry.operators.records import years_of
 from docketry.reporting import log
 from docketry.schema import DEFAULT_YEAR, STORED_FIELDS
 from docketry.scratch import cached
-from docketry.sources.datasets import IN_DATASET
-from docketry.sources.parquet import write_parquet
 from docketry.sources.table import VersionedTable
 
 
-def _years_of(rows: DataFrame) -> list[str]:
-    return [row.data_year for row in rows.select("data_year").distinct().collect()]
-
-
 def reload_year(table: VersionedTable, files: DataFrame, year: str = DEFAULT_YEAR) -> None:
     """Replace one year's rows by the records of its kept files. Without such a file the year stays."""
     before = table.folders.get(year)
@@ -44,21 +39,21 @@ def append_new(table: VersionedTable, files: DataFrame) -> DataFrame:
     return appended
 
 
-def upsert(table: VersionedTable, files: DataFrame, set_aside: str) -> DataFrame:
+def upsert(table: VersionedTable, files: DataFrame, set_aside: VersionedTable) -> DataFrame:
     """Merge a release into the table: each number's newest file replaces all its stored rows, or is added.
 
-    Records whose number identifies nothing go to the folder `set_aside`. Returns the table afterwards, with
-    a merge_action of replaced, inserted or untouched on each row.
+    Records whose number identifies nothing become the content of `set_aside`. Returns the table afterwards,
+    with a merge_action of replaced, inserted or untouched on each row.
     """
     number = ["application_number"]
     with cached(kept_records(files).selectExpr(*STORED_FIELDS, "file_path", "modified_at")) as release:
-        write_parquet(release.where(~has_real_number()), set_aside)
+        set_aside.write(release.where(~has_real_number()), replacing=set_aside.folders)
         numbered = release.where(has_real_number())
         places = table.read().select(*YEAR_AND_NUMBER).distinct()
         found = numbered.select(*number).distinct().join(places, number, "left")
         incoming = Lookup(found.groupBy(*number).agg(F.collect_set("data_year").alias("old_years")), number)
 
-        years = _years_of(incoming.facts.select(F.explode("old_years").alias("data_year")))
+        years = years_of(incoming.facts.select(F.explode("old_years").alias("data_year")))
         staying = incoming.join(table.read(years), "left_anti")
         winners = first_row(numbered, number, [F.desc("modified_at"), "file_path"]).selectExpr(*STORED_FIELDS)
         table.write(staying.unionByName(winners, allowMissingColumns=True), replacing=years)
@@ -67,53 +62,3 @@ def upsert(table: VersionedTable, files: DataFrame, set_aside: str) -> DataFrame
                      WHEN size(old_years) = 0 THEN 'inserted'
                      ELSE 'replaced' END AS merge_action"""
     return incoming.join(table.read()).select(*table.schema.names, F.expr(action))
-
-
-def _not_yet_applied(table: VersionedTable, versions: DataFrame) -> DataFrame:
-    stamp = "named_struct('modified', modified_at, 'delivery', delivery_id)"
-    applied = table.read().selectExpr("file_path", f"{stamp} AS applied")
-    return versions.join(applied, "file_path", "left").where(f"applied IS NULL OR {stamp} > applied")
-
-
-def refresh(table: VersionedTable, versions: DataFrame) -> None:
-    """Apply new versions of files to a de-duplicated table, which then equals a rebuild from all files.
-
-    `versions` is a tree of files or, with a delivery_id, deliveries. The table has a row for the current
-    version of every JSON file, and `in_dataset` marks the winners (see `refreshed_dataset`). The other rows
-    let a duplicate step in when its winner drops out, and keep an older version from coming back. Only
-    versions newer than the stored ones are parsed; if there are none, nothing is committed.
-    """
-    incoming = versions.where(is_json_file())
-    if "delivery_id" in versions.columns:
-        incoming = newest_version(incoming)
-    else:
-        incoming = incoming.withColumn("delivery_id", F.lit(None).cast("bigint"))
-    if table.version:
-        incoming = _not_yet_applied(table, incoming)
-
-    columns = (*STORED_FIELDS, "file_path", "modified_at", "delivery_id", "status")
-    classified = classify_files(incoming).withColumn("application_number", number_key())
-    with cached(classified.selectExpr(*columns)) as changes:
-        years, current = _years_of(changes), changes
-        if table.version:
-            if not years:
-                log.info("%s is up to date", table.root)
-                return
-            unchanged = Lookup(changes.select("file_path"), ["file_path"]).join(table.read(years), "left_anti")
-            current = changes.union(unchanged.selectExpr(*columns))
-
-        is_kept = F.col("status") == KEPT
-        contested = (
-            current.where(is_kept)
-            .groupBy(*YEAR_AND_NUMBER)
-            .agg(F.min("file_path").alias("winner"), F.count("*").alias("files"))
-            .where("files > 1")
-        )
-        wins = is_kept & F.expr("winner IS NULL OR winner = file_path")
-        marked = Lookup(contested, YEAR_AND_NUMBER).join(current).withColumn(IN_DATASET, wins)
-        table.write(marked.selectExpr(*columns, IN_DATASET), replacing=years)
-
-
-def refreshed_dataset(table: VersionedTable) -> DataFrame:
-    """The dataset in a table that `refresh` maintains: a record per year and number, and its origin."""
-    return table.read().where(IN_DATASET).drop("status", IN_DATASET)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.operators import audits, file_reports
-from docketry.plans import ingest
+from docketry.plans import precheck
 from docketry.schema import BULKY_FIELDS
 from docketry.scratch import scratch_folder
 from docketry.sources.catalog import read_raw_files, read_table
@@ -13,7 +13,7 @@ from docketry.sources.catalog import read_raw_files, read_table
 
 def file_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Why each JSON file is kept or dropped. The broken ones are quarantined."""
-    return ingest.validate_files(read_raw_files(spark, tables_dir), scratch_folder(spark, "quarantine"))
+    return precheck.validate_files(read_raw_files(spark, tables_dir), scratch_folder(spark, "quarantine"))
 
 
 def reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def drop_fields(spark: SparkSession, tables_dir: str, names: Sequence[str] = BUL
 
 def sample_valid_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A preview of ten records per year."""
-    return ingest.preview(read_raw_files(spark, tables_dir))
+    return precheck.preview(read_raw_files(spark, tables_dir))
 
 
 def folder_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:

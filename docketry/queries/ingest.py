@@ -11,7 +11,7 @@ from docketry.sources.bucket import Bucket
 from docketry.sources.catalog import read_raw_files, read_table
 from docketry.sources.datasets import Datasets
 from docketry.sources.table import VersionedTable
-from docketry.sources.tree import read_tree
+from docketry.sources.tree import list_years
 
 
 def rehearsal_bucket(spark: SparkSession) -> Bucket:
@@ -61,7 +61,7 @@ def ingest_extracted_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract the archives to loose files, then walk that tree and ingest it; the run's summary per year."""
     tree = scratch_folder(spark, "tree")
     extract.extract_archives(read_table(spark, tables_dir, "year_archives"), tree)
-    return ingest.ingest_with_summary(read_tree(spark, tree), scratch_folder(spark, "datasets"))
+    return ingest.ingest_with_summary(list_years(spark, tree), scratch_folder(spark, "datasets"))
 
 
 def ingest_profile_publish(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current record of each delivered path."""
-    return ingest.latest_records(spark, _run(ingest.track_latest, spark, tables_dir, "file_deliveries"))
+    return ingest.stored_records(spark, _run(ingest.track_latest, spark, tables_dir, "file_deliveries"))
 
 
 def stream_daily_counters(spark: SparkSession, tables_dir: str) -> DataFrame:

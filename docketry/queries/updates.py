@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.plans import update
+from docketry.plans.refresh import refresh
 from docketry.schema import DEFAULT_YEAR
 from docketry.scratch import scratch_folder
 from docketry.sources.catalog import read_raw_files, read_table
@@ -25,7 +26,7 @@ def reload_year(spark: SparkSession, tables_dir: str, year: str = DEFAULT_YEAR)
 def upsert_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored applications after merging in the JSON files, with what happened to each row."""
     table, files = _stored_applications(spark, tables_dir), read_raw_files(spark, tables_dir)
-    return update.upsert(table, files, scratch_folder(spark, "set-aside"))
+    return update.upsert(table, files, VersionedTable(spark, scratch_folder(spark, "set-aside")))
 
 
 def append_new_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,8 +38,8 @@ def append_new_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_changed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the de-duplicated dataset from the tree, then bring it up to date with the deliveries."""
     table = VersionedTable(spark, scratch_folder(spark, "table"))
-    update.refresh(table, read_raw_files(spark, tables_dir))
-    update.refresh(table, read_table(spark, tables_dir, "file_deliveries"))
-    return update.refreshed_dataset(table).select(
+    refresh(table, read_raw_files(spark, tables_dir))
+    refresh(table, read_table(spark, tables_dir, "file_deliveries"))
+    return table.records().select(
         "data_year", "application_number", "file_path", "delivery_id", "decision", "title"
     )

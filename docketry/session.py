@@ -1,5 +1,7 @@
 """The Spark session that the command line runs on."""
 
+import os
+
 from pyspark.sql import SparkSession
 
 # A record can be a megabyte of text, so column batches hold fewer rows than Spark's defaults.
@@ -18,6 +20,9 @@ WIDE_ROW_DEFAULTS = {
 
 def build_session(name: str = "docketry") -> SparkSession:
     """Return a session tuned for wide rows. Whatever spark-submit or the cluster sets takes precedence."""
+    # Started from plain Python, Spark would run all tasks in one gigabyte. Under spark-submit this does nothing.
+    machine_bytes = os.sysconf("SC_PHYS_PAGES") * os.sysconf("SC_PAGE_SIZE")
+    os.environ.setdefault("SPARK_DRIVER_MEMORY", f"{machine_bytes // 2 >> 20}m")
     spark = SparkSession.builder.appName(name).getOrCreate()
     for key, value in WIDE_ROW_DEFAULTS.items():
         if spark.conf.get(key, None) is None:

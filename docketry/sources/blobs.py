@@ -39,19 +39,25 @@ def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     return store, f"{base.rstrip('/')}/{path}"
 
 
-def list_folder(uri: str) -> Iterator[tuple[str, bool, int, int]]:
-    """Yield name, whether it is a folder, size and modification time in microseconds of each entry."""
+def list_folder(uri: str) -> Iterator[tuple[str, bool, int | None, int]]:
+    """Yield each entry's name, whether it is a folder, its size, and when it changed in microseconds.
+
+    The size is None for a file that is known to be unreadable.
+    """
     store, path = _resolve(uri)
     if not isinstance(store, fs.LocalFileSystem):
         for info in store.get_file_info(fs.FileSelector(path)):
-            yield info.base_name, info.type == fs.FileType.Directory, info.size or 0, (info.mtime_ns or 0) // 1000
+            yield info.base_name, info.type == fs.FileType.Directory, info.size, (info.mtime_ns or 0) // 1000
         return
     # Unlike Arrow's listing, this one streams, shows dangling links and doesn't follow links to folders.
     with os.scandir(path) as entries:
         for entry in entries:
-            if not (entry.is_symlink() and os.path.isdir(entry.path)):
-                stat = entry.stat(follow_symlinks=entry.is_symlink() and os.path.exists(entry.path))
-                yield printable(entry.name), entry.is_dir(follow_symlinks=False), stat.st_size, stat.st_mtime_ns // 1000
+            if entry.is_symlink() and os.path.isdir(entry.path):
+                continue
+            readable = os.access(entry.path, os.R_OK)
+            stat = entry.stat(follow_symlinks=readable)
+            size = stat.st_size if readable else None
+            yield printable(entry.name), entry.is_dir(follow_symlinks=False), size, stat.st_mtime_ns // 1000
 
 
 def printable(name: str) -> str:

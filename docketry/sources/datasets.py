@@ -26,9 +26,6 @@ from docketry.sources.table import VersionedTable
 
 CONCURRENT_WRITES = 8
 
-# In a table that also has rows for its own bookkeeping, this column is true on the records.
-IN_DATASET = "in_dataset"
-
 # Values that no folder can be named after, and those that look like an escaped one.
 _UNUSABLE = re.compile(r"\.{0,2}|.*[/:].*|\(.*\)", re.DOTALL)
 
@@ -134,8 +131,7 @@ def open_dataset(
         raise MissingInput(f"{address} does not exist")
     table, yearly = VersionedTable(spark, address), Datasets(spark, address)
     if table.version:
-        rows = table.read(years)
-        return rows.where(IN_DATASET).drop(IN_DATASET) if IN_DATASET in rows.columns else rows
+        return table.records(years)
     if yearly.values():
         return yearly.read(years, schema=None)
     rows = spark.read.parquet(location.pattern)

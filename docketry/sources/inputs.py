@@ -10,7 +10,7 @@ from docketry.sources.archives import list_archives
 from docketry.sources.datasets import Datasets
 from docketry.sources.filesystem import Location
 from docketry.sources.frames import on_all_cores
-from docketry.sources.tree import list_files, read_tree
+from docketry.sources.tree import list_files, list_years
 
 
 def is_packed(address: str) -> bool:
@@ -30,7 +30,7 @@ def open_files(
 ) -> DataFrame:
     """The files of the given years, or of all, from a tree of year folders or from a packed table."""
     if not is_packed(address):
-        return read_tree(spark, address, years, suffix)
+        return list_years(spark, address, years, suffix)
     files = on_all_cores(open_table(spark, address), "file_path")
     return files if years is None else files.where(in_top_folders(years))
 

@@ -9,10 +9,11 @@ which folders make up the table. No data is renamed or deleted, so this also hol
 """
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,22 @@ from docketry.sources.filesystem import Location
 from docketry.sources.frames import small_frame
 from docketry.sources.parquet import write_partitions
 
+# In a table that also has rows for its job's bookkeeping, this column is true on the records.
+IN_DATASET = "in_dataset"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a table is organised. Its first commit settles this.
+
+    With a `key`, each write holds one row per key, and of a key's rows from several writes only the one
+    that is greatest in the `newest_by` columns counts. So an update costs its own size, not the table's.
+    """
+
+    partition_column: str = "data_year"
+    key: Sequence[str] = ()
+    newest_by: Sequence[str] = ()
+
 
 class VersionedTable:
     """The table at `root` as of its latest commit; `version` is 0 while there is none.
@@ -28,11 +45,11 @@ class VersionedTable:
     A commit fails if another writer has committed since this object was opened.
     """
 
-    def __init__(self, spark: SparkSession, root: str, partition_column: str = "data_year"):
+    def __init__(self, spark: SparkSession, root: str, layout: Layout = Layout()):
         self.spark = spark
         self.root = Location(spark, root)
         self.version = 0
-        self.partition_column = partition_column
+        self.layout = layout
         self.schema = StructType()
         self.folders: dict[str, list[str]] = {}
         self.progress: dict[str, int] = {}
@@ -42,7 +59,7 @@ class VersionedTable:
         if latest:
             commit = json.loads((commits / latest).read_text())
             self.version = int(latest.removesuffix(".json"))
-            self.partition_column = commit["partition_column"]
+            self.layout = Layout(**commit["layout"])
             self.schema = StructType.fromJson(commit["schema"])
             self.folders = commit["folders"]
             self.progress = commit["progress"]
@@ -51,8 +68,19 @@ class VersionedTable:
         """Read the chosen partitions, or all. Later commits don't change what the returned frame holds."""
         if not self.version:
             raise MissingInput(f"{self.root} holds no table")
-        chosen = self.folders if partitions is None else set(partitions)
-        return self._scan([folder for value in sorted(chosen) for folder in self.folders.get(value, [])])
+        chosen = self.folders.keys() if partitions is None else self.folders.keys() & set(partitions)
+        layered = {value for value in chosen if self.layout.key and len(self.folders[value]) > 1}
+        settled = self._scan(folder for value in chosen - layered for folder in self.folders[value])
+        if not layered:
+            return settled
+        layers = self._scan(folder for value in layered for folder in self.folders[value])
+        by_age = Window.partitionBy(*self.layout.key).orderBy(*map(F.desc, self.layout.newest_by))
+        return settled.union(layers.withColumn("_age", F.row_number().over(by_age)).where("_age = 1").drop("_age"))
+
+    def records(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """Like `read`, without the rows that only serve bookkeeping."""
+        rows = self.read(partitions)
+        return rows.where(IN_DATASET).drop(IN_DATASET) if IN_DATASET in rows.columns else rows
 
     def write(
         self, rows: DataFrame, replacing: Iterable[str] = (), progress: Mapping[str, int] | None = None
@@ -69,6 +97,12 @@ class VersionedTable:
         staged = self._stage(rows)
         return self._commit(rows.schema, staged, staged, {})
 
+    def compact(self, max_writes: int = 1) -> None:
+        """Rewrite into well-sized files the partitions that consist of more than `max_writes` writes."""
+        scattered = [value for value, folders in self.folders.items() if len(folders) > max_writes]
+        if scattered:
+            self.write(self.read(scattered).hint("rebalance", self.layout.partition_column), replacing=scattered)
+
     def unused_folders(self) -> list[str]:
         """Folders of older versions and of stopped writes. They may be removed once no job is running."""
         data = self.root / "data"
@@ -81,8 +115,10 @@ class VersionedTable:
         retyped = [name for name, kind in rows.dtypes if stored.get(name, kind) != kind]
         if retyped:
             raise CheckFailed(f"{self.root} stores {', '.join(retyped)} with another type")
+        if IN_DATASET in stored and IN_DATASET not in rows.columns:
+            raise CheckFailed(f"{self.root} holds the bookkeeping of another job, which alone may change it")
         write = f"write=w{uuid4().hex}"
-        staged = write_partitions(rows, self.root / "data" / write, self.partition_column)
+        staged = write_partitions(rows, self.root / "data" / write, self.layout.partition_column)
         return {value: f"{write}/{name}" for value, name in staged.items()}
 
     def _commit(
@@ -92,21 +128,15 @@ class VersionedTable:
         folders |= {value: [*folders.get(value, []), folder] for value, folder in staged.items()}
         added = [field for field in written.toNullable() if field.name not in self.schema.names]
         schema, progress = StructType([*self.schema, *added]), {**self.progress, **progress}
-        commit = {
-            "partition_column": self.partition_column,
-            "schema": schema.jsonValue(),
-            "folders": folders,
-            "progress": progress,
-        }
+        commit = {"layout": asdict(self.layout), "schema": schema.jsonValue(), "folders": folders, "progress": progress}
         (self.root / "_commits" / f"{self.version + 1:010}.json").create_text(json.dumps(commit))
         self.version, self.schema, self.folders, self.progress = self.version + 1, schema, folders, progress
-        return self._scan(list(staged.values()))
+        return self._scan(staged.values())
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        data, column = self.root / "data", self.layout.partition_column
+        patterns = sorted((data / folder).pattern for folder in folders)
+        if not patterns:
             return small_frame(self.spark, [], self.schema)
-        data = self.root / "data"
-        reader = self.spark.read.schema(self.schema).option("basePath", data.address)
-        rows = reader.parquet(*((data / folder).pattern for folder in folders))
-        partition = F.coalesce(self.partition_column, F.lit(""))
-        return rows.withColumn(self.partition_column, partition).to(self.schema)
+        rows = self.spark.read.schema(self.schema).option("basePath", data.address).parquet(*patterns)
+        return rows.withColumn(column, F.coalesce(column, F.lit(""))).to(self.schema)

@@ -5,7 +5,7 @@ from functools import reduce
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions.paths import JSON_SUFFIX
@@ -48,21 +48,29 @@ def list_files(
     frontier, width = small_frame(spark, [(name,) for name in start], "file_path STRING"), len(start)
     levels, work = [small_frame(spark, [], _ENTRY_SCHEMA)], 0
     while width:
-        found = Observation()
-        entries = for_each_file(frontier.repartition(min(width, 4 * cores)), entries_of, _ENTRY_SCHEMA).observe(
-            found,
-            F.count_if("is_folder").alias("folders"),
-            F.sum(F.col("size_bytes") + OPEN_COST_BYTES).alias("work"),
-        )
-        levels.append(materialize(entries, "listing"))
-        frontier, width = levels[-1].where("is_folder").select("file_path"), found.get["folders"]
-        work += found.get["work"] or 0
+        entries = for_each_file(frontier.repartition(min(width, 4 * cores)), entries_of, _ENTRY_SCHEMA)
+        level = materialize(entries, "listing")
+        width, level_work = level.selectExpr("count_if(is_folder)", f"sum(size_bytes + {OPEN_COST_BYTES})").first()
+        frontier = level.where("is_folder").select("file_path")
+        levels.append(level)
+        work += level_work or 0
 
     files = reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
     spread = files.repartitionByRange(max(cores, ceil(work / task_bytes)), "file_path")
     return spread.withColumn("file_uri", F.concat(F.lit(f"{base}/"), "file_path"))
 
 
+def list_years(
+    spark: SparkSession, root: str, years: Iterable[str] | None = None, suffix: str = JSON_SUFFIX
+) -> DataFrame:
+    """List the files in the year folders below `root`, at any depth; without `years`, in all folders."""
+    present = set(Location(spark, root).require_folder().subfolders())
+    wanted = present if years is None else set(years)
+    for year in sorted(wanted - present):
+        log.warning("%s has no folder for the year %s", root, year)
+    return list_files(spark, root, wanted & present, suffix)
+
+
 def _read_all(uris: Iterator[pa.Array]) -> Iterator[pa.Array]:
     schema = pa.schema([("file_bytes", pa.binary())])
     for chunk in uris:
@@ -70,21 +78,14 @@ def _read_all(uris: Iterator[pa.Array]) -> Iterator[pa.Array]:
             yield batch.column(0)
 
 
-def read_tree(
-    spark: SparkSession, root: str, years: Iterable[str] | None = None, suffix: str = JSON_SUFFIX
-) -> DataFrame:
-    """Read the year folders below `root`, at any depth, as file_path, modified_at and file_bytes.
+def with_bytes(files: DataFrame) -> DataFrame:
+    """Add file_bytes to listed files, null where one cannot be read. Packed files have them already.
 
-    Without `years`, every folder is read. file_bytes is null for a file that cannot be read. Contents are
-    fetched lazily: a plan that filters on the path or doesn't use the bytes opens no file in vain.
+    Operators call this as late as they can, so that filters and joins work on the listing, not on contents.
     """
-    present = set(Location(spark, root).require_folder().subfolders())
-    wanted = present if years is None else set(years)
-    for year in sorted(wanted - present):
-        log.warning("%s has no folder for the year %s", root, year)
-    listing = list_files(spark, root, wanted & present, suffix)
-    content = F.arrow_udf(_read_all, "binary")("file_uri")
-    return listing.select("file_path", "modified_at", content.alias("file_bytes"))
+    if "file_bytes" in files.columns:
+        return files
+    return files.withColumn("file_bytes", F.arrow_udf(_read_all, "binary")("file_uri")).drop("file_uri")
 
 
 def content_of(files: DataFrame) -> Column:

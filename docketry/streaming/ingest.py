@@ -1,4 +1,4 @@
-"""Streams that keep a table of records up to date."""
+"""Streams that keep a table of records up to date, as `records` in their output folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -6,17 +6,19 @@ from pyspark.sql.streaming import StreamingQuery
 from docketry.functions.paths import archive_year, is_json_file
 from docketry.functions.values import number_key
 from docketry.operators.dedup import YEAR_AND_NUMBER, extracted_members, newest_version
-from docketry.operators.documents import broken, classify_files, kept, kept_records, with_bytes_if_broken
+from docketry.operators.documents import KEPT, broken, classify_files, kept, kept_records, with_bytes_if_broken
 from docketry.schema import STORED_FIELDS
 from docketry.scratch import cached
 from docketry.sources.archives import damaged_archives, scan_archives
-from docketry.streaming.sinks import Batch, StreamOutput, read_merged
+from docketry.sources.table import IN_DATASET, Layout
+from docketry.streaming.sinks import Batch, StreamOutput
 from docketry.streaming.state import first_seen
 
 RECORDS = "records"
 QUARANTINE = "quarantine"
 DAMAGED = "damaged"
-VERSIONS = "versions"
+
+_BY_PATH = Layout(key=["file_path"], newest_by=["modified_at", "delivery_id"])
 
 
 def ingest_files(files: DataFrame, output: StreamOutput) -> StreamingQuery:
@@ -24,8 +26,8 @@ def ingest_files(files: DataFrame, output: StreamOutput) -> StreamingQuery:
 
     def write(rows: DataFrame, batch: Batch) -> None:
         with cached(with_bytes_if_broken(classify_files(rows))) as classified:
-            batch.append(RECORDS, kept(classified).selectExpr("file_path", *STORED_FIELDS))
-            batch.append(QUARANTINE, broken(classified).select("file_path", "status", "file_bytes"), "status")
+            batch.write(RECORDS, kept(classified).selectExpr("file_path", *STORED_FIELDS))
+            batch.write(QUARANTINE, broken(classified).select("file_path", "status", "file_bytes"), Layout("status"))
 
     return output.start(files.where(is_json_file()), write)
 
@@ -36,8 +38,8 @@ def ingest_archives(archives: DataFrame, output: StreamOutput) -> StreamingQuery
     def write(rows: DataFrame, batch: Batch) -> None:
         members = extracted_members(scan_archives(rows), across_archives=False)
         with cached(classify_files(members).drop("file_bytes")) as classified:
-            batch.append(RECORDS, kept(classified).selectExpr("archive_path", "file_path", *STORED_FIELDS))
-            batch.append(DAMAGED, damaged_archives(classified).withColumn("data_year", archive_year()))
+            batch.write(RECORDS, kept(classified).selectExpr("archive_path", "file_path", *STORED_FIELDS))
+            batch.write(DAMAGED, damaged_archives(classified).withColumn("data_year", archive_year()))
 
     return output.start(archives, write)
 
@@ -46,29 +48,25 @@ def ingest_first_seen(deliveries: DataFrame, output: StreamOutput) -> StreamingQ
     """Append only the first kept delivery of each year and application number."""
     records = kept_records(deliveries).withColumn("application_number", number_key())
     winners = first_seen(records.selectExpr(*STORED_FIELDS, "delivery_id", "file_path"), YEAR_AND_NUMBER)
-    return output.start(winners, lambda rows, batch: batch.append(RECORDS, rows))
-
-
-def stored_records(spark: SparkSession, output: StreamOutput) -> DataFrame:
-    """What one of the jobs above has appended so far."""
-    return output.table(spark, RECORDS).read()
+    return output.start(winners, lambda rows, batch: batch.write(RECORDS, rows))
 
 
 def track_latest(deliveries: DataFrame, output: StreamOutput) -> StreamingQuery:
-    """Keep each path's newest version in `versions`, from which `latest_records` reads.
+    """Keep the record of each path's newest version, whatever the order in which versions arrive.
 
     A version that isn't kept is stored without a record. It removes the path's row and outranks any older
     version that arrives later.
     """
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        classified = classify_files(newest_version(rows))
-        versions = classified.selectExpr("file_path", "delivery_id", "modified_at", "status", *STORED_FIELDS)
-        batch.merge(VERSIONS, versions, newest_version)
+        versions = classify_files(newest_version(rows)).selectExpr(
+            "file_path", "delivery_id", "modified_at", *STORED_FIELDS, f"status = '{KEPT}' AS {IN_DATASET}"
+        )
+        batch.write(RECORDS, versions, _BY_PATH)
 
     return output.start(deliveries.where(is_json_file()), write)
 
 
-def latest_records(spark: SparkSession, output: StreamOutput) -> DataFrame:
-    """The record of every path whose newest version is kept."""
-    return kept(read_merged(output.table(spark, VERSIONS), newest_version)).drop("modified_at")
+def stored_records(spark: SparkSession, output: StreamOutput) -> DataFrame:
+    """The records that one of these jobs has in its table by now."""
+    return output.table(spark, RECORDS).records().drop("modified_at")

@@ -5,16 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docketry.functions.paths import is_json_file
-from docketry.operators.dedup import first_row
 from docketry.operators.documents import KEPT, classify_files, kept_records
-from docketry.streaming.sinks import Batch, StreamOutput, read_merged
+from docketry.sources.table import Layout
+from docketry.streaming.sinks import Batch, StreamOutput
 from docketry.streaming.state import first_seen
 
 COUNTERS = "counters"
 DUPLICATES = "duplicates"
 
+# The duplicate report spans years, so it is stored, and compacted, in shards of numbers.
 REPORT_SHARDS = 4
 
+# A number's report only changes with a new delivery, so the one with the most deliveries is current.
+_BY_NUMBER = Layout("shard", key=["application_number"], newest_by=["deliveries"])
+
 _DAY_MICROS = 24 * 60 * 60 * 1_000_000
 
 
@@ -42,7 +46,7 @@ def count_daily(deliveries: DataFrame, output: StreamOutput) -> StreamingQuery:
     )
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        batch.replace(COUNTERS, rows.repartition("data_year"))
+        batch.write(COUNTERS, rows.repartition("data_year"), replace_all=True)
 
     return output.start(counters, write, "complete")
 
@@ -51,11 +55,6 @@ def daily_counters(spark: SparkSession, output: StreamOutput) -> DataFrame:
     return output.table(spark, COUNTERS).read()
 
 
-def _latest_counts(reports: DataFrame) -> DataFrame:
-    """A number's report only changes with a new delivery, so the one with the most deliveries is current."""
-    return first_row(reports, ["application_number"], [F.desc("deliveries")])
-
-
 def watch_duplicates(deliveries: DataFrame, output: StreamOutput) -> StreamingQuery:
     """Keep a report of the numbers delivered under several paths, from which `duplicate_report` reads.
 
@@ -85,11 +84,11 @@ def watch_duplicates(deliveries: DataFrame, output: StreamOutput) -> StreamingQu
 
     def write(rows: DataFrame, batch: Batch) -> None:
         shard = F.expr(f"string(pmod(hash(application_number), {REPORT_SHARDS}))")
-        batch.merge(DUPLICATES, rows.withColumn("shard", shard), _latest_counts, "shard")
+        batch.write(DUPLICATES, rows.withColumn("shard", shard), _BY_NUMBER)
 
     return output.start(report, write, "update")
 
 
 def duplicate_report(spark: SparkSession, output: StreamOutput) -> DataFrame:
     """Per number in several files: its files, deliveries, first path, and whether decisions conflict."""
-    return read_merged(output.table(spark, DUPLICATES), _latest_counts).drop("shard")
+    return output.table(spark, DUPLICATES).read().drop("shard")

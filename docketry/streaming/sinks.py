@@ -1,19 +1,17 @@
 """Writing each micro-batch to versioned tables exactly once."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from docketry.sources.filesystem import Location
-from docketry.sources.table import VersionedTable
+from docketry.sources.table import Layout, VersionedTable
 
+# The most writes that a reader of a keyed table has to merge for one partition.
 MAX_LAYERS = 16
 
-# Picks the current row of each key from rows that may hold several.
-Resolver = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Batch:
@@ -27,40 +25,16 @@ class Batch:
     query_id: str
     number: int
 
-    def append(self, name: str, rows: DataFrame, partition_column: str = "data_year") -> None:
-        self._commit(self._table(name, rows, partition_column), rows, ())
-
-    def replace(self, name: str, rows: DataFrame, partition_column: str = "data_year") -> None:
-        table = self._table(name, rows, partition_column)
-        self._commit(table, rows, table.folders)
-
-    def merge(self, name: str, rows: DataFrame, resolve: Resolver, partition_column: str = "data_year") -> None:
-        """Add the new state of some keys, one row each, as a layer over the table (see `read_merged`).
-
-        A batch so costs its own size, not the table's. A partition with too many layers is folded into one.
-        """
-        table = self._table(name, rows, partition_column)
-        self._commit(table, rows, ())
-        deep = [value for value, layers in table.folders.items() if len(layers) > MAX_LAYERS]
-        if deep:
-            table.write(resolve(table.read(deep)), replacing=deep)
-
-    def _table(self, name: str, rows: DataFrame, partition_column: str) -> VersionedTable:
-        return VersionedTable(rows.sparkSession, f"{self.folder}/{name}", partition_column)
-
-    def _commit(self, table: VersionedTable, rows: DataFrame, replacing: Iterable[str]) -> None:
-        if self.query_id not in table.progress or table.progress[self.query_id] < self.number:
-            table.write(rows, replacing, {self.query_id: self.number})
+    def write(self, name: str, rows: DataFrame, layout: Layout = Layout(), replace_all: bool = False) -> None:
+        """Add `rows` to the table `name`, where they update earlier rows if it has a key."""
+        table = VersionedTable(rows.sparkSession, f"{self.folder}/{name}", layout)
+        if table.progress.get(self.query_id, -1) < self.number:
+            table.write(rows, table.folders if replace_all else (), {self.query_id: self.number})
         else:
             # Stateful steps only save their state for a batch whose rows are consumed.
             rows.write.format("noop").mode("append").save()
-
-
-def read_merged(table: VersionedTable, resolve: Resolver) -> DataFrame:
-    """The current rows of a table that `Batch.merge` maintains. Only layered partitions are shuffled."""
-    layered = {value for value, layers in table.folders.items() if len(layers) > 1}
-    settled = table.read(table.folders.keys() - layered)
-    return settled.unionByName(resolve(table.read(layered))) if layered else settled
+        if layout.key:
+            table.compact(MAX_LAYERS)
 
 
 @dataclass(frozen=True)

@@ -39,6 +39,16 @@ def test_lone_surrogates_are_replaced_and_stop_nothing(spark):
     assert record.inventor_list[0].inventor_city == "c"
 
 
+def test_a_decision_is_found_whichever_of_its_letters_is_escaped(spark):
+    spellings = [
+        f"{word[:at]}\\u{ord(letter):04X}{word[at + 1 :]}"
+        for word in brute_force.FINAL
+        for at, letter in enumerate(word)
+    ]
+    files = {f"2018/{n}.json": f'{{"decision": "{spelling}"}}'.encode() for n, spelling in enumerate(spellings)}
+    assert kept_records(files_frame(spark, files)).count() == len(spellings)
+
+
 def test_the_kept_decisions_can_be_chosen(spark):
     decisions = ["PENDING", "ACCEPTED", "it's \\ odd", 5]
     files = files_frame(spark, {f"2018/{n}.json": document(decision=value) for n, value in enumerate(decisions)})
@@ -93,8 +103,7 @@ def test_parsing_agrees_with_the_standard_library(spark, contents):
     files = frame(spark, "raw_files", rows)
     classified = rows_of(classify_files(files))
     assert {row["file_bytes"]: row["status"] for row in classified} == {c: brute_force.status(c) for c in contents}
-    assert_same_rows(
-        (brute_force.stored(row) for row in classified if row["status"] == "kept"),
-        map(brute_force.stored, brute_force.kept(rows)),
-    )
+    expected = list(map(brute_force.stored, brute_force.kept(rows)))
+    assert_same_rows((brute_force.stored(row) for row in classified if row["status"] == "kept"), expected)
+    assert_same_rows(map(brute_force.stored, rows_of(kept_records(files))), expected)
     assert documents(files).count() == sum(row["status"] != "parse_error" for row in classified)

@@ -7,7 +7,7 @@ import pytest
 
 from docketry.errors import CheckFailed, OutputExists
 from docketry.operators.records import as_json
-from docketry.plans import ingest, maintenance, publish, release
+from docketry.plans import ingest, maintenance, precheck, publish, release
 from docketry.plans.extract import extract_archives
 from docketry.schema import RECORD_FIELDS
 from docketry.sources.bucket import Bucket
@@ -59,7 +59,7 @@ def test_ingest_without_json_files_writes_nothing(spark, tmp_path, caplog, job):
 
 
 def test_broken_files_are_quarantined_with_their_bytes(spark, tmp_path):
-    ingest.validate_files(frame(spark, "raw_files", TABLES["raw_files"]), str(tmp_path / "q"))
+    precheck.validate_files(frame(spark, "raw_files", TABLES["raw_files"]), str(tmp_path / "q"))
     files = (brute_force.pick(row, "file_path", "file_bytes") for row in brute_force.json_files(TABLES["raw_files"]))
     verdicts = [row | {"status": brute_force.status(row["file_bytes"])} for row in files]
     expected = [row for row in verdicts if row["status"] not in ("kept", "decision")]
@@ -68,7 +68,7 @@ def test_broken_files_are_quarantined_with_their_bytes(spark, tmp_path):
 
 @pytest.mark.parametrize("first_look", [1, 14, 30])
 def test_a_preview_is_the_same_however_few_files_it_tries_first(spark, built_tables, caplog, first_look):
-    sample = ingest.preview(frame(spark, "raw_files", TABLES["raw_files"]), first_look=first_look)
+    sample = precheck.preview(frame(spark, "raw_files", TABLES["raw_files"]), first_look=first_look)
     assert_same_rows(rows_of(sample), brute_force.sample_valid_records(built_tables["made_up"]))
     assert "no valid record (1): 2005" in caplog.text
 

@@ -30,7 +30,7 @@ def test_filters_and_projections_reach_the_scan(spark, settings, folder):
 
 @pytest.mark.parametrize("rules, shuffles", [(VERBATIM, 0), (DEDUPLICATED, 1)])
 def test_ingest_parses_once_in_the_jvm_and_shuffles_only_to_deduplicate(spark, folder, rules, shuffles):
-    plan = plan_of(rules.records(rules.classify(read_table(spark, folder, "raw_files"))))
+    plan = plan_of(rules.apply(read_table(spark, folder, "raw_files")))
     assert (plan.count("from_json("), plan.count("Exchange"), plan.count("Python")) == (1, shuffles, 0)
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyarrow import fs
 
 from docketry.errors import MissingInput, OutputExists
+from docketry.plans.ingest import VERBATIM
 from docketry.schema import INVENTOR_FIELDS, RECORD_FIELDS
 from docketry.sources import blobs
 from docketry.sources.archives import list_archives, scan_archives
@@ -17,7 +18,7 @@ from docketry.sources.data_files import read_footers, scan_data_files
 from docketry.sources.datasets import Datasets, open_dataset
 from docketry.sources.filesystem import spark_address
 from docketry.sources.table import VersionedTable
-from docketry.sources.tree import list_files, read_tree
+from docketry.sources.tree import list_files, list_years, with_bytes
 from tests import made_up
 from tests.helpers import assert_same_rows, column, contents, plan_of, rows_of
 from tests.made_up import files_frame, frame, parquet, stored, write_tree
@@ -35,28 +36,29 @@ ODD_TREE = {
 
 def test_a_tree_is_read_with_hidden_empty_and_oddly_named_files(spark, tmp_path):
     root = write_tree(tmp_path / "a [b] %20", ODD_TREE | {"2018/e.JSON": b"", "2018/set.json/f.txt": b""})
-    assert {row.file_path: row.file_bytes for row in read_tree(spark, root).collect()} == ODD_TREE
+    assert {row.file_path: row.file_bytes for row in with_bytes(list_years(spark, root)).collect()} == ODD_TREE
 
 
 def test_only_the_chosen_years_of_a_tree_are_read(spark, tmp_path, caplog):
-    assert column(read_tree(spark, write_tree(tmp_path, ODD_TREE), ["2017", "1999"]), "file_path") == ["2017/d.json"]
+    assert column(list_years(spark, write_tree(tmp_path, ODD_TREE), ["2017", "1999"]), "file_path") == ["2017/d.json"]
     assert "no folder for the year 1999" in caplog.text
     with pytest.raises(MissingInput):
-        read_tree(spark, str(tmp_path / "nowhere"))
+        list_years(spark, str(tmp_path / "nowhere"))
 
 
 def test_a_dangling_link_is_unreadable_and_a_link_to_a_folder_is_not_followed(spark, tmp_path):
     root = write_tree(tmp_path, {"2018/a.json": b"1"})
     os.symlink("nowhere", tmp_path / "2018/dangling.json")
     os.symlink(tmp_path, tmp_path / "2018/loop")
-    found = {row.file_path: row.file_bytes for row in read_tree(spark, root).collect()}
+    found = {row.file_path: row.file_bytes for row in with_bytes(list_years(spark, root)).collect()}
     assert found == {"2018/a.json": b"1", "2018/dangling.json": None}
+    assert column(list_years(spark, root), "size_bytes") == [1, None]
 
 
-def test_a_plan_that_needs_only_paths_opens_no_file(spark, tmp_path):
-    files = read_tree(spark, write_tree(tmp_path, {"2018/a.json": b"1"}))
-    assert "ArrowEvalPython" in plan_of(files)
-    assert "ArrowEvalPython" not in plan_of(files.select("file_path"))
+def test_an_ingest_opens_each_file_once_and_a_plan_on_paths_opens_none(spark, tmp_path):
+    files = list_years(spark, write_tree(tmp_path, {"2018/a.json": b"1"}))
+    assert plan_of(VERBATIM.apply(files)).count("_read_all(") == 1
+    assert "ArrowEvalPython" not in plan_of(with_bytes(files).select("file_path"))
 
 
 def test_archives_in_a_folder_scan_like_packed_ones(spark, tmp_path):

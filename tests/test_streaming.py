@@ -64,7 +64,7 @@ def feed(spark, tmp_path, built_tables, monkeypatch):
 @pytest.mark.parametrize(
     "job, result, expected",
     [
-        (ingest.track_latest, ingest.latest_records, brute_force.stream_upsert_latest),
+        (ingest.track_latest, ingest.stored_records, brute_force.stream_upsert_latest),
         (monitors.count_daily, monitors.daily_counters, brute_force.stream_daily_counters),
         (monitors.watch_duplicates, monitors.duplicate_report, brute_force.stream_duplicate_ids),
     ],

@@ -5,9 +5,9 @@ import pytest
 from docketry.errors import CheckFailed, MissingInput, OutputExists
 from docketry.plans import update
 from docketry.plans.ingest import ingest_resumably
-from docketry.plans.maintenance import compact_table
+from docketry.plans.refresh import refresh
 from docketry.sources.filesystem import Location
-from docketry.sources.table import VersionedTable
+from docketry.sources.table import Layout, VersionedTable
 from tests.helpers import column, stamps
 from tests.made_up import delivery, document, files_frame, frame, stored
 
@@ -31,9 +31,13 @@ def numbers(table):
     return column(reopened(table).read(), "application_number")
 
 
-def stop_before_the_commit(job):
-    def stop(*_):
-        raise Stop
+def stop_before_the_commit(job, root):
+    rename = Location.rename_to
+
+    def stop(draft, commit):
+        if commit.address.startswith(root):
+            raise Stop
+        rename(draft, commit)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
         patch.setattr(Location, "rename_to", stop)
@@ -70,11 +74,29 @@ def test_a_missing_table_is_reported(spark, tmp_path):
 
 def test_compaction_merges_layers_and_keeps_the_rows(spark, table):
     table.write(frame(spark, "applications", [stored("c")]))
-    compact_table(table)
+    table.compact()
     assert numbers(table) == ["a", "b", "c", "c"]
     assert len(table.read(["2018"]).inputFiles()) == 1
 
 
+def test_a_keyed_table_shows_the_newest_row_of_each_key_before_and_after_compaction(spark, tmp_path):
+    keyed = VersionedTable(spark, str(tmp_path), Layout(key=["application_number"], newest_by=["title"]))
+    for rows in ([stored("a", title="2"), stored("b", title="3")], [stored("a", title="1"), stored("b", title="4")]):
+        keyed.write(frame(spark, "applications", rows))
+    assert column(reopened(keyed).read(), "title") == ["2", "4"]
+    reopened(keyed).compact()
+    assert column(reopened(keyed).read(), "title") == ["2", "4"]
+
+
+def test_refreshed_tables_and_plain_ones_are_not_mixed_up(spark, table, tmp_path):
+    files, refreshed = files_frame(spark, {"2018/a.json": document()}), VersionedTable(spark, str(tmp_path / "r"))
+    refresh(refreshed, files)
+    with pytest.raises(CheckFailed, match="bookkeeping"):
+        update.reload_year(refreshed, files)
+    with pytest.raises(CheckFailed, match="wasn't built by a refresh"):
+        refresh(table, files)
+
+
 def test_reloading_a_year_leaves_the_files_of_the_others(spark, table, caplog):
     files = files_frame(spark, {"2018/d.json": document("d"), "2017/e.json": b"", "20180/f.json": document("f")})
     others, before = table.read(["2016", "2017"]).inputFiles(), stamps(table.root.address)
@@ -89,14 +111,15 @@ def test_reloading_a_year_leaves_the_files_of_the_others(spark, table, caplog):
 def test_an_upsert_is_all_or_nothing_and_can_be_repeated(spark, table, tmp_path):
     release = {"2018/b.json": document("b"), "2019/d.json": document("d"), "2018/x.json": document("000000000")}
     files, untouched = files_frame(spark, release), table.folders["2016"]
-    stop_before_the_commit(lambda: update.upsert(table, files, str(tmp_path / "stopped")))
+    set_aside = VersionedTable(spark, str(tmp_path / "aside"))
+    stop_before_the_commit(lambda: update.upsert(table, files, set_aside), table.root.address)
     assert column(reopened(table).read(), "data_year") == ["2016", "2017", "2018"]
 
-    for attempt in ("first", "again"):
-        update.upsert(table, files, str(tmp_path / attempt))
+    for _ in range(2):
+        update.upsert(table, files, set_aside)
         assert numbers(table) == ["a", "b", "c", "d"]
         assert column(table.read(), "data_year") == ["2016", "2018", "2018", "2019"]
-        assert column(spark.read.parquet(str(tmp_path / attempt)), "file_path") == ["2018/x.json"]
+        assert column(set_aside.read(), "file_path") == ["2018/x.json"]
     assert table.folders["2016"] == untouched
 
 
@@ -112,11 +135,11 @@ def test_appending_twice_adds_nothing_and_rewrites_nothing(spark, table, caplog)
 
 def test_a_duplicate_steps_in_when_its_winner_drops_out(spark, tmp_path):
     def apply(*rows):
-        update.refresh(table, frame(spark, "file_deliveries", list(rows)))
-        return column(update.refreshed_dataset(reopened(table)), "file_path")
+        refresh(table, frame(spark, "file_deliveries", list(rows)))
+        return column(reopened(table).records(), "file_path")
 
     table = VersionedTable(spark, str(tmp_path))
-    update.refresh(table, files_frame(spark, {"2018/a.json": document(), "2018/b.json": document()}))
+    refresh(table, files_frame(spark, {"2018/a.json": document(), "2018/b.json": document()}))
     withdrawal = delivery(2, "2018/a.json", document(decision="PENDING"), hours=5)
     assert apply(withdrawal) == ["2018/b.json"]
 
@@ -133,7 +156,7 @@ def test_a_stopped_ingest_finishes_without_redoing_or_doubling(spark, tmp_path):
     years = {"2014": b"", "2015": document(), "2016": document(), "2017": document(), "2018": document()}
     files = files_frame(spark, {f"{year}/a.json": content for year, content in years.items()})
     assert start(max_commits=1) == ["2016", "2017", "2018"]
-    stop_before_the_commit(start)
+    stop_before_the_commit(start, str(tmp_path))
     finished = VersionedTable(spark, str(tmp_path))
     assert column(finished.read(), "data_year") == ["2015"] and finished.unused_folders()
 
