@@ -9,13 +9,21 @@ from typing import Literal, get_args, get_origin
 
 from pyspark.sql import SparkSession
 
-from docketry.commands import CELL_WIDTH, COMMANDS
+from docketry.commands import datasets, files, ingesting, publishing, streams, tables
+from docketry.commands.options import CELL_WIDTH
 from docketry.errors import JobError
 from docketry.reporting import log
 from docketry.scratch import discard_scratch
 from docketry.session import build_session
 from docketry.sources.parquet import write_parquet
 
+COMMANDS = [
+    function
+    for module in (ingesting, files, datasets, publishing, tables, streams)
+    for function in vars(module).values()
+    if inspect.isfunction(function) and function.__module__ == module.__name__
+]
+
 
 def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind, option = parameter.annotation, f"--{parameter.name.replace('_', '-')}"

@@ -17,23 +17,21 @@ from docketry.sources.table import VersionedTable
 
 def reload_year(table: VersionedTable, files: DataFrame, year: str = DEFAULT_YEAR) -> None:
     """Replace one year's rows by the records of its kept files. Without such a file the year stays."""
-    before = table.folders.get(year)
     records = kept_records(files.where(in_top_folders([year])))
-    table.overwrite_partitions(records.selectExpr(*STORED_FIELDS))
-    if table.folders.get(year) == before:
+    if not table.overwrite_partitions(records.selectExpr(*STORED_FIELDS)):
         log.warning("%s has no kept file, so nothing is replaced", year)
 
 
 def append_new(table: VersionedTable, files: DataFrame) -> DataFrame:
     """Append the first record of each year and number that the table lacks, and return the appended rows.
 
-    They keep their file_path. Of the stored rows only the keys of the incoming years are read.
+    They show their file_path. Of the stored rows only the keys of the incoming years are read.
     """
     with cached(kept_records(files).selectExpr(*STORED_FIELDS, "file_path")) as incoming:
         offered = dict(incoming.groupBy("data_year").count().collect())
         known = table.read(offered).select("data_year", number_key().alias("application_number")).distinct()
         new = first_file_per_number(incoming).join(known, YEAR_AND_NUMBER, "left_anti")
-        appended = table.write(new).selectExpr(*incoming.columns)
+        appended = table.write(new, notes=["file_path"])
     count = appended.count()
     log.info("appended %d records, skipped %d", count, sum(offered.values()) - count)
     return appended
@@ -53,12 +51,13 @@ def upsert(table: VersionedTable, files: DataFrame, set_aside: VersionedTable) -
         found = numbered.select(*number).distinct().join(places, number, "left")
         incoming = Lookup(found.groupBy(*number).agg(F.collect_set("data_year").alias("old_years")), number)
 
-        years = years_of(incoming.facts.select(F.explode("old_years").alias("data_year")))
-        staying = incoming.join(table.read(years), "left_anti")
-        winners = first_row(numbered, number, [F.desc("modified_at"), "file_path"]).selectExpr(*STORED_FIELDS)
-        table.write(staying.unionByName(winners, allowMissingColumns=True), replacing=years)
+        action = F.expr("if(size(old_years) = 0, 'inserted', 'replaced') AS merge_action")
+        winners = first_row(numbered, number, [F.desc("modified_at"), "file_path"]).join(incoming.facts, number)
 
-    action = """CASE WHEN old_years IS NULL THEN 'untouched'
-                     WHEN size(old_years) = 0 THEN 'inserted'
-                     ELSE 'replaced' END AS merge_action"""
-    return incoming.join(table.read()).select(*table.schema.names, F.expr(action))
+        # Only the years that lose a row are rewritten. The others at most get files added.
+        rewritten = years_of(incoming.facts.select(F.explode("old_years").alias("data_year")))
+        left_alone = table.read(table.folders.keys() - rewritten).withColumn("merge_action", F.lit("untouched"))
+        staying = incoming.join(table.read(rewritten), "left_anti").withColumn("merge_action", F.lit("untouched"))
+        merged = staying.unionByName(winners.select(*STORED_FIELDS, action), allowMissingColumns=True)
+        written = table.write(merged, replacing=rewritten, notes=["merge_action"])
+    return left_alone.unionByName(written, allowMissingColumns=True)

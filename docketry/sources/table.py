@@ -70,10 +70,10 @@ class VersionedTable:
             raise MissingInput(f"{self.root} holds no table")
         chosen = self.folders.keys() if partitions is None else self.folders.keys() & set(partitions)
         layered = {value for value in chosen if self.layout.key and len(self.folders[value]) > 1}
-        settled = self._scan(folder for value in chosen - layered for folder in self.folders[value])
+        settled = self._scan(self._folders_of(chosen - layered), self.schema)
         if not layered:
             return settled
-        layers = self._scan(folder for value in layered for folder in self.folders[value])
+        layers = self._scan(self._folders_of(layered), self.schema)
         by_age = Window.partitionBy(*self.layout.key).orderBy(*map(F.desc, self.layout.newest_by))
         return settled.union(layers.withColumn("_age", F.row_number().over(by_age)).where("_age = 1").drop("_age"))
 
@@ -83,19 +83,27 @@ class VersionedTable:
         return rows.where(IN_DATASET).drop(IN_DATASET) if IN_DATASET in rows.columns else rows
 
     def write(
-        self, rows: DataFrame, replacing: Iterable[str] = (), progress: Mapping[str, int] | None = None
+        self,
+        rows: DataFrame,
+        replacing: Iterable[str] = (),
+        progress: Mapping[str, int] | None = None,
+        notes: Sequence[str] = (),
     ) -> DataFrame:
         """Add `rows` and, in the same commit, drop what the partitions in `replacing` held before.
 
         `progress` is stored with the commit, for writers that need to know how far they got. Columns that
-        the table lacks are added to it. Returns the new rows, read from their files.
+        the table lacks are added to it, except for the `notes`, which only describe this write. Returns the
+        new rows, notes included, read from their files.
         """
-        return self._commit(rows.schema, self._stage(rows), replacing, progress or {})
+        staged = self._stage(rows)
+        self._commit(rows.drop(*notes).schema, staged, replacing, progress or {})
+        return self._scan(staged.values(), rows.schema.toNullable())
 
-    def overwrite_partitions(self, rows: DataFrame) -> DataFrame:
-        """Like `write`, replacing exactly those partitions for which there are new rows."""
+    def overwrite_partitions(self, rows: DataFrame) -> list[str]:
+        """Replace exactly those partitions for which there are new rows, and return them."""
         staged = self._stage(rows)
-        return self._commit(rows.schema, staged, staged, {})
+        self._commit(rows.schema, staged, staged, {})
+        return sorted(staged)
 
     def compact(self, max_writes: int = 1) -> None:
         """Rewrite into well-sized files the partitions that consist of more than `max_writes` writes."""
@@ -123,7 +131,7 @@ class VersionedTable:
 
     def _commit(
         self, written: StructType, staged: dict[str, str], replacing: Iterable[str], progress: Mapping[str, int]
-    ) -> DataFrame:
+    ) -> None:
         folders = self.folders | {value: [] for value in replacing}
         folders |= {value: [*folders.get(value, []), folder] for value, folder in staged.items()}
         added = [field for field in written.toNullable() if field.name not in self.schema.names]
@@ -131,12 +139,15 @@ class VersionedTable:
         commit = {"layout": asdict(self.layout), "schema": schema.jsonValue(), "folders": folders, "progress": progress}
         (self.root / "_commits" / f"{self.version + 1:010}.json").create_text(json.dumps(commit))
         self.version, self.schema, self.folders, self.progress = self.version + 1, schema, folders, progress
-        return self._scan(staged.values())
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
+    def _folders_of(self, partitions: Iterable[str]) -> list[str]:
+        return [folder for value in partitions for folder in self.folders[value]]
+
+    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         data, column = self.root / "data", self.layout.partition_column
         patterns = sorted((data / folder).pattern for folder in folders)
         if not patterns:
-            return small_frame(self.spark, [], self.schema)
-        rows = self.spark.read.schema(self.schema).option("basePath", data.address).parquet(*patterns)
-        return rows.withColumn(column, F.coalesce(column, F.lit(""))).to(self.schema)
+            return small_frame(self.spark, [], schema)
+        rows = self.spark.read.schema(schema).option("basePath", data.address).parquet(*patterns)
+        # Spark reads the partition of the empty string back as null.
+        return rows.withColumn(column, F.coalesce(column, F.lit(""))).to(schema)

@@ -1,5 +1,6 @@
 """The command line, on loose files as an operator has them."""
 
+import hashlib
 import json
 import subprocess
 import sys
@@ -9,7 +10,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from docketry import cli, commands
+from docketry import cli
+from docketry.commands.datasets import DATASET_REPORTS
+from docketry.commands.files import FILE_REPORTS
 from docketry.sources.datasets import open_dataset
 from tests import brute_force
 from tests.helpers import assert_same_rows, column, contents
@@ -134,6 +137,15 @@ def test_commands_read_packed_tables(result, built_tables, tmp_path):
     assert_same_rows(counters, brute_force.stream_daily_counters(folder))
 
 
+def test_loose_files_are_audited_against_a_listing(result, tmp_path):
+    folder = write_tree(tmp_path / "2018.parquet", {"a.parquet": b"1", "b.parquet": b"2"})
+    keys = ["p/2018.parquet/a.parquet", "p/2018.parquet/b.parquet"]
+    listing = {"object_key": keys, "size_bytes": [1, 1], "md5_hex": [hashlib.md5(b"1").hexdigest()] * 2}
+    pq.write_table(pa.table(listing), tmp_path / "listing")
+    (row,) = result("audit-bucket", folder, tmp_path / "listing", "--prefix", "p")
+    assert (row["identical"], row["differing"], row["in_sync"]) == (1, 1, False)
+
+
 def test_commands_on_a_stored_dataset(run, result, tree, tmp_path):
     out = tmp_path / "out"
     run("ingest", tree, "--output", out, "--years", "all")
@@ -154,13 +166,13 @@ def test_commands_on_a_stored_dataset(run, result, tree, tmp_path):
     assert len(result("predict", "section", out, tmp_path / "model")) == 3
 
 
-@pytest.mark.parametrize("name", commands.FILE_REPORTS)
+@pytest.mark.parametrize("name", FILE_REPORTS)
 def test_every_file_report_runs_on_a_tree(result, tree, name):
     write_tree(Path(tree), {"2018/mistyped.json": document(title=1)})
     assert result("file-report", name, tree)
 
 
-@pytest.mark.parametrize("name", commands.DATASET_REPORTS)
+@pytest.mark.parametrize("name", DATASET_REPORTS)
 def test_every_dataset_report_runs(result, built_tables, name):
     assert result("report", name, f"{built_tables['made_up']}/applications.parquet", "--years", "2018")
 

@@ -6,6 +6,7 @@ from docketry.errors import CheckFailed, MissingInput, OutputExists
 from docketry.plans import update
 from docketry.plans.ingest import ingest_resumably
 from docketry.plans.refresh import refresh
+from docketry.schema import STORED_FIELDS
 from docketry.sources.filesystem import Location
 from docketry.sources.table import Layout, VersionedTable
 from tests.helpers import column, stamps
@@ -121,6 +122,7 @@ def test_an_upsert_is_all_or_nothing_and_can_be_repeated(spark, table, tmp_path)
         assert column(table.read(), "data_year") == ["2016", "2018", "2018", "2019"]
         assert column(set_aside.read(), "file_path") == ["2018/x.json"]
     assert table.folders["2016"] == untouched
+    assert tuple(table.read().columns) == STORED_FIELDS
 
 
 def test_appending_twice_adds_nothing_and_rewrites_nothing(spark, table, caplog):
