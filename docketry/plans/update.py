@@ -31,7 +31,7 @@ def append_new(table: VersionedTable, files: DataFrame) -> DataFrame:
         offered = dict(incoming.groupBy("data_year").count().collect())
         known = table.read(offered).select("data_year", number_key().alias("application_number")).distinct()
         new = first_file_per_number(incoming).join(known, YEAR_AND_NUMBER, "left_anti")
-        appended = table.write(new, notes=["file_path"])
+        appended = table.write(new.selectExpr(*incoming.columns), notes=["file_path"])
     count = appended.count()
     log.info("appended %d records, skipped %d", count, sum(offered.values()) - count)
     return appended

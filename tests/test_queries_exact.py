@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 from docketry.queries import analytics, files, ingest, profiles, publishing, records, streams, updates
+from docketry.schema import STORED_FIELDS
 from docketry.sources.catalog import TABLE_SCHEMAS
 from tests import brute_force
 from tests.helpers import assert_same_rows, rows_of
@@ -114,7 +115,10 @@ def results(request, spark, tables_named):
 
 @pytest.mark.parametrize("query", [*SQL, *BRUTE_FORCED])
 def test_query_returns_the_expected_rows(results, tables, query):
-    assert_same_rows(results[query, tables].result(), expected_rows(query, tables))
+    rows = results[query, tables].result()
+    assert_same_rows(rows, expected_rows(query, tables))
+    if rows and rows[0].keys() >= set(STORED_FIELDS):
+        assert tuple(name for name in rows[0] if name in STORED_FIELDS) == STORED_FIELDS
 
 
 @pytest.mark.parametrize("query", WITH_LOOKUPS)
