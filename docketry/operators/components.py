@@ -19,10 +19,8 @@ from docketry.scratch import materialize
 # The most edges that a task holds in memory at a time.
 TASK_EDGES = 1_000_000
 
-_EDGE_SCHEMA = "node STRING, other STRING"
 
-
-def _roots(left: np.ndarray, right: np.ndarray, node_count: int) -> np.ndarray:
+def union_roots(left: np.ndarray, right: np.ndarray, node_count: int) -> np.ndarray:
     """Vectorised union-find: hook the larger root of each edge under the smaller until no edge spans two."""
     root = np.arange(node_count)
     while len(left):
@@ -38,7 +36,7 @@ def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     ends = pa.concat_arrays([batch.column(side) for side in (0, 1) for batch in batches]).dictionary_encode()
     left, right = ends.indices.to_numpy().astype(np.int64).reshape(2, -1)
     nodes = ends.dictionary
-    return pa.record_batch([nodes, nodes.take(_roots(left, right, len(nodes)))], names=["node", "other"])
+    return pa.record_batch([nodes, nodes.take(union_roots(left, right, len(nodes)))], names=["node", "other"])
 
 
 def _merge_in_task(batches: Iterable[pa.RecordBatch], task_edges: int) -> Iterator[pa.RecordBatch]:
@@ -54,9 +52,14 @@ def _merge_in_task(batches: Iterable[pa.RecordBatch], task_edges: int) -> Iterat
         yield _stars(chunk)
 
 
+def _merged(edges: DataFrame, task_edges: int) -> DataFrame:
+    node_type = edges.schema["node"].dataType.simpleString()
+    return edges.mapInArrow(partial(_merge_in_task, task_edges=task_edges), f"node {node_type}, other {node_type}")
+
+
 def _thinned(edges: DataFrame, task_edges: int) -> tuple[DataFrame, int]:
     """Store an equivalent graph without loops, repeats and the cycles that one task can see."""
-    merged = edges.mapInArrow(partial(_merge_in_task, task_edges=task_edges), _EDGE_SCHEMA)
+    merged = _merged(edges, task_edges)
     proper = merged.where("node != other").selectExpr("least(node, other) node", "greatest(node, other) other")
     stored = materialize(proper.distinct(), "edges")
     return stored, stored.count()
@@ -71,7 +74,7 @@ def _leaders(edges: DataFrame, seed: int) -> Lookup:
 
 
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """Label the nodes of a graph, given as two string columns, with some node of their component.
+    """Label the nodes of a graph, given as two columns of one type, with some node of their component.
 
     Returns node and component for each node that has a neighbour. Contraction goes on until a count shows
     that the remaining edges fit one task.
@@ -85,8 +88,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
         edges, edge_count = _thinned(moved, task_edges)
         passes.append(leaders)
 
-    finish = partial(_merge_in_task, task_edges=task_edges)
-    labels = edges.coalesce(1).mapInArrow(finish, _EDGE_SCHEMA).toDF("node", "component")
+    labels = _merged(edges.coalesce(1), task_edges).toDF("node", "component")
     for leaders in reversed(passes):
         followed = Lookup(labels.toDF("leader", "component"), ["leader"]).join(leaders.facts)
         labels = followed.selectExpr("node", "coalesce(component, leader) AS component")
