@@ -1,11 +1,12 @@
 """Steps on DataFrames that several operators share."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions.values import quoted
@@ -13,6 +14,7 @@ from docketry.operators.dedup import first_row
 
 Batches = Iterable[pa.RecordBatch]
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SUM_BLOCK = 2048
 _SUM_SCHEMA = "block BIGINT, numbers BINARY"
 
@@ -30,6 +32,17 @@ def row_key() -> Column:
     return F.xxhash64(doc_id(), text_or_empty()).alias("row_key")
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files as it ends, for steps that hand on their results as stored tables."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def chosen_documents(docs: DataFrame, choices: DataFrame, copies: Column) -> DataFrame:
     """The rows of `docs`, with all their columns, each as often as `copies` says in its row of `choices`.
 
