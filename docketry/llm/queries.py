@@ -5,13 +5,23 @@ from pyspark.sql import functions as F
 
 from docketry.llm.exact_dedup import DigestIndex
 from docketry.llm.language_id import train_language_identifier
+from docketry.llm.language_model import train_language_model
+from docketry.llm.mixing import plan_mix
+from docketry.llm.neighbours import NeighbourIndex
+from docketry.llm.piece_vocabulary import PieceVocabulary
+from docketry.llm.pieces import sample_segmentations
 from docketry.llm.quality import train_quality_model
+from docketry.llm.repeats import remove_repeats
 from docketry.llm.simhash import near_duplicate_groups
 from docketry.scratch import scratch_folder
 from docketry.sources.catalog import table_address
 from docketry.sources.filesystem import Location
 from docketry.sources.frames import on_all_cores
 
+# The training mix: every language has weight 1 but English, and poor text of any language is a domain of its own.
+LOW_QUALITY = "low_quality"
+DOMAIN_WEIGHTS = {"en": 3.0, LOW_QUALITY: 0.2}
+
 
 def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(Location(spark, table_address(tables_dir, name)).pattern)
@@ -39,6 +49,33 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.score(docs).select("doc_id", held_out, "score", F.expr("int(score >= 0.5) AS predicted"))
 
 
+def plan_training_mix(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Plan a mix of DOMAIN_WEIGHTS that is as large as `docs`. Domains are learned from the documents with a label."""
+    rated = docs.select("doc_id", "lang").join(labels.groupBy("doc_id").agg(F.min("quality").alias("quality")), "doc_id")
+    domain = F.when(F.col("quality") == 0, LOW_QUALITY).when(F.col("quality") == 1, F.col("lang"))
+    return plan_mix(docs, rated.withColumn("domain", domain), DOMAIN_WEIGHTS, other_weight=1.0)
+
+
+def mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's domain posteriors, its fitted rate and how many copies of it the training mix holds."""
+    labels = read_corpus_table(spark, tables_dir, "labels")
+    return plan_training_mix(read_documents(spark, tables_dir), labels).drop("row_key")
+
+
+def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest other vectors found for every vector whose id is a multiple of 100."""
+    vectors = read_corpus_table(spark, tables_dir, "embeddings")
+    return NeighbourIndex.build(vectors).search(vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's log10 probability under a unigram and a recurrent model, learned without a seventh of them."""
+    docs, held_out = read_documents(spark, tables_dir), _held_out(7, 2)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
+    return model.score(docs).select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's main language and its spans of languages, learned without a quarter of the documents."""
     docs, held_out = read_documents(spark, tables_dir), _held_out(4, 2)
@@ -60,3 +97,19 @@ FROM (SELECT doc_id, sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+
       FROM documents)
 WINDOW same_text AS (PARTITION BY text_sha256)
 """
+
+
+def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two different SentencePiece segmentations of each document, with their scores and a check by decoding."""
+    return sample_segmentations(read_documents(spark, tables_dir), PieceVocabulary.load())
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What removing all repeats of 100 bytes or more takes from each document, and a digest of what stays."""
+    return remove_repeats(read_documents(spark, tables_dir), min_length=100).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
