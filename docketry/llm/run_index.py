@@ -51,11 +51,11 @@ class RunLengthIndex:
         self._heads, sizes = runs(transform)
         symbols, end_samples = transform[self._heads], suffixes[self._heads + sizes - 1]
         by_symbol = np.argsort(symbols, kind="stable")
-        # Per run: the row that its head steps back to, and the sampled end of the run of its symbol before it.
+        # Per run: the row that its head steps back to, and the sampled run end that steps back to the row above that.
+        # The separators' suffixes sort first, in the order of the text, so the row above the first byte's is the last.
         self._landings, self._samples_above = np.empty((2, len(sizes)), np.int64)
         self._landings[by_symbol] = offsets_of(sizes[by_symbol])[:-1]
-        self._samples_above[by_symbol] = np.roll(end_samples[by_symbol], 1)
-        self._samples_above[by_symbol[runs(symbols[by_symbol])[0]]] = NO_MATCH + 1
+        self._samples_above[by_symbol] = np.roll(np.where(symbols, end_samples, len(suffixes))[by_symbol], 1)
 
         is_head = np.zeros(-(-len(transform) // 64) * 64, bool)
         is_head[self._heads] = True
@@ -89,7 +89,7 @@ class RunLengthIndex:
         All passages are streamed through the index at once, from their ends. Inside a run a match grows by the
         same byte on both sides; at the head of a run it starts anew from a sampled run end.
         """
-        pointers = np.full(len(self._text), NO_MATCH)
+        pointers, is_fresh = np.full(len(self._text), NO_MATCH), np.ones(len(self._text), bool)
         rows = np.argsort(-self.lengths, kind="stable")
         places, matches = (self.starts + self.lengths)[rows], (self.starts - 1)[rows]
         for start, stop in lockstep(self.lengths)[1]:
@@ -98,10 +98,10 @@ class RunLengthIndex:
             into_run = rows - self._heads[run]
             matches = np.where(into_run, matches, self._samples_above[run]) - 1
             rows, places = self._landings[run] + into_run, places - 1
-            pointers[places] = matches
+            pointers[places], is_fresh[places] = matches, into_run == 0
 
         # Lengths are measured only where a match began, and grow by one with each step back from there.
-        began = np.flatnonzero((np.diff(pointers, append=NO_MATCH) != 1) | (pointers == NO_MATCH))
+        began = np.flatnonzero(is_fresh)
         match_ends = began + self._common_lengths(began, pointers[began])
         return pointers, np.repeat(match_ends, np.diff(began, prepend=-1)) - np.arange(len(pointers))
 
