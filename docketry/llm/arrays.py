@@ -89,7 +89,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         last_group = runs(batch[key].to_numpy())[0][-1]
-        if last_group:
+        if last_group or (held and held[0][key][0] != batch[key][0]):
             yield pa.concat_batches([*held, batch[:last_group]])
             held = []
         held.append(batch[last_group:])
