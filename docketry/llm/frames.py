@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions.values import quoted
-from docketry.operators.dedup import first_row
+from docketry.operators.dedup import first_rows
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -32,6 +32,11 @@ def row_key() -> Column:
     return F.xxhash64(doc_id(), text_or_empty()).alias("row_key")
 
 
+def document_key(key: Column | str = "row_key") -> Column:
+    """doc_id and a row key as one value that is never null, to join on."""
+    return F.concat_ws(":", doc_id(), F.hex(key))
+
+
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each action's shuffle files as it ends, for steps that hand on their results as stored tables."""
@@ -49,12 +54,12 @@ def chosen_documents(docs: DataFrame, choices: DataFrame, copies: Column) -> Dat
     `choices` names documents by doc_id and row_key. Rows that agree in id and text are one document, and a hash of
     the other columns picks the row that stands for it. The documents are shuffled once.
     """
-    key, count = (f"{name}_{uuid4().hex}" for name in ("key", "count"))
+    key, count, rank = (f"{name}_{uuid4().hex}" for name in ("key", "count", "rank"))
     columns = [F.col(quoted(name)) for name in docs.columns]
-    wanted = choices.where(copies > 0).groupBy(F.struct("doc_id", "row_key").alias(key)).agg(F.max(copies).alias(count))
+    wanted = choices.where(copies > 0).groupBy(document_key().alias(key)).agg(F.max(copies).alias(count))
     others = [F.col(quoted(name)).cast("string") for name in docs.columns if name != "text"]
-    keyed = docs.withColumn(key, F.struct(doc_id(), row_key()))
-    single = first_row(keyed, [key], [F.xxhash64(F.isnull("text"), *others)])
+    keyed = docs.withColumn(key, document_key(row_key()))
+    single = first_rows(keyed, [key], [F.xxhash64(F.isnull("text"), *others)], 1, rank)
     return single.join(wanted, key).withColumn(count, F.explode(F.sequence(F.lit(1), count))).select(*columns)
 
 

@@ -34,7 +34,7 @@ from docketry.llm.arrays import (
     text_chunks,
     whole_groups,
 )
-from docketry.llm.frames import Batches, doc_id, row_key, shuffles_released, text_or_empty
+from docketry.llm.frames import Batches, doc_id, document_key, row_key, shuffles_released, text_or_empty
 from docketry.llm.run_index import RunLengthIndex
 from docketry.operators.joins import Lookup
 from docketry.scratch import materialize
@@ -126,7 +126,7 @@ def _remove_windows(batches: Batches, min_length: int) -> Iterator[pa.RecordBatc
         for name, value in (("shared", True), ("first", False)):
             _, starts, windows, _ = _stretches(chunk[name], offsets)
             repeated[ranges(starts, windows)] = value
-        starts, windows = runs(repeated)
+        starts, windows = runs(repeated, np.repeat(np.arange(len(chunk), dtype=np.int32), np.diff(offsets)))
         starts, stops = starts[repeated[starts]], (starts + windows + min_length - 1)[repeated[starts]]
         rows = np.searchsorted(offsets, starts, "right") - 1
         opens = (np.diff(rows, prepend=-1) > 0) | (starts > np.roll(stops, 1))
@@ -142,13 +142,10 @@ def _remove_windows(batches: Batches, min_length: int) -> Iterator[pa.RecordBatc
         )
 
 
-def _document() -> Column:
-    return F.struct("doc_id", "row_key").alias("document")
-
-
 def _places_by_document(places: DataFrame, name: str) -> DataFrame:
     """A document has fewer places than bytes, so no list outgrows its document."""
-    return materialize(places.groupBy(_document()).agg(F.sort_array(F.collect_set("place")).alias(name)), name)
+    by_document = places.groupBy(document_key().alias("document"))
+    return materialize(by_document.agg(F.sort_array(F.collect_set("place")).alias(name)), name)
 
 
 def _shared_places(texts: DataFrame, min_length: int, core_length: int) -> DataFrame:
@@ -218,7 +215,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, max_anchor_bytes: int
         raise ValueError(f"min_length must be 1 to {MAX_MIN_LENGTH} and max_anchor_bytes {MAX_ANCHOR_BYTES} at most")
     core_length = -(-min_length // 3)
     texts = docs.select(doc_id(), row_key(), text_or_empty().cast("binary"))
-    keyed = texts.select("*", _document())
+    keyed = texts.select("*", document_key().alias("document"))
     with shuffles_released(docs.sparkSession):
         shared = _places_by_document(_shared_places(texts, min_length, core_length), "shared")
         passages = keyed.join(shared, "document").mapInArrow(partial(_cut_passages, min_length=min_length), _PASSAGES)
