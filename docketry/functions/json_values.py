@@ -10,16 +10,21 @@ from uuid import uuid4
 
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from docketry.functions.values import literal
 from docketry.schema import RECORD_FIELDS
 
 # Chosen anew by every process, so no document can contain it.
 _FENCE = f"fence_{uuid4().hex}"
 
-_STRICT_OPTIONS = """map(
-    'allowSingleQuotes', 'false',
-    'allowNonNumericNumbers', 'false',
-    'maxStringLen', '2147483647',
-    'columnNameOfCorruptRecord', 'malformed')"""
+_NO_LIMIT = 2**31 - 1
+# VARIANTs are built by recursion, so their depth needs a limit. Names have one that Spark offers no option for.
+_VARIANT_DEPTH = 256
+_LONG_NAME = 10_000
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"?'
+# A string with its colon if it is a name, a bracket or comma, or what lies between those.
+_TOKEN = rf'(?s){_STRING}(?:[ \t\r\n]*+:)?|[\[\]{{}},]|[^"\[\]{{}},]++'
+_DEPTH_CHANGE = "CASE WHEN token IN ('[', '{') THEN 1 WHEN token IN (']', '}') THEN -1 ELSE 0 END"
 
 # Text, whole pairs and other escapes, up to the next escaped surrogate that stands alone.
 _LONE_SURROGATE = r"(?is)\G((?:[^\\]++|\\ud[89ab]..\\ud[c-f]|\\(?!ud[89a-f]).)*+)\\ud[0-9a-f]{3}"
@@ -48,18 +53,61 @@ def may_hold(content: str, words: Sequence[str]) -> str:
     return " OR ".join(f"CAST({content} AS STRING) RLIKE r'{sign}'" for sign in [*words, *sorted(escapes)])
 
 
-def _only_value(text: str, value_type: str, fence_found: str) -> str:
+def _let(name: str, value: str, body: str) -> str:
+    """`body` with `name` standing for `value`, which is then computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _only_value(text: str, value_type: str, fence_found: str, max_depth: int) -> str:
     """Parse `text` as exactly one JSON value, or give NULL.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as the first
     element of an array whose second element is a fence: if the fence turns up in second place, nothing
     stood between the two. That costs one parse per document.
     """
-    fenced = f"""concat('{{"{_FENCE}":[', {text}, ',{{"decision":"{_FENCE}"}}]}}')"""
-    parsed = f"from_json({fenced}, '{_FENCE} ARRAY<{value_type}>, malformed STRING', {_STRICT_OPTIONS})"
-    second = fence_found.format(f"get(parsed.{_FENCE}, 1)")
-    return f"""transform(array({parsed}), parsed ->
-        if(parsed.malformed IS NULL AND {second} = '{_FENCE}', get(parsed.{_FENCE}, 0), NULL))[0]"""
+    fenced = f"""concat('{{"{_FENCE}":[', {text}, ',{{"{_FENCE}":true}}]}}')"""
+    options = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+        'maxStringLen', '{_NO_LIMIT}', 'maxNumLen', '{_NO_LIMIT}', 'maxNestingDepth', '{max_depth}',
+        'columnNameOfCorruptRecord', 'malformed')"""
+    parsed = f"from_json({fenced}, '{_FENCE} ARRAY<{value_type}>, malformed STRING', {options})"
+    fenced_in = fence_found.format(f"get(parsed.{_FENCE}, 1)")
+    return _let("parsed", parsed, f"if(parsed.malformed IS NULL AND {fenced_in}, get(parsed.{_FENCE}, 0), NULL)")
+
+
+def _tokens(text: str) -> str:
+    return f"regexp_extract_all({text}, r'{_TOKEN}', 0)"
+
+
+def _name_in(source: str) -> str:
+    """The first JSON string in `source`, decoded."""
+    return f"CAST(try_parse_json(regexp_extract({source}, r'(?s){_STRING}', 0)) AS STRING)"
+
+
+_IS_LONG_NAME = f"""octet_length(token) > {_LONG_NAME} AND startswith(token, '"') AND endswith(token, ':')"""
+_NAME_STAND_IN = f"'{_FENCE}' || sha2({_name_in('token')}, 256)"
+
+
+def _tamed(text: str) -> str:
+    """A strict JSON object of any depth and with names of any length, brought within the parser's limits; else NULL.
+
+    Long names get stand-ins. The syntax is then checked by a parse that decodes nothing and so needs no limit on
+    depth. Last, containers at the greatest depth are emptied, which changes the type of nothing above them.
+    """
+    short = f"""if({_IS_LONG_NAME}, coalesce('"' || {_NAME_STAND_IN} || '":', token), token)"""
+    checked = _only_value("array_join(tokens, '')", f"STRUCT<{_FENCE}: BOOLEAN>", f"{{}}.{_FENCE}", _NO_LIMIT)
+    is_shallow = f"seen.depth + least({_DEPTH_CHANGE}, 0) < {_VARIANT_DEPTH - 2}"
+    pruned = f"""aggregate(tokens, named_struct('depth', 0, 'text', ''), (seen, token) -> named_struct(
+        'depth', seen.depth + {_DEPTH_CHANGE}, 'text', if({is_shallow}, seen.text || token, seen.text))).text"""
+    return _let("tokens", f"transform({_tokens(text)}, token -> {short})", f"if({checked} IS NULL, NULL, {pruned})")
+
+
+def _document(text: str, value_type: str, fence_found: str) -> str:
+    """Parse a document. Only if that fails, and a limit of the parser can be why, does it get a second look."""
+    may_be_valid = rf"octet_length(source) > {_VARIANT_DEPTH} AND endswith(btrim(source, ' \t\r\n'), '}}')"
+    looked_at = f"CASE WHEN look = 1 THEN source WHEN {may_be_valid} THEN {_tamed('source')} END"
+    parsed = _only_value(looked_at, value_type, fence_found, _VARIANT_DEPTH)
+    looks = f"aggregate(array(1, 2), CAST(NULL AS {value_type}), (found, look) -> coalesce(found, {parsed}))"
+    return _let("source", text, looks)
 
 
 def record_fields(text: str) -> str:
@@ -68,12 +116,28 @@ def record_fields(text: str) -> str:
     Other fields are checked for syntax but never decoded.
     """
     fields = ", ".join(f"{name}: VARIANT" for name in RECORD_FIELDS)
-    return _only_value(text, f"STRUCT<{fields}>", "try_cast({}.decision AS STRING)")
+    return _document(text, f"STRUCT<{fields}, {_FENCE}: BOOLEAN>", f"{{}}.{_FENCE}")
 
 
 def all_fields(text: str) -> str:
     """A map from every top-level name to its VARIANT, or NULL unless `text` is one strict JSON object."""
-    return _as_map(_only_value(text, "VARIANT", "try_variant_get({}, '$.decision', 'STRING')"))
+    fields = _as_map(_document(text, "VARIANT", f"try_variant_get({{}}, '$.{_FENCE}', 'BOOLEAN')"))
+    long_name = _name_in(f"filter({_tokens(text)}, token -> {_IS_LONG_NAME} AND {_NAME_STAND_IN} = name)[0]")
+    return f"transform_keys({fields}, (name, value) -> if(startswith(name, '{_FENCE}'), {long_name}, name))"
+
+
+def without_fields(text: str, names: Sequence[str]) -> str:
+    """The text of a valid JSON object less its top-level fields `names`. All others keep their spelling."""
+    is_cut = "seen.depth = 1 AND token IN (',', '}') OR seen.depth = 0 AND token = '{'"
+    cuts = f"""aggregate(tokens, named_struct('place', 1, 'depth', 0, 'cuts', CAST(array() AS ARRAY<INT>)),
+        (seen, token) -> named_struct('place', seen.place + 1, 'depth', seen.depth + {_DEPTH_CHANGE},
+            'cuts', if({is_cut}, concat(seen.cuts, array(seen.place)), seen.cuts))).cuts"""
+    between_cuts = "(cut, n) -> array_join(slice(tokens, cuts[n] + 1, cut - cuts[n] - 1), '')"
+    pieces = f"transform(slice(cuts, 2, size(cuts)), {between_cuts})"
+    members = _let("tokens", _tokens(text), _let("cuts", cuts, pieces))
+    unwanted = f"CAST(array({', '.join(map(literal, names))}) AS ARRAY<STRING>)"
+    staying = f"filter({members}, member -> NOT array_contains({unwanted}, {_name_in('member')}))"
+    return f"concat('{{', array_join({staying}, ','), '}}')"
 
 
 def _as_map(value: str) -> str:

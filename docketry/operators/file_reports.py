@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketry.functions.json_values import json_type, string_value, violates
+from docketry.functions.json_values import json_text, json_type, string_value, violates, without_fields
 from docketry.functions.paths import archive_year, is_json_file, leaves_its_folder, segment_count, top_folder
 from docketry.functions.values import is_decided, number_key
 from docketry.operators.dedup import YEAR_AND_NUMBER, first_rows_of_large_groups
@@ -102,17 +102,17 @@ def field_sizes(files: DataFrame) -> DataFrame:
 
 
 def drop_fields(files: DataFrame, names: Sequence[str] = BULKY_FIELDS) -> DataFrame:
-    """Rewrite each decided document without the top-level fields `names`, keeping unknown fields too."""
-    remaining = F.map_filter("document", lambda name, _: ~name.isin(*names))
+    """Cut the top-level fields `names` out of each decided document. The rest keeps its text, digit for digit."""
+    remaining = F.filter(F.map_keys("document"), lambda name: ~name.isin(*names))
     return (
         _documents_with_decision(files)
         .where(is_decided())
-        .withColumn("remaining", remaining)
+        .withColumn("field_names", F.sort_array(remaining))
         .selectExpr(
             "file_path",
-            "size(document) - size(remaining) AS fields_dropped",
-            "sort_array(map_keys(remaining)) AS field_names",
-            "to_json(remaining) AS document_json",
+            "size(document) - size(field_names) AS fields_dropped",
+            "field_names",
+            f"{without_fields(json_text('file_bytes'), names)} AS document_json",
         )
     )
 
