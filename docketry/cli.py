@@ -14,7 +14,7 @@ from docketry.commands.options import CELL_WIDTH
 from docketry.errors import JobError
 from docketry.reporting import log
 from docketry.scratch import discard_scratch
-from docketry.session import build_session
+from docketry.session import build_session, prepare
 from docketry.sources.parquet import write_parquet
 
 COMMANDS = [
@@ -63,7 +63,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     command, save_to, show = values.pop("command"), values.pop("save_to", None), values.pop("show", 0)
     started = time.monotonic()
     try:
-        result = command(spark, **values)
+        result = command(prepare(spark), **values)
         if result is not None and save_to:
             write_parquet(result, save_to)
         elif result is not None:

@@ -12,6 +12,7 @@ from docketry.functions.json_values import all_fields, json_text, may_hold, reco
 from docketry.functions.paths import JSON_SUFFIX, is_json_file, top_folder
 from docketry.functions.values import literal
 from docketry.schema import FINAL_DECISIONS, RECORD_SCHEMA
+from docketry.session import require_prepared
 from docketry.sources.tree import with_bytes
 
 # What becomes of a file. The first status that applies, in this order, is its status.
@@ -26,11 +27,6 @@ KEPT = "kept"
 BROKEN = (UNREADABLE, PARSE_ERROR, TYPE_ERROR)
 
 
-def _let_last_name_win(files: DataFrame) -> None:
-    """By default Spark's VARIANT parser refuses an object in which a name repeats."""
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def _computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
     """Add a costly column as the output of a generator.
 
@@ -45,13 +41,13 @@ def with_record_fields(files: DataFrame, strict_utf8: bool = False) -> DataFrame
 
     Invalid UTF-8 becomes U+FFFD, or with `strict_utf8` makes the file unparsable.
     """
-    _let_last_name_win(files)
+    require_prepared(files.sparkSession)
     return _computed_once(with_bytes(files), "fields", record_fields(json_text("file_bytes", strict_utf8)))
 
 
 def documents(files: DataFrame) -> DataFrame:
     """The JSON files that hold one strict object, with all its top-level fields in the map `document`."""
-    _let_last_name_win(files)
+    require_prepared(files.sparkSession)
     json_files = with_bytes(files.where(is_json_file()))
     return _computed_once(json_files, "document", all_fields(json_text("file_bytes"))).where("document IS NOT NULL")
 
@@ -109,6 +105,11 @@ def with_bytes_if_broken(classified: DataFrame) -> DataFrame:
     return classified.withColumn("file_bytes", F.when(F.col("status").isin(*BROKEN), F.col("file_bytes")))
 
 
+def with_bytes_if_json(files: DataFrame) -> DataFrame:
+    """Blank the bytes of files that aren't JSON, which are only counted, so that nothing parses or shuffles them."""
+    return with_bytes(files).withColumn("file_bytes", F.when(is_json_file(), F.col("file_bytes")))
+
+
 def candidates(files: DataFrame, decisions: Sequence[str] = FINAL_DECISIONS) -> DataFrame:
     """The JSON files, with the bytes blanked where they cannot hold one of `decisions`.
 

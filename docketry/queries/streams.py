@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from docketry.scratch import scratch_folder
+from docketry.session import prepare
 from docketry.sources.catalog import TABLE_SCHEMAS, table_address
 from docketry.streaming import ingest, monitors
 from docketry.streaming.sinks import StreamOutput
@@ -16,7 +17,8 @@ def _run(
     job: Callable[[DataFrame, StreamOutput], StreamingQuery], spark: SparkSession, tables_dir: str, table: str
 ) -> StreamOutput:
     output = StreamOutput(scratch_folder(spark, "stream"))
-    job(stream_table(spark, table_address(tables_dir, table), TABLE_SCHEMAS[table]), output).awaitTermination()
+    arrivals = stream_table(prepare(spark), table_address(tables_dir, table), TABLE_SCHEMAS[table])
+    job(arrivals, output).awaitTermination()
     return output
 
 

@@ -1,11 +1,16 @@
-"""The Spark session that the command line runs on."""
+"""The Spark session that the jobs run on."""
 
 import os
 
 from pyspark.sql import SparkSession
 
+from docketry.errors import JobError
+
+# In a JSON object the last of a repeated name counts. By default Spark's VARIANT parser refuses such an object.
+REPEATED_NAMES_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 # A record can be a megabyte of text, so column batches hold fewer rows than Spark's defaults.
-# Large shuffle partitions keep output files big although each task writes one file per year.
+# Output files are about as large as the shuffle partitions that they are written from.
 WIDE_ROW_DEFAULTS = {
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.inMemoryColumnarStorage.batchSize": "1024",
@@ -17,14 +22,46 @@ WIDE_ROW_DEFAULTS = {
     ),
 }
 
+# With these, Spark commits files to S3 by completing multipart uploads instead of renaming, which would copy them.
+_COMMIT_PROTOCOL = "org.apache.spark.internal.io.cloud.PathOutputCommitProtocol"
+S3_COMMITTER_DEFAULTS = {
+    "fs.s3a.committer.name": "magic",
+    "spark.sql.sources.commitProtocolClass": _COMMIT_PROTOCOL,
+    "spark.sql.parquet.output.committer.class": "org.apache.spark.internal.io.cloud.BindingParquetOutputCommitter",
+}
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Make the one setting that parsing JSON needs. It stays, as Spark reads it whenever a plan is run."""
+    spark.conf.set(REPEATED_NAMES_SETTING, "true")
+    return spark
+
+
+def require_prepared(spark: SparkSession) -> None:
+    if spark.conf.get(REPEATED_NAMES_SETTING).lower() != "true":
+        raise JobError(f"set {REPEATED_NAMES_SETTING} to true, or pass the session to docketry.session.prepare")
+
+
+def has_s3_committer(spark: SparkSession) -> bool:
+    """Whether the module spark-hadoop-cloud is installed."""
+    return getattr(spark._jvm, "org.apache.spark.util.Utils").classIsLoadable(_COMMIT_PROTOCOL)
+
+
+def defaults_for(spark: SparkSession) -> dict[str, str]:
+    return WIDE_ROW_DEFAULTS | (S3_COMMITTER_DEFAULTS if has_s3_committer(spark) else {})
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Prepare a session and give it the defaults above. Whatever it has set already takes precedence."""
+    for key, value in defaults_for(spark).items():
+        if spark.conf.get(key, None) is None and spark.conf.get(f"spark.hadoop.{key}", None) is None:
+            spark.conf.set(key, value)
+    return prepare(spark)
+
 
 def build_session(name: str = "docketry") -> SparkSession:
-    """Return a session tuned for wide rows. Whatever spark-submit or the cluster sets takes precedence."""
+    """Return a tuned session. It serves no web page; the event log has the same facts."""
     # Started from plain Python, Spark would run all tasks in one gigabyte. Under spark-submit this does nothing.
     machine_bytes = os.sysconf("SC_PHYS_PAGES") * os.sysconf("SC_PAGE_SIZE")
     os.environ.setdefault("SPARK_DRIVER_MEMORY", f"{machine_bytes // 2 >> 20}m")
-    spark = SparkSession.builder.appName(name).getOrCreate()
-    for key, value in WIDE_ROW_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    return tune(SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate())

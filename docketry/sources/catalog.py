@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.schema import STORED_SCHEMA
+from docketry.session import prepare
 from docketry.sources.filesystem import Location
 from docketry.sources.frames import on_all_cores
 
@@ -20,6 +21,8 @@ TABLE_SCHEMAS = {
     "year_archives": ARCHIVES_SCHEMA,
     "dataset_files": FILES_SCHEMA,
     "bucket_objects": OBJECTS_SCHEMA,
+    "mirror_archives": ARCHIVES_SCHEMA,
+    "export_files": FILES_SCHEMA,
 }
 
 
@@ -28,9 +31,9 @@ def table_address(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, which spares Spark the job that would infer one."""
+    """Read a table with its declared schema. The named queries take any session, so this also prepares it."""
     location = Location(spark, table_address(tables_dir, name))
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(location.pattern)
+    return prepare(spark).read.schema(TABLE_SCHEMAS[name]).parquet(location.pattern)
 
 
 def read_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,8 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from docketry.session import prepare
 from tests import made_up
 
+NO_DATA = "TEST_DATA_DIR doesn't name a folder of tables"
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", action="append", help="check the queries on this folder of tables instead")
@@ -14,7 +17,8 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "tables" in metafunc.fixturenames:
-        folders = metafunc.config.getoption("tables", None) or ["made_up", "empty", "sf0.01"]
+        given = pytest.param("sf0.01", marks=pytest.mark.skipif("TEST_DATA_DIR" not in os.environ, reason=NO_DATA))
+        folders = metafunc.config.getoption("tables", None) or ["made_up", "empty", given]
         metafunc.parametrize("tables", folders, indirect=True)
 
 
@@ -33,11 +37,13 @@ def spark(tmp_path_factory):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("ERROR")
     logging.getLogger("docketry").setLevel(logging.INFO)
-    return session
+    return prepare(session)
 
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip(NO_DATA)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

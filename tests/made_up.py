@@ -30,6 +30,7 @@ SCHEMAS = {
         {"object_key": pa.string(), "size_bytes": pa.int64(), "md5_hex": pa.string(), "uploaded_at": _TIME}
     ),
 }
+SCHEMAS |= {"mirror_archives": SCHEMAS["year_archives"], "export_files": _FILES}
 
 
 def document(number="1", decision="ACCEPTED", **fields) -> bytes:
@@ -288,6 +289,42 @@ def _dataset_files(dice):
     return [file_row(path, content) for path, content in files.items()]
 
 
+def with_damaged_pages(table: pa.Table) -> bytes:
+    """A Parquet file with a sound footer whose last row group cannot be decoded."""
+    content = bytearray(parquet(table, row_group_size=len(table) // 3))
+    start = pq.read_metadata(pa.BufferReader(content)).row_group(2).column(0).data_page_offset
+    content[start : start + 40] = b"\xff" * 40
+    return bytes(content)
+
+
+def _mirror_archives():
+    members = [
+        ("./2018/twice.json", document("mirrored")),
+        ("2018//spelled.json", b"early"),
+        ("2018/./spelled.json", b"late"),
+        ("2018/both", b"a file"),
+        ("2018/both/inner.json", b"in a folder"),
+        (f"2018/{'é' * 130}.json", b"too long"),
+    ]
+    return [{"archive_path": "mirror/2018.1.tar.gz", "fetched_at": START, "archive_bytes": tar_gz(members)}]
+
+
+def _export_files(dice):
+    def table(rows, description_bytes):
+        found = [record(dice) | {"full_description": dice.randbytes(description_bytes // 2).hex()} for _ in range(rows)]
+        return pa.Table.from_pylist(found, RECORD_ARROW)
+
+    files = {f"many.parquet/{serial}.parquet": parquet(table(1, 100)) for serial in range(400)} | {
+        "sized.parquet/fits.parquet": parquet(table(50, 2000)),
+        "sized.parquet/oversized.parquet": parquet(table(90, 9000)),
+        "sized.parquet/one_long_row.parquet": parquet(table(1, 400_000)),
+        "sized.parquet/.reordered.parquet": parquet(table(2, 10).select(RECORD_ARROW.names[::-1])),
+        "sized.parquet/pages.parquet": with_damaged_pages(table(30, 10)),
+        "2018.parquet/copy.parquet": parquet(table(2, 10)),
+    }
+    return [file_row(path, content) for path, content in files.items()]
+
+
 def _objects(files):
     def listed(key, content, **changes):
         facts = {"size_bytes": len(content), "md5_hex": hashlib.md5(content).hexdigest(), "uploaded_at": START}
@@ -298,6 +335,8 @@ def _objects(files):
     return rows + [
         listed("processed/2016.parquet/broken.parquet", b"PAR1 not really PAR1"),
         listed("processed/1999.parquet/left_over.parquet", b"x"),
+        listed("processed/2018.parquet/earlier.parquet", b"x"),
+        listed("processed/notes/earlier.parquet", b"x"),
         listed("elsewhere/2017.parquet/binary.parquet", b"x"),
     ]
 
@@ -320,6 +359,8 @@ def tables() -> dict[str, list[dict]]:
         "year_archives": _archives(files),
         "dataset_files": dataset_files,
         "bucket_objects": _objects(dataset_files),
+        "mirror_archives": _mirror_archives(),
+        "export_files": _export_files(dice),
     }
 
 

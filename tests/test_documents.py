@@ -7,8 +7,11 @@ from hypothesis import HealthCheck, given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
+from docketry.errors import JobError
 from docketry.operators.documents import classify_files, documents, kept_records
+from docketry.operators.file_reports import drop_fields, observed_schema
 from docketry.schema import INVENTOR_FIELDS
+from docketry.session import REPEATED_NAMES_SETTING
 from tests import brute_force
 from tests.helpers import assert_same_rows, column, rows_of
 from tests.made_up import ODD_DOCUMENTS, document, file_row, files_frame, frame
@@ -67,6 +70,56 @@ def test_a_text_of_many_megabytes_stays_whole(spark):
     assert kept_records(files).selectExpr("length(full_description)").first()[0] == 21_000_000
 
 
+def accepted_with(members: str) -> bytes:
+    return f'{{{members}, "decision": "ACCEPTED", "abstract": "[\\"{{"}}'.encode()
+
+
+_DEEP = '[{"a":' * 60_000 + "1" + "}]" * 60_000
+_LONG_NAME = "n" * 60_000
+
+
+def test_no_limit_of_the_parser_decides_a_status(spark):
+    members = {
+        "kept": [
+            f'"unknown": {"[" * 1100}{"]" * 1100}',
+            f'"unknown": {_DEEP}',
+            f'"inventor_list": [{{"unknown": {_DEEP}, "inventor_city": "x"}}]',
+            f'"unknown": {"7" * 1200}',
+            f'"{_LONG_NAME}" : 1',
+            f'"unknown": {{"{_LONG_NAME}": {_DEEP}}}',
+            *(f'"unknown": {"[" * depth}{"]" * depth}' for depth in range(250, 258)),
+        ],
+        "type_error": [f'"title": {_DEEP}', f'"cpc_labels": {_DEEP}', f'"title": {"7" * 1200}'],
+        "parse_error": [
+            f'"unknown": {_DEEP.replace("1", "1,")}',
+            f'"unknown": {_DEEP.replace("1}]", "1]}")}',
+            f'"unknown": {_DEEP[:-1]}',
+            f'"{_LONG_NAME}\\x": 1',
+            f'"{_LONG_NAME}\n": 1',
+        ],
+    }
+    files = {f"{status}/{n}.json": accepted_with(text) for status in members for n, text in enumerate(members[status])}
+    classified = rows_of(classify_files(files_frame(spark, files)))
+    assert [row["file_path"] for row in classified if row["status"] != row["data_year"]] == []
+    assert {row["abstract"] for row in classified if row["status"] == "kept"} == {'["{'}
+    found = observed_schema(files_frame(spark, files)).where("json_type = 'number'")
+    assert column(found, "field_name") == [_LONG_NAME, "title", "unknown"]
+
+
+def test_dropping_fields_keeps_the_text_of_all_others(spark):
+    rest = f'"big": 1e400, "exact": [{"123456" * 7}, -0.10], "{_LONG_NAME}": {{"claims": {_DEEP}}}'
+    files = files_frame(spark, {"2018/a.json": accepted_with(f'"cl\\u0061ims": ["}},"],{rest},"background": null')})
+    row = drop_fields(files).first()
+    assert (row.fields_dropped, row.document_json.encode()) == (2, accepted_with(rest))
+
+
+def test_a_session_that_cannot_parse_repeated_names_is_refused_and_left_as_it_is(spark, settings):
+    settings(REPEATED_NAMES_SETTING, "false")
+    with pytest.raises(JobError, match=REPEATED_NAMES_SETTING):
+        classify_files(files_frame(spark, {}))
+    assert spark.conf.get(REPEATED_NAMES_SETTING) == "false"
+
+
 _TEXT = st.none() | st.text(max_size=5)
 _ANY = st.recursive(
     _TEXT | st.booleans() | st.integers() | st.floats(),
