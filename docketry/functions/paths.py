@@ -44,3 +44,14 @@ def leaves_its_folder(path: str = "file_path") -> Column:
 def archive_year(path: str = "archive_path") -> Column:
     """An archive's file name up to its first dot: `2018` for `data/2018.7.tar.gz`."""
     return F.substring_index(F.substring_index(path, "/", -1), ".", 1)
+
+
+def normal_path(path: str = "file_path") -> Column:
+    """The path as a file system understands it, without empty and `.` segments."""
+    return F.array_join(F.filter(F.split(path, "/"), lambda segment: ~segment.isin("", ".")), "/")
+
+
+def source_file(segments: int) -> Column:
+    """The last segments of the address of the Parquet file that a row is read from."""
+    # Spark reports the address URL-encoded, except for plus signs.
+    return F.expr(f"url_decode(replace(substring_index(_metadata.file_path, '/', -{segments}), '+', '%2B'))")

@@ -15,12 +15,11 @@ from docketry.operators.documents import kept_records, with_record_fields
 from docketry.operators.joins import Lookup
 from docketry.schema import ACCEPTED, RECORD_FIELDS, REJECTED
 from docketry.sources.archives import scan_archives
+from docketry.sources.parts import TARGET_FILE_BYTES
 from docketry.sources.tree import md5_of, size_of, with_bytes
 
 MIRROR_STATES = ("missing", "left_over", "differing", "unverified", "identical")
 
-TARGET_FILE_BYTES = 256 << 20
-
 
 def extraction_audit(archives: DataFrame, files: DataFrame) -> DataFrame:
     """Say of each archived file whether the tree lacks it, can't read it, or holds the same or other bytes."""

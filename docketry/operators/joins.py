@@ -2,12 +2,15 @@
 
 import re
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions.values import row_salt
-from docketry.scratch import materialize
+from docketry.scratch import scratch_folder
+from docketry.sources.filesystem import Location
+from docketry.sources.parquet import write_and_reopen
 
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 4096
@@ -30,11 +33,17 @@ class Lookup:
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        self.facts = materialize(facts, "lookup")
-        self.size_bytes = self.facts.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+        self._folder = Location(facts.sparkSession, scratch_folder(facts.sparkSession, "lookup"))
+        self.facts = write_and_reopen(facts, self._folder.address)
+
+    @cached_property
+    def _size_bytes(self) -> int:
+        return self.facts.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
 
     def fits_broadcast(self) -> bool:
-        return self.size_bytes <= _broadcast_limit(self.facts.sparkSession)
+        """Facts whose stored files alone are over the limit aren't measured at all."""
+        limit = _broadcast_limit(self.facts.sparkSession)
+        return self._folder.size_bytes() <= limit and self._size_bytes <= limit
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join the facts to `rows`; `how` is left, inner, left_semi or left_anti."""

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark import StorageLevel
@@ -16,6 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Everything this process puts into a shared folder lies below one folder of this name.
 _RUN_FOLDER = f"docketry-{uuid4().hex}"
 _own_folders: set[str] = set()
+_temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -33,7 +35,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Return the address of a new, not yet existing folder on the cluster's shared storage."""
     run_folder = Location(spark, _shared_folder(spark)) / _RUN_FOLDER
     _own_folders.add(run_folder.address)
-    return (run_folder / f"{purpose}-{uuid4().hex[:12]}").address
+    address = (run_folder / f"{purpose}-{uuid4().hex[:12]}").address
+    if (temporary := _temporary_folders.get()) is not None:
+        temporary.append(address)
+    return address
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the scratch folders that it made. No frame that reads them may outlive it."""
+    made: list[str] = []
+    outer = _temporary_folders.set(made)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        for folder in (Location(spark, address) for address in made):
+            folder.store.delete(folder.path, True)
 
 
 def discard_scratch(spark: SparkSession) -> None:

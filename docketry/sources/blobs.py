@@ -4,11 +4,14 @@ Spark's file sources pass over hidden names and empty files and cannot write a f
 so tasks that list, read or copy individual files go through Arrow's file systems.
 """
 
+import errno
 import hashlib
 import io
 import os
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
+from importlib import import_module
+from importlib.util import find_spec
 from typing import BinaryIO, TypeVar
 from uuid import uuid4
 
@@ -23,6 +26,11 @@ HOLD_BACK_BYTES = 128 << 20
 # A file's bytes, or the absolute address at which a task finds them.
 Content = bytes | str
 Item = TypeVar("Item")
+# Name, whether it is a folder, size, and time of change in microseconds.
+Entry = tuple[str, bool, int | None, int]
+
+# What a file system answers to a name that is too long, or that is wanted for both a file and a folder.
+BAD_NAME_ERRORS = (errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST)
 
 _stores: dict[str, tuple[fs.FileSystem, str]] = {}
 
@@ -39,11 +47,32 @@ def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     return store, f"{base.rstrip('/')}/{path}"
 
 
-def list_folder(uri: str) -> Iterator[tuple[str, bool, int | None, int]]:
-    """Yield each entry's name, whether it is a folder, its size, and when it changed in microseconds.
+def lists_by_range(uri: str) -> bool:
+    """Whether `list_range` works there. It needs S3 and the optional package boto3."""
+    return uri.startswith(("s3://", "s3a://")) and find_spec("boto3") is not None
+
 
-    The size is None for a file that is known to be unreadable.
+def list_range(uri: str, after: str = "", until: str | None = None) -> Iterator[Entry]:
+    """Yield the entries of an S3 folder between two keys, in order and holding one page at a time.
+
+    Keys are relative to the folder, and that of a subfolder ends in a slash.
     """
+    bucket, _, folder = uri.partition("://")[2].partition("/")
+    prefix = f"{folder.rstrip('/')}/" if folder else ""
+    paginator = import_module("boto3").client("s3").get_paginator("list_objects_v2")
+    for page in paginator.paginate(Bucket=bucket, Prefix=prefix, Delimiter="/", StartAfter=prefix + after):
+        files = [(item["Key"], item["Size"], item["LastModified"].timestamp()) for item in page.get("Contents", ())]
+        folders = [(item["Prefix"], 0, 0) for item in page.get("CommonPrefixes", ())]
+        for full_key, size, modified in sorted(files + folders):
+            key = full_key.removeprefix(prefix)
+            if until is not None and key > until:
+                return
+            if key > after and key != "/":
+                yield key.removesuffix("/"), key.endswith("/"), size, round(modified * 1e6)
+
+
+def list_folder(uri: str) -> Iterator[Entry]:
+    """Yield a folder's entries in any order. The size is None for a file that is known to be unreadable."""
     store, path = _resolve(uri)
     if not isinstance(store, fs.LocalFileSystem):
         for info in store.get_file_info(fs.FileSelector(path)):
@@ -123,6 +152,23 @@ def fingerprint(uri: str, algorithm: str) -> tuple[int, str] | None:
     return size, digest.hexdigest()
 
 
+def _has_folders(store: fs.FileSystem) -> bool:
+    return store.type_name not in ("s3", "gcs")
+
+
+def make_parent(uri: str) -> None:
+    store, path = _resolve(uri)
+    if _has_folders(store):
+        store.create_dir(path.rpartition("/")[0])
+
+
+def create(uri: str) -> pa.NativeFile:
+    """Open a new file under its final name."""
+    make_parent(uri)
+    store, path = _resolve(uri)
+    return store.open_output_stream(path, compression=None)
+
+
 def put(content: Content, uri: str) -> str:
     """Store `content` at `uri` and return its SHA-256. Repeating the call, as a retried task does, is safe.
 
@@ -130,25 +176,30 @@ def put(content: Content, uri: str) -> str:
     temporary name first, so that a reader never meets half of it.
     """
     store, path = _resolve(uri)
-    draft = path
-    if store.type_name not in ("s3", "gcs"):
-        folder = path.rpartition("/")[0]
-        store.create_dir(folder)
-        draft = f"{folder}/.{uuid4().hex}.tmp"
+    draft = f"{uri.rpartition('/')[0]}/.{uuid4().hex}.tmp" if _has_folders(store) else uri
     digest = hashlib.sha256()
-    with open_content(content) as source, store.open_output_stream(draft, compression=None) as target:
+    with open_content(content) as source, create(draft) as target:
         while chunk := source.read(CHUNK_BYTES):
             digest.update(chunk)
             target.write(chunk)
-    if draft != path:
+    if draft != uri:
         try:
-            store.move(draft, path)
+            store.move(_resolve(draft)[1], path)
         except OSError:
-            store.delete_file(draft)
+            store.delete_file(_resolve(draft)[1])
             raise
     return digest.hexdigest()
 
 
+def move(source: str, target: str) -> None:
+    """Give a file another name on the same store. A move that was made already is not an error."""
+    store, old_path = _resolve(source)
+    new_path = _resolve(target)[1]
+    if store.get_file_info(old_path).is_file or not store.get_file_info(new_path).is_file:
+        make_parent(target)
+        store.move(old_path, new_path)
+
+
 def whole_or_nothing(
     decode: Callable[[], Iterator[Item]], size_of: Callable[[Item], int], budget: int = HOLD_BACK_BYTES
 ) -> Iterable[Item]:

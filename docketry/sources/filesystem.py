@@ -1,5 +1,6 @@
 """Metadata operations on the storage that Spark reads and writes, with Spark's own credentials."""
 
+import os
 import re
 from functools import cached_property
 from uuid import uuid4
@@ -11,6 +12,9 @@ from docketry.errors import MissingInput, OutputExists
 # Stores on which renaming a folder copies every object in it.
 OBJECT_STORE_SCHEMES = ("s3", "s3a", "gs")
 
+# Ends the names of the files that this process writes before it gives them their own.
+_DRAFT_SUFFIX = f".{uuid4().hex[:8]}.tmp"
+
 
 def spark_address(address: str) -> str:
     """Turn `s3://`, in any letter case, into the `s3a://` that Spark's S3 connector answers to."""
@@ -80,10 +84,14 @@ class Location:
         entries = self.store.listStatus(self.path)
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
-    def last_match(self, wildcard: str) -> str | None:
-        """The greatest name in this folder that matches `wildcard`."""
-        matches = self.store.globStatus(Location(self.spark, f"{self.pattern}/{wildcard}").path)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def matches(self, wildcard: str) -> list[str]:
+        """The names in this folder that match `wildcard`. Meant for the parts of a dataset, not for loose files."""
+        found = self.store.globStatus(Location(self.spark, f"{self.pattern}/{wildcard}").path)
+        return [entry.getPath().getName() for entry in found or ()]
+
+    def size_bytes(self) -> int:
+        """The size of this file, or of all files below this folder."""
+        return self.store.getContentSummary(self.path).getLength()
 
     def read_text(self) -> str:
         stream = self.store.open(self.path)
@@ -92,16 +100,41 @@ class Location:
         finally:
             stream.close()
 
+    def touch(self) -> None:
+        self.store.create(self.path).close()
+
     def create_text(self, text: str) -> None:
-        """Make this file appear with its whole content at once. It must not exist yet."""
-        draft = Location(self.spark, f"{self.address}.{uuid4().hex}.tmp")
-        stream = self.store.create(draft.path, False)
+        """Make this file appear with its whole content at once. Of two writers that race for it, one fails."""
+        if self.on_object_store():
+            self.require_new()._write_text(text)
+        else:
+            draft = Location(self.spark, f"{self.address}.{uuid4().hex}{_DRAFT_SUFFIX}")
+            draft._write_text(text)
+            draft.rename_to(self)
+
+    def _write_text(self, text: str) -> None:
+        # The option makes S3 itself refuse the upload if the key has appeared meanwhile.
+        builder = self.store.createFile(self.path).recursive().overwrite(False)
+        stream = builder.opt("fs.option.create.conditional.overwrite", "true").build()
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.rename_to(self)
 
     def rename_to(self, target: "Location") -> None:
-        if not self.store.rename(self.path, target.require_new().path):
+        """Rename this, but never over something else."""
+        target.require_new()
+        if self.address.endswith(_DRAFT_SUFFIX) and self.uri.startswith("file:") and self._link_to(target):
+            self.store.delete(self.path, False)
+        elif not self.store.rename(self.path, target.path):
             raise OutputExists(f"{target} cannot be created")
+
+    def _link_to(self, target: "Location") -> bool:
+        """A local rename replaces a file that appears at the last moment; a link doesn't. Some mounts have no links."""
+        try:
+            os.link(self.uri.removeprefix("file:"), target.uri.removeprefix("file:"))
+        except FileExistsError:
+            raise OutputExists(f"{target} exists already") from None
+        except OSError:
+            return False
+        return True

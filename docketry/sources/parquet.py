@@ -20,10 +20,14 @@ PARQUET_OPTIONS = {
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def write_parquet(rows: DataFrame, folder: Location | str, partition_by: str | None = None) -> None:
-    """Write `rows` to a new folder."""
-    target = Location(rows.sparkSession, str(folder)).require_new()
-    rows.write.options(**PARQUET_OPTIONS).parquet(target.address, partitionBy=partition_by)
+def write_parquet(
+    rows: DataFrame, folder: Location | str, partition_by: str | None = None, append: bool = False
+) -> None:
+    """Write `rows` to a new folder, or with `append` as further files of one."""
+    target = Location(rows.sparkSession, str(folder))
+    if not append:
+        target.require_new()
+    rows.write.options(**PARQUET_OPTIONS).parquet(target.address, "append" if append else "error", partition_by)
 
 
 def write_and_reopen(rows: DataFrame, folder: str) -> DataFrame:

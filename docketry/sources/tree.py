@@ -1,17 +1,20 @@
 """Folder trees of loose files, listed and read by the executors."""
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from functools import partial, reduce
+from itertools import islice, pairwise
 from math import ceil
+from os.path import commonprefix
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.functions.paths import JSON_SUFFIX
-from docketry.reporting import log
+from docketry.functions.paths import JSON_SUFFIX, leaves_its_folder
+from docketry.reporting import log, warn_about
 from docketry.scratch import materialize
-from docketry.sources.blobs import fingerprint, list_folder, read_or_none, to_batches
+from docketry.sources import blobs
+from docketry.sources.blobs import fingerprint, read_or_none, to_batches
 from docketry.sources.filesystem import Location
 from docketry.sources.frames import for_each_file, small_frame
 
@@ -19,7 +22,42 @@ TASK_BYTES = 128 << 20
 # Opening a file is charged like reading this much, which gives a task about two thousand tiny files.
 OPEN_COST_BYTES = 64 << 10
 
-_ENTRY_SCHEMA = "file_path STRING, is_folder BOOLEAN, size_bytes BIGINT, modified_at TIMESTAMP"
+# After this many entries of an S3 folder, a task hands the rest on as ranges of keys for several tasks.
+TASK_ENTRIES = 50_000
+
+LISTING_SCHEMA = "file_path STRING, size_bytes BIGINT, modified_at TIMESTAMP, file_uri STRING"
+
+# A row is a file, or else a folder whose keys between two bounds are still to be listed.
+_ENTRY_SCHEMA = "file_path STRING, size_bytes BIGINT, modified_at TIMESTAMP, after STRING, until STRING"
+
+
+def _rest_in_ranges(keys: list[str], until: str | None) -> Iterator[tuple[str, str | None]]:
+    """Cut what follows some sorted keys into ranges, by prefixes made of the characters in which they vary."""
+    last, shared = keys[-1], len(commonprefix(keys))
+    alphabet = sorted({character for key in keys for character in key[shared : shared + 2]})[:64]
+    cuts = {last[:length] + character for length in range(max(shared - 3, 0), shared + 1) for character in alphabet}
+    return pairwise([last, *sorted(cut for cut in cuts if last < cut and (until is None or cut < until)), until])
+
+
+def _entries_of(folder: str, after: str, until: str | None, base: str, suffix: str, limit: int) -> Iterator[tuple]:
+    uri, keys = f"{base}/{folder}", []
+    by_range = blobs.lists_by_range(uri)
+    entries = islice(blobs.list_range(uri, after, until), limit) if by_range else blobs.list_folder(uri)
+    for name, is_folder, size, modified in entries:
+        if by_range:
+            keys.append(f"{name}/" if is_folder else name)
+        if is_folder or name.endswith(suffix):
+            yield f"{folder}/{name}" if folder else name, size, modified, "" if is_folder else None, None
+    if len(keys) == limit:
+        yield from ((folder, None, None, *bounds) for bounds in _rest_in_ranges(keys, until))
+
+
+def in_tasks(files: DataFrame, task_bytes: int = TASK_BYTES, work: int | None = None) -> DataFrame:
+    """Deal listed files to tasks of about `task_bytes`, one per core at least. `work` is their cost, if it is known."""
+    if work is None:
+        work = files.selectExpr(f"zeroifnull(sum(size_bytes + {OPEN_COST_BYTES}))").first()[0]
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(max(cores, ceil(work / task_bytes)))
 
 
 def list_files(
@@ -33,31 +71,51 @@ def list_files(
 
     `folders` limits the walk to those subfolders of `root`. Each level of the tree is one Spark job over
     the folders that the level above found, and is stored, so all later steps see the same files. The result
-    has file_path (relative to `root`), size_bytes, modified_at and file_uri. It is split into tasks of
-    about `task_bytes`, with neighbouring paths together so that a task writes to few years.
+    has file_path (relative to `root`), size_bytes, modified_at and file_uri, in tasks of about `task_bytes`.
     """
     base = Location(spark, root).require_folder().uri
     cores = spark.sparkContext.defaultParallelism
-
-    def entries_of(folder: str) -> Iterator[tuple]:
-        for name, is_folder, size, modified in list_folder(f"{base}/{folder}"):
-            if is_folder or name.endswith(suffix):
-                yield f"{folder}/{name}" if folder else name, is_folder, size, modified
+    entries_of = partial(_entries_of, base=base, suffix=suffix, limit=TASK_ENTRIES)
 
     start = [""] if folders is None else sorted(set(folders))
-    frontier, width = small_frame(spark, [(name,) for name in start], "file_path STRING"), len(start)
-    levels, work = [small_frame(spark, [], _ENTRY_SCHEMA)], 0
+    frontier, width = small_frame(spark, [(name, None, None, "", None) for name in start], _ENTRY_SCHEMA), len(start)
+    levels, work = [frontier], 0
     while width:
-        entries = for_each_file(frontier.repartition(min(width, 4 * cores)), entries_of, _ENTRY_SCHEMA)
-        level = materialize(entries, "listing")
-        width, level_work = level.selectExpr("count_if(is_folder)", f"sum(size_bytes + {OPEN_COST_BYTES})").first()
-        frontier = level.where("is_folder").select("file_path")
-        levels.append(level)
-        work += level_work or 0
-
-    files = reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
-    spread = files.repartitionByRange(max(cores, ceil(work / task_bytes)), "file_path")
-    return spread.withColumn("file_uri", F.concat(F.lit(f"{base}/"), "file_path"))
+        entries = for_each_file(frontier.select("file_path", "after", "until"), entries_of, _ENTRY_SCHEMA)
+        totals = Observation()
+        cost = F.expr(f"zeroifnull(sum(nvl2(after, 0, size_bytes + {OPEN_COST_BYTES}))) AS cost")
+        levels.append(materialize(entries.observe(totals, F.count("after").alias("width"), cost), "listing"))
+        width, work = totals.get["width"], work + totals.get["cost"]
+        frontier = levels[-1].where("after IS NOT NULL").repartition(min(width, 4 * cores) or 1)
+
+    files = reduce(DataFrame.union, levels).where("after IS NULL").drop("after", "until")
+    return in_tasks(files, task_bytes, work).withColumn("file_uri", F.concat(F.lit(f"{base}/"), "file_path"))
+
+
+def unpack_files(files: DataFrame, folder: str) -> None:
+    """Write packed files out below `folder`, but for those that no file there can be named after."""
+    root = Location(files.sparkSession, folder).make_folder().uri
+
+    def refused(file_path: str, content: bytes) -> Iterator[tuple]:
+        try:
+            blobs.put(content, f"{root}/{file_path}")
+        except OSError as fault:
+            if fault.errno not in blobs.BAD_NAME_ERRORS:
+                raise
+            yield (file_path,)
+
+    safe = files.where(~leaves_its_folder()).select("file_path", "file_bytes")
+    warn_about(materialize(for_each_file(safe, refused, "file_path STRING"), "refused"), "unusable names")
+
+
+def move_files(moves: DataFrame) -> None:
+    """Rename files from the executors, given their source and target addresses. Doing so again changes nothing."""
+
+    def move(source: str, target: str) -> tuple:
+        blobs.move(source, target)
+        return ()
+
+    for_each_file(moves, move, "unused INT").write.format("noop").mode("append").save()
 
 
 def list_years(
