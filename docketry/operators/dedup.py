@@ -47,14 +47,21 @@ def newest_version(versions: DataFrame) -> DataFrame:
     return first_row(versions, ["file_path"], [F.desc("modified_at"), F.desc_nulls_last("delivery_id")])
 
 
-def extracted_members(members: DataFrame, across_archives: bool = True) -> DataFrame:
+def corrected_tree(files: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Packed files after deliveries: each path with its newest version, which a delivery is unless it is older."""
+    versions = files.unionByName(deliveries, allowMissingColumns=True)
+    return newest_version(versions).select(*files.columns)
+
+
+def extracted_members(members: DataFrame, across_archives: bool = True, path: str | Column = "file_path") -> DataFrame:
     """What unpacking scanned archives in name order would leave: safe paths, later members over earlier.
 
-    With `across_archives=False` each archive is unpacked on its own. Reports of damage pass through.
+    Members compete if they agree in `path`. With `across_archives=False` each archive is unpacked on its own.
+    Reports of damage pass through.
     """
     usable = members.where(~leaves_its_folder() | F.isnotnull("damage"))
     scope = F.when(F.isnull("file_path"), F.col("archive_path")) if across_archives else "archive_path"
-    return first_row(usable, ["file_path", scope], [F.desc("archive_path"), F.desc("member_no")])
+    return first_row(usable, [path, scope], [F.desc("archive_path"), F.desc("member_no")])
 
 
 def first_record_per_number(records: DataFrame) -> DataFrame:

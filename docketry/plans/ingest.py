@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from docketry.functions.paths import in_top_folders, is_json_file, top_folder
 from docketry.operators.dedup import extracted_members, first_file_per_number
-from docketry.operators.documents import BROKEN, KEPT, NOT_JSON, broken, candidates, classify_files, kept
+from docketry.operators.documents import (
+    BROKEN,
+    KEPT,
+    NOT_JSON,
+    broken,
+    candidates,
+    classify_files,
+    kept,
+    with_bytes_if_json,
+)
 from docketry.operators.records import fill_nulls
 from docketry.reporting import log, warn_about
 from docketry.schema import ACCEPTED, FINAL_DECISIONS, REJECTED, STORED_FIELDS, STORED_SCHEMA
@@ -62,31 +71,29 @@ def json_files_per_year(files: DataFrame) -> dict[str, int]:
 
 
 def ingest(
-    files: DataFrame, output: str, rules: IngestRules = VERBATIM, in_place: bool = False
+    files: DataFrame, output: str, rules: IngestRules = VERBATIM, in_place: bool = False, replace: bool = False
 ) -> dict[str, int]:
     """Write `<output>/<year>.parquet` for each year with JSON files; return the files scanned per year.
 
-    Without de-duplication this is one pass with no shuffle. On an object store, or with `in_place`, the
-    records are held on the executors' disks and each year is written straight to its final address.
+    Each file is read once, and only kept records are shuffled. On an object store, or with `in_place`, the parts are
+    uploaded straight to their final keys. With `replace`, a year's kept files take the place of its earlier dataset; a
+    year without any keeps what it has.
     """
     scanned = json_files_per_year(files)
     if not scanned:
         log.warning("found no JSON files, so nothing is written")
         return scanned
     datasets = Datasets(files.sparkSession, output)
-    records = rules.apply(files)
-    if in_place or datasets.root.on_object_store():
-        with cached(records.sortWithinPartitions("data_year")) as by_year:
-            datasets.write_in_place(by_year, scanned)
-    else:
-        datasets.write(records, scanned)
+    (datasets.write_in_place if in_place else datasets.write)(rules.apply(files), scanned, replace=replace)
     log.info("scanned %d JSON files of %d years into %s", sum(scanned.values()), len(scanned), output)
     return scanned
 
 
-def ingest_to_bucket(files: DataFrame, bucket: Bucket, rules: IngestRules = VERBATIM) -> DataFrame:
+def ingest_to_bucket(
+    files: DataFrame, bucket: Bucket, rules: IngestRules = VERBATIM, replace: bool = False
+) -> DataFrame:
     """Ingest straight into a bucket. Returns per year the address, the files scanned and what arrived."""
-    scanned = ingest(files, bucket.folder, rules, in_place=True)
+    scanned = ingest(files, bucket.folder, rules, in_place=True, replace=replace)
     datasets = Datasets(files.sparkSession, bucket.folder)
     targets = small_frame(
         files.sparkSession,
@@ -102,27 +109,33 @@ def ingest_to_bucket(files: DataFrame, bucket: Bucket, rules: IngestRules = VERB
 
 
 def ingest_with_summary(
-    files: DataFrame, output: str, rules: IngestRules = DEDUPLICATED, single_file: bool = False
+    files: DataFrame, output: str, rules: IngestRules = DEDUPLICATED, single_file: bool = False, replace: bool = False
 ) -> DataFrame:
     """Ingest, warn of broken files, and account for every file.
 
     Returns per year the files scanned, kept and filtered out, the records written and the duplicates skipped.
     The counts are aggregations over the parsed files and the output, so retried tasks cannot inflate them.
     """
-    with cached(rules.classify(files)) as classified:
-        return _write_and_account(classified, output, rules, single_file)
+    with cached(rules.classify(with_bytes_if_json(files))) as classified:
+        return _write_and_account(classified, output, rules, single_file, replace)
 
 
 def ingest_archives(
-    archives: DataFrame, output: str, rules: IngestRules = DEDUPLICATED, single_file: bool = False
+    archives: DataFrame,
+    output: str,
+    rules: IngestRules = DEDUPLICATED,
+    single_file: bool = False,
+    replace: bool = False,
 ) -> DataFrame:
     """Like `ingest_with_summary` on the tree that extracting would leave, without ever writing that tree."""
-    with cached(rules.classify(extracted_members(scan_archives(archives)))) as classified:
+    with cached(rules.classify(extracted_members(with_bytes_if_json(scan_archives(archives))))) as classified:
         warn_about(damaged_archives(classified), "damaged archives")
-        return _write_and_account(classified.where("damage IS NULL"), output, rules, single_file)
+        return _write_and_account(classified.where("damage IS NULL"), output, rules, single_file, replace)
 
 
-def _write_and_account(classified: DataFrame, output: str, rules: IngestRules, single_file: bool) -> DataFrame:
+def _write_and_account(
+    classified: DataFrame, output: str, rules: IngestRules, single_file: bool, replace: bool
+) -> DataFrame:
     spark, status = classified.sparkSession, F.col("status")
     per_year = classified.groupBy("data_year").agg(
         F.count_if(status != NOT_JSON).alias("scanned"),
@@ -136,8 +149,7 @@ def _write_and_account(classified: DataFrame, output: str, rules: IngestRules, s
     datasets = Datasets(spark, output)
     years = [tally.data_year for tally in tallies if tally.scanned]
     if years:
-        write = datasets.write_in_place if datasets.root.on_object_store() else datasets.write
-        write(rules.records(classified), years, single_file)
+        datasets.write(rules.records(classified), years, single_file, replace)
     else:
         log.warning("found no JSON files, so nothing is written")
 

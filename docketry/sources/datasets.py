@@ -1,30 +1,39 @@
 """Plain Parquet datasets, one folder each, such as `<root>/2018.parquet/part-*.parquet`.
 
-Any Parquet reader can open them. They are written once and never replaced; data that changes belongs in a
-`VersionedTable`.
+Any Parquet reader can open them. A dataset is replaced only on request and only as a whole, and its earlier
+version is then kept in `<root>/_replaced`. Data that changes row by row belongs in a `VersionedTable`.
 """
 
 import re
-from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Iterator, Sequence
+from math import inf
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from docketry.errors import MissingInput, OutputExists
-from docketry.functions.paths import PARQUET_SUFFIX
+from docketry.functions.paths import PARQUET_SUFFIX, source_file
 from docketry.functions.values import literal
+from docketry.reporting import log
 from docketry.schema import RECORD_SCHEMA
 from docketry.sources.filesystem import Location
 from docketry.sources.frames import small_frame
 from docketry.sources.parquet import write_parquet, write_partitions
+from docketry.sources.parts import TARGET_FILE_BYTES, by_value, write_parts
 from docketry.sources.table import VersionedTable
 
-CONCURRENT_WRITES = 8
+# Below a root of datasets, where whatever a job replaces is kept until its owner removes it.
+REPLACED_FOLDER = "_replaced"
+# An empty file that tells a dataset written here from those of other writers.
+OWNER_MARK = "_WRITTEN_BY_DOCKETRY"
+
+_OWN_FILE = re.compile(rf"\.?(part-.*\.parquet|_SUCCESS|{OWNER_MARK})(\.crc)?")
 
 # Values that no folder can be named after, and those that look like an escaped one.
 _UNUSABLE = re.compile(r"\.{0,2}|.*[/:].*|\(.*\)", re.DOTALL)
@@ -58,40 +67,105 @@ class Datasets:
         names = (name for name in self.root.subfolders() if name.endswith(self.suffix))
         return [_unescape(name.removesuffix(self.suffix)) for name in names]
 
-    def write(self, rows: DataFrame, expected: Iterable[str] = (), single_file: bool = False) -> None:
+    def folder(self, value: str) -> Location:
+        return self.root / self.folder_name(value)
+
+    def write(
+        self, rows: DataFrame, expected: Iterable[str] = (), single_file: bool = False, replace: bool = False
+    ) -> None:
         """Write all datasets in one pass over `rows`. An `expected` value without rows gets an empty one.
 
-        The pass writes to a hidden folder, from which each finished dataset is renamed into place.
-        `single_file` sends each dataset through one task, so it suits small datasets only.
+        Rows are rebalanced, so files have Spark's advisory partition size however the input was split. They go to a
+        hidden folder, from which each finished dataset is renamed into place; on an object store, where that would copy
+        them, this is `write_in_place`. `single_file` sends each dataset through one task, so it suits small ones only.
+        With `replace`, a value that has new rows loses its earlier ones, and any other keeps them.
         """
-        expected = set(expected)
-        self.require_new(expected)
+        expected = sorted(set(expected))
+        if self.root.on_object_store():
+            values = expected or [row[0] for row in rows.select(self.column).distinct().collect()]
+            self.write_in_place(rows, values, single_file, replace)
+            return
+        self._require_writable(expected, replace)
         staging = self.root / f"_staging-{uuid4().hex}"
         try:
-            staged = write_partitions(rows.repartition(self.column) if single_file else rows, staging, self.column)
-            self.require_new(staged)
+            staged = write_partitions(self._dealt(rows, expected, single_file), staging, self.column)
+            self._require_writable(staged, replace)
             for value, name in staged.items():
-                (staging / name).rename_to(self.root / self.folder_name(value))
+                (staging / name / OWNER_MARK).touch()
+                self._swap(value, staging / name)
         finally:
             staging.store.delete(staging.path, True)
-        if expected - staged.keys():
-            self.write_in_place(rows.limit(0), expected - staged.keys())
+        self._write_empty(rows, set(expected) - set(self.values()))
 
-    def write_in_place(self, rows: DataFrame, values: Iterable[str], single_file: bool = False) -> None:
-        """Write each value's dataset straight to its folder, for stores on which a rename is a copy.
+    def write_in_place(
+        self, rows: DataFrame, values: Iterable[str], single_file: bool = False, replace: bool = False
+    ) -> None:
+        """Write the datasets of `values` in one job whose tasks upload each part once, under its final name.
 
-        Every value is a Spark job of its own that filters `rows`, so they should be cheap to read again.
+        A dataset is committed when its `_SUCCESS` file appears. Before that, the parts of task attempts that failed or
+        ran twice are removed. After a stopped run, write again with `replace`.
         """
-        values = sorted(values)
-        self.require_new(values)
-
-        @inheritable_thread_target(self.spark)
-        def write_one(value: str) -> None:
-            part = rows.where(F.col(self.column) == value).drop(self.column)
-            write_parquet(part.repartition(1) if single_file else part, self.root / self.folder_name(value))
-
-        with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-            list(pool.map(write_one, values))
+        values, before, prefix = sorted(set(values)), set(self.values()), f"part-{uuid4().hex[:16]}"
+        self._require_writable(values, replace)
+        column, uris = self.column, {value: self.folder(value).uri for value in values}
+
+        def upload(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for value, own_rows in by_value(batches, column):
+                for name, _, _ in write_parts(own_rows, uris[value], prefix, inf if single_file else TARGET_FILE_BYTES):
+                    yield pa.record_batch({"value": [value], "name": [name]})
+
+        for value in set(values) - before:
+            (self.folder(value) / OWNER_MARK).touch()
+        dealt = self._dealt(rows.where(F.col(column).isin(values)), values, single_file).sortWithinPartitions(column)
+        uploaded = dealt.mapInArrow(upload, "value STRING, name STRING").collect()
+        names, filled = {part.name for part in uploaded}, {part.value for part in uploaded}
+        for folder in map(self.folder, sorted(filled)):
+            surplus = [name for name in folder.matches("part-*.parquet") if name not in names]
+            for name in (name for name in surplus if name.startswith(prefix)):
+                folder.store.delete((folder / name).path, False)
+            if earlier := [name for name in surplus if not name.startswith(prefix)]:
+                keep = self._keep_for(folder).make_folder()
+                for name in earlier:
+                    (folder / name).rename_to(keep / name)
+            (folder / "_SUCCESS").touch()
+        self._write_empty(rows, set(values) - before - filled)
+
+    def _dealt(self, rows: DataFrame, values: Sequence[str], single_file: bool) -> DataFrame:
+        if not single_file:
+            return rows.hint("rebalance", self.column)
+        position = F.array_position(F.lit(list(values)).cast("array<string>"), F.col(self.column))
+        return rows.repartitionById(len(values) + 1, position.cast("int"))
+
+    def _write_empty(self, rows: DataFrame, values: Iterable[str]) -> None:
+        for folder in map(self.folder, values):
+            write_parquet(small_frame(self.spark, [], rows.drop(self.column).schema), folder, append=True)
+            (folder / OWNER_MARK).touch()
+
+    def _keep_for(self, folder: Location) -> Location:
+        """A new address at which to keep the earlier version of a dataset."""
+        keep = (self.root / REPLACED_FOLDER / uuid4().hex[:12]).make_folder() / folder.path.getName()
+        log.info("the earlier version of %s is kept in %s", folder, keep)
+        return keep
+
+    def _swap(self, value: str, staged: Location) -> None:
+        """Put a finished dataset in its place. Files there that are no part of an earlier version stay."""
+        folder = self.folder(value)
+        if not folder.exists():
+            staged.rename_to(folder)
+            return
+        keep = self._keep_for(folder)
+        unrelated = [name for name in folder.matches("*") if not _OWN_FILE.fullmatch(name)]
+        folder.rename_to(keep)
+        staged.rename_to(folder)
+        for name in unrelated:
+            (keep / name).rename_to(folder / name)
+
+    def _require_writable(self, values: Iterable[str], replace: bool) -> None:
+        if not replace:
+            self.require_new(values)
+        for folder in map(self.folder, sorted(set(values) & set(self.values())) if replace else ()):
+            if not (folder / OWNER_MARK).exists():
+                raise OutputExists(f"{folder} was written by something else and is not replaced")
 
     def read(
         self, values: Iterable[str] | None = None, schema: StructType | None = RECORD_SCHEMA
@@ -104,12 +178,14 @@ class Datasets:
         if not chosen:
             fields = [*(schema or RECORD_SCHEMA), StructField(self.column, StringType())]
             return small_frame(self.spark, [], StructType(fields))
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        rows = reader.parquet(*((self.root / self.folder_name(value)).pattern for value in sorted(chosen)))
-        # Spark reports a file's address URL-encoded, except for plus signs.
-        folder = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
-        by_folder = ", ".join(f"{literal(self.folder_name(value))}, {literal(value)}" for value in sorted(chosen))
-        return rows.withColumn(self.column, F.expr(f"map({by_folder})[url_decode(replace({folder}, '+', '%2B'))]"))
+        patterns = [self.folder(value).pattern for value in sorted(chosen)]
+        reader = _parts_reader(self.spark)
+        rows = reader.schema(schema).parquet(*patterns) if schema else _read_as_stored(reader, patterns)
+        return rows.withColumn(self.column, self._value_of_file(sorted(chosen)))
+
+    def _value_of_file(self, values: Sequence[str]) -> Column:
+        by_folder = ", ".join(f"{literal(self.folder_name(value))}, {literal(value)}" for value in values)
+        return F.expr(f"map({by_folder})")[F.substring_index(source_file(segments=2), "/", 1)]
 
     def require_new(self, values: Iterable[str]) -> None:
         """Fail if any of the values has a dataset already."""
@@ -118,6 +194,22 @@ class Datasets:
             raise OutputExists(f"{self.root} already holds {', '.join(map(self.folder_name, taken))}")
 
 
+def _parts_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader that passes over notes and whatever else lies beside a dataset's parts."""
+    return spark.read.option("pathGlobFilter", f"*{PARQUET_SUFFIX}")
+
+
+def _read_as_stored(reader: DataFrameReader, patterns: Sequence[str]) -> DataFrame:
+    """Read with every column that any file has. If the files disagree on a type, the record schema decides."""
+    try:
+        return reader.parquet(*patterns, mergeSchema=True)
+    except (Py4JJavaError, PySparkException) as fault:
+        if "CANNOT_MERGE" not in str(fault):
+            raise
+    log.warning("the files store a column with different types, so they are read as records; see schema-drift")
+    return reader.schema(RECORD_SCHEMA).parquet(*patterns)
+
+
 def open_dataset(
     spark: SparkSession, address: str, years: Iterable[str] | None = None, as_stored: bool = False
 ) -> DataFrame:
@@ -134,7 +226,8 @@ def open_dataset(
         return table.records(years)
     if yearly.values():
         return yearly.read(years, schema=None)
-    rows = spark.read.parquet(location.pattern)
+    is_own = location.is_folder() and (location / OWNER_MARK).exists()
+    rows = _read_as_stored(_parts_reader(spark) if is_own else spark.read, [location.pattern])
     if "data_year" in rows.columns:
         rows = rows.withColumn("data_year", F.col("data_year").cast("string"))
     elif as_stored:

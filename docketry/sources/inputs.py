@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docketry.errors import MissingInput
 from docketry.functions.paths import JSON_SUFFIX, PARQUET_SUFFIX, archive_year, in_top_folders
 from docketry.sources.archives import list_archives
-from docketry.sources.datasets import Datasets
+from docketry.sources.datasets import REPLACED_FOLDER, Datasets
 from docketry.sources.filesystem import Location
 from docketry.sources.frames import on_all_cores
 from docketry.sources.tree import list_files, list_years
@@ -43,10 +43,15 @@ def open_archives(spark: SparkSession, address: str, years: Sequence[str] | None
     return archives if years is None else archives.where(archive_year().isin(*years))
 
 
-def open_dataset_files(spark: SparkSession, address: str) -> DataFrame:
-    """List a dataset folder, or a folder of `<name>.parquet` datasets. Paths start with the dataset's name."""
+def dataset_folders(spark: SparkSession, address: str) -> tuple[str, list[str]]:
+    """A root and the folders in it, given either a folder of `<name>.parquet` datasets or one dataset."""
     folder = Location(spark, address).require_folder()
     if Datasets(spark, address).values():
-        return list_files(spark, address)
+        return address, [name for name in folder.subfolders() if name != REPLACED_FOLDER]
     parent, _, name = folder.uri.rpartition("/")
-    return list_files(spark, f"{parent}/", [name])
+    return f"{parent}/", [name]
+
+
+def open_dataset_files(spark: SparkSession, address: str) -> DataFrame:
+    """List a dataset folder, or a folder of `<name>.parquet` datasets. Paths start with the dataset's name."""
+    return list_files(spark, *dataset_folders(spark, address))

@@ -2,6 +2,9 @@
 
 import hashlib
 import os
+import sys
+from importlib.machinery import ModuleSpec
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,7 +14,7 @@ from pyarrow import fs
 from docketry.errors import MissingInput, OutputExists
 from docketry.plans.ingest import VERBATIM
 from docketry.schema import INVENTOR_FIELDS, RECORD_FIELDS
-from docketry.sources import blobs
+from docketry.sources import blobs, tree
 from docketry.sources.archives import list_archives, scan_archives
 from docketry.sources.bucket import Bucket
 from docketry.sources.data_files import read_footers, scan_data_files
@@ -61,6 +64,36 @@ def test_an_ingest_opens_each_file_once_and_a_plan_on_paths_opens_none(spark, tm
     assert "ArrowEvalPython" not in plan_of(with_bytes(files).select("file_path"))
 
 
+def test_tasks_are_sized_by_bytes_and_by_the_cost_of_opening_files(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    root = write_tree(tmp_path, {f"2018/{n}.json": bytes(tree.OPEN_COST_BYTES) for n in range(15 * cores)})
+    assert list_files(spark, root).rdd.getNumPartitions() == cores
+    sizes = list_files(spark, root, task_bytes=10 * tree.OPEN_COST_BYTES).rdd.glom().map(len).collect()
+    assert sizes == [5] * 3 * cores
+
+
+def test_a_large_s3_folder_is_listed_in_pages_and_split_between_tasks(monkeypatch):
+    names = sorted([*(f"{n * 37:09}.json" for n in range(5000)), "000001/", "000090000/", ".hidden", "é.json", "~"])
+
+    def paginate(**request):
+        """Stands for S3, with made-up objects."""
+        keys = [key for key in (request["Prefix"] + name for name in names) if key > request["StartAfter"]]
+        for page in (keys[start : start + 30] for start in range(0, len(keys), 30)):
+            files = [{"Key": key, "Size": 1, "LastModified": made_up.START} for key in page if not key.endswith("/")]
+            yield {"Contents": files, "CommonPrefixes": [{"Prefix": key} for key in page if key.endswith("/")]}
+
+    client = SimpleNamespace(get_paginator=lambda _: SimpleNamespace(paginate=paginate))
+    module = SimpleNamespace(client=lambda _: client, __spec__=ModuleSpec("boto3", None))
+    monkeypatch.setitem(sys.modules, "boto3", module)
+    found, ranges, levels = [], [("", None)], 0
+    while ranges:
+        tasks = [list(tree._entries_of("2018", *bounds, "s3a://records.example/in", "", 100)) for bounds in ranges]
+        assert all(sum(entry[0] != "2018" for entry in entries) <= 100 for entries in tasks)
+        found += [entry[0] for entries in tasks for entry in entries if entry[0] != "2018"]
+        ranges, levels = [entry[3:] for entries in tasks for entry in entries if entry[0] == "2018"], levels + 1
+    assert sorted(found) == sorted(f"2018/{name.rstrip('/')}" for name in names) and levels <= 6
+
+
 def test_archives_in_a_folder_scan_like_packed_ones(spark, tmp_path):
     rows = made_up.tables()["year_archives"]
     folder = write_tree(tmp_path, {row["archive_path"]: row["archive_bytes"] for row in rows})
@@ -89,10 +122,8 @@ def test_columns_of_other_types_are_named_and_conformed(spark):
 
 
 def test_a_file_that_breaks_behind_a_sound_footer_gives_no_rows(spark):
-    content = bytearray(parquet(pa.table({"title": [f"t{n}" for n in range(6000)]}), row_group_size=2000))
-    start = pq.read_metadata(pa.BufferReader(content)).row_group(2).column(0).data_page_offset
-    content[start : start + 40] = b"\xff" * 40
-    files = files_frame(spark, {"d/a.parquet": bytes(content)})
+    content = made_up.with_damaged_pages(pa.table({"title": [f"t{n}" for n in range(6000)]}))
+    files = files_frame(spark, {"d/a.parquet": content})
     assert [row.damage is not None for row in scan_data_files(files).collect()] == [True]
     assert read_footers(files, decode_pages=True).first().damage is not None
 
