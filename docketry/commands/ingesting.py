@@ -1,7 +1,6 @@
 """From archives and JSON files to yearly datasets."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,9 +13,14 @@ from docketry.sources.bucket import Bucket
 from docketry.sources.inputs import open_archives, open_files
 
 
-def extract(spark: SparkSession, archives: str, tree: str, years: Years = LATEST) -> DataFrame:
-    """Unpack `<year>.*.tar.gz` archives into a tree of year folders."""
-    return extract_archives(open_archives(spark, archives, chosen(years)), tree, chosen(years) or ())
+def extract(
+    spark: SparkSession, archives: str, tree: str, years: Years = LATEST, refused: str | None = None
+) -> DataFrame:
+    """Unpack `<year>.*.tar.gz` archives into a tree of year folders.
+
+    Members that no file can be named after go into the table --refused, by default `<tree>.refused`.
+    """
+    return extract_archives(open_archives(spark, archives, chosen(years)), tree, chosen(years) or (), refused)
 
 
 def ingest(
@@ -29,32 +33,45 @@ def ingest(
     mount: str | None = None,
     decisions: Sequence[str] = FINAL_DECISIONS,
     coerce_types: bool = False,
+    replace: bool = False,
 ) -> DataFrame | None:
     """Write the decided records of JSON files, unchanged, as one Parquet dataset per year.
 
-    They go to the output folder or s3:// address or, if a bucket is named, under its prefix.
+    They go to the output folder or s3:// address or, if a bucket is named, under its prefix. A year that an earlier
+    run wrote there is refused, or with --replace gives way.
     """
     source = open_files(spark, files, chosen(years))
-    rules = replace(ingesting.VERBATIM, decisions=tuple(decisions), coerce_types=coerce_types)
+    rules = ingesting.IngestRules(tuple(decisions), strict_utf8=True, coerce_types=coerce_types)
     if bucket:
-        return ingesting.ingest_to_bucket(source, Bucket(bucket, prefix, mount), rules)
-    ingesting.ingest(source, output, rules)
+        return ingesting.ingest_to_bucket(source, Bucket(bucket, prefix, mount), rules, replace)
+    ingesting.ingest(source, output, rules, replace=replace)
     return None
 
 
 def ingest_deduplicated(
-    spark: SparkSession, files: str, output: str, years: Years = LATEST, single_file: bool = False
+    spark: SparkSession,
+    files: str,
+    output: str,
+    years: Years = LATEST,
+    single_file: bool = False,
+    replace: bool = False,
 ) -> DataFrame:
     """Write one null-free record per year and application number, and account for every file."""
-    return ingesting.ingest_with_summary(open_files(spark, files, chosen(years)), output, single_file=single_file)
+    source = open_files(spark, files, chosen(years))
+    return ingesting.ingest_with_summary(source, output, single_file=single_file, replace=replace)
 
 
 def ingest_archives(
-    spark: SparkSession, archives: str, output: str, years: Years = LATEST, single_file: bool = False
+    spark: SparkSession,
+    archives: str,
+    output: str,
+    years: Years = LATEST,
+    single_file: bool = False,
+    replace: bool = False,
 ) -> DataFrame:
     """Like ingest-deduplicated, straight from the archives."""
     source = open_archives(spark, archives, chosen(years))
-    return ingesting.ingest_archives(source, output, single_file=single_file)
+    return ingesting.ingest_archives(source, output, single_file=single_file, replace=replace)
 
 
 def release(

@@ -1,54 +1,78 @@
 """Unpack archives into a tree of loose files."""
 
-import errno
+import os
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame
 
-from docketry.functions.paths import archive_year, top_folder
+from docketry.functions.paths import archive_year, normal_path, top_folder
 from docketry.operators.dedup import extracted_members
 from docketry.reporting import warn_about
 from docketry.scratch import materialize
 from docketry.sources.archives import damaged_archives, scan_archives
-from docketry.sources.blobs import put
+from docketry.sources.blobs import BAD_NAME_ERRORS, make_parent, put
 from docketry.sources.filesystem import Location
 from docketry.sources.frames import for_each_file, small_frame
+from docketry.sources.table import VersionedTable
 
-_RECEIPT_SCHEMA = "archive_path STRING, file_path STRING, size_bytes BIGINT, damage STRING, sha256_hex STRING"
+_RECEIPT_SCHEMA = (
+    "archive_path STRING, file_path STRING, size_bytes BIGINT, damage STRING, sha256_hex STRING, refusal STRING, "
+    "file_bytes BINARY"
+)
 
-# What a file system answers to a name that is too long, or that is both a file and a folder in the archives.
-_BAD_NAME = (errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST)
 
+def _refusal(fault: OSError) -> str:
+    """Why the file system refused a name. Any other fault is raised again."""
+    if fault.errno not in BAD_NAME_ERRORS:
+        raise fault
+    return os.strerror(fault.errno)
 
-def extract_archives(archives: DataFrame, folder: str, years: Iterable[str] = ()) -> DataFrame:
+
+def extract_archives(
+    archives: DataFrame, folder: str, years: Iterable[str] = (), refused: str | None = None
+) -> DataFrame:
     """Write the regular files of all complete archives below `folder`; return one row per file written.
 
-    Members that could point outside the folder are left out and links are never made. Which archive wins a
-    repeated path is settled before anything is written, so the tree doesn't depend on the order of tasks.
-    Warns of damaged archives, and of years, among the archives' and `years`, whose folder gets no file.
+    Members that could point outside the folder are left out and links are never made. The tree doesn't depend on the
+    order of tasks: which member wins a path, however it spells it, is settled before any file is written, and so is
+    that a folder wins over a file of its name. Members whose name the file system refuses go with their bytes into the
+    table `refused`, by default `<folder>.refused`. Warns of those, of damaged archives, and of years, among the
+    archives' and `years`, whose folder gets no file.
     """
     spark = archives.sparkSession
     root = Location(spark, folder).make_folder().uri
 
-    def write_member(archive_path, file_path, size_bytes, damage, content) -> Iterator[tuple]:
-        digest = None
+    def make_folder_for(file_path: str) -> None:
         try:
-            if damage is None:
-                digest = put(content, f"{root}/{file_path}")
+            if not file_path.startswith("/") and ".." not in file_path.split("/") and "\0" not in file_path:
+                make_parent(f"{root}/{os.path.normpath(file_path)}")
         except OSError as fault:
-            if fault.errno not in _BAD_NAME:
-                raise
-        yield archive_path, file_path, size_bytes, damage, digest
+            _refusal(fault)
+
+    def write_member(archive_path, file_path, size_bytes, damage, content, target) -> Iterator[tuple]:
+        digest = refusal = None
+        if damage is None and (not target or "\0" in target):
+            refusal = "Not a file name"
+        elif damage is None:
+            try:
+                digest = put(content, f"{root}/{target}")
+            except OSError as fault:
+                refusal = _refusal(fault)
+        yield archive_path, file_path, size_bytes, damage, digest, refusal, refusal and content
 
-    members = extracted_members(scan_archives(archives))
-    to_write = members.select("archive_path", "file_path", "size_bytes", "damage", "file_bytes")
+    # The shuffle that picks the winners lies between making all folders and writing any file.
+    members = extracted_members(scan_archives(archives, announce=make_folder_for), path=normal_path())
+    target = normal_path().alias("target")
+    to_write = members.select("archive_path", "file_path", "size_bytes", "damage", "file_bytes", target)
     receipts = materialize(for_each_file(to_write, write_member, _RECEIPT_SCHEMA), "extracted")
-    written = receipts.where("sha256_hex IS NOT NULL")
+    receipts = receipts.withColumn("data_year", archive_year())
+    written, left_out = receipts.where("sha256_hex IS NOT NULL"), receipts.where("refusal IS NOT NULL")
 
+    refused = refused or f"{root}.refused"
+    if warn_about(left_out.select("refusal", "file_path"), f"put into {refused} for their unusable names"):
+        VersionedTable(spark, refused).overwrite_partitions(left_out.drop("damage", "sha256_hex"))
     expected = small_frame(spark, [(year,) for year in years], "year STRING").union(archives.select(archive_year()))
+    filled = written.select(normal_path().alias("file_path")).select(top_folder())
     warn_about(damaged_archives(receipts), "damaged archives")
-    warn_about(receipts.where("coalesce(damage, sha256_hex) IS NULL").select("file_path"), "unusable names")
-    warn_about(expected.subtract(written.select(top_folder()).distinct()), "years whose folder got no file")
-    return written.select(
-        "file_path", "archive_path", archive_year().alias("data_year"), "size_bytes", "sha256_hex"
-    )
+    warn_about(expected.subtract(filled.distinct()), "years whose folder got no file")
+    return written.select("file_path", "archive_path", "data_year", "size_bytes", "sha256_hex")

@@ -3,15 +3,20 @@
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from docketry.functions.paths import in_top_folders, top_folder
+from docketry.operators.dedup import corrected_tree
 from docketry.plans import extract, ingest
 from docketry.plans.release import release
 from docketry.scratch import scratch_folder
 from docketry.sources.bucket import Bucket
 from docketry.sources.catalog import read_raw_files, read_table
+from docketry.sources.data_files import read_footers
 from docketry.sources.datasets import Datasets
+from docketry.sources.filesystem import Location
 from docketry.sources.table import VersionedTable
-from docketry.sources.tree import list_years
+from docketry.sources.tree import list_files, list_years
 
 
 def rehearsal_bucket(spark: SparkSession) -> Bucket:
@@ -25,6 +30,12 @@ def extract_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.extract_archives(archives, scratch_folder(spark, "tree"))
 
 
+def extract_with_mirror(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unpack the archives of both download sites into one tree; one row per extracted file."""
+    archives, mirrored = (read_table(spark, tables_dir, name) for name in ("year_archives", "mirror_archives"))
+    return extract.extract_archives(archives.union(mirrored), scratch_folder(spark, "tree"))
+
+
 def ingest_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest every decided record as its file has it."""
     output = scratch_folder(spark, "datasets")
@@ -37,6 +48,26 @@ def ingest_to_object_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.ingest_to_bucket(read_raw_files(spark, tables_dir), rehearsal_bucket(spark))
 
 
+def commit_to_object_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest into the bucket with no rename or copy; one row per committed part, as the bucket shows it."""
+    bucket = rehearsal_bucket(spark)
+    root = Location(spark, bucket.folder).make_folder()
+    ingest.ingest(read_raw_files(spark, tables_dir), root.address, in_place=True)
+    object_key = F.concat(F.lit(bucket.key_prefix), "file_path").alias("object_key")
+    parts = read_footers(list_files(spark, root.address, root.subfolders()))
+    return parts.select(object_key, top_folder().alias("folder"), "row_count", "size_bytes")
+
+
+def ingest_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the tree, correct it by the deliveries, and ingest their years again into the same output."""
+    files, deliveries = read_raw_files(spark, tables_dir), read_table(spark, tables_dir, "file_deliveries")
+    output = scratch_folder(spark, "datasets")
+    ingest.ingest(files, output)
+    years = [row[0] for row in deliveries.select(top_folder()).distinct().collect()]
+    ingest.ingest(corrected_tree(files.where(in_top_folders(years)), deliveries), output, replace=True)
+    return Datasets(spark, output).read()
+
+
 def ingest_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest one null-free record per year and application number."""
     output = scratch_folder(spark, "datasets")

@@ -7,7 +7,7 @@ over the cluster.
 import gzip
 import tarfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,12 +61,14 @@ def list_archives(spark: SparkSession, folder: str, years: Iterable[str] | None
     return archives if years is None else archives.where(archive_year().isin(*years))
 
 
-def scan_archives(archives: DataFrame, with_bytes: bool = True) -> DataFrame:
+def scan_archives(
+    archives: DataFrame, with_bytes: bool = True, announce: Callable[[str], None] | None = None
+) -> DataFrame:
     """Unpack archives, given by archive_path and either archive_bytes or archive_uri.
 
     Each regular file of a complete archive gives a row, numbered in archive order. Each archive also gives
     one closing row without a file_path, whose `damage` is null or says what is wrong. A damaged archive
-    gives only that row, however many of its members could be read.
+    gives only that row, however many of its members could be read. Tasks call `announce` with each path they give.
     """
 
     def members_of(archive_path: str, content: Content) -> Iterator[tuple]:
@@ -79,6 +81,8 @@ def scan_archives(archives: DataFrame, with_bytes: bool = True) -> DataFrame:
         except _DAMAGE as fault:
             damage = str(fault) or type(fault).__name__
         for member_no, member in enumerate(members, start=1):
+            if announce:
+                announce(member[0])
             yield archive_path, member_no, *member, None
         yield archive_path, None, None, None, None, damage
 
