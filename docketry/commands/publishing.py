@@ -8,10 +8,12 @@ from docketry.errors import MissingInput
 from docketry.operators import audits
 from docketry.plans import maintenance
 from docketry.plans import publish as publishing
+from docketry.plans import rightsize as rightsizing
 from docketry.reporting import log
 from docketry.sources.bucket import Bucket
-from docketry.sources.data_files import read_footers
-from docketry.sources.inputs import open_dataset_files, open_table
+from docketry.sources.data_files import leading_rows, read_footers
+from docketry.sources.inputs import dataset_folders, open_dataset_files, open_table
+from docketry.sources.parts import TARGET_FILE_BYTES
 
 
 def publish(
@@ -22,37 +24,47 @@ def publish(
     mount: str | None = None,
     resume: bool = False,
     listing: str | None = None,
+    replace: bool = False,
 ) -> DataFrame:
     """Copy a dataset folder, or each dataset in a folder, to a bucket under the dataset's own name.
 
-    With --resume, or a --listing of the bucket's objects, files that are there already are skipped.
+    Another version of a dataset in the bucket is refused, or with --replace gives way. With --resume, or a --listing of
+    the bucket's objects, files that are there already are skipped.
     """
     files, target = open_dataset_files(spark, folder), Bucket(bucket, prefix, mount)
     if files.isEmpty():
         log.warning("%s has no data files", folder)
-    if resume or listing:
-        outcome = publishing.resume_publish(files, target, open_table(spark, listing) if listing else None)
-    else:
-        outcome = publishing.publish(files, target)
-    if not listing:
+    if replace:
+        return publishing.republish(files, target)
+    if listing:
+        return publishing.resume_publish(files, target, open_table(spark, listing))
+    if resume:
         publishing.warn_of_left_overs(files, target)
-    return outcome
+        return publishing.resume_publish(files, target)
+    return publishing.publish(files, target)
 
 
-def check(spark: SparkSession, address: str, decode_pages: bool = False) -> DataFrame | None:
-    """Check that published datasets can be listed and loaded; show their column types and first rows."""
+def check(spark: SparkSession, address: str, footers_only: bool = False) -> DataFrame | None:
+    """Check that published datasets can be listed and loaded; show their column types and first rows.
+
+    With --footers-only this is quick, but doesn't see damaged pages.
+    """
     try:
         files = open_dataset_files(spark, address)
     except (MissingInput, Py4JJavaError, PySparkException) as fault:
         log.warning("cannot list %s, check the address and the permissions: %s", address, fault)
         return None
-    health = publishing.check_published(files, decode_pages)
-    examples = health.join(files, health.fullest_file == files.file_path).select("folder", "file_uri")
-    for folder, uri in examples.orderBy("folder").toLocalIterator():
-        rows = open_table(spark, uri)
-        print(folder)
-        rows.printSchema()
-        rows.show(5)
+    health = publishing.check_published(files, decode_pages=not footers_only)
+    examples = files.join(health.selectExpr("fullest_file AS file_path"), "file_path", "left_semi")
+    for file_path, head in leading_rows(examples, 5):
+        print(file_path)
+        try:
+            rows = spark.createDataFrame(head)
+            rows.printSchema()
+            rows.show()
+        except (ValueError, Py4JJavaError, PySparkException):
+            # Parquet has types that Spark lacks.
+            print(head)
     return health
 
 
@@ -77,6 +89,11 @@ def layout(spark: SparkSession, folder: str) -> DataFrame:
     return audits.dataset_layout(read_footers(open_dataset_files(spark, folder)))
 
 
-def compact(spark: SparkSession, folder: str, output: str, many_files: bool = False) -> DataFrame:
-    """Rewrite datasets of small, mixed or damaged files with the record schema, as one file each."""
-    return maintenance.compact_datasets(open_dataset_files(spark, folder), output, single_file=not many_files)
+def compact(spark: SparkSession, folder: str, output: str, single_file: bool = False) -> DataFrame:
+    """Rewrite datasets of small, mixed or damaged files to a new place, with the record schema and in large files."""
+    return maintenance.compact_datasets(open_dataset_files(spark, folder), output, single_file)
+
+
+def rightsize(spark: SparkSession, folder: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Merge a dataset's small files and split its oversized ones in place, leaving the others as they are."""
+    return rightsizing.rightsize(spark, *dataset_folders(spark, folder), target_bytes)

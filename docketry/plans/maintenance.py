@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.errors import CheckFailed
-from docketry.functions.paths import is_data_file, top_folder
+from docketry.functions.paths import (
+    PARQUET_SUFFIX,
+    in_top_folders,
+    is_data_file,
+    segment_count,
+    source_file,
+    top_folder,
+)
 from docketry.functions.values import field_hash
 from docketry.operators.dedup import first_record_per_number
 from docketry.operators.quality import RULES, require_stored_schema, with_broken_rules
@@ -14,7 +21,7 @@ from docketry.operators.records import as_json
 from docketry.reporting import log, warn_about
 from docketry.schema import RECORD_FIELDS, RECORD_SCHEMA, STORED_FIELDS
 from docketry.scratch import cached, materialize
-from docketry.sources.data_files import damaged_files, scan_data_files
+from docketry.sources.data_files import damaged_files, read_footers, scan_data_files
 from docketry.sources.datasets import Datasets
 from docketry.sources.filesystem import Location
 from docketry.sources.frames import small_frame
@@ -68,11 +75,28 @@ def export_json(records: DataFrame, output: str) -> DataFrame:
 def load_data_files(files: DataFrame) -> DataFrame:
     """Read the data files of any writer as records with their file_path, and warn of those left out.
 
-    The files are decoded once, into a scratch table, since only decoding finds every kind of damage.
+    A first pass finds the damaged files and stores only a line on each file. The result is a lazy scan: by Spark's own
+    reader for stored folders that it reads rightly, and file by file for the others.
     """
-    scanned = materialize(scan_data_files(files), "decoded")
-    warn_about(damaged_files(scanned), "skipped files")
-    return scanned.where("damage IS NULL").drop("damage")
+    footers = materialize(read_footers(files, decode_pages=True), "footers")
+    warn_about(damaged_files(footers), "skipped files")
+    ordinary = _ordinary_folders(files, footers) if "file_uri" in files.columns else {}
+    scanned = scan_data_files(files.where(~in_top_folders(ordinary))).where("damage IS NULL").drop("damage")
+    if not ordinary:
+        return scanned
+    spark = files.sparkSession
+    patterns = (f"{Location(spark, uri).pattern}/*{PARQUET_SUFFIX}" for uri in ordinary.values())
+    return spark.read.schema(RECORD_SCHEMA).parquet(*patterns).withColumn("file_path", source_file(2)).union(scanned)
+
+
+def _ordinary_folders(files: DataFrame, footers: DataFrame) -> dict[str, str]:
+    """By name, the addresses of flat folders whose data files are all sound, visible and hold only record columns."""
+    foreign_columns = F.array_union(F.array_except("column_names", F.lit(list(RECORD_FIELDS))), "retyped_columns")
+    is_odd = F.isnotnull("damage") | (F.size(foreign_columns) > 0) | F.col("file_path").rlike(r"/[_.]|:")
+    odd = footers.where(is_odd).select("file_path").union(files.where(segment_count() > 2).select("file_path"))
+    folder = top_folder().alias("folder")
+    addresses = files.where(is_data_file()).select(folder, F.regexp_replace("file_uri", r"/[^/]*\z", "")).distinct()
+    return dict(addresses.join(odd.select(folder).distinct(), "folder", "left_anti").collect())
 
 
 def _per_folder(rows: DataFrame, *counts: str) -> dict[str, list[int]]:
@@ -81,19 +105,19 @@ def _per_folder(rows: DataFrame, *counts: str) -> dict[str, list[int]]:
     return defaultdict(lambda: [0] * len(counts), {folder: figures for folder, *figures in found})
 
 
-def compact_datasets(files: DataFrame, output: str, single_file: bool = True) -> DataFrame:
+def compact_datasets(files: DataFrame, output: str, single_file: bool = False) -> DataFrame:
     """Rewrite each folder's data files with the record schema into `<output>/<folder>`.
 
-    One file per folder means one task per folder. For folders too large for that, `single_file=False` writes
-    files of Spark's advisory partition size. Skipped files are listed as JSON in `<output>/_skipped`. Returns
-    counts per folder, and fails unless every row read was written.
+    Files have Spark's advisory partition size, and a large folder is written by many tasks. `single_file` gives one
+    file, and so one task, per folder. Skipped files are listed as JSON in `<output>/_skipped`. Returns counts per
+    folder, and fails unless every row read was written.
     """
     datasets = Datasets(files.sparkSession, output, column="folder", suffix="")
     data_files = dict(files.where(is_data_file()).groupBy(top_folder()).count().collect())
     with cached(scan_data_files(files).withColumn("folder", top_folder())) as scanned:
         read = _per_folder(scanned, "count(damage)", "count_if(damage IS NULL)")
         records = scanned.where("damage IS NULL").selectExpr(*RECORD_FIELDS, "folder")
-        datasets.write(records if single_file else records.hint("rebalance", "folder"), data_files, single_file)
+        datasets.write(records, data_files, single_file)
         if warn_about(damaged_files(scanned), "skipped files"):
             damaged_files(scanned).write.json((datasets.root / "_skipped").address, mode="append")
 

@@ -1,10 +1,12 @@
 """Copy the data files of finished datasets to a bucket, byte for byte, from the executors."""
 
 from collections.abc import Iterator
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketry.errors import CheckFailed, OutputExists
 from docketry.functions.paths import is_data_file, segment_count, top_folder
 from docketry.operators.audits import folder_health, objects_by_path
 from docketry.operators.joins import Lookup
@@ -14,9 +16,10 @@ from docketry.sources.blobs import Content, fingerprint, put
 from docketry.sources.bucket import Bucket
 from docketry.sources.catalog import OBJECTS_SCHEMA
 from docketry.sources.data_files import damaged_files, read_footers
+from docketry.sources.datasets import REPLACED_FOLDER
 from docketry.sources.filesystem import Location
 from docketry.sources.frames import for_each_file, small_frame
-from docketry.sources.tree import content_of, list_files, md5_at, md5_of, size_of
+from docketry.sources.tree import LISTING_SCHEMA, content_of, list_files, md5_at, md5_of, move_files, size_of
 
 
 def _copy(files: DataFrame, bucket: Bucket) -> DataFrame:
@@ -38,15 +41,68 @@ def _copy(files: DataFrame, bucket: Bucket) -> DataFrame:
     return receipts
 
 
-def publish(files: DataFrame, bucket: Bucket) -> DataFrame:
-    """Copy every `<dataset>/<name>.parquet` among `files`. Returns address, size and SHA-256 of each copy."""
+def _warn_of_bare_folders(files: DataFrame) -> None:
     folders = files.where(segment_count() > 1).groupBy(top_folder().alias("folder"))
     bare = folders.agg(F.bool_or(is_data_file()).alias("has_data")).where("NOT has_data")
     warn_about(bare.select("folder"), "folders without data files")
+
+
+def _published(files: DataFrame, bucket: Bucket) -> DataFrame:
+    """The data files that the bucket holds now, in those folders for which `files` has any."""
+    spark = files.sparkSession
+    present = set(Location(spark, bucket.folder).subfolders())
+    if not present:
+        return small_frame(spark, [], LISTING_SCHEMA)
+    folders = {row[0] for row in files.where(is_data_file()).select(top_folder()).distinct().collect()}
+    return list_files(spark, bucket.folder, folders & present).where(is_data_file())
+
+
+def _left_overs(files: DataFrame, published: DataFrame) -> DataFrame:
+    return published.join(files.select("file_path"), "file_path", "left_anti")
+
+
+def publish(files: DataFrame, bucket: Bucket) -> DataFrame:
+    """Copy every `<dataset>/<name>.parquet` among `files`. Returns address, size and SHA-256 of each copy.
+
+    Fails before copying anything if the bucket holds other parts of one of the datasets, as readers would take both.
+    """
+    _warn_of_bare_folders(files)
+    if other := _left_overs(files, _published(files, bucket)).first():
+        raise OutputExists(f"{bucket.public_prefix}{other.file_path} is part of another version; publish to replace it")
     target_uri = F.concat(F.lit(bucket.public_prefix), "file_path").alias("target_uri")
     return _copy(files.where(is_data_file()), bucket).select("file_path", target_uri, "size_bytes", "sha256_hex")
 
 
+def republish(files: DataFrame, bucket: Bucket, keep_in: str | None = None) -> DataFrame:
+    """Publish rebuilt datasets over their earlier versions, so that each folder holds exactly the new data files.
+
+    Earlier parts under other names leave first, so the bucket never holds a row twice; after a stop, run it again. They
+    are kept in `keep_in` on the same store, by default `_replaced` beside the datasets. A folder without data files
+    keeps its published version. Returns object_key, action (added, replaced or deleted) and each copy's size and MD5.
+    """
+    spark, data_files = files.sparkSession, files.where(is_data_file())
+    _warn_of_bare_folders(files)
+    before, root = _published(files, bucket), Location(spark, bucket.folder)
+    keep = Location(spark, keep_in or root / REPLACED_FOLDER) / uuid4().hex[:12]
+    move_files(_left_overs(files, before).select("file_uri", F.concat(F.lit(f"{keep.uri}/"), "file_path")))
+    copies = _copy(data_files, bucket)
+
+    listed = _published(files, bucket).selectExpr("file_path", "size_bytes AS listed_bytes")
+    if wrong := listed.join(copies, "file_path", "full").where("NOT listed_bytes <=> size_bytes").first():
+        raise CheckFailed(f"the bucket and the source disagree on {wrong.file_path}")
+    copies = copies.withColumn("md5_hex", md5_at(F.concat(F.lit(f"{root.uri}/"), "file_path")))
+    changes = copies.join(before.select("file_path", "file_uri"), "file_path", "full").select(
+        F.concat(F.lit(bucket.key_prefix), "file_path").alias("object_key"),
+        F.expr("nvl2(file_uri, nvl2(sha256_hex, 'replaced', 'deleted'), 'added') AS action"),
+        "size_bytes",
+        "md5_hex",
+    )
+    changes = materialize(changes, "changes")
+    counts = changes.selectExpr(*(f"count_if(action = '{action}')" for action in ("added", "replaced", "deleted")))
+    log.info("added %d, replaced %d and deleted %d data files; the deleted are kept in %s", *counts.first(), keep)
+    return changes
+
+
 def resume_publish(files: DataFrame, bucket: Bucket, listing: DataFrame | None = None) -> DataFrame:
     """Copy only the data files that the bucket lacks or holds wrongly. Returns the action taken per file.
 
@@ -84,16 +140,12 @@ def resume_publish(files: DataFrame, bucket: Bucket, listing: DataFrame | None =
 
 def warn_of_left_overs(files: DataFrame, bucket: Bucket) -> int:
     """Warn of data files in the published folders that the source lacks; readers would take their rows too."""
-    spark = files.sparkSession
-    folders = [row[0] for row in files.where(is_data_file()).select(top_folder()).distinct().collect()]
-    if not folders:
-        return 0
-    published = list_files(spark, bucket.folder, folders).where(is_data_file()).select("file_path")
-    return warn_about(published.join(files, "file_path", "left_anti"), "left-over data files in the bucket")
+    left_overs = _left_overs(files, _published(files, bucket))
+    return warn_about(left_overs.select("file_path"), "left-over data files in the bucket")
 
 
-def check_published(files: DataFrame, decode_pages: bool = False) -> DataFrame:
-    """Count the entries, data files and rows of each dataset folder, and warn of unreadable files."""
+def check_published(files: DataFrame, decode_pages: bool = True) -> DataFrame:
+    """Count the entries, data files and rows of each dataset folder, and warn of files that cannot be loaded."""
     footers = materialize(read_footers(files, decode_pages), "footers")
     if not warn_about(damaged_files(footers), "unreadable files") and files.isEmpty():
         log.warning("the listing is empty")

@@ -1,13 +1,16 @@
 """Finished datasets: reading, checking, compacting and publishing their files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docketry.operators import audits
 from docketry.plans import maintenance, publish
+from docketry.plans.rightsize import rightsize
 from docketry.queries.ingest import rehearsal_bucket
 from docketry.scratch import scratch_folder
 from docketry.sources.catalog import read_table
 from docketry.sources.data_files import read_footers
+from docketry.sources.tree import unpack_files
 
 _DATA_FILES = r"SELECT * FROM dataset_files WHERE regexp_full_match(file_path, '[^/]*/[^/]*\.parquet')"
 
@@ -24,6 +27,16 @@ FROM ({_DATA_FILES})
 """
 
 
+def republish_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the datasets over the versions that the bucket lists; one row per key, saying what became of it."""
+    files, listing = (read_table(spark, tables_dir, name) for name in ("dataset_files", "bucket_objects"))
+    bucket = rehearsal_bucket(spark)
+    unpack_files(listing.selectExpr("object_key AS file_path", "X'' AS file_bytes"), bucket.mount)
+    changes = publish.republish(files, bucket, keep_in=scratch_folder(spark, "replaced"))
+    untouched = listing.join(changes, "object_key", "left_anti").withColumn("action", F.lit("untouched"))
+    return changes.unionByName(untouched.drop("uploaded_at"))
+
+
 def publish_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finish the upload that left the bucket's listing behind; one row per data file."""
     files, listing = (read_table(spark, tables_dir, name) for name in ("dataset_files", "bucket_objects"))
@@ -89,4 +102,15 @@ def dataset_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compact_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge each folder's data files into one; one row of counts per folder."""
     files = read_table(spark, tables_dir, "dataset_files")
-    return maintenance.compact_datasets(files, scratch_folder(spark, "compacted"))
+    return maintenance.compact_datasets(files, scratch_folder(spark, "compacted"), single_file=True)
+
+
+def rightsize_dataset(spark: SparkSession, tables_dir: str, target_bytes: int = 128 << 10) -> DataFrame:
+    """Bring the stored and the exported datasets to a file size in place; one row of counts per folder.
+
+    An exported file takes the place of a stored one of the same path.
+    """
+    root = scratch_folder(spark, "datasets")
+    for table in ("dataset_files", "export_files"):
+        unpack_files(read_table(spark, tables_dir, table), root)
+    return rightsize(spark, root, target_bytes=target_bytes)

@@ -4,7 +4,9 @@ Spark's Parquet reader is the way to read a sound dataset (see `datasets`). It c
 packed into a table, keeps the early rows of a file that breaks later, and fails on a column of another type.
 """
 
+from collections import deque
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from docketry.functions.paths import is_data_file
-from docketry.schema import RECORD_SCHEMA
+from docketry.schema import RECORD_FIELDS, RECORD_SCHEMA
 from docketry.sources.blobs import BATCH_BYTES, Content, from_batches, open_content, whole_or_nothing
 from docketry.sources.frames import for_each_file
 from docketry.sources.tree import content_of, size_of
@@ -31,7 +33,7 @@ MERGED_BATCHES = 256
 
 _RECORD = to_arrow_schema(RECORD_SCHEMA)
 _SCAN = to_arrow_schema(SCAN_SCHEMA)
-_DAMAGE = (pa.ArrowInvalid, OSError)
+_DAMAGE = (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError)
 
 
 def _open(content: Content) -> pq.ParquetFile:
@@ -87,8 +89,22 @@ def _by_name(columns: dict[str, pa.Array], expected: Iterable[pa.Field], length:
 
 def _decode(content: Content) -> Iterator[pa.RecordBatch]:
     with _open(content) as parquet:
-        wanted = [name for name in parquet.schema_arrow.names if _RECORD.get_field_index(name) >= 0]
-        yield from parquet.iter_batches(DECODE_ROWS, columns=wanted, use_threads=False)
+        missing = parquet.metadata.num_rows
+        for batch in parquet.iter_batches(DECODE_ROWS, use_threads=False) if missing else ():
+            missing -= batch.num_rows
+            yield batch
+    if missing:
+        raise pa.ArrowInvalid("the pages don't hold as many rows as the footer says")
+
+
+def _record_columns(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+    return {name: column for name, column in zip(batch.schema.names, batch.columns) if name in RECORD_FIELDS}
+
+
+def decode_records(content: Content) -> Iterator[pa.RecordBatch]:
+    """Stream the rows of a file that is known to be sound, in the record schema."""
+    for batch in _decode(content):
+        yield pa.record_batch(_by_name(_record_columns(batch), _RECORD, batch.num_rows), schema=_RECORD)
 
 
 def _scan_file(file_path: str, content: Content) -> Iterator[pa.RecordBatch]:
@@ -102,7 +118,7 @@ def _scan_file(file_path: str, content: Content) -> Iterator[pa.RecordBatch]:
         yield padded({"damage": pa.array([str(fault)])}, 1)
         return
     for batch in batches:
-        yield padded(dict(zip(batch.schema.names, batch.columns)), batch.num_rows)
+        yield padded(_record_columns(batch), batch.num_rows)
 
 
 def _scan_all(files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,8 +154,8 @@ def read_footers(files: DataFrame, decode_pages: bool = False) -> DataFrame:
         try:
             with _open(content) as parquet:
                 schema, footer = parquet.schema_arrow, parquet.metadata
-                if decode_pages:
-                    parquet.scan_contents()
+            if decode_pages:
+                deque(_decode(content), maxlen=0)
         except _DAMAGE as fault:
             yield file_path, size, None, None, None, None, str(fault)
             return
@@ -151,6 +167,23 @@ def read_footers(files: DataFrame, decode_pages: bool = False) -> DataFrame:
     return for_each_file(data_files, footer_of, FOOTER_SCHEMA)
 
 
+def leading_rows(files: DataFrame, count: int) -> Iterator[tuple[str, pa.Table]]:
+    """The path and first rows, as stored, of each readable one of a few files, in the order of their paths."""
+
+    def head_of(file_path: str, content: Content) -> Iterator[tuple]:
+        packed = pa.BufferOutputStream()
+        try:
+            with _open(content) as parquet:
+                batches = islice(parquet.iter_batches(count), count) if parquet.metadata.num_rows else ()
+                pq.write_table(pa.Table.from_batches(batches, parquet.schema_arrow)[:count], packed)
+        except _DAMAGE:
+            return
+        yield file_path, packed.getvalue().to_pybytes()
+
+    heads = for_each_file(files.select("file_path", content_of(files)), head_of, "file_path STRING, head BINARY")
+    return ((file_path, pq.read_table(pa.BufferReader(head))) for file_path, head in sorted(heads.collect()))
+
+
 def damaged_files(scanned: DataFrame) -> DataFrame:
     """The files that a scan or a reading of footers found damaged, as file_path and damage."""
     return scanned.where("damage IS NOT NULL").select("file_path", "damage")

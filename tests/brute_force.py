@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import io
 import json
+import posixpath
 import tarfile
 import zlib
 from collections import Counter, defaultdict
@@ -181,16 +182,56 @@ def decision_counts(rows):
     return {decision.lower(): sum(row["decision"] == decision for row in rows) for decision in FINAL}
 
 
+def extracted_tree(archives):
+    """The last member of each path, unless its name is too long or is needed for a folder."""
+    tree = {}
+    for archive in sorted(archives, key=lambda row: row["archive_path"]):
+        for name, content in unpack(archive) or []:
+            if not name.startswith("/") and ".." not in name.split("/"):
+                facts = {"size_bytes": len(content), "sha256_hex": hashlib.sha256(content).hexdigest()}
+                source = {"archive_path": archive["archive_path"], "data_year": archive_year(archive)}
+                tree[posixpath.normpath(name)] = {"file_path": name, **source, **facts}
+    folders = {path[:end] for path in tree for end, character in enumerate(path) if character == "/"}
+    return [row for path, row in tree.items() if path not in folders and max(map(len, path.encode().split(b"/"))) < 256]
+
+
 def extract_archives(folder):
-    for row in extracted(table(folder, "year_archives")):
-        content = row["file_bytes"]
-        facts = {"size_bytes": len(content), "sha256_hex": hashlib.sha256(content).hexdigest()}
-        yield pick(row, "file_path", "archive_path") | {"data_year": archive_year(row), **facts}
+    return extracted_tree(table(folder, "year_archives"))
+
+
+def extract_with_mirror(folder):
+    return extracted_tree(table(folder, "year_archives") + table(folder, "mirror_archives"))
+
+
+def verbatim(files):
+    valid = (row for row in kept(files) if row["file_bytes"].decode(errors="ignore").encode() == row["file_bytes"])
+    return list(map(stored, valid))
 
 
 def ingest_records(folder):
-    files = kept(table(folder, "raw_files"))
-    return [stored(row) for row in files if row["file_bytes"].decode(errors="ignore").encode() == row["file_bytes"]]
+    return verbatim(table(folder, "raw_files"))
+
+
+def ingest_rerun(folder):
+    deliveries = sorted(table(folder, "file_deliveries"), key=lambda row: row["delivery_id"])
+    by_age = sorted(table(folder, "raw_files") + deliveries, key=lambda row: row["modified_at"])
+    corrected = verbatim({row["file_path"]: row for row in by_age}.values())
+    replaced = {row["data_year"] for row in corrected}
+    return corrected + [row for row in ingest_records(folder) if row["data_year"] not in replaced]
+
+
+def republish_dataset(folder):
+    def rebuilt(key):
+        return key.endswith(".parquet") and posixpath.dirname(key) in map(posixpath.dirname, new)
+
+    new = {f"processed/{row['file_path']}": row["file_bytes"] for row, _ in data_files(folder)}
+    listed = {row["object_key"]: row for row in table(folder, "bucket_objects")}
+    for key, content in new.items():
+        facts = {"size_bytes": len(content), "md5_hex": hashlib.md5(content).hexdigest()}
+        yield {"object_key": key, "action": "replaced" if key in listed else "added", **facts}
+    for key in listed.keys() - new.keys():
+        facts = pick({} if rebuilt(key) else listed[key], "size_bytes", "md5_hex")
+        yield {"object_key": key, "action": "deleted" if rebuilt(key) else "untouched", **facts}
 
 
 def ingest_to_object_store(folder):

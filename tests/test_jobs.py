@@ -11,6 +11,8 @@ from docketry.plans import ingest, maintenance, precheck, publish, release
 from docketry.plans.extract import extract_archives
 from docketry.schema import RECORD_FIELDS
 from docketry.sources.bucket import Bucket
+from docketry.sources.datasets import open_dataset
+from docketry.sources.tree import list_files
 from tests import brute_force, made_up
 from tests.helpers import assert_same_rows, column, contents, rows_of, stamps
 from tests.made_up import document, files_frame, frame, stored, tar_gz, write_tree
@@ -39,6 +41,24 @@ def test_a_name_that_the_file_system_refuses_does_not_stop_extraction(spark, tmp
     assert "unusable names (1)" in caplog.text
 
 
+def test_spellings_of_one_path_give_one_file_and_refused_members_are_kept_aside(spark, tmp_path):
+    archives = frame(spark, "mirror_archives", TABLES["mirror_archives"])
+    for _ in range(2):
+        extracted = extract_archives(archives, str(tmp_path / "tree"))
+        assert column(extracted, "file_path") == ["./2018/twice.json", "2018/./spelled.json", "2018/both/inner.json"]
+        assert contents(tmp_path / "tree")["2018/spelled.json"] == b"late"
+        assert column(open_dataset(spark, str(tmp_path / "tree.refused")), "file_bytes") == [b"a file", b"too long"]
+
+
+@pytest.mark.parametrize("job", [ingest.ingest, ingest.ingest_with_summary])
+def test_many_tasks_do_not_make_many_files(spark, settings, tmp_path, job):
+    settings("spark.sql.shuffle.partitions", "32")
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    files = {f"{2004 + n % 15}/{n}.json": document(str(n)) for n in range(3000)}
+    job(files_frame(spark, files).repartition(32), str(tmp_path))
+    assert len(list(tmp_path.glob("*/*.parquet"))) == 15
+
+
 def test_ingest_writes_one_snappy_dictionary_file_per_year_on_request(spark, tmp_path, caplog):
     files = {f"2018/{n}.json": document(str(n % 40)) for n in range(50)} | {"2017/cut.json": b"{", "2016/a.txt": b""}
     ingest.ingest_with_summary(files_frame(spark, files).repartition(4), str(tmp_path), single_file=True)
@@ -142,10 +162,30 @@ def test_an_export_that_changes_a_record_fails(spark, tmp_path, monkeypatch):
         maintenance.export_json(frame(spark, "applications", [stored()]), str(tmp_path / "json"))
 
 
-def test_compaction_leaves_one_file_per_folder_and_lists_the_skipped(spark, tmp_path):
-    maintenance.compact_datasets(frame(spark, "dataset_files", TABLES["dataset_files"]).repartition(4), str(tmp_path))
+def test_compaction_leaves_one_file_per_folder_on_request_and_lists_the_skipped(spark, tmp_path):
+    files = frame(spark, "dataset_files", TABLES["dataset_files"]).repartition(4)
+    maintenance.compact_datasets(files, str(tmp_path), single_file=True)
     for folder in ("2016.parquet", "2017.parquet", "2018.parquet"):
         (only,) = parts(tmp_path / folder)
         assert only.schema_arrow == made_up.RECORD_ARROW
     skipped = column(spark.read.json(str(tmp_path / "_skipped")), "file_path")
     assert skipped == ["2016.parquet/broken.parquet", "2018.parquet/cut.parquet", "2018.parquet/zero.parquet"]
+
+
+def test_compaction_splits_a_large_folder_between_tasks(spark, settings, tmp_path):
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "40KB")
+    settings("spark.sql.adaptive.coalescePartitions.minPartitionSize", "10KB")
+    files = frame(spark, "export_files", TABLES["export_files"]).where("file_path LIKE 'many%'").repartition(16)
+    assert maintenance.compact_datasets(files, str(tmp_path)).first().rows_written == 400
+    assert 1 < len(parts(tmp_path / "many.parquet")) < 16
+
+
+def test_loading_data_files_copies_no_record_and_leaves_sound_folders_to_spark(spark, tmp_path, monkeypatch):
+    copied, materialize = [], maintenance.materialize
+    monkeypatch.setattr(maintenance, "materialize", lambda rows, _: copied.extend(rows.columns) or materialize(rows))
+    sound = TABLES["dataset_files"][0] | {"file_path": "sound [1].parquet/a +%41.parquet"}
+    rows = [*TABLES["dataset_files"], sound]
+    tree = write_tree(tmp_path, {row["file_path"]: row["file_bytes"] for row in rows})
+    loaded = maintenance.load_data_files(list_files(spark, tree))
+    assert_same_rows(rows_of(loaded), rows_of(maintenance.load_data_files(frame(spark, "dataset_files", rows))))
+    assert "title" not in copied and sum("/sound" in path for path in loaded.inputFiles()) == 1

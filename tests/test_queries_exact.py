@@ -66,10 +66,12 @@ BRUTE_FORCED = [
     files.type_violations,
     ingest.archives_to_dataset,
     ingest.extract_archives,
+    ingest.extract_with_mirror,
     ingest.ingest_deduplicated,
     ingest.ingest_extracted_tree,
     ingest.ingest_profile_publish,
     ingest.ingest_records,
+    ingest.ingest_rerun,
     ingest.ingest_restart,
     ingest.ingest_run_summary,
     ingest.ingest_to_object_store,
@@ -78,6 +80,7 @@ BRUTE_FORCED = [
     publishing.dataset_layout,
     publishing.dataset_schema_drift,
     publishing.read_dataset_files,
+    publishing.republish_dataset,
     streams.stream_archive_ingest,
     streams.stream_daily_counters,
     streams.stream_duplicate_ids,
@@ -104,7 +107,8 @@ def expected_rows(query, tables):
 def results(request, spark, tables_named):
     """Runs the selected cases of the test below side by side, since each keeps only a core or two busy."""
     selected = (item for item in request.session.items if item.function is test_query_returns_the_expected_rows)
-    cases = [(item.callspec.params["query"], tables_named(item.callspec.params["tables"])) for item in selected]
+    running = (item for item in selected if not any(mark.args[0] for mark in item.iter_markers("skipif")))
+    cases = [(item.callspec.params["query"], tables_named(item.callspec.params["tables"])) for item in running]
 
     def run(query, folder):
         return rows_of(query(spark, folder))
