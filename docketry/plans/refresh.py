@@ -16,8 +16,8 @@ from docketry.operators.joins import Lookup
 from docketry.operators.records import years_of
 from docketry.reporting import log
 from docketry.schema import STORED_FIELDS
-from docketry.scratch import cached
-from docketry.sources.table import IN_DATASET, VersionedTable
+from docketry.scratch import cached, materialize
+from docketry.sources.table import IN_DATASET, VersionedTable, files_of
 
 _VERSION_COLUMNS = (*STORED_FIELDS, "file_path", "modified_at", "delivery_id", "status")
 
@@ -48,11 +48,36 @@ def _with_winners_marked(versions: DataFrame) -> DataFrame:
     return Lookup(contested, YEAR_AND_NUMBER).join(versions).select(*versions.columns, wins.alias(IN_DATASET))
 
 
+def _apply(table: VersionedTable, changes: DataFrame, years: list[str]) -> None:
+    """Settle the winners on keys and paths alone, then rewrite the files in which a row goes, wins or loses."""
+    is_kept = F.col("status") == KEPT
+    changed_paths = Lookup(changes.select("file_path", F.lit(True).alias("outdated")), ["file_path"])
+    located = table.locate(*YEAR_AND_NUMBER, "file_path", "status", IN_DATASET).where(F.col("data_year").isin(years))
+    stored = materialize(changed_paths.join(located).fillna({"outdated": False}), "keys")
+    entrants = changes.select(*YEAR_AND_NUMBER, "file_path", "status")
+    contests = (
+        stored.unionByName(entrants, allowMissingColumns=True)
+        .where(is_kept)
+        .groupBy(*YEAR_AND_NUMBER)
+        .agg(
+            F.expr("min(file_path) FILTER (WHERE outdated IS NOT TRUE) AS winner"),
+            F.expr("some(outdated IS NOT FALSE) AS reopened"),
+        )
+    )
+    winners = Lookup(contests.where("reopened").drop("reopened"), YEAR_AND_NUMBER)
+    wins = is_kept & F.coalesce(F.expr("winner = file_path"), IN_DATASET)
+
+    rewritten = files_of(winners.join(stored).where(F.col("outdated") | (wins != F.col(IN_DATASET))))
+    staying = changed_paths.join(table.split(rewritten)[0], "left_anti")
+    rows = winners.join(changes.unionByName(staying, allowMissingColumns=True))
+    table.write(rows.select(*_VERSION_COLUMNS, wins.alias(IN_DATASET)), dropping=rewritten)
+
+
 def refresh(table: VersionedTable, versions: DataFrame) -> None:
     """Build the table from, or update it with, a tree of files or a table of deliveries.
 
-    Only versions newer than the stored ones are parsed, and only their years are rewritten. If there are
-    none, nothing is committed. The dataset is `table.records()`.
+    Only versions newer than the stored ones are parsed, and only the files that they affect are rewritten. If there
+    are none, nothing is committed. The dataset is `table.records()`.
     """
     if table.version and "status" not in table.schema.names:
         raise CheckFailed(f"{table.root} wasn't built by a refresh and doesn't know its files")
@@ -61,8 +86,6 @@ def refresh(table: VersionedTable, versions: DataFrame) -> None:
         if not table.version:
             table.write(_with_winners_marked(changes))
         elif years := years_of(changes):
-            stored = table.read(years).selectExpr(*_VERSION_COLUMNS)
-            unchanged = Lookup(changes.select("file_path"), ["file_path"]).join(stored, "left_anti")
-            table.write(_with_winners_marked(changes.unionByName(unchanged)), replacing=years)
+            _apply(table, changes, years)
         else:
             log.info("%s is up to date", table.root)

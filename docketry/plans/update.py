@@ -1,4 +1,4 @@
-"""Change a stored table from JSON files. Every job makes one commit and writes only the years it changes."""
+"""Change a stored table from JSON files. Every job makes one commit and rewrites only what it changes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +8,10 @@ from docketry.functions.values import has_real_number, number_key
 from docketry.operators.dedup import YEAR_AND_NUMBER, first_file_per_number, first_row
 from docketry.operators.documents import kept_records
 from docketry.operators.joins import Lookup
-from docketry.operators.records import years_of
 from docketry.reporting import log
 from docketry.schema import DEFAULT_YEAR, STORED_FIELDS
-from docketry.scratch import cached
-from docketry.sources.table import VersionedTable
+from docketry.scratch import cached, materialize
+from docketry.sources.table import VersionedTable, files_of
 
 
 def reload_year(table: VersionedTable, files: DataFrame, year: str = DEFAULT_YEAR) -> None:
@@ -47,17 +46,15 @@ def upsert(table: VersionedTable, files: DataFrame, set_aside: VersionedTable) -
     with cached(kept_records(files).selectExpr(*STORED_FIELDS, "file_path", "modified_at")) as release:
         set_aside.write(release.where(~has_real_number()), replacing=set_aside.folders)
         numbered = release.where(has_real_number())
-        places = table.read().select(*YEAR_AND_NUMBER).distinct()
-        found = numbered.select(*number).distinct().join(places, number, "left")
-        incoming = Lookup(found.groupBy(*number).agg(F.collect_set("data_year").alias("old_years")), number)
-
-        action = F.expr("if(size(old_years) = 0, 'inserted', 'replaced') AS merge_action")
-        winners = first_row(numbered, number, [F.desc("modified_at"), "file_path"]).join(incoming.facts, number)
-
-        # Only the years that lose a row are rewritten. The others at most get files added.
-        rewritten = years_of(incoming.facts.select(F.explode("old_years").alias("data_year")))
-        left_alone = table.read(table.folders.keys() - rewritten).withColumn("merge_action", F.lit("untouched"))
-        staying = incoming.join(table.read(rewritten), "left_anti").withColumn("merge_action", F.lit("untouched"))
-        merged = staying.unionByName(winners.select(*STORED_FIELDS, action), allowMissingColumns=True)
-        written = table.write(merged, replacing=rewritten, notes=["merge_action"])
+        incoming = Lookup(numbered.select(*number).distinct(), number)
+        outdated = materialize(incoming.join(table.locate(*number), "left_semi").distinct(), "outdated")
+        known = Lookup(outdated.select(*number, F.lit("replaced").alias("merge_action")).distinct(), number)
+        winners = known.join(first_row(numbered, number, [F.desc("modified_at"), "file_path"]))
+        winners = winners.select(*STORED_FIELDS, "merge_action").fillna({"merge_action": "inserted"})
+
+        # Only the files that lose a row are rewritten.
+        rewritten = files_of(outdated)
+        touched, left_alone = (rows.withColumn("merge_action", F.lit("untouched")) for rows in table.split(rewritten))
+        merged = incoming.join(touched, "left_anti").unionByName(winners, allowMissingColumns=True)
+        written = table.write(merged, notes=["merge_action"], dropping=rewritten)
     return left_alone.unionByName(written, allowMissingColumns=True)

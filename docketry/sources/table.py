@@ -2,22 +2,25 @@
 
 Spark's own overwrite deletes before it writes, cannot read what it replaces, and leaves a mixture behind
 if it stops between two partitions. Here each write goes to a new folder, and a small commit file then says
-which folders make up the table. No data is renamed or deleted, so this also holds on object stores.
+which folders make up the table, or which files of a folder that has lost some. No data is renamed or
+deleted, so this also holds on object stores.
 
     <root>/data/write=<id>/data_year=2018/part-*.parquet
     <root>/_commits/0000000002.json
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from docketry.errors import CheckFailed, MissingInput
+from docketry.functions.paths import source_file
 from docketry.sources.filesystem import Location
 from docketry.sources.frames import small_frame
 from docketry.sources.parquet import write_partitions
@@ -48,17 +51,14 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, layout: Layout = Layout()):
         self.spark = spark
         self.root = Location(spark, root)
-        self.version = 0
+        self.version = self._latest_version()
         self.layout = layout
         self.schema = StructType()
         self.folders: dict[str, list[str]] = {}
         self.progress: dict[str, int] = {}
 
-        commits = self.root / "_commits"
-        latest = commits.last_match("*.json") if commits.is_folder() else None
-        if latest:
-            commit = json.loads((commits / latest).read_text())
-            self.version = int(latest.removesuffix(".json"))
+        if self.version:
+            commit = json.loads(self._commit_file(self.version).read_text())
             self.layout = Layout(**commit["layout"])
             self.schema = StructType.fromJson(commit["schema"])
             self.folders = commit["folders"]
@@ -69,13 +69,16 @@ class VersionedTable:
         if not self.version:
             raise MissingInput(f"{self.root} holds no table")
         chosen = self.folders.keys() if partitions is None else self.folders.keys() & set(partitions)
-        layered = {value for value in chosen if self.layout.key and len(self.folders[value]) > 1}
-        settled = self._scan(self._folders_of(chosen - layered), self.schema)
-        if not layered:
-            return settled
-        layers = self._scan(self._folders_of(layered), self.schema)
-        by_age = Window.partitionBy(*self.layout.key).orderBy(*map(F.desc, self.layout.newest_by))
-        return settled.union(layers.withColumn("_age", F.row_number().over(by_age)).where("_age = 1").drop("_age"))
+        return self._current_rows([self.folders[value] for value in chosen])
+
+    def locate(self, *columns: str) -> DataFrame:
+        """Some columns of every stored row, with the `table_file` that holds it."""
+        return self._scan(self._folders_of(self.folders), self.schema, located=True).select(*columns, "table_file")
+
+    def split(self, files: Iterable[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows in some files that `locate` named, and the rows in all others."""
+        others = [entry for entries in self._without(files).values() for entry in entries]
+        return self._scan(files, self.schema), self._scan(others, self.schema)
 
     def records(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """Like `read`, without the rows that only serve bookkeeping."""
@@ -88,15 +91,16 @@ class VersionedTable:
         replacing: Iterable[str] = (),
         progress: Mapping[str, int] | None = None,
         notes: Sequence[str] = (),
+        dropping: Iterable[str] = (),
     ) -> DataFrame:
-        """Add `rows` and, in the same commit, drop what the partitions in `replacing` held before.
+        """Add `rows` and, in the same commit, drop the files in `dropping` and all of the partitions in `replacing`.
 
         `progress` is stored with the commit, for writers that need to know how far they got. Columns that
         the table lacks are added to it, except for the `notes`, which only describe this write. Returns the
         new rows, notes included, read from their files.
         """
         staged = self._stage(rows)
-        self._commit(rows.drop(*notes).schema, staged, replacing, progress or {})
+        self._commit(rows.drop(*notes).schema, staged, replacing, progress or {}, dropping)
         return self._scan(staged.values(), rows.schema.toNullable())
 
     def overwrite_partitions(self, rows: DataFrame) -> list[str]:
@@ -105,18 +109,69 @@ class VersionedTable:
         self._commit(rows.schema, staged, staged, {})
         return sorted(staged)
 
-    def compact(self, max_writes: int = 1) -> None:
-        """Rewrite into well-sized files the partitions that consist of more than `max_writes` writes."""
-        scattered = [value for value, folders in self.folders.items() if len(folders) > max_writes]
-        if scattered:
-            self.write(self.read(scattered).hint("rebalance", self.layout.partition_column), replacing=scattered)
+    def compact(self) -> None:
+        """Rewrite into well-sized files every partition that consists of several writes."""
+        self._merge([entries for entries in self.folders.values() if len(entries) > 1])
+
+    def merge_recent(self, max_writes: int) -> None:
+        """Keep partitions at `max_writes` writes by merging their latest.
+
+        An older write joins in only if it is at most twice the size of the newer ones together, so a row is rewritten
+        a logarithmic number of times.
+        """
+        recent = []
+        for entries in (entries for entries in self.folders.values() if len(entries) > max_writes):
+            sizes = [(self.root / "data" / entry).size_bytes() for entry in entries]
+            small = (first for first, size in enumerate(sizes[:max_writes]) if size <= 2 * sum(sizes[first + 1 :]))
+            recent.append(entries[next(small, max_writes - 1) :])
+        self._merge(recent)
 
     def unused_folders(self) -> list[str]:
-        """Folders of older versions and of stopped writes. They may be removed once no job is running."""
-        data = self.root / "data"
-        used = {folder for folders in self.folders.values() for folder in folders}
-        found = (f"{write}/{name}" for write in data.subfolders() for name in (data / write).subfolders())
-        return [(data / folder).address for folder in found if folder not in used]
+        """Folders and files of older versions and of stopped writes. They may be removed once no job is running."""
+        data, used = self.root / "data", set(self._folders_of(self.folders))
+        partly_used = {entry.rpartition("/")[0] for entry in used}
+        folders = (f"{write}/{name}" for write in data.subfolders() for name in (data / write).subfolders())
+        found = (entry for one in folders for entry in (self._files_in(one) if one in partly_used else [one]))
+        return [(data / entry).address for entry in found if entry not in used]
+
+    def _commit_file(self, version: int) -> Location:
+        return self.root / "_commits" / f"{version:010}.json"
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last without listing them all."""
+        beyond = 1
+        while self._commit_file(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._commit_file(n).exists()) - 1
+
+    def _merge(self, partitions: list[list[str]]) -> None:
+        if partitions:
+            self.write(self._current_rows(partitions), dropping=[entry for entries in partitions for entry in entries])
+
+    def _current_rows(self, partitions: list[list[str]]) -> DataFrame:
+        """Read some writes of each of some partitions, with only the newest row of a key."""
+        settled, layered = [], []
+        for entries in partitions:
+            (layered if self.layout.key and len(entries) > 1 else settled).extend(entries)
+        if not layered:
+            return self._scan(settled, self.schema)
+        by_age = Window.partitionBy(*self.layout.key).orderBy(*map(F.desc, self.layout.newest_by))
+        newest = self._scan(layered, self.schema).withColumn("_age", F.row_number().over(by_age)).where("_age = 1")
+        return self._scan(settled, self.schema).union(newest.drop("_age"))
+
+    def _files_in(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in (self.root / "data" / folder).matches("part-*.parquet")]
+
+    def _without(self, dropped: Iterable[str]) -> dict[str, list[str]]:
+        """Each partition's entries less some. A folder that loses a file gives way to its other files."""
+        dropped = set(dropped)
+        thinned = {entry.rpartition("/")[0] for entry in dropped}
+
+        def rest_of(entries: list[str]) -> list[str]:
+            parts = (part for entry in entries for part in (self._files_in(entry) if entry in thinned else [entry]))
+            return [part for part in parts if part not in dropped]
+
+        return {value: rest_of(entries) for value, entries in self.folders.items()}
 
     def _stage(self, rows: DataFrame) -> dict[str, str]:
         stored = {field.name: field.dataType.simpleString() for field in self.schema}
@@ -125,29 +180,42 @@ class VersionedTable:
             raise CheckFailed(f"{self.root} stores {', '.join(retyped)} with another type")
         if IN_DATASET in stored and IN_DATASET not in rows.columns:
             raise CheckFailed(f"{self.root} holds the bookkeeping of another job, which alone may change it")
-        write = f"write=w{uuid4().hex}"
-        staged = write_partitions(rows, self.root / "data" / write, self.layout.partition_column)
+        write, column = f"write=w{uuid4().hex}", self.layout.partition_column
+        staged = write_partitions(rows.hint("rebalance", column), self.root / "data" / write, column)
         return {value: f"{write}/{name}" for value, name in staged.items()}
 
     def _commit(
-        self, written: StructType, staged: dict[str, str], replacing: Iterable[str], progress: Mapping[str, int]
+        self,
+        written: StructType,
+        staged: dict[str, str],
+        replacing: Iterable[str],
+        progress: Mapping[str, int],
+        dropping: Iterable[str] = (),
     ) -> None:
-        folders = self.folders | {value: [] for value in replacing}
+        folders = self._without(dropping) | {value: [] for value in replacing}
         folders |= {value: [*folders.get(value, []), folder] for value, folder in staged.items()}
         added = [field for field in written.toNullable() if field.name not in self.schema.names]
         schema, progress = StructType([*self.schema, *added]), {**self.progress, **progress}
         commit = {"layout": asdict(self.layout), "schema": schema.jsonValue(), "folders": folders, "progress": progress}
-        (self.root / "_commits" / f"{self.version + 1:010}.json").create_text(json.dumps(commit))
+        self._commit_file(self.version + 1).create_text(json.dumps(commit))
         self.version, self.schema, self.folders, self.progress = self.version + 1, schema, folders, progress
 
     def _folders_of(self, partitions: Iterable[str]) -> list[str]:
         return [folder for value in partitions for folder in self.folders[value]]
 
-    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+    def _scan(self, entries: Iterable[str], schema: StructType, located: bool = False) -> DataFrame:
         data, column = self.root / "data", self.layout.partition_column
-        patterns = sorted((data / folder).pattern for folder in folders)
+        wanted = StructType([*schema, StructField("table_file", StringType())]) if located else schema
+        patterns = sorted((data / entry).pattern for entry in entries)
         if not patterns:
-            return small_frame(self.spark, [], schema)
+            return small_frame(self.spark, [], wanted)
         rows = self.spark.read.schema(schema).option("basePath", data.address).parquet(*patterns)
+        if located:
+            rows = rows.withColumn("table_file", source_file(segments=3))
         # Spark reads the partition of the empty string back as null.
-        return rows.withColumn(column, F.coalesce(column, F.lit(""))).to(schema)
+        return rows.withColumn(column, F.coalesce(column, F.lit(""))).to(wanted)
+
+
+def files_of(located: DataFrame) -> list[str]:
+    """The distinct files of rows from `VersionedTable.locate`. Planning that scan has listed at least as many."""
+    return [row.table_file for row in located.select("table_file").distinct().collect()]

@@ -61,6 +61,22 @@ def test_the_second_of_two_writers_fails(spark, table):
     assert numbers(table) == ["a", "b", "c", "d"]
 
 
+def test_of_two_writers_that_both_find_a_name_free_one_fails(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Location, "require_new", lambda location: location)
+    commit = Location(spark, str(tmp_path / "1.json"))
+    commit.create_text("first")
+    with pytest.raises(OutputExists):
+        commit.create_text("second")
+    assert commit.read_text() == "first"
+
+
+def test_a_table_on_an_object_store_commits_without_a_rename(spark, table, monkeypatch):
+    monkeypatch.setattr(Location, "on_object_store", lambda _: True)
+    monkeypatch.setattr(Location, "rename_to", lambda *_: pytest.fail("a rename would not be exclusive"))
+    table.write(frame(spark, "applications", [stored("d")]))
+    assert numbers(table) == ["a", "b", "c", "d"]
+
+
 def test_columns_can_be_added_but_not_retyped(spark, table):
     table.write(spark.sql("SELECT '2018' AS data_year, 1 AS extra"))
     assert column(reopened(table).read(["2018"]), "extra") == [1, None]
@@ -125,6 +141,28 @@ def test_an_upsert_is_all_or_nothing_and_can_be_repeated(spark, table, tmp_path)
     assert tuple(table.read().columns) == STORED_FIELDS
 
 
+@pytest.mark.parametrize("year", ["2018", "a b=%41+[1]"])
+def test_upserting_one_row_leaves_the_other_files_of_its_year(spark, settings, tmp_path, year):
+    settings("spark.sql.files.maxRecordsPerFile", "10")
+    table = VersionedTable(spark, str(tmp_path / "table"))
+    table.write(frame(spark, "applications", [stored(str(n), year) for n in range(40)]))
+    before = set(table.read().inputFiles())
+    files = files_frame(spark, {f"{year}/7.json": document("7", title="new")})
+    update.upsert(table, files, VersionedTable(spark, str(tmp_path / "aside")))
+    assert column(reopened(table).read(), "title") == ["new", *[None] * 39]
+    assert (len(before & set(table.read().inputFiles())), len(table.unused_folders())) == (3, 1)
+
+
+def test_refreshing_one_row_leaves_the_other_files_of_its_year(spark, settings, tmp_path):
+    settings("spark.sql.files.maxRecordsPerFile", "10")
+    table = VersionedTable(spark, str(tmp_path))
+    refresh(table, files_frame(spark, {f"2018/{n}.json": document(str(n)) for n in range(40)}))
+    before = set(table.read().inputFiles())
+    refresh(table, frame(spark, "file_deliveries", [delivery(1, "2018/7.json", document("7", title="new"))]))
+    assert column(reopened(table).records(), "title") == ["new", *[None] * 39]
+    assert (len(before), len(before & set(table.read().inputFiles()))) == (4, 3)
+
+
 def test_appending_twice_adds_nothing_and_rewrites_nothing(spark, table, caplog):
     files = files_frame(spark, {f"2018/{number}.json": document(number) for number in ("b", "c", None)})
     before = set(table.read().inputFiles())
