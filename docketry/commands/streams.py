@@ -10,23 +10,28 @@ from docketry.sources.inputs import is_packed
 from docketry.streaming import ingest as continuous
 from docketry.streaming import monitors
 from docketry.streaming.sinks import StreamOutput
-from docketry.streaming.sources import stream_table, stream_tree
+from docketry.streaming.sources import WatchedTree, stream_table
 
 
 def stream_files(spark: SparkSession, files: str, output: str, interval: str | None = None) -> None:
     """Ingest JSON files as they arrive: every --interval, or else once for what is new."""
-    arrivals = stream_table(spark, files, FILES_SCHEMA) if is_packed(files) else stream_tree(spark, files, JSON_SUFFIX)
-    continuous.ingest_files(arrivals, StreamOutput(output, interval)).awaitTermination()
+    target = StreamOutput(output, interval)
+    if is_packed(files):
+        continuous.ingest_files(stream_table(spark, files, FILES_SCHEMA), target).awaitTermination()
+    else:
+        tree = WatchedTree(spark, files, JSON_SUFFIX, f"{output}/arrivals")
+        tree.feed(continuous.ingest_files(tree.stream(), target), interval)
 
 
 def stream_archives(spark: SparkSession, archives: str, output: str, interval: str | None = None) -> None:
     """Ingest archives as they arrive: every --interval, or else once for what is new."""
+    target = StreamOutput(output, interval)
     if is_packed(archives):
-        arrivals = stream_table(spark, archives, ARCHIVES_SCHEMA)
+        continuous.ingest_archives(stream_table(spark, archives, ARCHIVES_SCHEMA), target).awaitTermination()
     else:
-        loose = stream_tree(spark, archives, ARCHIVE_SUFFIX)
-        arrivals = loose.selectExpr("file_path AS archive_path", "file_uri AS archive_uri")
-    continuous.ingest_archives(arrivals, StreamOutput(output, interval)).awaitTermination()
+        tree = WatchedTree(spark, archives, ARCHIVE_SUFFIX, f"{output}/arrivals")
+        arrivals = tree.stream().selectExpr("file_path AS archive_path", "size_bytes", "file_uri AS archive_uri")
+        tree.feed(continuous.ingest_archives(arrivals, target), interval)
 
 
 def stream_deliveries(

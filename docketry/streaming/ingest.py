@@ -5,14 +5,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docketry.functions.paths import archive_year, is_json_file
 from docketry.functions.values import number_key
-from docketry.operators.dedup import YEAR_AND_NUMBER, extracted_members, newest_version
-from docketry.operators.documents import KEPT, broken, classify_files, kept, kept_records, with_bytes_if_broken
+from docketry.operators.dedup import extracted_members, newest_version
+from docketry.operators.documents import (
+    KEPT,
+    broken,
+    classify_files,
+    kept,
+    kept_records,
+    with_bytes_if_broken,
+    with_bytes_if_json,
+)
 from docketry.schema import STORED_FIELDS
 from docketry.scratch import cached
-from docketry.sources.archives import damaged_archives, scan_archives
+from docketry.sources.archives import ARCHIVE_TASK_BYTES, damaged_archives, scan_archives
 from docketry.sources.table import IN_DATASET, Layout
+from docketry.sources.tree import in_tasks
 from docketry.streaming.sinks import Batch, StreamOutput
-from docketry.streaming.state import first_seen
+from docketry.streaming.state import first_candidates, first_seen
 
 RECORDS = "records"
 QUARANTINE = "quarantine"
@@ -25,6 +34,7 @@ def ingest_files(files: DataFrame, output: StreamOutput) -> StreamingQuery:
     """Append each kept file's record, and put broken files with their bytes into `quarantine`."""
 
     def write(rows: DataFrame, batch: Batch) -> None:
+        rows = in_tasks(rows) if "size_bytes" in rows.columns else rows
         with cached(with_bytes_if_broken(classify_files(rows))) as classified:
             batch.write(RECORDS, kept(classified).selectExpr("file_path", *STORED_FIELDS))
             batch.write(QUARANTINE, broken(classified).select("file_path", "status", "file_bytes"), Layout("status"))
@@ -36,7 +46,8 @@ def ingest_archives(archives: DataFrame, output: StreamOutput) -> StreamingQuery
     """Append the kept members of each archive, and list damaged archives in `damaged`."""
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        members = extracted_members(scan_archives(rows), across_archives=False)
+        rows = in_tasks(rows, ARCHIVE_TASK_BYTES) if "size_bytes" in rows.columns else rows
+        members = extracted_members(with_bytes_if_json(scan_archives(rows)), across_archives=False)
         with cached(classify_files(members).drop("file_bytes")) as classified:
             batch.write(RECORDS, kept(classified).selectExpr("archive_path", "file_path", *STORED_FIELDS))
             batch.write(DAMAGED, damaged_archives(classified).withColumn("data_year", archive_year()))
@@ -46,9 +57,13 @@ def ingest_archives(archives: DataFrame, output: StreamOutput) -> StreamingQuery
 
 def ingest_first_seen(deliveries: DataFrame, output: StreamOutput) -> StreamingQuery:
     """Append only the first kept delivery of each year and application number."""
+
+    def write(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows) as candidates:
+            batch.write(RECORDS, first_seen(candidates, output.table(rows.sparkSession, RECORDS)))
+
     records = kept_records(deliveries).withColumn("application_number", number_key())
-    winners = first_seen(records.selectExpr(*STORED_FIELDS, "delivery_id", "file_path"), YEAR_AND_NUMBER)
-    return output.start(winners, lambda rows, batch: batch.write(RECORDS, rows))
+    return output.start(first_candidates(records.selectExpr(*STORED_FIELDS, "delivery_id", "file_path")), write)
 
 
 def track_latest(deliveries: DataFrame, output: StreamOutput) -> StreamingQuery:

@@ -8,7 +8,6 @@ from docketry.functions.paths import is_json_file
 from docketry.operators.documents import KEPT, classify_files, kept_records
 from docketry.sources.table import Layout
 from docketry.streaming.sinks import Batch, StreamOutput
-from docketry.streaming.state import first_seen
 
 COUNTERS = "counters"
 DUPLICATES = "duplicates"
@@ -35,7 +34,7 @@ def count_daily(deliveries: DataFrame, output: StreamOutput) -> StreamingQuery:
         f"unix_micros(received_at) - unix_micros(modified_at) > {_DAY_MICROS} AS is_late",
     )
     counters = (
-        first_seen(facts, ["delivery_id"])
+        facts.dropDuplicates(["delivery_id"])
         .groupBy("modified_day", "data_year")
         .agg(
             F.count("*").alias("scanned"),
@@ -46,7 +45,7 @@ def count_daily(deliveries: DataFrame, output: StreamOutput) -> StreamingQuery:
     )
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        batch.write(COUNTERS, rows.repartition("data_year"), replace_all=True)
+        batch.write(COUNTERS, rows, replace_all=True)
 
     return output.start(counters, write, "complete")
 
@@ -71,7 +70,7 @@ def watch_duplicates(deliveries: DataFrame, output: StreamOutput) -> StreamingQu
         )
     )
     report = (
-        first_seen(sightings, ["application_number", "file_path", "delivery_id"])
+        sightings.dropDuplicates(["application_number", "file_path", "delivery_id"])
         .groupBy("application_number")
         .agg(
             F.count("file_path").alias("files"),

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from docketry.sources.filesystem import Location
 from docketry.sources.table import Layout, VersionedTable
 
-# The most writes that a reader of a keyed table has to merge for one partition.
+# The most writes that one partition of a table consists of, however long its stream runs.
 MAX_LAYERS = 16
 
 
@@ -33,8 +33,7 @@ class Batch:
         else:
             # Stateful steps only save their state for a batch whose rows are consumed.
             rows.write.format("noop").mode("append").save()
-        if layout.key:
-            table.compact(MAX_LAYERS)
+        table.merge_recent(MAX_LAYERS)
 
 
 @dataclass(frozen=True)

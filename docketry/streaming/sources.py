@@ -1,10 +1,14 @@
 """Streams of arriving files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from docketry.errors import MissingInput
+from docketry.functions.values import literal
+from docketry.scratch import temporary_scratch
 from docketry.sources.filesystem import Location
+from docketry.sources.parquet import write_parquet
+from docketry.sources.tree import LISTING_SCHEMA, TASK_BYTES, in_tasks, list_files
 
 BATCH_BYTES = 64 << 30
 
@@ -24,23 +28,37 @@ def stream_table(spark: SparkSession, address: str, schema: str, batch_bytes: in
     return reader.parquet(pattern)
 
 
-def stream_tree(spark: SparkSession, root: str, suffix: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """Loose files as they appear below `root`, as file_path, modified_at, file_uri and file_bytes.
+class WatchedTree:
+    """Loose files as they appear below `root`, hidden and empty ones too, which Spark's file source would pass over.
 
-    Spark's file source sees neither empty files nor names that start with a dot or an underscore, and reads
-    a path only once. Where that matters, deliver the files packed into Parquet and use `stream_table`.
+    Each `poll` lists the tree and appends the new paths to a table in the folder `arrivals`. That table is what is
+    streamed; tasks read the files themselves. A path arrives once, so a file should be complete when it gets its name.
     """
-    folder = Location(spark, root).require_folder()
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
-        .options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
-        .options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
-        .load(folder.pattern)
-    )
-    return arrivals.select(
-        F.substr("path", F.lit(len(folder.uri) + 2)).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("path").alias("file_uri"),
-        F.col("content").alias("file_bytes"),
-    )
+
+    def __init__(self, spark: SparkSession, root: str, suffix: str, arrivals: str):
+        self.spark = spark
+        self.root = Location(spark, root).require_folder()
+        self.suffix = suffix
+        self.arrivals = Location(spark, arrivals).make_folder()
+
+    def poll(self) -> None:
+        with temporary_scratch(self.spark):
+            known = self.spark.read.schema(LISTING_SCHEMA).parquet(self.arrivals.pattern)
+            new = list_files(self.spark, self.root.address, suffix=self.suffix).join(known, "file_path", "left_anti")
+            if not new.isEmpty():
+                write_parquet(in_tasks(new), self.arrivals, append=True)
+
+    def stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """Poll once, and return the stream of file_path, size_bytes, modified_at and file_uri."""
+        self.poll()
+        options = {"maxFilesPerTrigger": max(batch_bytes // TASK_BYTES, 1), "maxFileAge": _ANY_AGE}
+        return self.spark.readStream.schema(LISTING_SCHEMA).options(**options).parquet(self.arrivals.pattern)
+
+    def feed(self, query: StreamingQuery, interval: str | None) -> None:
+        """Wait for a query on the stream to end, polling every `interval` if there is one."""
+        if not interval:
+            query.awaitTermination()
+            return
+        seconds = self.spark.sql(f"SELECT INTERVAL {literal(interval)}").first()[0].total_seconds()
+        while not query.awaitTermination(max(round(seconds), 1)):
+            self.poll()

@@ -1,19 +1,34 @@
-"""Stateful steps that stay balanced when one key dominates."""
+"""Passing on each year's first record of a number, with one state store that stays balanced.
 
-from collections.abc import Sequence
+A streaming `dropDuplicates` sends every row of a key to one task, and the missing and the placeholder number hold a
+large share of all rows. So only those two are salted. The few of them that get through are settled at the sink.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from docketry.functions.values import row_salt
+from docketry.functions.values import has_real_number
+from docketry.operators.dedup import YEAR_AND_NUMBER, first_row
+from docketry.operators.records import years_of
+from docketry.sources.table import VersionedTable
 
 SALTS = 256
 
 
-def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pass on only the first row of each key, across batches and restarts.
+def first_candidates(deliveries: DataFrame) -> DataFrame:
+    """The first delivery of each real number, and of the others the first per salt, across batches and restarts."""
+    salt = F.when(has_real_number(), 0).otherwise(F.pmod(F.hash("delivery_id"), SALTS))
+    return deliveries.withColumn("_salt", salt).dropDuplicates([*YEAR_AND_NUMBER, "_salt"]).drop("_salt")
 
-    A streaming `dropDuplicates` sends every row of a key to one task. A first pass on the key and a salt
-    spreads those rows and lets at most one per salt through, ever.
-    """
-    salted = stream.selectExpr("*", f"{row_salt(SALTS)} AS _salt")
-    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
+
+def first_seen(candidates: DataFrame, written: VersionedTable) -> DataFrame:
+    """Of a batch's candidates, one per key that isn't `written`. Once the salts are used up, nothing is looked up."""
+    salted = candidates.where(~has_real_number())
+    years = years_of(salted)
+    if not years:
+        return candidates
+    firsts = first_row(salted, YEAR_AND_NUMBER, ["delivery_id"])
+    if written.version:
+        taken = written.read(years).where(~has_real_number()).select(*YEAR_AND_NUMBER)
+        firsts = firsts.join(taken, YEAR_AND_NUMBER, "left_anti")
+    return candidates.where(has_real_number()).unionByName(firsts)

@@ -10,13 +10,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from docketry import cli
+from docketry import cli, session
 from docketry.commands.datasets import DATASET_REPORTS
 from docketry.commands.files import FILE_REPORTS
 from docketry.sources.datasets import open_dataset
 from tests import brute_force
 from tests.helpers import assert_same_rows, column, contents
-from tests.made_up import document, tar_gz, write_tree
+from tests.made_up import document, parquet, tar_gz, with_damaged_pages, write_tree
 
 FILES = {
     "2018/a.json": document("1", title="first", claims="long", main_cpc_label="A01B"),
@@ -127,6 +127,62 @@ def test_loose_files_and_archives_are_streamed(spark, run, archives, tmp_path):
     assert column(open_dataset(spark, str(tmp_path / "a/records")), "file_path") == kept
 
 
+def test_a_stream_and_a_batch_agree_on_hidden_and_empty_files(spark, run, tmp_path):
+    names = ["2018/a.json", "2018/_b.json", "2018/.c.json", "2018/_d/e.json"]
+    tree = write_tree(tmp_path / "tree", {name: document(name) for name in names} | {"2018/empty.json": b""})
+    run("ingest", tree, "--output", tmp_path / "batch")
+    run("stream-files", tree, tmp_path / "stream")
+    for output in ("batch", "stream/records"):
+        assert column(open_dataset(spark, str(tmp_path / output)), "application_number") == sorted(names)
+    assert column(open_dataset(spark, str(tmp_path / "stream/quarantine")), "file_path") == ["2018/empty.json"]
+
+    run("stream-archives", write_tree(tmp_path / "downloads", {"_new/2018.tar.gz": b""}), tmp_path / "archived")
+    assert column(open_dataset(spark, str(tmp_path / "archived/damaged")), "archive_path") == ["_new/2018.tar.gz"]
+
+
+def test_a_corrected_year_is_ingested_resized_and_published_again(run, result, tree, tmp_path):
+    out, target = tmp_path / "out", ("records.example", "--mount", tmp_path / "bucket")
+    run("ingest", tree, "--output", out)
+    run("publish", out, *target)
+    write_tree(Path(tree), {"2018/c.json": document("2")})
+    run("ingest", tree, "--output", out, code=1)
+    run("ingest", tree, "--output", out, "--replace")
+    assert [row["rows_written"] for row in result("rightsize", out / "2018.parquet")] == [3]
+    run("publish", out, *target, code=1)
+    run("publish", out, *target, "--replace")
+    assert [(row["folder"], row["row_count"]) for row in result("check", tmp_path / "bucket")] == [("2018.parquet", 3)]
+
+
+def test_a_check_loads_the_data_and_ends_normally_whatever_it_meets(run, result, tmp_path):
+    titles = pa.table({"title": [f"t{n}" for n in range(6000)]})
+    files = {
+        "2016.parquet/clock.parquet": parquet(pa.table({"at": pa.array([1], "time32[s]"), "n": pa.array([1], "u8")})),
+        "2017.parquet/_a.parquet": parquet(titles[:7]),
+        "2018.parquet/damaged.parquet": with_damaged_pages(titles),
+        "2018.parquet/sound.parquet": parquet(titles[10:12]),
+    }
+    found = sorted((row["unreadable_files"], row["row_count"]) for row in result("check", write_tree(tmp_path, files)))
+    assert found == [(0, 1), (0, 7), (1, 2)]
+    shown = run("check", tmp_path)
+    assert "t4|" in shown and "t5|" not in shown and "t11|" in shown
+    assert "6002" in run("check", tmp_path, "--footers-only")
+
+
+def test_inspection_sees_the_columns_of_every_file(result, tmp_path):
+    files = {"a.parquet": {"title": ["x"]}, "b.parquet": {"decision": ["ACCEPTED"], "application_number": ["1"]}}
+    folder = write_tree(tmp_path, {name: parquet(pa.table(columns)) for name, columns in files.items()})
+    assert {"title", "decision", "application_number", "ACCEPTED"} <= {row["item"] for row in result("inspect", folder)}
+    write_tree(tmp_path, {"c.parquet": parquet(pa.table({"decision": [b"REJECTED"]}))})
+    assert "REJECTED" in {row["item"] for row in result("inspect", folder)}
+
+
+def test_the_s3_committer_is_chosen_only_where_it_is_installed(spark, monkeypatch):
+    chosen = session.tune(spark.newSession()).conf.get("fs.s3a.committer.name", None)
+    assert (chosen == "magic") == session.has_s3_committer(spark)
+    monkeypatch.setattr(session, "has_s3_committer", lambda _: True)
+    assert session.defaults_for(spark).items() >= session.S3_COMMITTER_DEFAULTS.items()
+
+
 def test_commands_read_packed_tables(result, built_tables, tmp_path):
     folder = built_tables["made_up"]
     files, deliveries, archives = (f"{folder}/{n}.parquet" for n in ("raw_files", "file_deliveries", "year_archives"))

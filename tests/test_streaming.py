@@ -1,6 +1,8 @@
 """Streams give the same result over many batches, stops and replays as over one batch."""
 
 import random
+import threading
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,8 +11,8 @@ from pyspark.errors import StreamingQueryException
 from docketry.sources.catalog import TABLE_SCHEMAS
 from docketry.sources.filesystem import Location
 from docketry.streaming import ingest, monitors, sinks
-from docketry.streaming.sinks import StreamOutput
-from docketry.streaming.sources import stream_table
+from docketry.streaming.sinks import Batch, StreamOutput
+from docketry.streaming.sources import WatchedTree, stream_table
 from tests import brute_force, made_up
 from tests.helpers import assert_same_rows, bag, column, rows_of
 
@@ -104,3 +106,45 @@ def test_a_first_seen_record_stays_and_suppresses_later_ones(spark, feed, built_
     candidates = brute_force.kept(brute_force.table(built_tables["made_up"], "file_deliveries"))
     assert sorted(map(brute_force.year_and_number, final)) == sorted(set(map(brute_force.year_and_number, candidates)))
     assert early and bag(early) < bag(final)
+
+
+def test_after_fifty_batches_a_table_has_few_folders_and_its_large_one_was_never_rewritten(spark, tmp_path):
+    def append(number, row_count):
+        rows = spark.range(row_count).selectExpr("id", "'2018' AS data_year")
+        Batch(str(tmp_path), "query", number).write("records", rows)
+        return StreamOutput(str(tmp_path)).table(spark, "records")
+
+    (large,) = append(0, 100_000).folders["2018"]
+    for number in range(1, 50):
+        table = append(number, 1)
+        assert len(table.folders["2018"]) <= sinks.MAX_LAYERS
+    assert table.folders["2018"][0] == large and table.read().count() == 100_049
+
+
+def test_deduplication_keeps_one_store_and_salts_only_the_numbers_that_identify_nothing(spark, tmp_path):
+    numbers = ["000000000", "real"] * 300
+    rows = [made_up.delivery(n, f"2018/{n}.json", made_up.document(number)) for n, number in enumerate(numbers)]
+    folder = made_up.write_tables(tmp_path, {"file_deliveries": rows})
+    deliveries = stream_table(spark, f"{folder}/file_deliveries.parquet", TABLE_SCHEMAS["file_deliveries"])
+    output = StreamOutput(str(tmp_path / "output"))
+    query = ingest.ingest_first_seen(deliveries, output)
+    query.awaitTermination()
+    state = spark.read.format("statestore").load(f"{output.folder}/_progress")
+    keys = dict(state.groupBy("key.application_number").count().collect())
+    assert len(query.lastProgress.stateOperators) == keys["real"] == 1 and keys["000000000"] > 100
+    assert column(ingest.stored_records(spark, output), "application_number") == ["000000000", "real"]
+
+
+def test_a_running_stream_picks_up_a_hidden_file_that_arrives_later(spark, tmp_path):
+    output = StreamOutput(str(tmp_path / "output"), "1 second")
+    tree = WatchedTree(spark, made_up.write_tree(tmp_path / "tree", {}), ".json", str(tmp_path / "arrivals"))
+    query = ingest.ingest_files(tree.stream(), output)
+    made_up.write_tree(tmp_path / "tree", {"2018/.late.json": made_up.document()})
+    feeding = threading.Thread(target=tree.feed, args=(query, output.interval))
+    feeding.start()
+    deadline = time.monotonic() + 120
+    while not output.table(spark, ingest.QUARANTINE).version and time.monotonic() < deadline:
+        time.sleep(0.2)
+    query.stop()
+    feeding.join()
+    assert column(ingest.stored_records(spark, output), "file_path") == ["2018/.late.json"]
