@@ -2,9 +2,14 @@
 
 Both hash words into a fixed number of features, so a model has the same size for any amount of data and no
 vocabulary is gathered. Applications whose number ends in 8 or 9 are held out; splitting by number keeps the
-copies of an application on one side.
+copies of an application on one side. Each model's one setting is chosen within the training rows, by trying it
+on those whose number ends in 6 or 7.
 """
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer
@@ -21,6 +26,8 @@ from docketry.sources.frames import on_all_cores
 
 HASHED_FEATURES = 1 << 16
 SCORE_BINS = 10_000
+PENALTIES = (0.01, 0.1, 0.001)
+SMOOTHINGS = (1.0, 0.1, 0.01)
 
 # Coded inputs of the decision model. Each joins the text as one word made of its tag and its value.
 _CODES = {
@@ -36,20 +43,48 @@ def _is_held_out() -> Column:
     return F.right(number_key(), F.lit(1)).isin("8", "9")
 
 
-def _train(examples: DataFrame, classifier: Estimator, folder: str, *after: Transformer) -> None:
-    """Fit `classifier` to label and text, and save it as one model with the steps before and after it."""
+def _is_for_tuning() -> Column:
+    return F.right(number_key(), F.lit(1)).isin("6", "7").alias("for_tuning")
+
+
+def _best_of(
+    candidates: Sequence[Estimator], features: DataFrame, quality: Callable[[DataFrame], float | None]
+) -> Estimator:
+    """The candidate that does best on the tuning rows after learning from the others; on a tie, the first."""
+    learning, tuning = features.where("NOT for_tuning"), features.where("for_tuning")
+    if learning.isEmpty() or tuning.isEmpty():
+        return candidates[0]
+
+    @inheritable_thread_target(features.sparkSession)
+    def tried(candidate: Estimator) -> float:
+        return quality(candidate.fit(learning).transform(tuning)) or 0.0
+
+    with ThreadPoolExecutor(len(candidates)) as pool:
+        qualities = list(pool.map(tried, candidates))
+    log.info("quality of each setting on the tuning rows: %s", qualities)
+    return candidates[qualities.index(max(qualities))]
+
+
+def _train(
+    examples: DataFrame,
+    candidates: Sequence[Estimator],
+    quality: Callable[[DataFrame], float | None],
+    folder: str,
+    *after: Transformer,
+) -> None:
+    """Fit the best candidate to label and text, and save it as one model with the steps before and after it."""
     target = Location(examples.sparkSession, folder).require_new()
     words = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+")
     presence = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
-    with cached(presence.transform(words.transform(on_all_cores(examples))).select("label", "features")) as features:
-        fitted = classifier.fit(features)
+    with cached(presence.transform(words.transform(on_all_cores(examples))).drop("text", "words")) as features:
+        fitted = _best_of(candidates, features, quality).fit(features)
     PipelineModel([words, presence, fitted, *after]).save(target.address)
 
 
 def _blank_examples(spark: SparkSession, classes: int) -> DataFrame:
     """One empty text per class, from which a model learns to favour none."""
     log.warning("there are no records to learn from, so the model can only guess")
-    return spark.range(classes).selectExpr("double(id) AS label", "'' AS text")
+    return spark.range(classes).selectExpr("double(id) AS label", "'' AS text", "false AS for_tuning")
 
 
 def _decision_text() -> Column:
@@ -60,12 +95,17 @@ def _decision_text() -> Column:
 def train_decision_model(records: DataFrame, folder: str) -> None:
     """Fit a logistic regression on the decided records that aren't held out, and save it."""
     label = (F.col("decision") == ACCEPTED).cast("double").alias("label")
-    examples = records.where(is_decided() & ~_is_held_out()).select(label, _decision_text())
+    examples = records.where(is_decided() & ~_is_held_out()).select(label, _decision_text(), _is_for_tuning())
     if examples.isEmpty():
         examples = _blank_examples(records.sparkSession, classes=2)
     # Unscaled features let the penalty weigh most on rare words, about which the data says least.
-    regression = LogisticRegression(regParam=0.02, maxIter=20, tol=1e-4, standardization=False)
-    _train(examples, regression, folder)
+    regressions = [LogisticRegression(regParam=p, maxIter=20, tol=1e-4, standardization=False) for p in PENALTIES]
+    _train(examples, regressions, _ranking_quality, folder)
+
+
+def _ranking_quality(predicted: DataFrame) -> float | None:
+    decision = F.expr(f"if(label = 1, '{ACCEPTED}', '{REJECTED}') AS decision")
+    return area_under_roc(predicted.select(decision, F.get(vector_to_array("probability"), 1).alias("score")))
 
 
 def score_decisions(records: DataFrame, folder: str) -> DataFrame:
@@ -111,12 +151,16 @@ def train_section_model(records: DataFrame, folder: str) -> None:
     sections = sorted(row[0] for row in classified.select(_section()).distinct().collect())
     if sections:
         label = (F.array_position(F.lit(sections), _section()) - 1).cast("double").alias("label")
-        examples = classified.select(label, _section_text())
+        examples = classified.select(label, _section_text(), _is_for_tuning())
     else:
         sections, examples = ["A"], _blank_examples(records.sparkSession, classes=1)
     letters = IndexToString(inputCol="prediction", outputCol="predicted_section", labels=sections)
-    bayes = NaiveBayes(modelType="complement", smoothing=0.1)
-    _train(examples, bayes, folder, letters)
+    candidates = [NaiveBayes(modelType="complement", smoothing=smoothing) for smoothing in SMOOTHINGS]
+    _train(examples, candidates, _accuracy, folder, letters)
+
+
+def _accuracy(predicted: DataFrame) -> float | None:
+    return predicted.selectExpr("avg(int(label = prediction))").first()[0]
 
 
 def suggest_sections(records: DataFrame, folder: str) -> DataFrame:
