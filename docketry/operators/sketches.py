@@ -38,20 +38,24 @@ def distinct_profile(records: DataFrame, columns: Sequence[str] = STRING_FIELDS)
     Values are hashed first, because the sketch would pass over empty strings.
     """
     sketch = f"hll_sketch_agg(nvl2({{0}}, xxhash64({{0}}), NULL), {HLL_LOG_REGISTERS})"
+    # Each column also gets a summary of nothing, so that it has its overall row even if there are no records.
+    blanks = records.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))
     return (
         _summaries(records, ["data_year"], columns, sketch)
+        .unionByName(blanks, allowMissingColumns=True)
         .groupingSets([["column_name", "data_year"], ["column_name"]], "column_name", "data_year")
         .agg(
             F.expr("if(grouping(data_year) = 0, 'year', 'all') AS scope"),
             F.sum("non_null").alias("non_null"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate"),
         )
+        .where("scope = 'all' OR non_null IS NOT NULL")
         .selectExpr(
             "scope",
             "coalesce(data_year, '') AS data_year",
             "column_name",
-            "non_null",
-            "least(estimate, non_null) AS distinct_estimate",
+            "zeroifnull(non_null) AS non_null",
+            "zeroifnull(least(estimate, non_null)) AS distinct_estimate",
         )
     )
 

@@ -67,7 +67,7 @@ def test_streaming_deduplication_writes_one_whole_delivery_per_key(spark, tables
 
 def test_distinct_estimates_are_within_five_percent(spark, tables):
     source = table(tables, "applications")
-    scopes = groups(source, lambda row: ("year", row["data_year"])) | groups(source, lambda row: ("all", ""))
+    scopes = groups(source, lambda row: ("year", row["data_year"])) | {("all", ""): source}
     result = rows_of(profiles.approx_distinct_profile(spark, tables))
     assert len(result) == len(scopes) * len(STRING_FIELDS)
     for row in result:
