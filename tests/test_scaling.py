@@ -1,11 +1,12 @@
 """The properties that let the jobs grow: pushdown, one parse per file, balance under skew, few passes."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from docketry.operators import components, sketches
+from docketry.operators import components, linkage, sketches
 from docketry.operators.dedup import first_file_per_number, newest_version
 from docketry.operators.documents import kept_records
 from docketry.operators.joins import Lookup, salted_join
@@ -28,17 +29,22 @@ def test_filters_and_projections_reach_the_scan(spark, settings, folder):
     assert "ReadSchema: struct<application_number:string>" in plan_of(profiles.id_counts(spark, folder))
 
 
+def decoding_parses(plan: str) -> int:
+    """Parses that every document goes through. The check of syntax alone is only for those that fail there."""
+    return len(re.findall(r"from_json\((?!StructField\(fence_\w+,ArrayType\(StructType\(StructField\(fence_)", plan))
+
+
 @pytest.mark.parametrize("rules, shuffles", [(VERBATIM, 0), (DEDUPLICATED, 1)])
 def test_ingest_parses_once_in_the_jvm_and_shuffles_only_to_deduplicate(spark, folder, rules, shuffles):
     plan = plan_of(rules.apply(read_table(spark, folder, "raw_files")))
-    assert (plan.count("from_json("), plan.count("Exchange"), plan.count("Python")) == (1, shuffles, 0)
+    assert (decoding_parses(plan), plan.count("Exchange"), plan.count("Python")) == (1, shuffles, 0)
 
 
 @pytest.mark.parametrize(
     "query", [files.reject_reasons, files.type_violations, files.drop_fields, files.load_reconciliation]
 )
 def test_reports_parse_once(spark, folder, query):
-    assert plan_of(query(spark, folder)).count("from_json(") == 1
+    assert decoding_parses(plan_of(query(spark, folder))) == 1
 
 
 @pytest.mark.parametrize("choose", [first_file_per_number, newest_version])
@@ -94,6 +100,15 @@ def test_components_of_a_chain_a_hub_and_a_random_graph(spark, monkeypatch, task
     assert bool(seeds) == (task_edges < len(edges)) and len(seeds) <= 8
 
 
+@pytest.mark.parametrize("find", [linkage.linked_duplicate_groups, linkage.inventor_groups])
+def test_groups_are_right_when_no_task_may_hold_all_links(spark, folder, monkeypatch, find):
+    seeds, leaders = [], components._leaders
+    monkeypatch.setattr(components, "_leaders", lambda rest, seed: seeds.append(seed) or leaders(rest, seed))
+    found = find(read_table(spark, folder, "applications"), task_edges=2)
+    assert_same_rows(rows_of(found), getattr(brute_force, find.__name__)(folder))
+    assert seeds
+
+
 def test_sketches_hold_their_bounds_when_values_far_outnumber_their_counters(spark):
     number = "CASE WHEN id % 100 = 0 THEN 'dominant' WHEN id % 210 = 1 THEN 'rare' ELSE string(id) END"
     serials = spark.range(0, 300_000, numPartitions=12)
