@@ -1,13 +1,14 @@
 """Folder trees of loose files, listed and read by the executors."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 from itertools import islice, pairwise
 from math import ceil
+from operator import itemgetter
 from os.path import commonprefix
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions.paths import JSON_SUFFIX, leaves_its_folder
@@ -24,6 +25,8 @@ OPEN_COST_BYTES = 64 << 10
 
 # After this many entries of an S3 folder, a task hands the rest on as ranges of keys for several tasks.
 TASK_ENTRIES = 50_000
+# A local tree with fewer entries than this is listed sooner than a Spark job starts.
+SMALL_TREE_ENTRIES = 50_000
 
 LISTING_SCHEMA = "file_path STRING, size_bytes BIGINT, modified_at TIMESTAMP, file_uri STRING"
 
@@ -60,6 +63,34 @@ def in_tasks(files: DataFrame, task_bytes: int = TASK_BYTES, work: int | None =
     return files.repartition(max(cores, ceil(work / task_bytes)))
 
 
+def _walk_at_once(folders: list[str], entries_of: Callable[..., Iterator[tuple]]) -> list[tuple] | None:
+    """The files below some folders, or None as soon as the tree turns out not to be small."""
+    files, pending, allowance = [], list(folders), SMALL_TREE_ENTRIES
+    while pending and allowance:
+        for file_path, size, modified, after, _ in islice(entries_of(pending.pop(), "", None), allowance):
+            allowance -= 1
+            if after is None:
+                files.append((file_path, size, modified))
+            else:
+                pending.append(file_path)
+    return sorted(files, key=itemgetter(0)) if allowance else None
+
+
+def _walk_by_levels(
+    spark: SparkSession, folders: list[str], entries_of: Callable[..., Iterator[tuple]]
+) -> tuple[DataFrame, int]:
+    """The files below some folders and the cost of reading them. Each level is a job over what the one above found."""
+    frontier = small_frame(spark, [(name, None, None, "", None) for name in folders], _ENTRY_SCHEMA)
+    levels, width, work = [frontier], len(folders), 0
+    while width:
+        tasks = frontier.repartition(min(width, 4 * spark.sparkContext.defaultParallelism))
+        level = materialize(for_each_file(tasks.select("file_path", "after", "until"), entries_of, _ENTRY_SCHEMA))
+        width, cost = level.selectExpr("count(after)", f"sum(nvl2(after, 0, size_bytes + {OPEN_COST_BYTES}))").first()
+        frontier, work = level.where("after IS NOT NULL"), work + (cost or 0)
+        levels.append(level)
+    return reduce(DataFrame.union, levels).where("after IS NULL").drop("after", "until"), work
+
+
 def list_files(
     spark: SparkSession,
     root: str,
@@ -69,26 +100,19 @@ def list_files(
 ) -> DataFrame:
     """List the files below `root` whose name ends in `suffix`, hidden and empty ones too.
 
-    `folders` limits the walk to those subfolders of `root`. Each level of the tree is one Spark job over
-    the folders that the level above found, and is stored, so all later steps see the same files. The result
-    has file_path (relative to `root`), size_bytes, modified_at and file_uri, in tasks of about `task_bytes`.
+    `folders` limits the walk to those subfolders of `root`. The executors do the walking, unless the tree is local and
+    small. The listing is made once, so all later steps see the same files. It has file_path (relative to `root`),
+    size_bytes, modified_at and file_uri, in tasks of about `task_bytes`.
     """
     base = Location(spark, root).require_folder().uri
-    cores = spark.sparkContext.defaultParallelism
     entries_of = partial(_entries_of, base=base, suffix=suffix, limit=TASK_ENTRIES)
-
     start = [""] if folders is None else sorted(set(folders))
-    frontier, width = small_frame(spark, [(name, None, None, "", None) for name in start], _ENTRY_SCHEMA), len(start)
-    levels, work = [frontier], 0
-    while width:
-        entries = for_each_file(frontier.select("file_path", "after", "until"), entries_of, _ENTRY_SCHEMA)
-        totals = Observation()
-        cost = F.expr(f"zeroifnull(sum(nvl2(after, 0, size_bytes + {OPEN_COST_BYTES}))) AS cost")
-        levels.append(materialize(entries.observe(totals, F.count("after").alias("width"), cost), "listing"))
-        width, work = totals.get["width"], work + totals.get["cost"]
-        frontier = levels[-1].where("after IS NOT NULL").repartition(min(width, 4 * cores) or 1)
-
-    files = reduce(DataFrame.union, levels).where("after IS NULL").drop("after", "until")
+    few = _walk_at_once(start, entries_of) if base.startswith("file:") else None
+    if few is None:
+        files, work = _walk_by_levels(spark, start, entries_of)
+    else:
+        files = small_frame(spark, few, "file_path STRING, size_bytes BIGINT, modified_at TIMESTAMP")
+        work = sum((size or 0) + OPEN_COST_BYTES for _, size, _ in few)
     return in_tasks(files, task_bytes, work).withColumn("file_uri", F.concat(F.lit(f"{base}/"), "file_path"))
 
 
