@@ -58,8 +58,8 @@ class DigestIndex:
         `new_documents` passes on one of them. Adding the same rows again, as after a crash, gives the same answer.
         """
         rows = materialize(docs.select(doc_id(), row_key(), text_digest()), "digests")
-        first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key"))
-        groups = materialize(rows.groupBy("digest").agg(first.alias("first"), F.count("*").alias("group_size")), "groups")
+        first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key")).alias("first")
+        groups = materialize(rows.groupBy("digest").agg(first, F.count("*").alias("group_size")), "groups")
         self.unseen(groups.select("digest", "first.doc_id")).write.insertInto(self.table)
 
         keepers = groups.join(self.entries().hint("merge"), "digest")

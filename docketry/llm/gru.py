@@ -65,7 +65,8 @@ class Gru:
 
     def _shapes(self) -> list[tuple[int, int]]:
         units, classes, size = self.class_bounds[-1], len(self.class_bounds) - 1, self.hidden_size
-        return [(units, size), (3 * size, size), (3 * size, size), (3 * size, 1), (classes, size + 1), (units, size + 1)]
+        gates = 3 * size
+        return [(units, size), (gates, size), (gates, size), (gates, 1), (classes, size + 1), (units, size + 1)]
 
     def views(self, parameters: np.ndarray) -> Weights:
         bounds = pairwise(offsets_of(np.prod(self._shapes(), axis=1)))

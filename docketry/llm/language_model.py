@@ -1,9 +1,9 @@
 """Scoring documents with a recurrent language model that is trained on the corpus itself.
 
 Tokens are words with A-Z in lower case, and one end token per document. The network predicts units: each frequent word
-is a unit, and the others share units by their ending. A token's probability is that of its class, times that of its unit
-in the class, times its share of the unit by exact corpus counts. So every word has a probability, and the vocabulary can
-grow with the corpus as a table while the network keeps its size.
+is a unit, and the others share units by their ending. A token's probability is that of its class, times that of its
+unit in the class, times its share of the unit by exact corpus counts. So every word has a probability, and the
+vocabulary can grow with the corpus as a table while the network keeps its size.
 """
 
 from collections.abc import Iterator
@@ -163,7 +163,7 @@ class LanguageModel:
         measure = partial(_partial_scores, lexicon=self.lexicon, network=self.network, parameters=self.parameters)
         rows = docs.select(doc_id(), text_or_empty()).mapInArrow(measure, _PARTIAL_SCORES)
         rows = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()), "scores")
-        # Frequent words were settled in the tasks, so this join has no key that is hot in training.
+        # The frequent words were settled in the tasks, which keeps them from becoming hot keys of this join.
         rare = (
             rows.select("row_no", F.explode("unlisted").alias("word"))
             .join(self.counts, "word")

@@ -177,6 +177,7 @@ class GumbelSearch:
         return np.where(margins < -_HORIZON, margins, np.log(-np.expm1(-np.exp(margins.clip(-_HORIZON, _HORIZON)))))
 
     def _complete(self, rows: np.ndarray, seeds: np.ndarray, branches_needed: int) -> Draw:
+        """Pop the best hypothesis of each text, draw the tail that completes it, and queue the branches off that."""
         popped = [heappop(self._queues[row]) for row in rows]
         resumed_at = np.array([hypothesis.segment for hypothesis in popped])
         counts = self._first_segments[rows + 1] - resumed_at
@@ -186,6 +187,7 @@ class GumbelSearch:
         tails, segment_bounds = self._lattice.walk(nodes, _subseeds(np.repeat(seeds, counts), ranges(0, counts)))
         bounds = segment_bounds[firsts]
 
+        # A path's log-probability before any step of its tail is its credit less what is spent up to that step.
         spent = np.append(0, np.cumsum(np.abs(self._lattice.log_chance[tails])))
         credit = np.array([hypothesis.log_probability for hypothesis in popped]) + spent[bounds[:-1]]
         ceilings = np.array([hypothesis.negated_value for hypothesis in popped])
@@ -202,7 +204,13 @@ class GumbelSearch:
         return Draw(rows, self._lattice.piece[paths], lengths, credit - spent[bounds[1:]])
 
     def _best_branches(
-        self, tails: np.ndarray, bounds: np.ndarray, spent: np.ndarray, credit: np.ndarray, seeds: np.ndarray, count: int
+        self,
+        tails: np.ndarray,
+        bounds: np.ndarray,
+        spent: np.ndarray,
+        credit: np.ndarray,
+        seeds: np.ndarray,
+        count: int,
     ) -> tuple[np.ndarray, ...]:
         """Perturb the branches off each tail and keep the `count` best, as no more can ever be popped.
 

@@ -69,7 +69,7 @@ def match_passages(
 
 
 def _passages(cues: Sequence[str]) -> Column:
-    """What may state a licence: each line and each paragraph with a cue, anywhere in the text, and all of a licence file."""
+    """What may state a licence: any line or paragraph with a cue, wherever it is, and all of a licence file."""
 
     def has_cue(text: str) -> str:
         tests = " OR ".join(f"contains(lowered, {literal(cue)})" for cue in cues)

@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by Euclidean distance, at a recall that is measured and not assumed.
 
-The tree is small and travels to the tasks. The vectors stay distributed by leaf, and queries are sent to the leaves that
-they visit. Frames have an integer `vec_id` and an array `embedding`.
+The tree is small and travels to the tasks. The vectors stay distributed by leaf, and queries are sent to the leaves
+that they visit. Frames have an integer `vec_id` and an array `embedding`.
 """
 
 from collections.abc import Iterable, Iterator

@@ -51,15 +51,16 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def plan_training_mix(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Plan a mix of DOMAIN_WEIGHTS that is as large as `docs`. Domains are learned from the documents with a label."""
-    rated = docs.select("doc_id", "lang").join(labels.groupBy("doc_id").agg(F.min("quality").alias("quality")), "doc_id")
+    quality = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    rated = docs.select("doc_id", "lang").join(quality, "doc_id")
     domain = F.when(F.col("quality") == 0, LOW_QUALITY).when(F.col("quality") == 1, F.col("lang"))
     return plan_mix(docs, rated.withColumn("domain", domain), DOMAIN_WEIGHTS, other_weight=1.0)
 
 
 def mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's domain posteriors, its fitted rate and how many copies of it the training mix holds."""
-    labels = read_corpus_table(spark, tables_dir, "labels")
-    return plan_training_mix(read_documents(spark, tables_dir), labels).drop("row_key")
+    docs, labels = (read_corpus_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    return plan_training_mix(docs, labels).drop("row_key")
 
 
 def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
