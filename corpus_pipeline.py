@@ -38,7 +38,6 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out the domains that are over their weight and repeat documents of those under it."""
-    docs = on_all_cores(docs)
     return apply_mix(docs, plan_training_mix(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
