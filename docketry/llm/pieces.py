@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.arrays import MEGABYTE, list_lengths, lists, owners_of, text_chunks
+from docketry.llm.arrays import list_lengths, lists, owners_of, text_chunks
 from docketry.llm.frames import Batches, doc_id, text_or_empty
 from docketry.llm.lattice import GumbelSearch
 from docketry.llm.piece_vocabulary import PieceMatcher, PieceVocabulary
@@ -35,7 +35,7 @@ def sample_segmentations(
 
     def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
         matcher = None
-        for chunk in text_chunks(batches, 2 * MEGABYTE):
+        for chunk in text_chunks(batches):
             matcher = matcher or PieceMatcher(vocabulary)
             yield from encode_chunk(chunk, matcher)
 
