@@ -57,7 +57,9 @@ def test_every_template_is_recognised_as_a_header_anywhere_in_a_file(spark):
     assert found.where("own_license = path").count() == len(TEMPLATES)
 
 
-def test_files_take_their_own_licence_or_that_of_the_nearest_folder(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_files_take_their_own_licence_or_that_of_the_nearest_folder(spark, settings, broadcast_limit):
+    settings("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     notice = f"Copyright (c) 2001 Example Ltd.\nAll rights reserved.\n\n{full_text('BSD-3-Clause')}"
     tree = {
         "LICENSE": (f"Copyright 2020 Example Ltd.\n\n{full_text('MIT')}", "MIT", "LICENSE"),
