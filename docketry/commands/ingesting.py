@@ -82,6 +82,8 @@ def release(
     years: Years = LATEST,
     prefix: str = "",
     mount: str | None = None,
+    replace: bool = False,
 ) -> DataFrame:
     """Ingest, profile, publish and load again; fail if the published rows differ from the written ones."""
-    return releasing.release(open_files(spark, files, chosen(years)), output, Bucket(bucket, prefix, mount))
+    source = open_files(spark, files, chosen(years))
+    return releasing.release(source, output, Bucket(bucket, prefix, mount), replace=replace)

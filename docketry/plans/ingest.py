@@ -153,7 +153,8 @@ def _write_and_account(
     else:
         log.warning("found no JSON files, so nothing is written")
 
-    stored = dict(datasets.read(years).groupBy("data_year").count().collect())
+    rewritten = [tally.data_year for tally in tallies if tally.kept]
+    stored = dict(datasets.read(rewritten).groupBy("data_year").count().collect())
     summary = [
         (year, scanned, good, scanned - good, stored.get(year, 0), good - stored.get(year, 0))
         for year, scanned, good, _ in sorted(tallies)

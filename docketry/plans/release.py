@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from docketry.errors import CheckFailed
 from docketry.plans.ingest import IngestRules, ingest
-from docketry.plans.publish import publish
+from docketry.plans.publish import publish, republish
 from docketry.reporting import log
 from docketry.schema import ACCEPTED, REJECTED
 from docketry.sources.bucket import Bucket
@@ -34,22 +34,26 @@ def _profile_years(records: DataFrame) -> dict[str, list[int]]:
     return {year: figures for year, *figures in per_year.collect()}
 
 
-def release(files: DataFrame, output: str, bucket: Bucket, rules: IngestRules = IngestRules()) -> DataFrame:
+def release(
+    files: DataFrame, output: str, bucket: Bucket, rules: IngestRules = IngestRules(), replace: bool = False
+) -> DataFrame:
     """Ingest into `output`, profile, publish to `bucket` and profile the published copy.
 
-    A stage that fails raises, so the next one never starts. The run also fails if the bucket holds one of
-    the years already, or if the two profiles differ in any figure. Returns the figures of each year that has records.
+    A stage that fails raises, so the next one never starts. The run also fails if the two profiles differ in any
+    figure, or if one of the years is there already and isn't to be replaced. Returns the figures of each year that has
+    records.
     """
     spark = files.sparkSession
-    scanned = ingest(files, output, rules)
+    scanned = ingest(files, output, rules, replace=replace)
     datasets = Datasets(spark, output)
     written = _profile_years(datasets.read(scanned))
     log.info("profiled %d rows", sum(figures[0] for figures in written.values()))
 
     copies = Datasets(spark, bucket.folder)
-    copies.require_new(scanned)
+    if not replace:
+        copies.require_new(scanned)
     if scanned:
-        publish(list_files(spark, output, map(datasets.folder_name, scanned)), bucket)
+        (republish if replace else publish)(list_files(spark, output, map(datasets.folder_name, scanned)), bucket)
     published = _profile_years(copies.read(scanned))
     differing = sorted(year for year in scanned if written.get(year) != published.get(year))
     if differing:

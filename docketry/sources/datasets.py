@@ -102,8 +102,9 @@ class Datasets:
     ) -> None:
         """Write the datasets of `values` in one job whose tasks upload each part once, under its final name.
 
-        A dataset is committed when its `_SUCCESS` file appears. Before that, the parts of task attempts that failed or
-        ran twice are removed. After a stopped run, write again with `replace`.
+        A new dataset is committed when its `_SUCCESS` file appears. Before that, the parts of task attempts that failed
+        or ran twice are removed. The parts of a replaced dataset leave once the new ones are complete, so it shouldn't
+        be read meanwhile. After a stopped run, write again with `replace`.
         """
         values, before, prefix = sorted(set(values)), set(self.values()), f"part-{uuid4().hex[:16]}"
         self._require_writable(values, replace)
@@ -120,16 +121,23 @@ class Datasets:
         uploaded = dealt.mapInArrow(upload, "value STRING, name STRING").collect()
         names, filled = {part.name for part in uploaded}, {part.value for part in uploaded}
         for folder in map(self.folder, sorted(filled)):
-            surplus = [name for name in folder.matches("part-*.parquet") if name not in names]
-            for name in (name for name in surplus if name.startswith(prefix)):
-                folder.store.delete((folder / name).path, False)
-            if earlier := [name for name in surplus if not name.startswith(prefix)]:
-                keep = self._keep_for(folder).make_folder()
-                for name in earlier:
-                    (folder / name).rename_to(keep / name)
-            (folder / "_SUCCESS").touch()
+            self._commit_parts(folder, names, prefix)
         self._write_empty(rows, set(values) - before - filled)
 
+    def _commit_parts(self, folder: Location, names: set[str], own_prefix: str) -> None:
+        """Leave only the parts `names`. Others of this run are removed, and those of earlier runs are kept aside."""
+        earlier = []
+        for name in set(folder.matches("part-*.parquet")) - names:
+            if name.startswith(own_prefix):
+                folder.store.delete((folder / name).path, False)
+            else:
+                earlier.append(name)
+        if earlier:
+            keep = self._keep_for(folder).make_folder()
+            for name in earlier:
+                (folder / name).rename_to(keep / name)
+        (folder / "_SUCCESS").touch()
+
     def _dealt(self, rows: DataFrame, values: Sequence[str], single_file: bool) -> DataFrame:
         if not single_file:
             return rows.hint("rebalance", self.column)

@@ -8,6 +8,7 @@ import pytest
 
 from docketry.errors import CheckFailed, OutputExists
 from docketry.plans import ingest, publish, rightsize
+from docketry.plans.release import release
 from docketry.queries.ingest import commit_to_object_store
 from docketry.queries.publishing import rightsize_dataset
 from docketry.sources import datasets
@@ -61,6 +62,19 @@ def test_a_rerun_replaces_only_the_years_that_have_new_records(spark, tmp_path,
     assert old_part in contents(tmp_path / "_replaced").values()
 
 
+def test_a_rerun_does_not_count_the_rows_that_it_leaves_as_written(spark, tmp_path):
+    ingest.ingest_with_summary(files_frame(spark, {"2018/a.json": document()}), str(tmp_path))
+    summary = ingest.ingest_with_summary(files_frame(spark, {"2018/a.json": b""}), str(tmp_path), replace=True)
+    assert tuple(summary.first()) == ("2018", 1, 0, 1, 0, 0)
+
+
+def test_a_release_can_replace_an_earlier_one(spark, tmp_path):
+    bucket = Bucket("records.example", mount=str(tmp_path / "bucket"))
+    for number in ("old", "new"):
+        release(files_frame(spark, {"2018/a.json": document(number)}), str(tmp_path / "out"), bucket, replace=True)
+    assert [row["application_number"] for row in all_records(tmp_path / "bucket")] == ["new"]
+
+
 def test_a_dataset_of_another_writer_is_not_replaced(spark, tmp_path):
     theirs = {"2018.parquet/part-0.parquet": b"theirs"}
     with pytest.raises(OutputExists, match="something else"):
@@ -153,4 +167,4 @@ def test_resizing_changes_nothing_if_rows_go_missing(spark, tmp_path, monkeypatc
     monkeypatch.setattr(rightsize, "_rewritten", lambda *arguments: rewritten(*arguments).limit(1))
     with pytest.raises(CheckFailed):
         rightsize.rightsize(spark, write_tree(tmp_path, EXPORTS), target_bytes=TARGET)
-    assert {path: content for path, content in contents(tmp_path).items() if path[0] != "_"} == EXPORTS
+    assert {path: content for path, content in contents(tmp_path).items() if "/skipped/" not in path} == EXPORTS

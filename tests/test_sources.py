@@ -37,6 +37,12 @@ ODD_TREE = {
 }
 
 
+@pytest.fixture(params=[1, tree.SMALL_TREE_ENTRIES], ids=["by executors", "at once"])
+def either_walk(request, monkeypatch):
+    monkeypatch.setattr(tree, "SMALL_TREE_ENTRIES", request.param)
+
+
+@pytest.mark.usefixtures("either_walk")
 def test_a_tree_is_read_with_hidden_empty_and_oddly_named_files(spark, tmp_path):
     root = write_tree(tmp_path / "a [b] %20", ODD_TREE | {"2018/e.JSON": b"", "2018/set.json/f.txt": b""})
     assert {row.file_path: row.file_bytes for row in with_bytes(list_years(spark, root)).collect()} == ODD_TREE
@@ -49,6 +55,7 @@ def test_only_the_chosen_years_of_a_tree_are_read(spark, tmp_path, caplog):
         list_years(spark, str(tmp_path / "nowhere"))
 
 
+@pytest.mark.usefixtures("either_walk")
 def test_a_dangling_link_is_unreadable_and_a_link_to_a_folder_is_not_followed(spark, tmp_path):
     root = write_tree(tmp_path, {"2018/a.json": b"1"})
     os.symlink("nowhere", tmp_path / "2018/dangling.json")
@@ -64,6 +71,7 @@ def test_an_ingest_opens_each_file_once_and_a_plan_on_paths_opens_none(spark, tm
     assert "ArrowEvalPython" not in plan_of(with_bytes(files).select("file_path"))
 
 
+@pytest.mark.usefixtures("either_walk")
 def test_tasks_are_sized_by_bytes_and_by_the_cost_of_opening_files(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     root = write_tree(tmp_path, {f"2018/{n}.json": bytes(tree.OPEN_COST_BYTES) for n in range(15 * cores)})
