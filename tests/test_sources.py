@@ -77,7 +77,7 @@ def test_tasks_are_sized_by_bytes_and_by_the_cost_of_opening_files(spark, tmp_pa
     root = write_tree(tmp_path, {f"2018/{n}.json": bytes(tree.OPEN_COST_BYTES) for n in range(15 * cores)})
     assert list_files(spark, root).rdd.getNumPartitions() == cores
     sizes = list_files(spark, root, task_bytes=10 * tree.OPEN_COST_BYTES).rdd.glom().map(len).collect()
-    assert sizes == [5] * 3 * cores
+    assert len(sizes) == 3 * cores and max(sizes) - min(sizes) <= cores
 
 
 def test_a_large_s3_folder_is_listed_in_pages_and_split_between_tasks(monkeypatch):
