@@ -63,6 +63,11 @@ def chosen_documents(docs: DataFrame, choices: DataFrame, copies: Column) -> Dat
     return single.join(wanted, key).withColumn(count, F.explode(F.sequence(F.lit(1), count))).select(*columns)
 
 
+def drawn_within(draw: Column, share: float) -> Column:
+    """Whether a 64-bit hash is among the smallest `share` of all."""
+    return draw / 2.0**64 + 0.5 <= share
+
+
 def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     """The `size` rows with the smallest hash of `keys`: the same ones on every run, however rows are partitioned.
 
@@ -70,7 +75,7 @@ def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     """
     draw = F.xxhash64(F.lit("sample"), *keys)
     share = (1.2 * size + 100) / max(rows.count(), 1)
-    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, *keys).limit(size)
+    return rows.where(drawn_within(draw, share)).orderBy(draw, *keys).limit(size)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_labels: int) -> DataFrame:

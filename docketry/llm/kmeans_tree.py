@@ -1,11 +1,16 @@
 """A hierarchical k-means tree with best-bin-first traversal (Muja and Lowe, 2009)."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from heapq import heappop, heappush
 from math import ceil
 
 import numpy as np
+import pyarrow as pa
+
+from docketry.llm.arrays import lists
+
+TREE_SCHEMA = "centres ARRAY<DOUBLE>, first_children ARRAY<BIGINT>, child_counts ARRAY<BIGINT>"
 
 _LLOYD_STEPS = 12
 
@@ -48,6 +53,28 @@ class KMeansTree:
             children.append(range(first, len(members)))
         return cls(np.array(centres), children)
 
+    def as_row(self) -> pa.Table:
+        """The whole tree as one row of TREE_SCHEMA."""
+        firsts, counts = np.array([(children.start, len(children)) for children in self.children]).T
+        columns = {"centres": self.centres.ravel(), "first_children": firsts, "child_counts": counts}
+        return pa.table({name: lists(values, np.array([len(values)])) for name, values in columns.items()})
+
+    @classmethod
+    def from_rows(cls, rows: pa.Table) -> Iterator["KMeansTree"]:
+        for row in zip(rows["centres"], rows["first_children"], rows["child_counts"]):
+            centres, firsts, counts = (cell.values.to_numpy() for cell in row)
+            yield cls(centres.reshape(len(firsts), -1), list(map(range, firsts, firsts + counts)))
+
+    def grafted(self, subtrees: Iterable[tuple[int, "KMeansTree"]]) -> "KMeansTree":
+        """This tree with some leaves replaced by trees of their own. Its nodes keep their numbers."""
+        centres, children = [self.centres], list(self.children)
+        for leaf, subtree in subtrees:
+            shift = len(children) - 1
+            children[leaf], *below = (range(own.start + shift, own.stop + shift) for own in subtree.children)
+            children.extend(below)
+            centres.append(subtree.centres[1:])
+        return KMeansTree(np.vstack(centres), children)
+
     def leaves_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each point reaches by always taking the closest child."""
         leaves, pending = np.zeros(len(points), np.int64), [(0, np.arange(len(points)))]

@@ -1,12 +1,13 @@
 """Approximate nearest neighbours by Euclidean distance, at a recall that is measured and not assumed.
 
-The tree is small and travels to the tasks. The vectors stay distributed by leaf, and queries are sent to the leaves
-that they visit. Frames have an integer `vec_id` and an array `embedding`.
+The tree has a bounded size and travels to the tasks. The vectors stay distributed by leaf, and queries are sent to the
+leaves that they visit. Frames have an integer `vec_id` and an array `embedding`.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from math import ceil
 
 import numpy as np
@@ -14,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.arrays import runs, smallest_per_group
-from docketry.llm.frames import Batches, bounded_sample
-from docketry.llm.kmeans_tree import KMeansTree
+from docketry.llm.arrays import MEGABYTE, runs, smallest_per_group
+from docketry.llm.frames import Batches, bounded_sample, drawn_within
+from docketry.llm.kmeans_tree import TREE_SCHEMA, KMeansTree
 from docketry.operators.dedup import first_rows
 from docketry.reporting import log
 from docketry.scratch import materialize
@@ -46,6 +47,26 @@ def _collected(rows: DataFrame) -> pa.RecordBatch | None:
     return next(filter(len, rows.toArrow().combine_chunks().to_batches()), None)
 
 
+def _placed(vectors: DataFrame, tree: KMeansTree) -> DataFrame:
+    def place(batches: Batches) -> Iterator[pa.RecordBatch]:
+        return (batch.append_column("leaf", tree.leaves_of(_matrix(batch))) for batch in filter(len, batches))
+
+    return vectors.mapInArrow(place, f"{vectors.schema.toDDL()}, leaf BIGINT")
+
+
+def _deepened(tree: KMeansTree, sample: DataFrame, branching: int, task_rows: int) -> KMeansTree:
+    """Give each leaf a subtree, which a task fits on up to `task_rows` of the sampled vectors that fall into it."""
+
+    def fit_subtree(members: pa.Table) -> pa.Table:
+        (rows,) = members.sort_by("rank").combine_chunks().to_batches()
+        subtree = KMeansTree.fit(_matrix(rows), _MIN_LEAF_SAMPLES, branching)
+        return subtree.as_row().append_column("leaf", members["leaf"][:1])
+
+    members = first_rows(_placed(sample, tree), ["leaf"], [F.xxhash64("vec_id")], task_rows, "rank")
+    fitted = members.groupBy("leaf").applyInArrow(fit_subtree, f"{TREE_SCHEMA}, leaf BIGINT").toArrow().sort_by("leaf")
+    return tree.grafted(zip(fitted["leaf"].to_pylist(), KMeansTree.from_rows(fitted)))
+
+
 def _nearest(queries: pa.RecordBatch, candidates: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
     """Hits that include each query's k nearest candidates.
 
@@ -119,6 +140,13 @@ def _plan_visits(
             yield block.append_column("leaves", pa.array([list(leaves_for(query)) for query in _matrix(block)]))
 
 
+def _visits_needed(tree: KMeansTree, query: np.ndarray, leaves: list[int]) -> list[int]:
+    """At which visit a query reaches each of some leaves."""
+    reached = ((leaf, visit) for visit, leaf in enumerate(tree.best_bins(query), start=1) if leaf in leaves)
+    visit_of = dict(islice(reached, len(set(leaves))))
+    return [visit_of[leaf] for leaf in leaves]
+
+
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
     return first_rows(hits, ["query_id"], ["score", "vec_id"], k, "rank")
 
@@ -133,9 +161,18 @@ class NeighbourIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, leaf_size: int = 512, branching: int = 16, sample_size: int = 32_768
+        cls,
+        vectors: DataFrame,
+        leaf_size: int = 512,
+        branching: int = 16,
+        sample_size: int = 32_768,
+        deep_sample_bytes: int = 256 * MEGABYTE,
     ) -> "NeighbourIndex":
-        """Fit the tree on at most `sample_size` vectors, chosen by a hash of their id, and index every vector.
+        """Fit the tree on samples, chosen by a hash of the id, and index every vector.
+
+        The top of the tree is fitted on at most `sample_size` vectors. If those are too few to get leaves down to
+        `leaf_size`, tasks fit the levels below on a second sample of up to about `deep_sample_bytes`. A tree has fewer
+        than two centres per sampled vector, which bounds its size.
 
         Vectors that are null, empty or zero, hold a null or non-finite component, lack an id or don't have the
         commonest length take no part, here or as queries. A repeated id counts once, with its least vector.
@@ -146,14 +183,26 @@ class NeighbourIndex:
         usable = usable.where(F.size("embedding") == dimension)
         sample = _collected(bounded_sample(usable, sample_size, "vec_id"))
         points = _matrix(sample) if sample else np.zeros((1, dimension))
-        tree = KMeansTree.fit(points, max(leaf_size * len(points) / max(row_count, 1), _MIN_LEAF_SAMPLES), branching)
+        leaf_samples = leaf_size * len(points) / max(row_count, 1)
+        tree = KMeansTree.fit(points, max(leaf_samples, _MIN_LEAF_SAMPLES), branching)
+        deep_rows = min(row_count * _MIN_LEAF_SAMPLES / leaf_size, deep_sample_bytes / points[0].nbytes, row_count)
+        if deep_rows > len(points):
+            drawn = drawn_within(F.xxhash64(F.lit("deep"), "vec_id"), deep_rows / row_count)
+            tree = _deepened(tree, usable.where(drawn), branching, sample_size)
+        return cls._over(tree, materialize(_placed(usable, tree), "index"))
 
-        def place(batches: Batches) -> Iterator[pa.RecordBatch]:
-            return (batch.append_column("leaf", tree.leaves_of(_matrix(batch))) for batch in filter(len, batches))
-
-        entries = materialize(usable.mapInArrow(place, f"{usable.schema.toDDL()}, leaf BIGINT"), "index")
+    @classmethod
+    def _over(cls, tree: KMeansTree, entries: DataFrame) -> "NeighbourIndex":
         return cls(tree, entries, dict(entries.groupBy("leaf").count().collect()))
 
+    def findable(self, k: int) -> "NeighbourIndex":
+        """The part of the index that a search for k neighbours can return.
+
+        Equal vectors tie, so only their k + 1 smallest ids matter, one of which may be the query's own.
+        """
+        firsts = first_rows(self.entries, ["embedding"], ["vec_id"], k + 1, "copy_no").drop("copy_no")
+        return self._over(self.tree, materialize(firsts, "findable"))
+
     def _queries(self, queries: DataFrame) -> DataFrame:
         return _usable(queries).where(F.size("embedding") == self.tree.centres.shape[1])
 
@@ -172,8 +221,7 @@ class NeighbourIndex:
         truth = _ranked(self.entries.mapInArrow(brute_force, _HITS), k).groupBy("query_id").agg(F.collect_list("leaf"))
         true_leaves, needed = dict(truth.collect()), []
         for query_id, query in zip(sample["vec_id"].to_pylist(), _matrix(sample)):
-            visit_of = {leaf: visit for visit, leaf in enumerate(self.tree.best_bins(query), start=1)}
-            needed.extend(visit_of[leaf] for leaf in true_leaves.get(query_id, []))
+            needed.extend(_visits_needed(self.tree, query, true_leaves.get(query_id, [])))
         visits, needed = 1, np.array(needed or [1])
         while (recall := float(np.mean(needed <= visits))) < min(target_recall, 1):
             visits = ceil(visits * _WIDENING)
@@ -186,13 +234,16 @@ class NeighbourIndex:
         """query_id, rank from 1, vec_id and `score`, the exact distance, for the k nearest found of each query.
 
         A query never finds its own id, and ties go to the smaller id. It visits more leaves than calibrated if those
-        hold fewer than k others. A leaf is dealt into cells of about `cell_rows`, so no task holds more than that,
-        however many vectors are equal.
+        hold fewer than k others. A leaf is dealt into cells of about `cell_rows`, so no task holds more than that. If
+        a leaf is that crowded, copies that cannot be found are left out first, which changes no result.
         """
-        visits, _ = self.calibrate(queries, k, target_recall)
-        asking = self._queries(queries)
+        index = self.findable(k) if max(self.leaf_sizes.values(), default=0) > cell_rows else self
+        visits, _ = index.calibrate(queries, k, target_recall)
+        return index._visit(self._queries(queries), visits, k, cell_rows)
+
+    def _visit(self, asking: DataFrame, visits: int, k: int, cell_rows: int) -> DataFrame:
         cell_counts = [(leaf, ceil(size / cell_rows)) for leaf, size in self.leaf_sizes.items()]
-        cells = F.broadcast(small_frame(queries.sparkSession, cell_counts, "leaf BIGINT, cells BIGINT"))
+        cells = F.broadcast(small_frame(asking.sparkSession, cell_counts, "leaf BIGINT, cells BIGINT"))
         plan = partial(_plan_visits, tree=self.tree, leaf_sizes=self.leaf_sizes, visits=visits, k=k)
         probes = (
             asking.mapInArrow(plan, f"{asking.schema.toDDL()}, leaves ARRAY<BIGINT>")
