@@ -63,7 +63,8 @@ class DigestIndex:
         self.unseen(groups.select("digest", "first.doc_id")).write.insertInto(self.table)
 
         keepers = groups.join(self.entries().hint("merge"), "digest")
-        kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("row_key") == F.col("first.row_key"))
+        # A text's holder is the first of its group, unless an earlier call kept it ahead of a smaller id.
+        kept = F.expr("doc_id <=> keep_id AND (row_key = first.row_key OR NOT keep_id <=> first.doc_id)")
         judged = salted_join(rows, keepers, ["digest"], "inner")
         return judged.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest", "row_key")
 
