@@ -4,7 +4,8 @@ import argparse
 import inspect
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import SparkSession
@@ -17,12 +18,18 @@ from docketry.scratch import discard_scratch
 from docketry.session import build_session, prepare
 from docketry.sources.parquet import write_parquet
 
-COMMANDS = [
-    function
-    for module in (ingesting, files, datasets, publishing, tables, streams)
-    for function in vars(module).values()
-    if inspect.isfunction(function) and function.__module__ == module.__name__
-]
+
+def commands_in(*modules: ModuleType) -> list[Callable]:
+    """The public functions that the modules define."""
+    return [
+        function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    ]
+
+
+COMMANDS = commands_in(ingesting, files, datasets, publishing, tables, streams)
 
 
 def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -41,10 +48,14 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="docketry", description="Patent applications from JSON to Parquet.")
+def build_parser(
+    commands: Sequence[Callable] = COMMANDS,
+    program: str = "docketry",
+    description: str = "Patent applications from JSON to Parquet.",
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=description)
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    for command in COMMANDS:
+    for command in commands:
         text = inspect.getdoc(command)
         sub = subparsers.add_parser(command.__name__.replace("_", "-"), help=text.splitlines()[0], description=text)
         signature = inspect.signature(command)
@@ -75,8 +86,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> int:
+    arguments = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session()
