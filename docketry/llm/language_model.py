@@ -30,6 +30,7 @@ from docketry.llm.arrays import (
 )
 from docketry.llm.frames import Batches, doc_id, sum_over_tasks, text_or_empty
 from docketry.llm.gru import Gru
+from docketry.operators.joins import salted_join
 from docketry.scratch import materialize
 
 # No word is empty, so the empty string can stand for the end of a document.
@@ -163,10 +164,9 @@ class LanguageModel:
         measure = partial(_partial_scores, lexicon=self.lexicon, network=self.network, parameters=self.parameters)
         rows = docs.select(doc_id(), text_or_empty()).mapInArrow(measure, _PARTIAL_SCORES)
         rows = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()), "scores")
-        # The frequent words were settled in the tasks, which keeps them from becoming hot keys of this join.
+        # The tasks settled the frequent words. One that is too long to list, or was rare in training, can still be hot.
         rare = (
-            rows.select("row_no", F.explode("unlisted").alias("word"))
-            .join(self.counts, "word")
+            salted_join(rows.select("row_no", F.explode("unlisted").alias("word")), self.counts, ["word"], "inner")
             .groupBy("row_no")
             .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("uses") + 1)).alias("rare_counts"))
         )
