@@ -71,3 +71,12 @@ class DigestIndex:
     def new_documents(self, docs: DataFrame) -> DataFrame:
         """Add `docs` and return the rows that stay, with all their columns."""
         return chosen_documents(docs, self.add(docs), F.col("kept").cast("int"))
+
+    def compacted(self, folder: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy in a new folder with one sorted file per bucket, where every `add` has left one. This index stays."""
+        Location(self.spark, folder).require_new()
+        copy = DigestIndex(self.spark, folder, buckets or self.buckets)
+        # Spark would skip a repartition by digest as needless, and then read file by file after all.
+        bucket = F.pmod(F.hash("digest"), copy.buckets)
+        self.entries().repartitionById(copy.buckets, bucket).write.insertInto(copy.table)
+        return copy
