@@ -4,6 +4,8 @@ Each stage takes (spark, docs, sf_dir). All but the last return rows of `docs` w
 those are called, and every stage gives no rows for no rows.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.llm.exact_dedup import DigestIndex
@@ -13,7 +15,9 @@ from docketry.llm.piece_vocabulary import PieceVocabulary
 from docketry.llm.pieces import sample_segmentations
 from docketry.llm.queries import plan_training_mix, read_corpus_table
 from docketry.llm.simhash import drop_near_duplicates
-from docketry.scratch import materialize, scratch_folder
+from docketry.reporting import log
+from docketry.scratch import scratch_folder, temporary_scratch
+from docketry.sources.filesystem import Location
 from docketry.sources.frames import on_all_cores
 
 
@@ -55,9 +59,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in `sf_dir`. Each result is written as Parquet to shared storage and reread."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the documents in `sf_dir`. Each result is written as Parquet below `output` and reread.
+
+    `output` defaults to a new scratch folder on shared storage. A stage is finished once the file `<stage>.done` names
+    its table, and a run on the same `output` carries on after the last finished one; so use one folder per corpus. A
+    stage's working tables are removed when it ends.
+    """
+    root = Location(spark, output or scratch_folder(spark, "pipeline"))
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        mark = root / f"{name}.done"
+        if not mark.exists():
+            table = f"{name}-{uuid4().hex[:12]}"
+            with temporary_scratch(spark):
+                stage(spark, docs, sf_dir).write.parquet((root / table).address)
+            mark.create_text(table)
+            log.info("finished the stage %s in %s", name, root / table)
+        docs = spark.read.parquet((root / mark.read_text()).pattern)
     return docs
