@@ -43,6 +43,18 @@ def test_the_whole_run_gives_pieces_of_distinct_documents(spark, vocabulary, dat
     assert len({text for _, text in found}) == len(found)
 
 
+def test_a_stopped_run_carries_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def run_with(*conditions):
+        stages = [(f"step{n}", lambda _, docs, __, own=own: docs.where(own)) for n, own in enumerate(conditions)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, folder, str(tmp_path / "output"))
+
+    folder, failing = write_tables(documents(spark, enumerate("abc")), tmp_path), "raise_error(text) IS NULL"
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        run_with("doc_id > 0", failing)
+    assert column(run_with(failing, "doc_id < 2"), "text") == ["b"]
+
+
 @pytest.mark.usefixtures("vocabulary")
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(documents(spark, []), tmp_path)).collect() == []
