@@ -1,7 +1,6 @@
 """NumPy views of Arrow batches, for the work that tasks do on many texts at once."""
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -66,7 +65,7 @@ def slices_up_to(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def lockstep(lengths: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]]]:
+def lockstep(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Arrange sequences for a recurrence that advances in all of them at once.
 
     Returns the elements' indices step by step, and the bounds of each step in that order. Longer sequences come
@@ -74,7 +73,8 @@ def lockstep(lengths: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]]]:
     """
     starts = offsets_of(lengths)[np.argsort(-lengths, kind="stable")]
     widths = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    return starts[ranges(0, widths)] + owners_of(widths), list(pairwise(offsets_of(widths).tolist()))
+    bounds = offsets_of(widths)
+    return starts[ranges(0, widths)] + owners_of(widths), np.column_stack([bounds[:-1], bounds[1:]])
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = MEGABYTE) -> Iterator[pa.RecordBatch]:

@@ -184,7 +184,7 @@ class Gru:
             first, last = steps[window.start][0], steps[window.stop - 1][1]
             drives = weights.input_gates @ weights.embeddings.take(inputs[first:last], axis=0).T + weights.gate_biases
             states = []
-            for start, stop in steps[window]:
+            for start, stop in steps[window].tolist():
                 drive = drives[:, start - first : stop - first]
                 state, _ = _advance(weights.state_gates, drive, state[:, : stop - start])
                 states.append(state)

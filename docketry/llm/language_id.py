@@ -7,7 +7,6 @@ Viterbi then finds the best label for every word, at a price for each change of
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,19 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.arrays import (
-    GOLDEN,
-    MEGABYTE,
-    lists,
-    lockstep,
-    owners_of,
-    raw_bytes,
-    runs,
-    split_words,
-    text_chunks,
-)
+from docketry.llm.arrays import GOLDEN, MEGABYTE, lists, owners_of, raw_bytes, runs, split_words, text_chunks
 from docketry.llm.frames import Batches, doc_id, sum_over_tasks, text_or_empty
 from docketry.llm.scripts import NO_LETTER, SCRIPT_COUNT, script_table
+from docketry.llm.viterbi import viterbi
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
@@ -63,26 +53,6 @@ class _Spellings:
                 within &= last != ord(" ")
 
 
-def viterbi(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
-    """The labels with the best sum of `scores[label, word]` less `penalty` per change, for many sequences at once."""
-    order, steps = lockstep(lengths)
-    behind = scores.take(order, axis=1)
-    before = np.zeros((len(scores), len(lengths)), scores.dtype)
-    for start, stop in steps:
-        now = behind[:, start:stop]
-        now += np.maximum(before[:, : stop - start], -penalty)
-        now -= now.max(axis=0)
-        before = now
-
-    labels, stays, places = behind.argmax(axis=0), behind >= -penalty, np.arange(len(order))
-    for (next_start, next_stop), (start, _) in pairwise(reversed(steps)):
-        following, here = labels[next_start:next_stop], slice(start, start + next_stop - next_start)
-        np.copyto(labels[here], following, where=stays[following, places[here]])
-    in_text_order = np.empty_like(labels)
-    in_text_order[order] = labels
-    return in_text_order
-
-
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """Per language, the log-probabilities of hashed n-grams and the scripts that it is written in."""

@@ -92,7 +92,7 @@ class RunLengthIndex:
         pointers, is_fresh = np.full(len(self._text), NO_MATCH), np.ones(len(self._text), bool)
         rows = np.argsort(-self.lengths, kind="stable")
         places, matches = (self.starts + self.lengths)[rows], (self.starts - 1)[rows]
-        for start, stop in lockstep(self.lengths)[1]:
+        for start, stop in lockstep(self.lengths)[1].tolist():
             rows, places, matches = (values[: stop - start] for values in (rows, places, matches))
             run = self._run_of(rows)
             into_run = rows - self._heads[run]

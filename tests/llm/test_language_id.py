@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 
 from docketry.llm import queries
-from docketry.llm.language_id import train_language_identifier, viterbi
+from docketry.llm.language_id import train_language_identifier
+from docketry.llm.viterbi import viterbi
 from tests import brute_force
 from tests.helpers import column
 from tests.llm.corpus import SYLLABLES, by_id, documents, odd_documents, odd_rows, prose
@@ -30,6 +31,13 @@ def test_viterbi_finds_the_best_of_all_labellings():
         assert worth(labels, own) == pytest.approx(max(worth(path, own) for path in every))
 
 
+@pytest.mark.parametrize("spread", [0, 0.02, 0.3, 3])
+def test_blocks_change_no_label_however_slowly_a_guess_is_forgotten(spread):
+    lengths = np.array([1, 900, 0, 16, 17, 300])
+    scores = np.random.default_rng(2).normal(0, spread, (3, lengths.sum()))
+    assert np.array_equal(viterbi(scores, lengths, 1.5, block_words=16), viterbi(scores, lengths, 1.5, block_words=900))
+
+
 def test_held_out_documents_get_their_language(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     found, source = by_id(queries.document_languages(spark, folder)), brute_force.table(folder, "documents")
