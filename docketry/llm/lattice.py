@@ -31,6 +31,13 @@ END = -1
 
 # Branches this many nats down a path hold less of its hypothesis's mass than a double can tell from none.
 _HORIZON = 40.0
+# Once fewer segments than this go on, such as a long run of one letter, each is quicker on its own than in lockstep.
+_MIN_WIDTH = 8
+_STRETCH = 2048
+
+
+def _spaced(numbers: np.ndarray) -> np.ndarray:
+    return numbers.view(np.uint64) * np.uint64(GOLDEN)
 
 
 def _uniform(seeds: np.ndarray) -> np.ndarray:
@@ -74,36 +81,63 @@ class Lattice:
         self.log_chance = (alpha * vocabulary.log_probabilities).take(self.piece)
         mass_ahead = np.zeros(len(data) + 1)
         from_the_end, steps = lockstep(np.diff(offsets)[::-1])
-        for start, stop in steps:
-            nodes = len(data) - 1 - from_the_end[start:stop]
+        wide = steps[steps[:, 1] - steps[:, 0] >= _MIN_WIDTH]
+        *together, alone = np.split(len(data) - 1 - from_the_end, wide[:, 1])
+        for nodes in together:
             counts = degrees[nodes]
             edges, bounds = ranges(self.first_edge[nodes], counts), offsets_of(counts)[:-1]
             totals = self.log_chance[edges] + mass_ahead[self.target[edges]]
             best = np.maximum.reduceat(totals, bounds)
             mass_ahead[nodes] = best + np.log(np.add.reduceat(np.exp(totals - np.repeat(best, counts)), bounds))
+        for node in alone:
+            edges = slice(self.first_edge[node], self.first_edge[node + 1])
+            mass_ahead[node] = np.logaddexp.reduce(self.log_chance[edges] + mass_ahead[self.target[edges]])
         self.log_chance += mass_ahead[self.target] - np.repeat(mass_ahead[:-1], degrees)
         self._chance = np.exp(self.log_chance)
         self._chance[self.first_edge[1:] - 1] = np.inf
 
+    def _choose(self, nodes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+        """The edge that each node takes under its seed."""
+        edges = self.first_edge[nodes]
+        excess = _uniform(seeds + _spaced(nodes)) - self._chance[edges]
+        further = np.flatnonzero(excess > 0)
+        while len(further):
+            edges[further] += 1
+            excess[further] -= self._chance[edges[further]]
+            further = further[excess[further] > 0]
+        return edges
+
+    def _walk_alone(self, node: int, seed: np.uint64) -> Iterator[int]:
+        """One path, which chooses for a stretch of nodes at once and then follows those choices that it reaches."""
+        while node != END:
+            stretch = range(node, min(node + _STRETCH, len(self.first_edge) - 1))
+            edges = self._choose(np.arange(stretch.start, stretch.stop), seed)
+            moves = list(zip(edges.tolist(), self.target[edges].tolist()))
+            while node in stretch:
+                edge, node = moves[node - stretch.start]
+                yield edge
+
     def walk(self, nodes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Draw a path from each node to the end of its segment. Returns the edges of all paths, and their offsets."""
+        """Draw a path from each node to the end of its segment. Returns the edges of all paths, and their offsets.
+
+        A choice depends only on the seed and on how many bytes the path has come, not on where its segment lies.
+        """
         lengths, steps = np.zeros(len(nodes), np.int64), []
-        walkers = np.arange(len(nodes))
-        while len(going := np.flatnonzero(nodes != END)):
-            walkers, seeds = walkers[going], seeds[going] + np.uint64(GOLDEN)
-            edges = self.first_edge[nodes[going]]
-            excess = _uniform(seeds) - self._chance[edges]
-            further = np.flatnonzero(excess > 0)
-            while len(further):
-                edges[further] += 1
-                excess[further] -= self._chance[edges[further]]
-                further = further[excess[further] > 0]
+        walkers, seeds = np.arange(len(nodes)), seeds - _spaced(nodes - 1)
+        while len(going := np.flatnonzero(nodes != END)) >= _MIN_WIDTH:
+            walkers, seeds = walkers[going], seeds[going]
+            edges = self._choose(nodes[going], seeds)
             steps.append((walkers, edges))
             lengths[walkers], nodes = len(steps), self.target[edges]
+        rests = [np.fromiter(self._walk_alone(int(nodes[place]), seeds[place]), np.int64) for place in going]
+        lengths[walkers[going]] += np.fromiter(map(len, rests), np.int64)
+
         offsets = offsets_of(lengths)
         paths = np.empty(offsets[-1], np.int64)
-        for step, (walkers, edges) in enumerate(steps):
-            paths[offsets[walkers] + step] = edges
+        for step, (movers, edges) in enumerate(steps):
+            paths[offsets[movers] + step] = edges
+        for walker, rest in zip(walkers[going], rests):
+            paths[offsets[walker] + len(steps) : offsets[walker + 1]] = rest
         return paths, offsets
 
     def alternatives(self, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

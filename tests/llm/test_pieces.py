@@ -71,6 +71,16 @@ def test_inclusion_scores_give_unbiased_estimates(search, distribution):
     assert np.mean(estimates) == pytest.approx(sum(len(path) * p for path, p in distribution.items()), rel=0.02)
 
 
+def test_a_long_unbroken_run_draws_the_same_alone_as_in_lockstep(vocabulary):
+    def draws_of_last(texts):
+        seeds = np.full(len(texts), 5, np.uint64)
+        searcher = GumbelSearch(*vocabulary.prepared(pa.array(texts)), seeds, vocabulary, matcher, ALPHA)
+        return [(draw.pieces[-draw.lengths[-1] :].tolist(), draw.log_probabilities[-1]) for draw in searcher.draws(3)]
+
+    matcher, runs = PieceMatcher(vocabulary), ["ab" * (1500 - number) for number in range(12)]
+    assert draws_of_last(runs[-1:]) == [(pieces, pytest.approx(logp)) for pieces, logp in draws_of_last(runs)]
+
+
 def test_the_tokenizer_itself_decodes_every_sample_to_its_document(spark, vocabulary, data_dir):
     folder = str(data_dir / "sf0.001")
     tokenizer = SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_NAME))
