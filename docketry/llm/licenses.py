@@ -69,14 +69,19 @@ def match_passages(
 
 
 def _passages(cues: Sequence[str]) -> Column:
-    """What may state a licence: any line or paragraph with a cue, wherever it is, and all of a licence file."""
+    """What may state a licence: any sentence, line or paragraph with a cue, and all of a licence file."""
 
     def has_cue(text: str) -> str:
         tests = " OR ".join(f"contains(lowered, {literal(cue)})" for cue in cues)
         return f"exists(array(lower({text})), lowered -> {tests})"
 
-    parts = r"concat(split(text, r'\R'), split(text, r'\n[ \t\r]*\n'))"
-    headers = f"if({has_cue('text')}, filter({parts}, part -> {has_cue('part')}), array())"
+    def cued_parts(text: str, separator: str) -> str:
+        return f"filter(split({text}, r'{separator}'), part -> {has_cue('part')})"
+
+    lines, sentences = cued_parts("paragraph", r"\R"), cued_parts("paragraph", r"[.!?]\s+(?![a-z0-9])")
+    paragraphs = cued_parts("text", r"\n[ \t\r]*\n")
+    parts = f"flatten(transform({paragraphs}, paragraph -> concat(array(paragraph), {lines}, {sentences})))"
+    headers = f"if({has_cue('text')}, {parts}, array())"
     return F.expr(f"array_distinct(concat({headers}, if(is_license_file, array(text), array()))) AS passages")
 
 

@@ -57,6 +57,13 @@ def test_every_template_is_recognised_as_a_header_anywhere_in_a_file(spark):
     assert found.where("own_license = path").count() == len(TEMPLATES)
 
 
+def test_a_declaration_is_found_in_the_middle_of_a_long_line(spark):
+    chatter = "The pilot renewed a fishing licence at the harbour office. It rained for a week and nobody sailed. " * 20
+    declared = f"{chatter}Licensed under the Apache License, Version 2.0. {chatter}"
+    found = scanned(spark, [("a", declared), ("b", chatter)])
+    assert {row.path: row.license for row in found.collect()} == {"a": "Apache-2.0", "b": None}
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
 def test_files_take_their_own_licence_or_that_of_the_nearest_folder(spark, settings, broadcast_limit):
     settings("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
