@@ -16,6 +16,8 @@ ROWS_PER_SALT = 10_000
 MAX_SALTS = 4096
 # A key outside the heaviest 10,000 holds under 0.01% of the rows and is joined without a salt.
 MAX_SALTED_KEYS = 10_000
+# Where hot keys are found from a sample, it holds about this many rows for each salt.
+SAMPLED_PER_SALT = 50
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -53,16 +55,25 @@ class Lookup:
 
 
 def salted_join(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str, rows_per_salt: int = ROWS_PER_SALT
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    rows_per_salt: int = ROWS_PER_SALT,
+    row_id: Sequence[str] = (),
 ) -> DataFrame:
     """Shuffle join in which the rows of a hot key, null included, are spread over many tasks.
 
-    One extra pass over the key columns finds the hot keys. Only their facts are repeated, once per salt.
+    One extra pass over the key columns finds the hot keys. Only their facts are repeated, once per salt. Given
+    `row_id`, columns that tell the rows apart, that pass counts only a sample chosen by their hash, which saves a table
+    of all keys where most are rare. Every row is joined either way.
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
+    one_in = max(rows_per_salt // SAMPLED_PER_SALT, 1) if row_id else 1
+    counted = rows.where(F.xxhash64(*row_id) % one_in == 0) if row_id else rows
     hot_keys = (
-        rows.groupBy(key_hash)
-        .count()
+        counted.groupBy(key_hash)
+        .agg((F.count("*") * one_in).alias("count"))
         .where(F.col("count") > rows_per_salt)
         .orderBy(F.desc("count"), "_key_hash")
         .limit(MAX_SALTED_KEYS)

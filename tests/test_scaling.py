@@ -76,6 +76,17 @@ def test_a_salted_join_spreads_hot_and_null_keys(skewed, settings):
     assert max(column(joined.groupBy(F.spark_partition_id()).count(), "count")) < 12_000 / 10
 
 
+def test_hot_keys_found_from_a_sample_are_spread_and_no_row_is_lost(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.adaptive.enabled", "false")
+    settings("spark.sql.shuffle.partitions", "64")
+    rows = spark.range(0, 30_000, numPartitions=4).selectExpr("id", "if(id % 3 = 0, 'hot', string(id)) AS key")
+    facts = rows.groupBy("key").count()
+    joined = salted_join(rows, facts, ["key"], "inner", rows_per_salt=500, row_id=["id"])
+    assert sorted(joined.collect()) == sorted(rows.join(facts, "key").collect())
+    assert max(column(joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows")), "rows")) < 30_000 / 10
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(skewed, settings):
     lookup = Lookup(skewed.groupBy("key").count(), ["key"])
     assert "SortMergeJoin" not in plan_of(lookup.join(skewed))
