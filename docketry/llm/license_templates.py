@@ -3,29 +3,48 @@
 Each licence has its one-line declarations and, where it has one, its title or the paragraph that grants it.
 """
 
+# The conditions of the six Creative Commons licences, and the title of each version.
+_CC_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CC_KINDS = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
+_CC_VERSIONS = {"3.0": "Unported", "4.0": "International"}
+
+
+def _creative_commons_names(kind: str, version: str) -> list[str]:
+    conditions = "-".join(_CC_CONDITIONS[code] for code in kind.split("-"))
+    if version == "3.0":
+        conditions = conditions.replace("NoDerivatives", "NoDerivs")
+    return [f"CC {kind} {version}", f"a Creative Commons {conditions} {version} {_CC_VERSIONS[version]} License"]
+
+
 # The names under which a licence is declared in one line.
 _NAMES = {
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
     "Apache-2.0": ["the Apache License, Version 2.0"],
+    "Artistic-2.0": ["the Artistic License, version 2.0"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-NC-SA-4.0": [
-        "CC BY-NC-SA 4.0",
-        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ],
+    "BSL-1.0": ["the Boost Software License, Version 1.0"],
+    "BUSL-1.1": ["the Business Source License 1.1"],
+    **{
+        f"CC-{kind}-{version}": _creative_commons_names(kind, version) for kind in _CC_KINDS for version in _CC_VERSIONS
+    },
     "CC0-1.0": ["CC0 1.0 Universal"],
+    "CDDL-1.0": ["the Common Development and Distribution License, Version 1.0"],
+    "EPL-1.0": ["the Eclipse Public License, version 1.0"],
+    "EPL-2.0": ["the Eclipse Public License, version 2.0"],
+    "EUPL-1.2": ["the European Union Public Licence, version 1.2"],
+    "GFDL-1.3": ["the GNU Free Documentation License, version 1.3"],
     "GPL-2.0": ["the GNU General Public License, version 2"],
     "GPL-3.0": ["the GNU General Public License, version 3"],
     "ISC": ["the ISC License"],
     "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "MIT": ["the MIT License"],
+    "MPL-1.1": ["the Mozilla Public License, version 1.1"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
+    "SSPL-1.0": ["the Server Side Public License, version 1"],
     "Unlicense": ["the Unlicense"],
+    "Zlib": ["the zlib License"],
 }
 _DECLARATIONS = ("Licensed under {}.", "Released under {}.", "This work is licensed under {}.")
 

@@ -64,6 +64,18 @@ def test_a_declaration_is_found_in_the_middle_of_a_long_line(spark):
     assert {row.path: row.license for row in found.collect()} == {"a": "Apache-2.0", "b": None}
 
 
+def test_licences_with_similar_names_are_told_apart(spark):
+    declared = {
+        "CC-BY-NC-ND-4.0": "Photo licensed under CC BY-NC-ND 4.0",
+        "CC-BY-SA-3.0": "Text is available under the Creative Commons Attribution-ShareAlike 3.0 Unported License",
+        "EPL-2.0": "// Licensed under the Eclipse Public License, Version 2.0",
+        "GFDL-1.3": "This manual is released under the GNU Free Documentation License, Version 1.3",
+        "SSPL-1.0": "# SPDX-License-Identifier: SSPL-1.0",
+    }
+    found = scanned(spark, declared.items()).collect()
+    assert {row.path: row.license for row in found} == {name: name for name in declared}
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
 def test_files_take_their_own_licence_or_that_of_the_nearest_folder(spark, settings, broadcast_limit):
     settings("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
