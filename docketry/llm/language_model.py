@@ -39,13 +39,15 @@ ENDINGS = 1024
 MAX_LISTED_BYTES = 48
 
 _ENDING_BYTES = 3
+# The network is quickest on many texts at once. Their words take far more room than their units, so they come in pieces.
 _CHUNK_BYTES = 6 * MEGABYTE
+_PIECE_BYTES = 3_300_000
 _MAX_STREAMS = 512
 _UPDATES_PER_CHUNK = 48
 _FIRST_SQUARES = 5.0
 
 _PARTIAL_SCORES = (
-    "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, log_counts DOUBLE, log_context DOUBLE, unlisted ARRAY<BINARY>"
+    "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, log_counts DOUBLE, unlisted ARRAY<BINARY>, log_context DOUBLE"
 )
 
 
@@ -122,28 +124,38 @@ def _class_bounds(unit_counts: np.ndarray, classes: int) -> np.ndarray:
     return np.append(runs(np.ceil(classes * shares / shares[-1]))[0], len(unit_counts))
 
 
-def _partial_scores(
-    batches: Batches, lexicon: Lexicon, network: Gru, parameters: np.ndarray
-) -> Iterator[pa.RecordBatch]:
+def _looked_up(chunk: pa.RecordBatch, lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
+    """For each text, what the listed words' counts say of it, its other words, and its units."""
     uses = np.append(lexicon.uses, 0)
-    log_counts, log_unit_counts = np.log10(uses + 1), np.log10(lexicon.unit_counts)
-    for chunk in text_chunks(batches, _CHUNK_BYTES):
-        tokens, lengths = tokenize(chunk["text"])
+    log_counts = np.log10(uses + 1)
+    for piece in text_chunks([chunk], _PIECE_BYTES):
+        tokens, lengths = tokenize(piece["text"])
         units, places, unlisted = lexicon.look_up(tokens)
-        log_units = network.log_probabilities(parameters, units, lengths) / np.log(10)
         per_text = partial(np.add.reduceat, indices=offsets_of(lengths)[:-1])
         yield pa.record_batch(
             {
-                "doc_id": chunk["doc_id"],
+                "doc_id": piece["doc_id"],
                 "n_tokens": lengths,
                 "n_known": per_text(uses[places] > 0, dtype=np.int64),
                 "log_counts": per_text(log_counts[places]),
-                "log_context": per_text(log_units - log_unit_counts[units]),
                 "unlisted": lists(unlisted, per_text(places < 0, dtype=np.int64)),
+                "units": lists(units.astype(np.int32), lengths),
             }
         )
 
 
+def _partial_scores(
+    batches: Batches, lexicon: Lexicon, network: Gru, parameters: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    log_unit_counts = np.log(lexicon.unit_counts)
+    for chunk in text_chunks(batches, _CHUNK_BYTES):
+        texts = pa.concat_batches(list(_looked_up(chunk, lexicon)))
+        units, lengths = texts["units"].flatten().to_numpy(), texts["n_tokens"].to_numpy()
+        log_ratios = network.log_probabilities(parameters, units, lengths) - log_unit_counts[units]
+        log_context = np.add.reduceat(log_ratios, offsets_of(lengths)[:-1]) / np.log(10)
+        yield texts.drop_columns("units").append_column("log_context", log_context)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A trained network with the stored table `counts` of every training word."""
@@ -165,8 +177,9 @@ class LanguageModel:
         rows = docs.select(doc_id(), text_or_empty()).mapInArrow(measure, _PARTIAL_SCORES)
         rows = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()), "scores")
         # The tasks settled the frequent words. One that is too long to list, or was rare in training, can still be hot.
+        unlisted = rows.select("row_no", F.posexplode("unlisted").alias("place", "word"))
         rare = (
-            salted_join(rows.select("row_no", F.explode("unlisted").alias("word")), self.counts, ["word"], "inner")
+            salted_join(unlisted, self.counts, ["word"], "inner", row_id=["row_no", "place"])
             .groupBy("row_no")
             .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("uses") + 1)).alias("rare_counts"))
         )
@@ -208,7 +221,8 @@ def train_language_model(
     def weighted_change(batches: Batches, start: np.ndarray) -> np.ndarray:
         own, seen = start.copy(), 0
         for chunk in text_chunks(batches, _CHUNK_BYTES):
-            units, _, _ = unit_words.look_up(tokenize(chunk["text"])[0])
+            pieces = text_chunks([chunk], _PIECE_BYTES)
+            units = np.concatenate([unit_words.look_up(tokenize(piece["text"])[0])[0] for piece in pieces])
             streams = min(-(-len(units) // (window * _UPDATES_PER_CHUNK)), _MAX_STREAMS)
             network.learn(*own, units, streams, window, learning_rate)
             seen += len(units)
