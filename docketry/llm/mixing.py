@@ -6,7 +6,7 @@ and only a few numbers per domain are ever collected.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from math import log
+from math import inf, log
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,16 +89,17 @@ def fit_rates(
     memberships: DataFrame,
     weights: Sequence[float],
     token_factor: float = 1.0,
-    max_rate: float = 4.0,
+    max_rate: float = inf,
     tolerance: float = 1e-3,
     max_steps: int = 100,
 ) -> DataFrame:
-    """Add to stored memberships a `rate` from 0 to `max_rate`, by projected gradient descent on squared errors.
+    """Add to stored memberships a nonnegative `rate`, by projected gradient descent on squared errors.
 
     The targets split `token_factor` times the corpus's tokens in proportion to `weights`. Errors are divided by their
     domain's size and gradients by their document's, which makes 1 a safe step size. Each step is one aggregation. The
     descent ends when every domain is within `tolerance` of the budget from its target; if the targets are out of reach
-    it ends near the least error, with a warning. Without tokens or domains all rates stay equal.
+    it ends near the least error, with a warning. Without tokens or domains all rates stay equal. Rates have no upper
+    bound unless `max_rate` sets one, which can put the target of a small domain out of reach.
     """
     sizes = expected_tokens(memberships.withColumn("rate", F.lit(1.0)), len(weights))
     rated = memberships.withColumn("rate", F.lit(float(min(token_factor, max_rate))))
@@ -130,7 +131,7 @@ def plan_mix(
     weights: Mapping[str, float],
     other_weight: float = 0.0,
     token_factor: float = 1.0,
-    max_rate: float = 4.0,
+    max_rate: float = inf,
     seed: int = 0,
 ) -> DataFrame:
     """Decide how often each document appears in a mix with the given weights per domain.
@@ -138,7 +139,8 @@ def plan_mix(
     `labelled` has doc_id and domain for some of the documents. A domain without a weight has `other_weight`, and a
     weight without a domain is ignored. Returns per document, which rows equal in id and text count as one of: doc_id,
     row_key, n_tokens, posteriors by domain, rate, and `copies`, the rate rounded up or down by a seeded hash. A null or
-    wordless text has no tokens and is rated like an average document. Without labels nothing is reweighted.
+    wordless text has no tokens and is rated like an average document. Without labels nothing is reweighted. A document
+    is repeated as often as the weights call for, unless `max_rate` limits that.
     """
     if min(*weights.values(), other_weight, token_factor, max_rate) < 0:
         raise ValueError("weights, token_factor and max_rate must not be negative")

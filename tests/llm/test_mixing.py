@@ -63,6 +63,19 @@ def test_targets_out_of_reach_end_on_the_bounds_with_a_warning(spark, caplog):
     assert "misses a target" in caplog.text
 
 
+def test_a_domain_with_a_hundredth_of_the_tokens_reaches_its_target(spark, caplog):
+    rows = small_frame(spark, [(990, [1.0, 0.0]), (10, [0.0, 1.0])], "n_tokens BIGINT, posteriors ARRAY<DOUBLE>")
+    assert expected_tokens(fit_rates(rows, [1, 1]), 2) == pytest.approx([500, 500], abs=1)
+    assert "misses a target" not in caplog.text
+
+
+def test_the_training_mix_gives_a_rare_language_its_full_weight(spark):
+    dice, languages = random.Random(8), ["en"] * 297 + ["ru"] * 3
+    docs = documents(spark, [(n, prose(dice, 40, lang), lang, "web") for n, lang in enumerate(languages)])
+    mixed = apply_mix(docs, queries.plan_training_mix(docs, docs.selectExpr("doc_id", "1 AS quality")))
+    assert mixed.where("lang = 'ru'").count() == pytest.approx(len(languages) / 4, abs=4)
+
+
 def test_the_query_meets_the_production_weights(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     rows = queries.mixing_rates(spark, folder).collect()
