@@ -103,6 +103,3 @@ TEMPLATES = (
     *((spdx, form.format(*details)) for spdx, details in _GNU.items() for form in (_GNU_NOTICE, _GNU_TITLE)),
     *_GRANTS,
 )
-
-# Each template holds one of these, in lower case. Text without any isn't taken for a header.
-CUES = ("licen", "copyright", "rights reserved", "permission", "redistribut", "public domain", "released under")

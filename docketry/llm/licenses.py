@@ -1,16 +1,16 @@
 """Finding the licence of every file in a tree, from its own header or from the nearest licence file above it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.values import literal
 from docketry.llm.frames import doc_id, text_or_empty
-from docketry.llm.license_templates import CUES, TEMPLATES
+from docketry.llm.license_index import Match, TemplateIndex
+from docketry.llm.license_templates import TEMPLATES
 from docketry.operators.joins import Lookup
 from docketry.scratch import materialize
-from docketry.sources.frames import small_frame
 
 # What SPDX calls a licence that is there but could not be told.
 UNRECOGNISED = "NOASSERTION"
@@ -20,15 +20,15 @@ MIN_SIMILARITY = 0.55
 _SEGMENTS = "filter(split(path, '/'), segment -> segment NOT IN ('', '.'))"
 
 
-def _term_weights(texts: DataFrame, key: str) -> DataFrame:
-    """A row for each word, version number and pair of neighbours in each text, with 1 + the log of its count."""
-    spelled = "replace(lower(text), 'licence', 'license')"
-    words = texts.selectExpr(key, rf"regexp_extract_all({spelled}, r'\p{{L}}+|[0-9]+(?:\.[0-9]+)?', 0) AS words")
-    pairs = words.where("size(words) > 0").selectExpr(
-        key, "inline(arrays_zip(words, slice(words, 2, size(words)))) AS (word, next)"
-    )
-    terms = pairs.selectExpr(key, "explode(array(word, word || ' ' || next)) AS term").dropna()
-    return terms.groupBy(key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
+def _on_columns(find: Callable[..., Match | None]) -> Callable[..., Column]:
+    """A method of a TemplateIndex as a function of columns. The index goes to the tasks, so no text is shuffled."""
+
+    @F.arrow_udf("license STRING, similarity DOUBLE, evidence DOUBLE")
+    def matches(*columns: pa.Array) -> pa.Array:
+        found = [find(*(value.as_py() for value in row)) for row in zip(*columns)]
+        return pa.array(found, pa.struct(zip(Match._fields, (pa.string(), pa.float64(), pa.float64()))))
+
+    return matches
 
 
 def match_passages(
@@ -37,52 +37,11 @@ def match_passages(
     """The best template for each `text`, named by a unique `passage`, if their TF-IDF cosine is `min_similarity`.
 
     A term's IDF falls with the number of licences that use it. Returns passage, license, similarity, and `evidence`,
-    which also grows with the template's length. Ties go to the smaller identifier. The templates' postings are
-    broadcast, so a passage meets only templates with which it shares a term.
+    which also grows with the template's length. Ties go to the smaller identifier.
     """
-    numbered = [(number, *template) for number, template in enumerate(templates)]
-    known = small_frame(passages.sparkSession, numbered, "template INT, license STRING, text STRING")
-    license_count = len({name for name, _ in templates})
-
-    def idf(users: Column) -> Column:
-        return 1 + F.log((1 + license_count) / (1 + users))
-
-    users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
-    norm = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template")))
-    weighted = _term_weights(known, "template").join(known.drop("text"), "template").withColumn("idf", idf(users))
-    postings = materialize(weighted.withColumn("weight", F.expr("tf * idf")).withColumn("norm", norm), "postings")
-
-    vectors = (
-        _term_weights(passages.repartition("passage"), "passage")
-        .join(F.broadcast(postings.select("term", "idf").distinct()), "term", "left")
-        .select("passage", "term", (F.col("tf") * F.coalesce("idf", idf(F.lit(0)))).alias("own"))
-        .withColumn("own", F.col("own") / F.sqrt(F.sum(F.col("own") ** 2).over(Window.partitionBy("passage"))))
-    )
-    cosines = (
-        vectors.join(F.broadcast(postings), "term")
-        .groupBy("passage", "template", "license", "norm")
-        .agg(F.expr("round(sum(own * weight / norm), 9) AS similarity"))
-        .where(F.col("similarity") >= min_similarity)
-    )
-    best = F.expr("min(struct(-similarity, license, similarity, similarity * norm AS evidence)) AS best")
-    return cosines.groupBy("passage").agg(best).select("passage", "best.license", "best.similarity", "best.evidence")
-
-
-def _passages(cues: Sequence[str]) -> Column:
-    """What may state a licence: any sentence, line or paragraph with a cue, and all of a licence file."""
-
-    def has_cue(text: str) -> str:
-        tests = " OR ".join(f"contains(lowered, {literal(cue)})" for cue in cues)
-        return f"exists(array(lower({text})), lowered -> {tests})"
-
-    def cued_parts(text: str, separator: str) -> str:
-        return f"filter(split({text}, r'{separator}'), part -> {has_cue('part')})"
-
-    lines, sentences = cued_parts("paragraph", r"\R"), cued_parts("paragraph", r"[.!?]\s+(?![a-z0-9])")
-    paragraphs = cued_parts("text", r"\n[ \t\r]*\n")
-    parts = f"flatten(transform({paragraphs}, paragraph -> concat(array(paragraph), {lines}, {sentences})))"
-    headers = f"if({has_cue('text')}, {parts}, array())"
-    return F.expr(f"array_distinct(concat({headers}, if(is_license_file, array(text), array()))) AS passages")
+    match = _on_columns(TemplateIndex(templates, min_similarity).match)
+    matched = passages.select("passage", text_or_empty()).select("passage", match("text").alias("best"))
+    return matched.select("passage", "best.*").dropna(subset="license")
 
 
 def _nearest_licenses(files: DataFrame) -> Lookup:
@@ -108,7 +67,6 @@ def _nearest_licenses(files: DataFrame) -> Lookup:
 def scan_licenses(
     files: DataFrame,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
-    cues: Sequence[str] = CUES,
     min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
     """Give every row of doc_id, `path` and text its licence.
@@ -126,16 +84,10 @@ def scan_licenses(
             "is_license_file": F.col("path").rlike(LICENSE_FILE_NAME).eqNullSafe(True),
         }
     )
-    cued = located.select("*", _passages(cues), F.monotonically_increasing_id().alias("row_no")).drop("text")
-    cued = materialize(cued, "passages")
-
-    uses = cued.selectExpr("row_no", "explode(passages) AS text").withColumn("passage", F.unhex(F.sha2("text", 256)))
-    distinct = uses.select("passage", "text").distinct()
-    matches = Lookup(match_passages(distinct, templates, min_similarity), ["passage"])
-    strongest = F.expr("min(struct(-evidence, license AS own_license, similarity)) AS strongest")
-    own = matches.join(uses.drop("text"), "inner").groupBy("row_no").agg(strongest)
-    own = own.select("row_no", "strongest.own_license", "strongest.similarity")
-    judged = materialize(cued.drop("passages").join(own, "row_no", "left"), "own-licenses")
+    strongest = _on_columns(TemplateIndex(templates, min_similarity).strongest)
+    own = located.withColumn("own", strongest("text", "is_license_file"))
+    own = own.selectExpr("*", "own.license AS own_license", "own.similarity").drop("text", "own")
+    judged = materialize(own, "own-licenses")
 
     return _nearest_licenses(judged).join(judged).selectExpr(
         "doc_id",

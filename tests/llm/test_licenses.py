@@ -1,5 +1,6 @@
 """The licence scan. The files and their copyright holder are made up."""
 
+import random
 import re
 from collections import Counter
 from itertools import pairwise
@@ -7,8 +8,9 @@ from math import hypot, log
 
 import pytest
 
-from docketry.llm.license_templates import CUES, TEMPLATES
-from docketry.llm.licenses import match_passages, scan_licenses
+from docketry.llm.license_index import TemplateIndex
+from docketry.llm.license_templates import TEMPLATES
+from docketry.llm.licenses import MIN_SIMILARITY, match_passages, scan_licenses
 from docketry.sources.frames import small_frame
 from tests.helpers import column
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
@@ -53,7 +55,6 @@ def test_similarities_agree_with_dense_cosines(spark):
 def test_every_template_is_recognised_as_a_header_anywhere_in_a_file(spark):
     code = "int main() { return 0; }\n" * 40
     found = scanned(spark, [(name, f"{code}\n{commented(text)}\n{code}") for name, text in TEMPLATES])
-    assert all(any(cue in text.lower() for cue in CUES) for _, text in TEMPLATES)
     assert found.where("own_license = path").count() == len(TEMPLATES)
 
 
@@ -64,6 +65,28 @@ def test_a_declaration_is_found_in_the_middle_of_a_long_line(spark):
     assert {row.path: row.license for row in found.collect()} == {"a": "Apache-2.0", "b": None}
 
 
+def test_a_notice_that_only_names_its_licence_overrides_the_folder(spark):
+    notices = {
+        "CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "Creative Commons Attribution-NonCommercial 4.0 International": "CC-BY-NC-4.0",
+        "Distributed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "This work is marked with CC0 1.0 Universal": "CC0-1.0",
+    }
+    files = [("LICENSE", full_text("MIT")), *((notice, f"A walk by the sea\n{notice}") for notice in notices)]
+    assert {row.path: row.license for row in scanned(spark, files).collect()} == {"LICENSE": "MIT", **notices}
+
+
+def test_no_passage_that_reaches_the_threshold_is_skipped():
+    dice, bounded, unbounded = random.Random(3), TemplateIndex(TEMPLATES, MIN_SIMILARITY), TemplateIndex(TEMPLATES, 0)
+    for _, text in TEMPLATES * 5:
+        # Templates damaged on purpose, with words left out and made-up ones put in.
+        words = [word for word in text.split() if dice.random() < 0.9]
+        for _ in range(dice.randrange(6)):
+            words.insert(dice.randint(0, len(words)), dice.choice(["zork", "blib", "quux"]))
+        best = unbounded.match(" ".join(words))
+        assert bounded.match(" ".join(words)) == (best if best and best.similarity >= MIN_SIMILARITY else None)
+
+
 def test_licences_with_similar_names_are_told_apart(spark):
     declared = {
         "CC-BY-NC-ND-4.0": "Photo licensed under CC BY-NC-ND 4.0",
