@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from itertools import chain, pairwise
 from math import hypot, log
 from typing import NamedTuple
@@ -12,6 +12,9 @@ import numpy as np
 _WORD = re.compile(r"[^\W\d_]+|[0-9]+(?:\.[0-9]+)?")
 _PARAGRAPH_END = re.compile(r"\n[ \t\r]*\n")
 _SENTENCE_END = re.compile(r"[.!?]\s+(?![a-z0-9])")
+# Where a header turns from naming its licence to saying where the text is, in words that fit any licence.
+_POINTER = re.compile(r" (?:that can be found|found in|see|which accompanies|which is available|you may not use)\b")
+_TITLE_SIMILARITY = 0.9
 _DIGITS = 9
 
 
@@ -33,11 +36,14 @@ def _terms(words: list[str]) -> Iterator[str | tuple[str, str]]:
 
 
 def _passages(text: str, is_license_file: bool) -> Iterator[str]:
-    """What may state a licence: every paragraph, line and sentence, and all of a licence file."""
+    """What may state a licence: every paragraph, line, sentence and its part before a pointer, and a licence file."""
     for paragraph in _PARAGRAPH_END.split(text):
         yield paragraph
         yield from paragraph.splitlines()
-        yield from _SENTENCE_END.split(paragraph)
+        for sentence in _SENTENCE_END.split(paragraph):
+            yield sentence
+            if pointer := _POINTER.search(sentence):
+                yield sentence[: pointer.start()]
     if is_license_file:
         yield text
 
@@ -45,8 +51,14 @@ def _passages(text: str, is_license_file: bool) -> Iterator[str]:
 class TemplateIndex:
     """The templates' unit vectors by term. A term's IDF falls with the number of licences that use it."""
 
-    def __init__(self, templates: Sequence[tuple[str, str]], min_similarity: float):
-        self.min_similarity = min_similarity
+    def __init__(
+        self,
+        templates: Sequence[tuple[str, str]],
+        min_similarity: float,
+        variants: Mapping[str, Collection[str]] | None = None,
+        extensions: Mapping[str, str] | None = None,
+    ):
+        self.min_similarity, self.variants, self.extensions = min_similarity, variants or {}, extensions or {}
         counted = [(name, Counter(_terms(_words(text)))) for name, text in sorted(templates)]
         self.licenses = [name for name, _ in counted]
         users = Counter(term for _, term in {(name, term) for name, counts in counted for term in counts})
@@ -86,6 +98,17 @@ class TemplateIndex:
         return Match(self.licenses[best], similarity, similarity * self.norms[best])
 
     def strongest(self, text: str, is_license_file: bool) -> Match | None:
-        """The match with the most evidence among all passages of a file."""
-        matches = filter(None, map(self.match, dict.fromkeys(_passages(text, is_license_file))))
-        return min(matches, key=lambda match: (-match.evidence, match), default=None)
+        """The match with the most evidence among all passages of a file.
+
+        It gives way to its licence's extension if any passage matches that, and to a variant that the title names.
+        """
+        matches = list(filter(None, map(self.match, dict.fromkeys(_passages(text, is_license_file)))))
+        if not matches:
+            return None
+        best = min(matches, key=lambda match: (-match.evidence, match))
+        if extended := [match for match in matches if match.license == self.extensions.get(best.license)]:
+            return max(extended, key=lambda match: match.evidence)
+        family = {best.license, *self.variants.get(best.license, ())}
+        titles = (match for match in matches if match.license in family and match.similarity >= _TITLE_SIMILARITY)
+        title = next(titles, best)
+        return best if title.license == best.license else title

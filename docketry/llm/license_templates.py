@@ -1,19 +1,26 @@
 """The wording by which common licences are recognised, as pairs of an SPDX identifier and a text.
 
-Each licence has its one-line declarations and, where it has one, its title or the paragraph that grants it.
+Each licence has its one-line declarations and, where it has one, its title, its usual header and the paragraph that
+grants it. The full texts are the files of `license_texts`, each named by its identifier.
 """
 
+from importlib.resources import files
+
 # The conditions of the six Creative Commons licences, and the title of each version.
 _CC_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 _CC_KINDS = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
 _CC_VERSIONS = {"3.0": "Unported", "4.0": "International"}
 
 
-def _creative_commons_names(kind: str, version: str) -> list[str]:
+def _creative_commons_title(kind: str, version: str) -> str:
     conditions = "-".join(_CC_CONDITIONS[code] for code in kind.split("-"))
     if version == "3.0":
         conditions = conditions.replace("NoDerivatives", "NoDerivs")
-    return [f"CC {kind} {version}", f"a Creative Commons {conditions} {version} {_CC_VERSIONS[version]} License"]
+    return f"{conditions} {version} {_CC_VERSIONS[version]}"
+
+
+def _creative_commons_names(kind: str, version: str) -> list[str]:
+    return [f"CC {kind} {version}", f"a Creative Commons {_creative_commons_title(kind, version)} License"]
 
 
 # The names under which a licence is declared in one line.
@@ -46,7 +53,15 @@ _NAMES = {
     "Unlicense": ["the Unlicense"],
     "Zlib": ["the zlib License"],
 }
-_DECLARATIONS = ("Licensed under {}.", "Released under {}.", "This work is licensed under {}.")
+_DECLARATIONS = (
+    "Licensed under {}.",
+    "Released under {}.",
+    "Distributed under {}.",
+    "This work is licensed under {}.",
+    "This project is licensed under {}.",
+    "This file is distributed under the terms of {}.",
+    "This source code is licensed under {}.",
+)
 
 # The standard notice of the GNU licences, with each one's kind, version and date.
 _GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}
@@ -78,6 +93,7 @@ _GRANTS = [
     ),
     ("BSD-2-Clause", _BSD_GRANT),
     ("BSD-3-Clause", f"{_BSD_GRANT} {_BSD_THIRD_CLAUSE}"),
+    ("BSD-3-Clause", _BSD_THIRD_CLAUSE),
     (
         "ISC",
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
@@ -97,9 +113,65 @@ _GRANTS = [
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 
+_TITLES = [
+    *((f"CC-{kind}-{v}", _creative_commons_title(kind, v)) for kind in _CC_KINDS for v in _CC_VERSIONS),
+    ("BUSL-1.1", "Business Source License 1.1"),
+    ("EUPL-1.2", "European Union Public Licence v. 1.2"),
+    ("SSPL-1.0", "Server Side Public License Version 1, October 16, 2018"),
+]
+
+_ECLIPSE_HEADER = """This program and the accompanying materials are made available under the terms of the Eclipse
+Public License {}"""
+_HEADERS = [
+    ("Apache-2.0", 'The ASF licenses this file to you under the Apache License, Version 2.0 (the "License")'),
+    (
+        "CC0-1.0",
+        """To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring
+        rights to this software to the public domain worldwide.""",
+    ),
+    (
+        "CDDL-1.0",
+        """The contents of this file are subject to the terms of the Common Development and Distribution License,
+        Version 1.0 only (the "License"). You may not use this file except in compliance with the License.""",
+    ),
+    ("EPL-1.0", _ECLIPSE_HEADER.format("v1.0")),
+    ("EPL-2.0", _ECLIPSE_HEADER.format("v. 2.0")),
+    (
+        "GFDL-1.3",
+        """Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free
+        Documentation License, Version 1.3 or any later version published by the Free Software Foundation""",
+    ),
+    (
+        "MPL-1.1",
+        """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not
+        use this file except in compliance with the License.""",
+    ),
+]
+
+FULL_TEXTS = {
+    file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+    for file in sorted((files(__package__) / "license_texts").iterdir(), key=str)
+}
+
+# Licences whose full texts are nearly that of another, from which only their titles tell them apart.
+VARIANTS = {
+    "GPL-3.0": {"AGPL-3.0", "SSPL-1.0"},
+    **{
+        spdx: {other for other in _NAMES if other.startswith("CC-") and other.endswith(spdx[-3:])} - {spdx}
+        for spdx in FULL_TEXTS
+        if spdx.startswith("CC-")
+    },
+}
+
+# Licences that one more clause turns into another.
+EXTENSIONS = {"BSD-2-Clause": "BSD-3-Clause"}
+
 TEMPLATES = (
     *((spdx, form.format(name)) for spdx, names in _NAMES.items() for name in names for form in _DECLARATIONS),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
     *((spdx, form.format(*details)) for spdx, details in _GNU.items() for form in (_GNU_NOTICE, _GNU_TITLE)),
     *_GRANTS,
+    *_TITLES,
+    *_HEADERS,
+    *FULL_TEXTS.items(),
 )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from docketry.llm.frames import doc_id, text_or_empty
 from docketry.llm.license_index import Match, TemplateIndex
-from docketry.llm.license_templates import TEMPLATES
+from docketry.llm.license_templates import EXTENSIONS, TEMPLATES, VARIANTS
 from docketry.operators.joins import Lookup
 from docketry.scratch import materialize
 
@@ -84,7 +84,7 @@ def scan_licenses(
             "is_license_file": F.col("path").rlike(LICENSE_FILE_NAME).eqNullSafe(True),
         }
     )
-    strongest = _on_columns(TemplateIndex(templates, min_similarity).strongest)
+    strongest = _on_columns(TemplateIndex(templates, min_similarity, VARIANTS, EXTENSIONS).strongest)
     own = located.withColumn("own", strongest("text", "is_license_file"))
     own = own.selectExpr("*", "own.license AS own_license", "own.similarity").drop("text", "own")
     judged = materialize(own, "own-licenses")

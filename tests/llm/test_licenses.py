@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from itertools import pairwise
 from math import hypot, log
+from pathlib import Path
 
 import pytest
 
@@ -14,6 +15,9 @@ from docketry.llm.licenses import MIN_SIMILARITY, match_passages, scan_licenses
 from docketry.sources.frames import small_frame
 from tests.helpers import column
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
+from tests.llm.license_samples import HEADERS, NOT_LICENCES
+
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 def full_text(name):
@@ -87,6 +91,42 @@ def test_no_passage_that_reaches_the_threshold_is_skipped():
         assert bounded.match(" ".join(words)) == (best if best and best.similarity >= MIN_SIMILARITY else None)
 
 
+def test_the_threshold_parts_usual_headers_from_text_that_only_resembles_them(spark):
+    samples = [*HEADERS, *((None, text) for text in NOT_LICENCES)]
+    known = [terms(text) for _, text in TEMPLATES]
+    assert not any(terms(text) in known for _, text in samples)
+    found = scanned(spark, [(text, commented(text)) for _, text in samples]).collect()
+    assert {row.path: row.own_license for row in found} == {text: name for name, text in samples}
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system has no standard licence files")
+def test_real_licence_files_pass_their_licence_on(spark):
+    names = {"BSD": "BSD-3-Clause", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0"}
+    names |= {name: name for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.3", "LGPL-2.1", "MPL-1.1", "MPL-2.0")}
+    files = [(f"{name}/LICENSE", (SYSTEM_LICENSES / name).read_text()) for name in names]
+    found = scanned(spark, files + [(f"{name}/a.c", "code") for name in names]).where("inherited").collect()
+    assert {row.path.removesuffix("/a.c"): row.license for row in found} == names
+
+
+def test_a_title_tells_a_licence_from_one_with_nearly_the_same_text(spark):
+    # Made up for the test: a relative's full text under each licence's own title.
+    gpl = full_text("GPL-3.0").partition("\n\n")[2]
+    texts = {
+        "AGPL-3.0": f"GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007\n\n{gpl}",
+        "SSPL-1.0": f"Server Side Public License\nVERSION 1, OCTOBER 16, 2018\n\n{gpl}",
+        "CC-BY-NC-4.0": full_text("CC-BY-SA-4.0").replace("ShareAlike", "NonCommercial"),
+        "CC-BY-ND-3.0": full_text("CC-BY-3.0").replace("Attribution 3.0", "Attribution-NoDerivs 3.0"),
+    }
+    found = scanned(spark, [(f"{name}/LICENSE", text) for name, text in texts.items()]).collect()
+    assert {row.path: row.license for row in found} == {f"{name}/LICENSE": name for name in texts}
+
+
+def test_the_disclaimer_that_bsd_licences_share_does_not_hide_a_third_clause(spark):
+    names = ["BSD-2-Clause", "BSD-3-Clause"]
+    found = scanned(spark, [(name, full_text(name)) for name in names]).collect()
+    assert {row.path: row.license for row in found} == {name: name for name in names}
+
+
 def test_licences_with_similar_names_are_told_apart(spark):
     declared = {
         "CC-BY-NC-ND-4.0": "Photo licensed under CC BY-NC-ND 4.0",
