@@ -13,7 +13,7 @@ from docketry.llm.language_id import train_language_identifier
 from docketry.llm.mixing import apply_mix
 from docketry.llm.piece_vocabulary import PieceVocabulary
 from docketry.llm.pieces import sample_segmentations
-from docketry.llm.queries import plan_training_mix, read_corpus_table
+from docketry.llm.queries import INDEX_BATCHES, plan_training_mix, read_corpus_table
 from docketry.llm.simhash import drop_near_duplicates
 from docketry.reporting import log
 from docketry.scratch import scratch_folder, temporary_scratch
@@ -32,7 +32,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that are equal but for white space, null counting as empty, keep one row: that with the smallest id."""
-    return DigestIndex(spark, scratch_folder(spark, "digest-index")).new_documents(docs)
+    return DigestIndex(spark, scratch_folder(spark, "digest-index")).new_documents(docs, INDEX_BATCHES)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

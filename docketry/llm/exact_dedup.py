@@ -21,6 +21,16 @@ def text_digest() -> Column:
     return F.unhex(F.sha2(F.regexp_replace(text_or_empty(), _ODD_SPACING, " "), 256)).alias("digest")
 
 
+def _ascending_batches(rows: DataFrame, count: int) -> list[DataFrame]:
+    """All rows, in about equal ranges of doc_id from the smallest up. Null ids are in the last."""
+    if count <= 1:
+        return [rows]
+    bounds = rows.agg(F.percentile_approx("doc_id", [n / count for n in range(1, count)])).first()[0] or []
+    passed = (F.when(F.col("doc_id") <= bound, 0).otherwise(1) for bound in bounds)
+    number = sum(passed, F.lit(0))
+    return [rows.where(number == n) for n in range(len(bounds) + 1)]
+
+
 class DigestIndex:
     """The digest of every text seen so far, with the id of the document that holds it.
 
@@ -49,18 +59,21 @@ class DigestIndex:
         """The rows whose `digest` the index lacks, by a sort-merge anti-join."""
         return digests.repartition(self.buckets, "digest").join(self.entries().hint("merge"), "digest", "left_anti")
 
-    def add(self, docs: DataFrame) -> DataFrame:
+    def add(self, docs: DataFrame, batches: int = 1) -> DataFrame:
         """Append the new texts among `docs` and say of every row whether it stays.
 
         Returns doc_id, keep_id, group_size (the rows of `docs` with that text), kept, digest and row_key. A text
         stays with the document that an earlier call kept, or else with the smallest doc_id; a null id comes last.
         Null and empty texts are equal. Rows that tie, having equal ids and equal texts, get the same keep_id, and
         `new_documents` passes on one of them. Adding the same rows again, as after a crash, gives the same answer.
+        The rows enter in `batches` of ascending doc_id, each joined with the index as those before left it. The answer
+        doesn't depend on their number.
         """
         rows = materialize(docs.select(doc_id(), row_key(), text_digest()), "digests")
         first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key")).alias("first")
         groups = materialize(rows.groupBy("digest").agg(first, F.count("*").alias("group_size")), "groups")
-        self.unseen(groups.select("digest", "first.doc_id")).write.insertInto(self.table)
+        for batch in _ascending_batches(rows, batches):
+            self.unseen(batch.groupBy("digest").agg(F.min("doc_id"))).write.insertInto(self.table)
 
         keepers = groups.join(self.entries().hint("merge"), "digest")
         # A text's holder is the first of its group, unless an earlier call kept it ahead of a smaller id.
@@ -68,9 +81,9 @@ class DigestIndex:
         judged = salted_join(rows, keepers, ["digest"], "inner")
         return judged.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest", "row_key")
 
-    def new_documents(self, docs: DataFrame) -> DataFrame:
+    def new_documents(self, docs: DataFrame, batches: int = 1) -> DataFrame:
         """Add `docs` and return the rows that stay, with all their columns."""
-        return chosen_documents(docs, self.add(docs), F.col("kept").cast("int"))
+        return chosen_documents(docs, self.add(docs, batches), F.col("kept").cast("int"))
 
     def compacted(self, folder: str, buckets: int | None = None) -> "DigestIndex":
         """A copy in a new folder with one sorted file per bucket, where every `add` has left one. This index stays."""

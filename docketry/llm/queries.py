@@ -22,6 +22,9 @@ from docketry.sources.frames import on_all_cores
 LOW_QUALITY = "low_quality"
 DOMAIN_WEIGHTS = {"en": 3.0, LOW_QUALITY: 0.2}
 
+# A corpus enters its digest index in this many batches, each de-duplicated against those before it.
+INDEX_BATCHES = 2
+
 
 def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(Location(spark, table_address(tables_dir, name)).pattern)
@@ -85,9 +88,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the documents into a new digest index, and name for each the document that holds its text."""
+    """Load the documents into a new digest index in batches, and name for each the document that holds its text."""
     index = DigestIndex(spark, scratch_folder(spark, "digest-index"))
-    judged = index.add(read_documents(spark, tables_dir))
+    judged = index.add(read_documents(spark, tables_dir), INDEX_BATCHES)
     return judged.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
